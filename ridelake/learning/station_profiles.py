@@ -43,7 +43,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, attempts: int = 3) -> Data
 
 
 def _assign_clusters(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
-    if k == 1 or profiles.isEmpty():
+    # K-means fails when it is asked for more clusters than there are different points.
+    k = min(k, profiles.select("hour_shares").distinct().count())
+    if k <= 1:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("hour_shares")))
     models = [
