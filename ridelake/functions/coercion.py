@@ -4,6 +4,8 @@ Every value is judged alone. Spark's casts accept far more than a trip file shou
 as a time, ``1d`` or ``Infinity`` as a number), so a pattern is checked before each cast.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ def parse_time(text: Column) -> Column:
 
 def parse_coordinate(text: Column) -> Column:
     """A finite decimal number. Its range is not checked."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def typed(name: str) -> Column:

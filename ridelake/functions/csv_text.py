@@ -9,6 +9,8 @@ that are not UTF-8, and cannot tell how many fields a record had. The patterns b
 so they never backtrack and need no stack, however long a field is.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _QUOTED_PART = rf'"(?<![^,]"){_INSIDE_QUOTES}"'
 _FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+# The text between two quotes, and one quote if a second follows at once.
+_QUOTED_RUN = r'\G"([^"]*+)(?:(")(?=")|")'
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 
@@ -37,33 +40,40 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
 
 
 def field_count(record: Column) -> Column:
-    """The number of fields in a record, counted without building them."""
-    bare = _mask_quoted_parts(record)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+    """The number of fields in a record."""
+    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), quoted).otherwise(_comma_count(record) + 1)
+
+
+def has_more_fields(record: Column, limit: Column) -> Column:
+    """Whether a record has over ``limit`` fields. Counting its commas rules that out for most."""
+    return (_comma_count(record) >= limit) & (field_count(record) > limit)
 
 
 def has_open_quote(record: Column) -> Column:
     """Whether a record ends inside a quoted field."""
-    return _mask_quoted_parts(record).rlike('(?:^|,)"')
+    return F.regexp_replace(record, _QUOTED_PART, "x").rlike('(?:^|,)"')
 
 
 def normalize_name(header_field: Column) -> Column:
     """A column name: no outer white space, lower case, an underscore for each space or hyphen."""
-    return F.translate(F.lower(F.regexp_replace(header_field, _OUTER_SPACE, "")), " -", "__")
+    # Loading the Unicode case tables takes an executor seconds, and few names need them.
+    is_ascii = F.length(header_field) == F.octet_length(header_field)
+    name = F.when(is_ascii, header_field).otherwise(F.lower(header_field))
+    trimmed = F.regexp_replace(name, _OUTER_SPACE, "")
+    return F.translate(trimmed, ascii_uppercase + " -", ascii_lowercase + "__")
 
 
-def _mask_quoted_parts(record: Column) -> Column:
-    masked = F.regexp_replace(record, _QUOTED_PART, "x")
-    return F.when(record.contains('"'), masked).otherwise(record)
+def _comma_count(record: Column) -> Column:
+    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    unquoted = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

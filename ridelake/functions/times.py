@@ -95,10 +95,6 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def minute_start(time: Column) -> Column:
-    return hour_start(time) + F.make_dt_interval(mins=F.minute(time))
-
-
 def iso_weekday(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

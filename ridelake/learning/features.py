@@ -1,46 +1,53 @@
-"""Numeric features of a trip. Unknown or unusable inputs give 0, so every trip can be scored."""
+"""Coarse traits of a trip, and the numeric features that the models derive from them."""
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import date_of, iso_weekday
-from ridelake.schema import ELECTRIC_BIKE
+from ridelake.functions.times import iso_weekday
+from ridelake.schema import ELECTRIC_BIKE, START_DATE
 
 TRAINING_CUTOFF = date(2025, 2, 1)
+SHORTEST_MIN, LONGEST_MIN = 1, 180
 
 # Start and end this close together are the same place, within the noise of a GPS fix.
 _SAME_PLACE_KM = 0.05
 
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """The features as an MLlib vector. Conditions become 0 or 1, and null becomes 0."""
-    return array_to_vector(F.array(*[F.zeroifnull(value.cast("double")) for value in features]))
+def common_traits() -> dict[str, Column]:
+    """The traits of a staged trip that every model uses."""
+    return {
+        "hour": F.hour("started_at"),
+        "is_weekend": iso_weekday(F.col(START_DATE)) > 5,
+        "is_electric": F.col("rideable_type").eqNullSafe(ELECTRIC_BIKE),
+        "is_round_trip": _is_round_trip(),
+    }
 
 
-def is_electric() -> Column:
-    return F.col("rideable_type") == ELECTRIC_BIKE
+def has_plausible_duration() -> Column:
+    return F.col("duration_min").between(SHORTEST_MIN, LONGEST_MIN)
 
 
-def is_round_trip() -> Column:
-    """Whether a trip with ``distance_km`` ended where it began, so its way is unknown."""
-    same_station = F.col("start_station_id") == F.col("end_station_id")
-    return F.coalesce(same_station | (F.col("distance_km") < _SAME_PLACE_KM), F.lit(False))
+def one_way_km() -> Column:
+    """A staged trip's distance; null if it ended where it began, so that its way is unknown."""
+    return F.when(~_is_round_trip(), F.col("distance_km"))
 
 
-def distance_features() -> list[Column]:
-    """Two logarithms of a one-way trip's distance, which together allow for a fixed overhead."""
-    km = F.when(~is_round_trip(), F.col("distance_km"))
-    return [F.log(km + 0.1), F.log1p(km)]
+def coarse_log(value: Column, step: float) -> Column:
+    """The logarithm of a positive value, rounded to a multiple of ``step``."""
+    return F.rint(F.log(value) / step) * step
 
 
 def time_features(harmonics: int) -> list[Column]:
     """A smooth curve over the hours of the day, one for weekdays and one for weekends."""
-    is_weekend = iso_weekday(date_of("started_at")) > 5
-    angle = (F.hour("started_at") + F.minute("started_at") / 60) * (math.tau / 24)
+    is_weekend = F.col("is_weekend")
+    angle = F.col("hour") * (math.tau / 24)
     waves = [wave(angle * n) for n in range(1, harmonics + 1) for wave in (F.sin, F.cos)]
     return [is_weekend, *waves, *[F.when(is_weekend, wave) for wave in waves]]
+
+
+def _is_round_trip() -> Column:
+    same_station = F.col("start_station_id") == F.col("end_station_id")
+    return F.coalesce(same_station | (F.col("distance_km") < _SAME_PLACE_KM), F.lit(False))

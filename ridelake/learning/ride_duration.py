@@ -3,55 +3,52 @@
 import math
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.learning import features
+from ridelake.learning.features import LONGEST_MIN, SHORTEST_MIN
+from ridelake.learning.linear_model import LinearModel
 from ridelake.schema import CASUAL, START_DATE
 
-SHORTEST_MIN, LONGEST_MIN = 1, 180
-
 
 def predict_durations(staged: DataFrame, cutoff: date = features.TRAINING_CUTOFF) -> DataFrame:
     """Learn from usable rides before ``cutoff`` and predict all other usable rides.
 
     A ride is usable with a plausible duration and valid positions. The model is linear in the
-    logarithm of the duration: effects multiply, a few very slow rides weigh little, and one pass
-    over the rides fits it. ``predicted_min`` is null only if there is nothing to learn from.
+    logarithm of the duration, so effects multiply and a few very slow rides weigh little.
+    ``predicted_min`` is null only if there is nothing to learn from.
     """
-    minutes = F.col("duration_min")
-    usable = staged.where(minutes.between(SHORTEST_MIN, LONGEST_MIN)).dropna(subset="distance_km")
-    usable = usable.withColumn("features", _features())
+    traits = {
+        **features.common_traits(),
+        "is_casual": F.col("member_casual").eqNullSafe(CASUAL),
+        "log_km": features.coarse_log(features.one_way_km(), step=0.05),
+    }
+    usable = staged.where(features.has_plausible_duration()).dropna(subset="distance_km")
+    usable = usable.withColumns(traits)
     is_history = F.coalesce(F.col(START_DATE) < cutoff, F.lit(False))
-    history, later = usable.where(is_history), usable.where(~is_history)
 
-    if history.isEmpty():
+    model = LinearModel(usable.where(is_history), list(traits), _features(), F.log("duration_min"))
+    if model.mean_label() is None:
         predicted = F.lit(None).cast("double")
     else:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        model = regression.fit(history.select("features", F.log(minutes).alias("label")))
-        later = model.transform(later)
         shortest, longest = F.lit(math.log(SHORTEST_MIN)), F.lit(math.log(LONGEST_MIN))
-        predicted = F.exp(F.greatest(F.least("prediction", longest), shortest))
-    return later.select(
+        predicted = F.exp(F.greatest(F.least(model.fit("gaussian"), longest), shortest))
+    return usable.where(~is_history).select(
         "ride_id",
         "started_at",
         "rideable_type",
-        minutes.alias("actual_min"),
+        F.col("duration_min").alias("actual_min"),
         predicted.alias("predicted_min"),
     )
 
 
-def _features() -> Column:
-    distance = features.distance_features()
-    return features.feature_vector(
-        [
-            features.is_round_trip(),
-            features.is_electric(),
-            F.col("member_casual") == CASUAL,
-            *distance,
-            *[F.when(features.is_electric(), value) for value in distance],
-            *features.time_features(harmonics=1),
-        ]
-    )
+def _features() -> list[Column]:
+    # Two logarithms of the distance together allow for a fixed time to take and dock a bike.
+    distance = [F.col("log_km"), F.log1p(F.exp("log_km"))]
+    return [
+        *map(F.col, ["is_round_trip", "is_electric", "is_casual"]),
+        *distance,
+        *[F.when(F.col("is_electric"), value) for value in distance],
+        *features.time_features(harmonics=1),
+    ]

@@ -2,13 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.learning import features
-from ridelake.learning.ride_duration import LONGEST_MIN, SHORTEST_MIN
+from ridelake.learning.linear_model import LinearModel
 from ridelake.schema import CASUAL, MEMBER, START_DATE
 
 
@@ -18,36 +16,36 @@ def score_casual_rides(staged: DataFrame, cutoff: date = features.TRAINING_CUTOF
     Casual riders ride at other times, more slowly and more often in a loop, which a logistic
     regression picks up. ``casual_probability`` is null only if the history lacks one of the labels.
     """
-    rides = staged.dropna(subset="started_at").withColumn("features", _features())
+    minutes = F.when(features.has_plausible_duration(), F.col("duration_min"))
+    traits = {
+        **features.common_traits(),
+        "log_minutes": features.coarse_log(minutes, step=0.5),
+        "log_pace": features.coarse_log(minutes / features.one_way_km(), step=0.1),
+    }
+    rides = staged.dropna(subset="started_at").withColumns(traits)
     is_labelled = F.coalesce(F.col("member_casual").isin(MEMBER, CASUAL), F.lit(False))
     is_history = is_labelled & (F.col(START_DATE) < cutoff)
-    label = (F.col("member_casual") == CASUAL).cast("double").alias("label")
-    history, others = rides.where(is_history).select("features", label), rides.where(~is_history)
 
-    if history.select("label").distinct().count() < 2:
+    is_casual = F.col("member_casual") == CASUAL
+    model = LinearModel(rides.where(is_history), list(traits), _features(), is_casual)
+    if model.mean_label() in (None, 0, 1):
         probability = F.lit(None).cast("double")
     else:
-        model = LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(history)
-        others = model.transform(others)
-        probability = vector_to_array(F.col("probability"))[1]
-    return others.select(
+        probability = 1 / (1 + F.exp(-model.fit("binomial")))
+    return rides.where(~is_history).select(
         "ride_id", "started_at", "member_casual", probability.alias("casual_probability")
     )
 
 
-def _features() -> Column:
-    is_timed = F.col("duration_min").between(SHORTEST_MIN, LONGEST_MIN)
-    has_speed = is_timed & F.col("distance_km").isNotNull() & ~features.is_round_trip()
-    log_minutes = F.when(is_timed, F.log("duration_min"))
-    speed = [log_minutes, features.is_electric(), *features.distance_features()]
-    return features.feature_vector(
-        [
-            features.is_round_trip(),
-            features.is_electric(),
-            is_timed,
-            log_minutes,
-            has_speed,
-            *[F.when(has_speed, value) for value in speed],
-            *features.time_features(harmonics=3),
-        ]
-    )
+def _features() -> list[Column]:
+    minutes, pace, is_electric = map(F.col, ["log_minutes", "log_pace", "is_electric"])
+    return [
+        F.col("is_round_trip"),
+        is_electric,
+        minutes.isNull(),
+        minutes,
+        pace.isNull(),
+        pace,
+        *[F.when(pace.isNotNull(), value) for value in (is_electric, minutes, minutes * minutes)],
+        *features.time_features(harmonics=3),
+    ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import with_start_date
 from ridelake.maintenance.versions import newest_versions, rows_of_versions
-from ridelake.operators.joins import join_lookup, join_on
+from ridelake.operators.joins import Lookup, join_on
 from ridelake.plans.trip_table import TRIP_TABLE, trip_table
 from ridelake.schema import START_DATE
 from ridelake.storage.scratch import checkpoint
@@ -23,14 +23,13 @@ def apply_reissued_files(reloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = trip_table(warehouse)
     before = table.read()
-    versions = checkpoint(newest_versions(reloads))
-    names = versions.select("source_file")
-    added = with_start_date(rows_of_versions(reloads, versions)).select(*before.columns)
-    dates = checkpoint(_count_changes(before, names, added))
+    reissued = Lookup(newest_versions(reloads), ["source_file"])
+    added = with_start_date(rows_of_versions(reloads, reissued.table)).select(*before.columns)
+    dates = checkpoint(_count_changes(before, reissued, added))
 
     is_touched = F.col("rows_removed") + F.col("rows_added") > 0
     touched = table.partitions_of(dates.where(is_touched))
-    staying = join_lookup(table.read(touched), names, ["source_file"], "left_anti")
+    staying = reissued.join(table.read(touched), "left_anti")
     table.replace_partitions(staying.unionByName(added), touched)
     warehouse.publish_view(TRIP_TABLE, table.as_sql())
 
@@ -45,11 +44,10 @@ def apply_reissued_files(reloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     return report.withColumn("outcome", outcome)
 
 
-def _count_changes(before: DataFrame, names: DataFrame, added: DataFrame) -> DataFrame:
-    reissued = names.withColumn("is_reissued", F.lit(True))
-    old = join_lookup(before.select(START_DATE, "source_file"), reissued, ["source_file"], "left")
+def _count_changes(before: DataFrame, reissued: Lookup, added: DataFrame) -> DataFrame:
+    old = reissued.join(before.select(START_DATE, "source_file"), "left")
     old = old.groupBy(START_DATE).agg(
-        F.count("*").alias("rows_before"), F.count("is_reissued").alias("rows_removed")
+        F.count("*").alias("rows_before"), F.count("loaded_at").alias("rows_removed")
     )
     new = added.groupBy(START_DATE).agg(F.count("*").alias("rows_added"))
     both = old.unionByName(new, allowMissingColumns=True).fillna(0, _COUNTS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import with_start_date
-from ridelake.operators.joins import join_lookup
+from ridelake.operators.joins import Lookup
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import SOURCED_COLUMNS, START_DATE
 from ridelake.storage.table import StoredTable
@@ -72,17 +72,25 @@ def merge_rides(table: StoredTable, rows: DataFrame, aggregates: Sequence[Column
     """Update and insert rides, so that each keeps its row with the greatest ``LOAD_PRECEDENCE``.
 
     A scan of the stored ids finds the dates on which the incoming rides lie now. Only those and the
-    dates they move to are rewritten, in one step. ``aggregates`` merge any further columns.
+    dates they move to are rewritten, in one step, and their other rides are copied as they are.
+    ``aggregates`` merge any further columns.
     """
+
+    def winners(contenders: DataFrame) -> DataFrame:
+        best = greatest_row_per_key(contenders, ["ride_id"], LOAD_PRECEDENCE, *aggregates)
+        return with_start_date(best.select(*rows.columns))
+
     incoming = with_start_date(rows.dropna(subset="ride_id"))
-    stored = table.read_or_empty(incoming.schema)
-    ids = incoming.select("ride_id").distinct()
-    matched = join_lookup(stored.select("ride_id", START_DATE), ids, ["ride_id"], "left_semi")
-    dates = table.partitions_of(matched.select(START_DATE).union(incoming.select(START_DATE)))
+    if not table.exists():
+        table.replace(winners(incoming))
+        return
 
-    contenders = table.read_or_empty(incoming.schema, dates).unionByName(incoming)
-    winners = greatest_row_per_key(contenders, ["ride_id"], LOAD_PRECEDENCE, *aggregates)
-    table.replace_partitions(with_start_date(winners.select(*rows.columns)), dates)
+    ids = Lookup(incoming.select("ride_id").distinct(), ["ride_id"])
+    matched = ids.join(table.read().select("ride_id", START_DATE), "left_semi")
+    dates = table.partitions_of(matched.select(START_DATE).union(incoming.select(START_DATE)))
+    touched = table.read(dates)
+    merged = winners(ids.join(touched, "left_semi").unionByName(incoming))
+    table.replace_partitions(ids.join(touched, "left_anti").unionByName(merged), dates)
 
 
 def _as_first_load(trips: DataFrame) -> DataFrame:

@@ -27,16 +27,28 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+class Lookup:
+    """A table with few rows per key, prepared for joins with many and skewed rows.
+
+    It is computed at once and measured. If it is small it is broadcast and the rows do not move.
+    Otherwise both sides are shuffled, with each heavy key spread over several tasks.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table = checkpoint(table)
+        self.keys = keys
+        self._join = _join_for(_size_in_bytes(self.table))
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """What :func:`join_on` gives for ``rows`` on the left and this table on the right."""
+        return self._join(rows, self.table, self.keys, how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like :func:`join_on`, for many skewed ``rows`` and a ``lookup`` with few rows per key.
-
-    The lookup is computed at once and measured. If it is small it is broadcast and ``rows`` do not
-    move. Otherwise both sides are shuffled, with each heavy key spread over several tasks.
-    """
-    lookup = checkpoint(lookup)
-    return _join_for(_size_in_bytes(lookup))(rows, lookup, keys, how)
+    """Join ``rows`` with a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, keys).join(rows, how)
 
 
 def lookup_join_for(ids: DataFrame, n_columns: int) -> Join:

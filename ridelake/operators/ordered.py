@@ -1,8 +1,7 @@
-"""Order-dependent results for groups that are too large to sort in one task.
+"""Each row's predecessor, in groups that are too large to sort in one task.
 
-A window sorts each group in a single task. The running operators here cut a group into blocks
-along its order, work out from one summary row per block what each block inherits from those before
-it, and put that in front of the block as an extra row. Windows then only span one block.
+A window sorts each group in a single task. Here a group is cut into blocks along its order, and
+the last row of the block before is put in front of each. Windows then only span one block.
 """
 
 from collections.abc import Sequence
@@ -11,32 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, amounts: Sequence[str]
-) -> DataFrame:
-    """Add up ``amounts`` per group and non-null value of ``order``, and accumulate them.
-
-    Each amount also gets a column ``running_<amount>``: its sum up to and including that value.
-    ``block`` must never decrease as ``order`` grows, like the minute of a time.
-    """
-    blocked = rows.where(F.col(order).isNotNull()).withColumn("_block", block)
-    sums = [F.sum(amount).alias(amount) for amount in amounts]
-
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = blocked.groupBy(*keys, "_block").agg(*sums)
-    inherited = inherited.withColumns({amount: F.sum(amount).over(earlier) for amount in amounts})
-
-    so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
-    return (
-        blocked.groupBy(*keys, "_block", order)
-        .agg(*sums)
-        .unionByName(inherited, allowMissingColumns=True)
-        .withColumns({f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts})
-        .where(F.col(order).isNotNull())
-        .drop("_block")
-    )
-
-
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:

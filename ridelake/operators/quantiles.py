@@ -34,12 +34,13 @@ def exact_quantiles(
     )
     places = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
 
-    group = Window.partitionBy(*keys)
+    so_far = Window.partitionBy(*keys).orderBy("_bin")
+    group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bins = values.groupBy(*keys, "_bin").count()
     bins = bins.withColumns(
         {
             "n_values": F.sum("count").over(group),
-            "_first_place": F.sum("count").over(group.orderBy("_bin")) - F.col("count"),
+            "_first_place": F.sum("count").over(so_far) - F.col("count"),
         }
     )
     is_needed = reduce(or_, [_holds(F.floor(at)) | _holds(F.ceil(at)) for at in places.values()])

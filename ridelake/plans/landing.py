@@ -47,7 +47,7 @@ def land_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LandingZone:
     def convert(winners: DataFrame) -> DataFrame:
         wanted = winners.select(F.col("source_file").alias("file_path"), "delivery_id")
         files = join_lookup(deliveries, wanted, DELIVERY_KEY, "left_semi")
-        records = csv_files.read_records(files, spread=most_rows > LARGE_FILE_ROWS)
+        records = csv_files.read_accepted_records(files, spread=most_rows > LARGE_FILE_ROWS)
         return type_records(records.withColumnRenamed("file_path", "source_file"))
 
     accepted = outcomes.where(csv_files.is_accepted())

@@ -7,13 +7,13 @@ from ridelake.functions.measures import trip_count
 from ridelake.functions.times import ANALYSIS_PERIOD, Period, with_start_date
 from ridelake.schema import INPUT_SCHEMAS, SOURCED_COLUMNS, START_DATE
 from ridelake.sources import parquet_objects
-from ridelake.storage import files, sql_text
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
 EXTERNAL_TABLE = "external_trips"
 TRIP_TABLE = "trips"
+_PARQUET_TABLE = "landed_parquet"
 
 
 def trip_table(warehouse: Warehouse, clustered: bool = False) -> StoredTable:
@@ -22,7 +22,8 @@ def trip_table(warehouse: Warehouse, clustered: bool = False) -> StoredTable:
     Clustering lets a query on one station skip most files of a day. It costs each write one more
     pass over its input, to find the ranges.
     """
-    return warehouse.table(TRIP_TABLE, START_DATE, "start_station_id" if clustered else None)
+    cluster_by = "start_station_id" if clustered else None
+    return warehouse.table(TRIP_TABLE, partition_by=START_DATE, cluster_by=cluster_by)
 
 
 def expose_landing_zone(warehouse: Warehouse) -> None:
@@ -32,8 +33,8 @@ def expose_landing_zone(warehouse: Warehouse) -> None:
 
 def expose_parquet(location: str, warehouse: Warehouse) -> None:
     """Point the external table at typed trips that were landed at ``location`` by other means."""
-    location = files.qualified(warehouse.spark, location)
-    warehouse.publish_view(EXTERNAL_TABLE, sql_text.select_parquet(INPUT_SCHEMAS["trips"], location))
+    warehouse.publish_external_table(_PARQUET_TABLE, INPUT_SCHEMAS["trips"], location)
+    warehouse.publish_view(EXTERNAL_TABLE, f"TABLE {warehouse.catalog_name(_PARQUET_TABLE)}")
 
 
 def rebuild_trip_table(warehouse: Warehouse, clustered: bool = False) -> StoredTable:

@@ -46,28 +46,28 @@ def coercion_losses(records: DataFrame) -> DataFrame:
 def column_profile(trips: DataFrame) -> DataFrame:
     """Nulls, exact different values and ranges of each trip column. NaN counts as null.
 
-    One scan turns cells into rows and counts each different value, most of them before the shuffle.
+    The cells of each kind are turned into rows and each different value is counted, most of them
+    before the shuffle. Every column is read once.
     """
-    cells = trips.select(F.inline(F.array(*map(_cell, TRIP_COLUMNS))))
-    values = cells.groupBy("column_name", "text", "time", "number").count()
-    # Rows that count for nothing, so that an empty table is profiled too.
-    every_column = trips.sparkSession.range(1).select(
+    trips = trips.withColumns({name: F.nanvl(name, F.lit(None)) for name in COORDINATE_COLUMNS})
+    # These rows count for nothing, and make sure that an empty table is profiled too.
+    values = trips.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(TRIP_COLUMNS)).alias("column_name"), F.lit(0).alias("count")
     )
+    kinds = {"text": TEXT_COLUMNS, "time": TIME_COLUMNS, "number": COORDINATE_COLUMNS}
+    for kind, names in kinds.items():
+        counts = trips.unpivot([], names, "column_name", kind).groupBy("column_name", kind).count()
+        values = values.unionByName(counts, allowMissingColumns=True)
     is_null = F.col("text").isNull() & F.col("time").isNull() & F.col("number").isNull()
-    return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-            F.min("time").alias("min_time"),
-            F.max("time").alias("max_time"),
-            F.max(F.length("text")).alias("max_length"),
-        )
+    return values.groupBy("column_name").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
+        F.count_if(~is_null).alias("n_distinct"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+        F.min("time").alias("min_time"),
+        F.max("time").alias("max_time"),
+        F.max(F.length("text")).alias("max_length"),
     )
 
 
@@ -91,15 +91,3 @@ def landing_schemas(objects: DataFrame) -> DataFrame:
             F.min("object_name").alias("first_object"),
         )
     )
-
-
-def _cell(name: str) -> Column:
-    """A column's value in the slot for its kind, with the other two slots null."""
-    value, nothing = F.col(name), F.lit(None)
-    number = F.when(~F.isnan(value), value) if name in COORDINATE_COLUMNS else nothing
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        (value if name in TEXT_COLUMNS else nothing).cast("string").alias("text"),
-        (value if name in TIME_COLUMNS else nothing).cast("timestamp_ntz").alias("time"),
-        number.cast("double").alias("number"),
-    )

@@ -8,7 +8,14 @@ from ridelake.functions.coercion import parse_time
 from ridelake.operators.joins import join_on
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import TRIP_COLUMNS
-from ridelake.sources.csv_files import column_place, inspect_files, is_accepted, is_trip_file
+from ridelake.sources.csv_files import (
+    column_place,
+    data_records,
+    inspect_files,
+    is_accepted,
+    is_trip_file,
+    split_files,
+)
 from ridelake.storage.landing import VERSION_ORDER
 from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
@@ -59,7 +66,7 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     raw_name = F.explode(F.array_distinct("header")).alias("raw_name")
     column_name = csv_text.normalize_name(F.col("raw_name"))
     return (
-        inspect_files(deliveries)
+        split_files(deliveries)
         .select("delivered_at", raw_name)
         .groupBy("raw_name")
         .agg(
@@ -79,7 +86,7 @@ def ragged_records(deliveries: DataFrame) -> DataFrame:
         "delivery_id",
         "file_path",
         F.size("header").alias("expected_fields"),
-        F.when(can_be_split, F.col("records")).alias("records"),
+        F.when(can_be_split, data_records()).alias("records"),
     )
     record = F.col("record")
     return (
@@ -102,7 +109,7 @@ def _count_records(deliveries: DataFrame) -> DataFrame:
         *_DELIVERY,
         "reason",
         column_place("started_at").alias("place"),
-        F.when(is_accepted(), F.col("records")).alias("records"),
+        F.when(is_accepted(), data_records()).alias("records"),
     )
     started_at = F.get(csv_text.split_fields(F.col("record")), F.col("place"))
     n_rows = F.when(is_accepted(), F.count("record"))

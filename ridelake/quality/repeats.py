@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import join_lookup
-from ridelake.schema import TRIP_COLUMNS
+from ridelake.schema import SOURCED_COLUMNS, TRIP_COLUMNS
 
 
 def repeated_ride_ids(trips: DataFrame) -> DataFrame:
@@ -20,17 +20,21 @@ def repeated_rides(trips: DataFrame) -> DataFrame:
     rides that need it.
     """
     copies = join_lookup(trips, repeated_ride_ids(trips), ["ride_id"], "left_semi")
+    versions_and_files = copies.groupingSets(
+        [TRIP_COLUMNS, ["ride_id", "source_file"]], *SOURCED_COLUMNS
+    ).agg(F.count("*").alias("rows"), (F.grouping("source_file") == 1).alias("is_version"))
+    is_version = F.col("is_version")
     differing = [F.when(_differs(name), name) for name in TRIP_COLUMNS if name != "ride_id"]
-    return copies.groupBy("ride_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct(F.struct(*TRIP_COLUMNS)).alias("n_versions"),
-        F.count_distinct("source_file").alias("n_files"),
+    return versions_and_files.groupBy("ride_id").agg(
+        F.sum(F.when(is_version, F.col("rows"))).alias("n_rows"),
+        F.count_if(is_version).alias("n_versions"),
+        F.count_if(~is_version).alias("n_files"),
         F.min("source_file").alias("first_file"),
         F.concat_ws(",", *differing).alias("differing_columns"),
     )
 
 
 def _differs(column: str) -> Column:
-    """Aggregate: whether a column holds two different values, null being one."""
-    is_partly_null = F.count(column).between(1, F.count("*") - 1)
+    """Aggregate: whether a ride's versions hold two different values, null being one."""
+    is_partly_null = F.count(column).between(1, F.count_if("is_version") - 1)
     return is_partly_null | (F.min(column) != F.max(column))

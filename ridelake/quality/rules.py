@@ -34,8 +34,8 @@ def failure_conditions() -> dict[str, Column]:
 def check_trips(trips: DataFrame) -> DataFrame:
     """Every trip with ``failed_rules``, the names of the rules that it fails."""
     repeated = repeated_ride_ids(trips).withColumn("is_repeated", F.lit(True))
-    failures = [F.when(fails, name) for name, fails in failure_conditions().items()]
-    failed_rules = F.array_compact(F.array(*failures)).alias("failed_rules")
+    failures = [F.when(fails, name).otherwise("") for name, fails in failure_conditions().items()]
+    failed_rules = F.array_remove(F.array(*failures), "").alias("failed_rules")
     return join_lookup(trips, repeated, ["ride_id"], "left").select(*trips.columns, failed_rules)
 
 
@@ -45,7 +45,7 @@ def separate_trips(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     The two are the partitions of one stored table, which is returned. So they are written in one
     pass and replaced in one step, and at no time is a trip in both or in neither.
     """
-    table = warehouse.table("checked_trips", partition_by="verdict")
+    table = warehouse.table("checked_trips", partition_by="verdict", rebalance=False)
     verdict = F.when(F.size("failed_rules") == 0, CLEAN).otherwise(QUARANTINED)
     table.replace(check_trips(trips).withColumn("verdict", verdict))
     for side in (CLEAN, QUARANTINED):

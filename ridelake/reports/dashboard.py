@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import valid_position
 from ridelake.functions.measures import ride_minutes, trip_count
 from ridelake.functions.times import with_start_date
-from ridelake.operators.joins import join_on
+from ridelake.operators.joins import join_lookup
 from ridelake.operators.ranking import top_rows_per_group
 from ridelake.schema import CASUAL, ELECTRIC_BIKE, START_DATE
 from ridelake.storage.table import StoredTable
@@ -84,12 +84,14 @@ def stratified_sample(trips: DataFrame, per_stratum: int = 50, seed: int = 2025)
     """Up to ``per_stratum`` random trips of each date and rider type, with weights.
 
     ``weight`` is the number of trips that a drawn one stands for. Every row gets a random number
-    and the lowest of a stratum are drawn, which each input partition can narrow down on its own.
+    and the lowest of a stratum are drawn. Rows whose number is far too high for a stratum of that
+    size are not even sorted (Meng, 2013); the chance that one was needed is below 1e-30.
     """
     stratum = [START_DATE, "member_casual"]
     dated = with_start_date(trips)
-    numbered = dated.withColumn("lot", F.rand(seed))
-    drawn = top_rows_per_group(numbered, stratum, [F.asc("lot")], per_stratum, "draw")
     sizes = dated.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
+    numbered = join_lookup(dated.withColumn("lot", F.rand(seed)), sizes, stratum)
+    shortlist = numbered.where(F.col("lot") * F.col("stratum_rows") < 2 * per_stratum + 150)
+    drawn = top_rows_per_group(shortlist, stratum, [F.asc("lot")], per_stratum, "draw")
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
-    return join_on(drawn.drop("lot", "draw"), sizes, stratum).withColumn("weight", weight)
+    return drawn.drop("lot", "draw").withColumn("weight", weight)

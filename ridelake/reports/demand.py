@@ -1,13 +1,15 @@
 """When people ride: by hour and week, at the peak, and on days that look wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import mean_ride_minutes, percent, trip_count
-from ridelake.functions.times import date_of, iso_weekday, minute_start, week_start
-from ridelake.operators.ordered import running_totals
+from ridelake.functions.times import date_of, iso_weekday, week_start
+from ridelake.operators.joins import join_lookup
 from ridelake.schema import ELECTRIC_BIKE, START_DATE
 
+_MINUTE = ["rideable_type", "minute"]
+
 
 def weekday_hour_profile(staged: DataFrame) -> DataFrame:
     """Trips, their share and their mean ride time per rider type and hour of the week."""
@@ -51,29 +53,58 @@ def weekly_rider_trend(staged: DataFrame) -> DataFrame:
 def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
     """The most bikes of a type under way at once on each day, and when that was first reached.
 
-    Each ride is one event at its start and one at its end, so its length costs nothing. Rides
-    under way are the starts so far minus the ends so far.
+    Each ride is one event at its start and one at its end, so its length costs nothing. Counts per
+    minute show in which few minutes a day's peak can lie, and only their events are put in order.
     """
-    start = F.struct(F.col("started_at").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends"))
-    end = F.struct(F.col("ended_at").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))
-    rides = trips.where(F.col("ended_at") > F.col("started_at"))
-    events = rides.select("rideable_type", F.inline(F.array(start, end)))
-    instants = running_totals(
-        events, ["rideable_type"], "at", minute_start(F.col("at")), ["starts", "ends"]
+    start = F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change"))
+    events = (
+        trips.where(F.col("ended_at") > F.col("started_at"))
+        .select("rideable_type", F.inline(F.array(start, end)))
+        .withColumn("minute", F.window("at", "1 minute")["start"])
     )
-    under_way = F.col("running_starts") - F.col("running_ends")
-    first_peak = F.min(F.struct((-under_way).alias("fewer"), "at"))
+    in_minute = Window.partitionBy(*_MINUTE).orderBy("at")
+    first_peak = F.min(F.struct(-F.col("under_way"), "at"))
     return (
-        instants.where(F.col("starts") > 0)
-        .groupBy(date_of("at").alias(START_DATE), "rideable_type")
-        .agg(
-            F.sum("starts").alias("trips"),
-            F.max(under_way).alias("peak_rides"),
-            first_peak["at"].alias("peak_at"),
+        join_lookup(events, _possible_peak_minutes(events), _MINUTE)
+        .groupBy(*_MINUTE, "trips", "before", "at")
+        .agg(*_event_sums())
+        .withColumn("under_way", F.col("before") + F.sum("change").over(in_minute))
+        .where(F.col("starts") > 0)
+        .groupBy(date_of("at").alias(START_DATE), "rideable_type", "trips")
+        .agg(F.max("under_way").alias("peak_rides"), first_peak["at"].alias("peak_at"))
+    )
+
+
+def _possible_peak_minutes(events: DataFrame) -> DataFrame:
+    """The minutes that may hold a day's peak, with its ``trips`` and the rides under way ``before``.
+
+    Within a minute the rides under way cannot exceed those before it plus its starts, and at its
+    last start they are at least those after it. The calendar bounds both windows.
+    """
+    so_far = Window.partitionBy("rideable_type").orderBy("minute")
+    day = Window.partitionBy("rideable_type", date_of("minute"))
+    return (
+        events.groupBy(*_MINUTE)
+        .agg(*_event_sums())
+        .withColumn("after", F.sum("change").over(so_far))
+        .where(F.col("starts") > 0)
+        .withColumns(
+            {
+                "before": F.col("after") - F.col("change"),
+                "trips": F.sum("starts").over(day),
+                "least_peak": F.max("after").over(day),
+            }
         )
+        .where(F.col("before") + F.col("starts") >= F.col("least_peak"))
+        .select(*_MINUTE, "trips", "before")
     )
 
 
+def _event_sums() -> list[Column]:
+    return [F.count_if(F.col("change") > 0).alias("starts"), F.sum("change").alias("change")]
+
+
 def daily_volume_anomalies(
     staged: DataFrame,
     history_days: int = 14,

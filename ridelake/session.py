@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_listing_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,3 +42,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List folders with one task per core inside a ``with`` block, not with one per folder.
+
+    Threads take turns, so that none restores the setting while another relies on it.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with _listing_lock, session_settings(spark, setting):
+        yield

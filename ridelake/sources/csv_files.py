@@ -23,12 +23,29 @@ def is_trip_file() -> Column:
     return F.col("file_path").endswith(".csv") & ~F.col("file_path").contains("/")
 
 
+def split_files(deliveries: DataFrame) -> DataFrame:
+    """Split each trip file into records. Other deliveries are left out.
+
+    In place of ``content`` come ``lines`` (the text of every record, null unless the bytes are
+    UTF-8), ``header`` (the raw names, null without a complete header) and ``columns`` (the
+    normalized names).
+    """
+    lines = csv_text.split_records(csv_text.decode(F.col("content")))
+    first_line = F.get("lines", 0)
+    header = F.when(~csv_text.has_open_quote(first_line), csv_text.split_fields(first_line))
+    return (
+        deliveries.where(is_trip_file())
+        .withColumn("lines", lines)
+        .withColumn("header", header)
+        .withColumn("columns", F.transform("header", csv_text.normalize_name))
+        .drop("content")
+    )
+
+
 def inspect_files(deliveries: DataFrame) -> DataFrame:
-    """Split each trip file into records and judge it. Other deliveries are left out.
+    """:func:`split_files`, with the ``reason`` for which a file is rejected.
 
-    In place of ``content`` come ``header`` (the raw names, null without a complete header),
-    ``columns`` (the normalized names), ``records`` (the text of each record after the header) and
-    ``reason``. That is null for an accepted file, and otherwise the first of these that applies:
+    That is null for an accepted file, and otherwise the first of these that applies:
 
     - ``encoding``: the bytes are not valid UTF-8.
     - ``empty_file``: there is no header.
@@ -36,43 +53,37 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
     - ``duplicate_column``: two names are equal once normalized.
     - ``long_row``: a record has more fields than the header.
     """
-    kept = [name for name in deliveries.columns if name != "content"]
-    lines, columns = F.col("lines"), F.col("columns")
-    first_line, last_line = F.get(lines, 0), F.try_element_at(lines, F.lit(-1))
+    lines, width = F.col("lines"), F.size("columns")
     reason = (
         F.when(lines.isNull(), "encoding")
         .when(F.size(lines) == 0, "empty_file")
-        .when(csv_text.has_open_quote(last_line), "open_quote")
-        .when(F.size(F.array_distinct(columns)) < F.size(columns), "duplicate_column")
-        .when(F.exists(lines, lambda line: csv_text.field_count(line) > F.size(columns)), "long_row")
-    )
-    header = F.when(~csv_text.has_open_quote(first_line), csv_text.split_fields(first_line))
-    return (
-        deliveries.where(is_trip_file())
-        .select(*kept, csv_text.split_records(csv_text.decode(F.col("content"))).alias("lines"))
-        .withColumn("header", header)
-        .withColumn("columns", F.transform("header", csv_text.normalize_name))
-        .withColumns({"records": F.slice(lines, 2, F.array_size(lines)), "reason": reason})
-        .drop("lines")
+        .when(csv_text.has_open_quote(F.try_element_at(lines, F.lit(-1))), "open_quote")
+        .when(F.size(F.array_distinct("columns")) < width, "duplicate_column")
+        .when(F.exists(lines, lambda line: csv_text.has_more_fields(line, width)), "long_row")
     )
+    return split_files(deliveries).withColumn("reason", reason)
 
 
 def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
-def judge_files(deliveries: DataFrame) -> DataFrame:
-    """One narrow row per trip file, with its ``reason`` or else its number of records, ``n_rows``."""
-    inspected = inspect_files(deliveries)
-    n_rows = F.when(is_accepted(), F.size("records")).cast("long")
-    return inspected.withColumn("n_rows", n_rows).drop("header", "columns", "records")
+def data_records() -> Column:
+    """The records of a split file that follow its header."""
+    return F.slice("lines", 2, F.array_size("lines"))
 
 
 def column_place(name: str) -> Column:
-    """Where an inspected file keeps the column ``name``, counted from 0; -1 if it lacks it."""
+    """Where a split file keeps the column ``name``, counted from 0; -1 if it lacks it."""
     return (F.array_position("columns", name) - 1).cast("int")
 
 
+def judge_files(deliveries: DataFrame) -> DataFrame:
+    """One narrow row per trip file, with its ``reason`` or else its number of rows, ``n_rows``."""
+    n_rows = F.when(is_accepted(), F.size("lines") - 1).cast("long")
+    return inspect_files(deliveries).withColumn("n_rows", n_rows).drop("lines", "header", "columns")
+
+
 def read_records(deliveries: DataFrame, spread: bool = False) -> DataFrame:
     """The records of accepted trip files: ``file_path``, ``delivery_id`` and the trip columns.
 
@@ -80,13 +91,21 @@ def read_records(deliveries: DataFrame, spread: bool = False) -> DataFrame:
     ``spread`` the records are shuffled before they are split, so that the task that holds a very
     large file does not also have to convert all of it.
     """
-    records = inspect_files(deliveries).select(
-        *DELIVERY_KEY,
-        F.array(*map(column_place, TRIP_COLUMNS)).alias("places"),
-        F.when(is_accepted(), F.col("records")).alias("records"),
+    return _read(inspect_files(deliveries), F.when(is_accepted(), data_records()), spread)
+
+
+def read_accepted_records(accepted: DataFrame, spread: bool = False) -> DataFrame:
+    """Like :func:`read_records`, for files that need not be judged a second time."""
+    return _read(split_files(accepted), data_records(), spread)
+
+
+def _read(files: DataFrame, records_of_file: Column, spread: bool) -> DataFrame:
+    places = F.array(*map(column_place, TRIP_COLUMNS)).alias("places")
+    records = (
+        files.select(*DELIVERY_KEY, places, records_of_file.alias("records"))
+        .select(*DELIVERY_KEY, "places", F.explode_outer("records").alias("record"))
+        .where(F.col("record").isNotNull())
     )
-    records = records.select(*DELIVERY_KEY, "places", F.explode_outer("records").alias("record"))
-    records = records.where(F.col("record").isNotNull())
     if spread:
         records = records.hint("rebalance")
     values = [

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.operators.joins import join_lookup
+from ridelake.session import batched_listing
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import parquet_options
 
@@ -46,15 +47,19 @@ class _Version:
 class StoredTable:
     """A table at ``location``, optionally partitioned by a date or a short label.
 
-    With ``cluster_by``, each file of a partition holds one sorted range of that column. Keyword
-    arguments of the write methods are stored as :attr:`notes` in the same step as the rows, which
-    lets a job record its progress together with its result.
+    With ``cluster_by``, each file of a partition holds one sorted range of that column. A table
+    with only a few partitions can do without ``rebalance``, the shuffle that keeps every task from
+    writing to every partition.
+
+    Keyword arguments of the write methods are stored as :attr:`notes` in the same step as the rows,
+    which lets a job record its progress together with its result.
     """
 
     spark: SparkSession
     location: str
     partition_by: str | None = None
     cluster_by: str | None = None
+    rebalance: bool = True
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -71,7 +76,8 @@ class StoredTable:
         if not paths:
             return self.spark.sql(sql_text.no_rows(schema))
         reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*paths).select(*schema.names)
+        with batched_listing(self.spark):
+            return reader.parquet(*paths).select(*schema.names)
 
     def read_or_empty(
         self, schema: StructType, partitions: Collection[str] | None = None
@@ -163,7 +169,9 @@ class StoredTable:
             ranges = rows.withColumn("_input", F.spark_partition_id())
             ranges = ranges.repartitionByRange(*order, "_input").drop("_input")
             return ranges.sortWithinPartitions(*order)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if self.partition_by and self.rebalance:
+            return rows.hint("rebalance", self.partition_by)
+        return rows
 
 
 def _partition(folder: str) -> str:

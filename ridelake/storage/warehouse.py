@@ -1,7 +1,11 @@
 """The place where the jobs keep their tables and publish their names."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ridelake.session import batched_listing
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import new_folder
 from ridelake.storage.table import StoredTable
@@ -25,20 +29,31 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(
-        self, name: str, partition_by: str | None = None, cluster_by: str | None = None
-    ) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), partition_by, cluster_by)
+    def table(self, name: str, **layout: Any) -> StoredTable:
+        """The table ``name``, written or not. ``layout`` is passed on to :class:`StoredTable`."""
+        return StoredTable(self.spark, self.path(name), **layout)
 
     def publish_view(self, name: str, query: str) -> None:
         """Create a catalog view, or point an existing one at ``query`` in a single step."""
-        database = sql_text.identifier(self.database)
-        location = sql_text.literal(self.path("catalog"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name(name)} AS {query}")
+        self._create_database()
+        with batched_listing(self.spark):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
+
+    def publish_external_table(self, name: str, schema: StructType, location: str) -> None:
+        """Create a catalog table that reads Parquet in place, or point an existing one there."""
+        self._create_database()
+        table, columns = self.catalog_name(name), schema.toDDL()
+        place = f"LOCATION {sql_text.literal(files.qualified(self.spark, location))}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {place}")
+        self.spark.sql(f"ALTER TABLE {table} SET {place}")
 
     def view(self, name: str) -> DataFrame:
-        return self.spark.table(self._view_name(name))
+        return self.spark.table(self.catalog_name(name))
 
-    def _view_name(self, name: str) -> str:
+    def catalog_name(self, name: str) -> str:
         return f"{sql_text.identifier(self.database)}.{sql_text.identifier(name)}"
+
+    def _create_database(self) -> None:
+        database = sql_text.identifier(self.database)
+        location = sql_text.literal(self.path("catalog"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")

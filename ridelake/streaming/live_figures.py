@@ -17,6 +17,15 @@ from ridelake.storage.scratch import spool
 from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming.job import StreamJob
 
+# State that grows with every half hour belongs on the executors' disks, not on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def daily_figures(trips: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep trips and mean ride time per day, rider type and bike type in ``live_daily_trips``."""
@@ -88,4 +97,5 @@ def station_demand(
         store_batch,
         read_result=lambda: table.read_or_empty(windows.schema).drop("window_date"),
         output_mode="update",
+        settings=_STATE_ON_DISK,
     )

@@ -2,25 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ridelake.functions.coercion import type_records
+from ridelake.functions.times import with_start_date
 from ridelake.maintenance.rides import LOADED_COLUMNS, merge_rides
+from ridelake.operators.joins import Lookup, join_on
 from ridelake.plans.landing import land_deliveries
 from ridelake.plans.trip_table import trip_table
-from ridelake.schema import COORDINATE_COLUMNS, SOURCED_COLUMNS, START_DATE, TRIP_COLUMNS
+from ridelake.schema import SOURCED_COLUMNS, START_DATE, TRIP_COLUMNS
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.warehouse import Warehouse
-from ridelake.streaming.job import StreamJob, append_once, holds_batch
+from ridelake.streaming.job import StreamJob, append_once
 
-# State that grows with every trip belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_START = [START_DATE, "started_at"]
 
 
 def files_to_landing(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -51,25 +46,26 @@ def records_to_table(records: DataFrame, warehouse: Warehouse) -> StreamJob:
 def distinct_trips(trips: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each different trip to the table ``distinct_trips`` the first time it is seen.
 
-    A repeat can come at any time, so there is no watermark. The state holds 32 bytes per trip, its
-    SHA-256, in place of the trip itself.
+    A repeat can come at any time, so a state store would have to keep every trip for ever. The
+    table serves as that memory instead: a repeat starts at the same time as the original, so a
+    batch only looks at the dates that it holds itself.
     """
-    table = warehouse.table("distinct_trips")
-    keyed = trips.select(*TRIP_COLUMNS, _fingerprint().alias("fingerprint"))
-    first_sights = keyed.dropDuplicates(["fingerprint"]).drop("fingerprint")
+    table = warehouse.table("distinct_trips", partition_by=START_DATE)
+    rows = with_start_date(trips.select(*TRIP_COLUMNS))
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(table, batch_id):
-            # The rows are stored, but only running the batch puts them back into the state.
-            batch.write.format("noop").mode("append").save()
-        append_once(table, batch, batch_id)
+    def store_batch(batch: DataFrame, _: int) -> None:
+        first_sights = batch.distinct()
+        if table.exists():
+            starts = Lookup(batch.select(*_START).distinct(), _START)
+            stored = starts.join(table.read(table.partitions_of(starts.table)), "left_semi")
+            first_sights = join_on(first_sights, stored, batch.columns, "left_anti")
+        table.append(first_sights)
 
     return StreamJob(
-        first_sights,
+        rows,
         warehouse.path("progress/distinct_trips"),
         store_batch,
-        read_result=lambda: table.read_or_empty(first_sights.schema),
-        settings=_STATE_ON_DISK,
+        read_result=lambda: table.read_or_empty(rows.schema).drop(START_DATE),
     )
 
 
@@ -83,13 +79,3 @@ def newest_rides(reloads: DataFrame, warehouse: Warehouse) -> StreamJob:
         store_batch=lambda batch, _: merge_rides(table, batch),
         read_result=lambda: table.read_or_empty(rows.schema).select(*LOADED_COLUMNS),
     )
-
-
-def _fingerprint() -> Column:
-    """A digest of the trip columns. Each value carries its length, so no two trips spell alike."""
-    parts = []
-    for name in TRIP_COLUMNS:
-        # Adding zero turns -0.0 into 0.0, which it equals.
-        text = (F.col(name) + 0.0 if name in COORDINATE_COLUMNS else F.col(name)).cast("string")
-        parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
