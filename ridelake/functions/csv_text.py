@@ -38,6 +38,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The first record of a text, or null if it has none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -1,0 +1,16 @@
+"""Merging the small files that incremental loads leave in a partitioned table."""
+
+from ridelake.storage.table import StoredTable
+
+
+def compact(table: StoredTable, max_writes: int = 1) -> set[str]:
+    """Rewrite the partitions that more than ``max_writes`` loads added to, and return their names.
+
+    Each append adds a file to every date that it has rows for, so late rides scatter a day over
+    many small files. No row changes, other partitions are not read, and the progress that a
+    streaming job keeps with the table stays valid.
+    """
+    scattered = {name for name, n in table.writes_per_partition().items() if n > max_writes}
+    if scattered:
+        table.replace_partitions(table.read(scattered), scattered)
+    return scattered

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.times import with_start_date
 from ridelake.maintenance.versions import newest_versions, rows_of_versions
 from ridelake.operators.joins import Lookup, join_on
-from ridelake.plans.trip_table import TRIP_TABLE, trip_table
+from ridelake.plans.trip_table import publish_trip_table, trip_table
 from ridelake.schema import START_DATE
 from ridelake.storage.scratch import checkpoint
 from ridelake.storage.warehouse import Warehouse
@@ -28,10 +28,8 @@ def apply_reissued_files(reloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     dates = checkpoint(_count_changes(before, reissued, added))
 
     is_touched = F.col("rows_removed") + F.col("rows_added") > 0
-    touched = table.partitions_of(dates.where(is_touched))
-    staying = reissued.join(table.read(touched), "left_anti")
-    table.replace_partitions(staying.unionByName(added), touched)
-    warehouse.publish_view(TRIP_TABLE, table.as_sql())
+    table.replace_matches(reissued, added, table.partitions_of(dates.where(is_touched)))
+    publish_trip_table(warehouse)
 
     after = table.read().groupBy(START_DATE).agg(F.count("*").alias("rows_after"))
     outcome = (

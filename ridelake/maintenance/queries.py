@@ -5,9 +5,10 @@ Each builds its table from the first load in a new scratch warehouse, then appli
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.maintenance import daily_report, partitions, rides
-from ridelake.plans.trip_table import replace_trip_table
-from ridelake.schema import START_DATE
+from ridelake.functions.coercion import type_records
+from ridelake.maintenance import compaction, daily_report, partitions, rides
+from ridelake.plans.trip_table import publish_trip_table, replace_trip_table
+from ridelake.schema import SOURCED_COLUMNS, START_DATE
 from ridelake.sources.tables import read_input
 from ridelake.storage.warehouse import Warehouse
 
@@ -39,3 +40,13 @@ def maintain_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     daily_report.build_daily_report(read_input(spark, data_dir, "trips"), warehouse)
     reloads = read_input(spark, data_dir, "trip_reloads")
     return daily_report.update_daily_report(reloads, warehouse).read()
+
+
+def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append typed records to the trip table, then merge the files of the dates both loads hold."""
+    warehouse = Warehouse.scratch(spark, "compaction")
+    table = replace_trip_table(read_input(spark, data_dir, "trips"), warehouse)
+    later = type_records(read_input(spark, data_dir, "trip_records"))
+    table.append(later.select(*SOURCED_COLUMNS, START_DATE))
+    compaction.compact(table)
+    return publish_trip_table(warehouse).read()

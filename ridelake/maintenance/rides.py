@@ -9,6 +9,7 @@ from ridelake.functions.times import with_start_date
 from ridelake.operators.joins import Lookup
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import SOURCED_COLUMNS, START_DATE
+from ridelake.session import run_together
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
@@ -31,25 +32,23 @@ def rows_without_id(warehouse: Warehouse) -> StoredTable:
 
 def one_row_per_ride(trips: DataFrame) -> DataFrame:
     """Each ride's winning row, whole, and ``n_copies``, the number of rows it had."""
-    copies = F.count("*").alias("n_copies")
-    rides = greatest_row_per_key(trips.dropna(subset="ride_id"), ["ride_id"], ROW_PRECEDENCE, copies)
+    identified, copies = trips.dropna(subset="ride_id"), F.count("*").alias("n_copies")
+    rides = greatest_row_per_key(identified, ["ride_id"], ROW_PRECEDENCE, copies)
     return rides.select(*SOURCED_COLUMNS, "n_copies")
 
 
 def store_unique_rides(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
-    """Replace the table ``unique_rides`` with :func:`one_row_per_ride`, setting other rows aside."""
-    rows_without_id(warehouse).replace(_lacking_id(_as_first_load(trips)))
+    """Store :func:`one_row_per_ride` as the table ``unique_rides``, and set other rows aside."""
     table = warehouse.table("unique_rides")
-    table.replace(one_row_per_ride(trips))
+    _replace_both(table, one_row_per_ride(trips), trips, warehouse)
     return table
 
 
 def create_ride_table(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Start the ride table anew from the first load. Its rides have the ``origin`` ``kept``."""
-    rows_without_id(warehouse).replace(_lacking_id(_as_first_load(trips)))
     rides = _as_first_load(one_row_per_ride(trips)).withColumn("origin", F.lit("kept"))
     table = ride_table(warehouse)
-    table.replace(with_start_date(rides))
+    _replace_both(table, with_start_date(rides), trips, warehouse)
     return table
 
 
@@ -88,9 +87,16 @@ def merge_rides(table: StoredTable, rows: DataFrame, aggregates: Sequence[Column
     ids = Lookup(incoming.select("ride_id").distinct(), ["ride_id"])
     matched = ids.join(table.read().select("ride_id", START_DATE), "left_semi")
     dates = table.partitions_of(matched.select(START_DATE).union(incoming.select(START_DATE)))
-    touched = table.read(dates)
-    merged = winners(ids.join(touched, "left_semi").unionByName(incoming))
-    table.replace_partitions(ids.join(touched, "left_anti").unionByName(merged), dates)
+    merged = winners(ids.join(table.read(dates), "left_semi").unionByName(incoming))
+    table.replace_matches(ids, merged, dates)
+
+
+def _replace_both(
+    table: StoredTable, rides: DataFrame, trips: DataFrame, warehouse: Warehouse
+) -> None:
+    """Store ``rides`` in ``table`` and, side by side with that, the ``trips`` without an id."""
+    aside, lacking = rows_without_id(warehouse), _lacking_id(_as_first_load(trips))
+    run_together(warehouse.spark, lambda: table.replace(rides), lambda: aside.replace(lacking))
 
 
 def _as_first_load(trips: DataFrame) -> DataFrame:

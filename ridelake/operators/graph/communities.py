@@ -88,5 +88,5 @@ def _add_parallel_links(links: DataFrame) -> DataFrame:
 def _modularity(links: DataFrame, total: float) -> float:
     """The modularity of the division in which each node of ``links`` is a community."""
     inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    terms = links.groupBy("src").agg((inside / total - (F.sum("weight") / total) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+    term = inside / total - (F.sum("weight") / total) ** 2
+    return links.groupBy("src").agg(term.alias("term")).agg(F.sum("term")).first()[0]

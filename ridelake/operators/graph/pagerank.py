@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph.propagation import Propagation, own
+from ridelake.operators.graph.propagation import own, propagation
 from ridelake.operators.joins import join_lookup
 from ridelake.storage.scratch import checkpoint
 
@@ -37,7 +37,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     shares = join_lookup(edges, leaving, ["src"]).withColumn("weight", share)
 
     kept = [own(name).alias(name) for name in _ITERATES]
-    with Propagation(shares, state_columns=len(_ITERATES) + 1) as graph:
+    with propagation(shares) as graph:
         state, error = graph.nodes.withColumn("x0", F.lit(1.0)), float("inf")
         while error > tolerance:
             for step in range(1, _STEPS + 1):

@@ -1,38 +1,77 @@
 """Passing values along edges, the step that PageRank and shortest paths have in common."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import lookup_join_for
+from ridelake.operators.joins import Lookup
+from ridelake.session import ADAPTIVE_EXECUTION, session_settings
 from ridelake.storage.scratch import spool
 
+EDGES_PER_TASK = 250_000
+_FEWEST_TASKS = 4
+
 
 class Propagation:
-    """Edges prepared for many steps, for use in a ``with`` block.
+    """Edges that are partitioned once, by the ``node`` they leave. Steps only move node states.
 
     Every node gets a loop of weight 0, along which it receives its own state. A step therefore
     reads the state only once, and several steps chain into a plan of linear size.
-    """
 
-    def __init__(self, edges: DataFrame, state_columns: int) -> None:
-        edges = spool(edges.select("src", "dst", "weight"))
-        self.nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        self._links = edges.union(self.nodes.select("node", "node", F.lit(0)))
-        self._join = lookup_join_for(self.nodes, state_columns)
+    The edges of a hub, a node with more than one task should hold, are divided into slices, each of
+    which is sent a copy of the hub's state.
+    """
 
-    def __enter__(self) -> "Propagation":
-        self._links.persist()
-        return self
+    def __init__(self, edges: DataFrame) -> None:
+        ends = edges.unpivot([], ["src", "dst"], "end", "node")
+        slices = F.ceil(F.count_if(F.col("end") == "src") / EDGES_PER_TASK).alias("slices")
+        nodes = spool(ends.groupBy("node").agg(slices))
+        hubs = nodes.where(F.col("slices") > 1)
+        self._hubs = None if hubs.isEmpty() else Lookup(hubs, ["node"])
+        self._keys = ["node", "slice"] if self._hubs else ["node"]
 
-    def __exit__(self, *_: object) -> None:
-        self._links.unpersist()
+        self.nodes = nodes.select("node")
+        own_loops = nodes.select("node", "node", F.lit(0), F.lit(True))
+        links = edges.select("src", "dst", "weight", F.lit(False)).union(own_loops)
+        links = links.toDF("node", "dst", "weight", "is_own")
+        if self._hubs:
+            links = self._with_slice(links, F.pmod(F.xxhash64("dst"), F.col("slices")))
+        self.links = links.repartition(*self._keys)
 
     def step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send each node's ``state`` along its edges, and aggregate what arrives at each node."""
-        sent = self._join(self._links, state.withColumnRenamed("node", "src"), ["src"])
+        if self._hubs:
+            state = self._with_slice(state, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        sent = self.links.join(state.hint("shuffle_hash"), self._keys)
         return sent.groupBy(F.col("dst").alias("node")).agg(*aggregates)
 
+    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
+        marked = self._hubs.join(rows, "left").fillna(1, "slices")
+        return marked.select(*rows.columns, number.alias("slice"))
+
+
+@contextmanager
+def propagation(edges: DataFrame) -> Iterator[Propagation]:
+    """Keep ``edges`` prepared and cached inside a ``with`` block.
+
+    Every step has the same size, which the number of edges tells. Adaptive execution is off in the
+    block: it would find that out again after each step, and plan all remaining ones anew.
+    """
+    edges = spool(edges.select("src", "dst", "weight"))
+    tasks = max(_FEWEST_TASKS, math.ceil(edges.count() / EDGES_PER_TASK))
+    settings = {ADAPTIVE_EXECUTION: "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with session_settings(edges.sparkSession, settings):
+        graph = Propagation(edges)
+        graph.links.persist()
+        try:
+            yield graph
+        finally:
+            graph.links.unpersist()
+
 
 def own(column: str) -> Column:
     """Aggregate: the receiving node's own value of a state column; null if it had no state."""
-    return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
+    return F.sum(F.when(F.col("is_own"), F.col(column)))

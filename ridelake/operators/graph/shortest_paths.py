@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph.propagation import Propagation, own
+from ridelake.operators.graph.propagation import own, propagation
 from ridelake.storage.scratch import checkpoint
 
 _STEPS_PER_CHECKPOINT = 4
@@ -17,7 +17,7 @@ def shortest_paths(edges: DataFrame, source: object) -> DataFrame:
     """
     cost = F.min(F.col("cost") + F.col("weight"))
     improved = F.coalesce(cost < own("cost"), F.lit(True))
-    with Propagation(edges, state_columns=3) as graph:
+    with propagation(edges) as graph:
         reached = graph.nodes.where(F.col("node") == source).withColumn("cost", F.lit(0.0))
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):

@@ -13,6 +13,7 @@ ROWS_PER_TASK = 2_000_000
 # Only the heaviest keys are salted. Every other key is joined as it is, and holds at most this
 # fraction of the rows. At 16 bytes a key, the list is always small enough to broadcast.
 _SALTED_KEYS = 100_000
+_PROBES_PER_TASK = 200
 _BYTES_PER_ROW, _BYTES_PER_COLUMN = 40, 16
 
 Join = Callable[..., DataFrame]
@@ -38,6 +39,7 @@ class Lookup:
         self.table = checkpoint(table)
         self.keys = keys
         self._join = _join_for(_size_in_bytes(self.table))
+        self.moves_rows = self._join is _salted_join
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """What :func:`join_on` gives for ``rows`` on the left and this table on the right."""
@@ -86,13 +88,7 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    heavy = checkpoint(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
-    )
+    heavy = checkpoint(_heavy_keys(rows, key_hash))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
@@ -104,3 +100,20 @@ def _salted_join(
     salted_rows = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
     salted_lookup = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def _heavy_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The keys that need several tasks, and how many.
+
+    A key that fills a task cannot escape a few hundred probes per task, so light keys need not be
+    counted. The estimate only divides the work: every row takes part in the join.
+    """
+    share = min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK)
+    return (
+        rows.sample(share, seed=0)
+        .groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / (share * ROWS_PER_TASK)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_SALTED_KEYS)
+    )

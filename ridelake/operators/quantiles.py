@@ -3,7 +3,7 @@
 Spark's ``percentile`` and ``median`` gather all different values of a group in one task. Here a
 first pass counts the values in narrow bins, which tells in which bins the wanted places fall. A
 second pass looks only at the values of those bins. No task sees more than one group's bin counts
-or one bin's different values.
+or the different values of its few wanted bins.
 """
 
 from collections.abc import Mapping, Sequence
@@ -52,6 +52,7 @@ def exact_quantiles(
         join_lookup(values, needed, [*keys, "_bin"])
         .groupBy(*keys, "_bin", "n_values", "_first_place", "_value")
         .count()
+        .repartition(*keys)
         .withColumn("_first_place", F.col("_first_place") + below_in_bin)
         .groupBy(*keys, "n_values")
         .agg(*[_interpolate(at).alias(name) for name, at in places.items()])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
+from ridelake.functions.times import ANALYSIS_PERIOD, Period
 from ridelake.plans.landing import land_archives
 from ridelake.plans.models import build_models, report_summary
 from ridelake.plans.trip_table import expose_landing_zone, rebuild_trip_table, trip_table
@@ -22,6 +23,7 @@ def run_all_jobs(
     source: str,
     target: str,
     database: str = DEFAULT_DATABASE,
+    period: Period = ANALYSIS_PERIOD,
     retries: int = 1,
 ) -> DataFrame:
     """Land the archives at ``source`` and rebuild the trip table and reports under ``target``.
@@ -31,11 +33,12 @@ def run_all_jobs(
     started again. Returns :func:`run_summary`.
     """
     warehouse = Warehouse(spark, target, database)
+    trips = trip_table(warehouse)
     stages = {
         "landing zone": lambda: land_archives(read_downloads(spark, source), warehouse),
         "external table": lambda: expose_landing_zone(warehouse),
         "trip table": lambda: rebuild_trip_table(warehouse),
-        "reports": lambda: build_models(trip_table(warehouse).read(), warehouse),
+        "reports": lambda: build_models(trips.read(), warehouse, period, store_staging=True),
     }
     for name, stage in stages.items():
         _run_stage(name, stage, retries)

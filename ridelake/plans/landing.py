@@ -4,6 +4,8 @@ Each step logs an input only after publishing it, and skips what is logged. Publ
 twice changes nothing, so a run can be stopped anywhere and started again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,12 @@ from ridelake.functions.times import with_start_date
 from ridelake.operators.joins import join_lookup
 from ridelake.sources import archives, csv_files
 from ridelake.sources.csv_files import DELIVERY_KEY
+from ridelake.sources.csv_parts import PART_BYTES, cut_files, cut_stream
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.scratch import checkpoint, spool
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
-# A load with a file of more records than this spreads its records over all tasks.
-LARGE_FILE_ROWS = 50_000
-
 
 def delivery_log(warehouse: Warehouse) -> StoredTable:
     """Every trip file handled so far, with its number of records or why it was rejected."""
@@ -31,23 +31,24 @@ def download_log(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("download_log")
 
 
-def land_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LandingZone:
+def land_deliveries(
+    deliveries: DataFrame, warehouse: Warehouse, part_bytes: int = PART_BYTES
+) -> LandingZone:
     """Publish each path's newest accepted CSV file. A bad file is skipped whole and logged.
 
-    Further columns of ``deliveries`` are copied to the log. Without new trip files nothing is
-    written.
+    Large files are converted in parts of about ``part_bytes``. Further columns of ``deliveries``
+    are copied to the log. Without new trip files nothing is written.
     """
     zone, log = LandingZone(warehouse), delivery_log(warehouse)
     new = log.unseen(deliveries.where(csv_files.is_trip_file()), DELIVERY_KEY)
-    outcomes = checkpoint(csv_files.judge_files(new))
-    n_files, most_rows = outcomes.agg(F.count("*"), F.max("n_rows")).first()
-    if n_files == 0:
+    parts, outcomes = _judge_in_parts(new, part_bytes)
+    if outcomes.isEmpty():
         return zone
 
     def convert(winners: DataFrame) -> DataFrame:
         wanted = winners.select(F.col("source_file").alias("file_path"), "delivery_id")
-        files = join_lookup(deliveries, wanted, DELIVERY_KEY, "left_semi")
-        records = csv_files.read_accepted_records(files, spread=most_rows > LARGE_FILE_ROWS)
+        winning_parts = join_lookup(parts, wanted, DELIVERY_KEY, "left_semi")
+        records = csv_files.read_accepted_records(winning_parts)
         return type_records(records.withColumnRenamed("file_path", "source_file"))
 
     accepted = outcomes.where(csv_files.is_accepted())
@@ -56,18 +57,24 @@ def land_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> LandingZone:
     return zone
 
 
-def land_archives(downloads: DataFrame, warehouse: Warehouse) -> LandingZone:
-    """Unpack new downloads and land their trip files. A damaged download is skipped and logged."""
+def land_archives(
+    downloads: DataFrame, warehouse: Warehouse, part_bytes: int = PART_BYTES
+) -> LandingZone:
+    """Unpack new downloads and land their trip files. A damaged download is skipped and logged.
+
+    Members are cut into parts while they are unpacked, so none has to fit into memory.
+    """
     log = download_log(warehouse)
     new = log.unseen(downloads, ["fetch_id"])
-    entries = spool(archives.unpack_archives(new, content_of=csv_files.TRIP_FILE_NAME))
+    cut = partial(cut_stream, part_bytes=part_bytes)
+    entries = spool(archives.unpack_archives(new, csv_files.TRIP_FILE_NAME, cut))
     deliveries = entries.where("is_last_of_path").select(
         F.col("fetch_id").alias("delivery_id"),
         F.col("member_path").alias("file_path"),
         F.col("fetched_at").alias("delivered_at"),
         "content",
     )
-    zone = land_deliveries(deliveries, warehouse)
+    zone = land_deliveries(deliveries, warehouse, part_bytes)
     outcomes = archives.download_outcomes(entries)
     if not outcomes.isEmpty():
         log.append(outcomes)
@@ -88,3 +95,20 @@ def land_typed_files(trips: DataFrame, warehouse: Warehouse) -> LandingZone:
         lambda winners: join_lookup(rows, winners.select(*version), version, "left_semi"),
     )
     return zone
+
+
+def _judge_in_parts(files: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The files with the large ones cut into parts, and the outcome of each file.
+
+    The pass that judges the small files also finds the large ones, so a load without any pays
+    nothing for them.
+    """
+    is_large = F.col("is_large")
+    files = files.withColumn("is_large", F.octet_length("content") > 2 * part_bytes)
+    without_large = files.withColumn("content", F.when(~is_large, F.col("content")))
+    outcomes = checkpoint(csv_files.judge_files(without_large))
+    if not outcomes.where(is_large).isEmpty():
+        parts = spool(cut_files(files.where(is_large), part_bytes))
+        outcomes = checkpoint(outcomes.where(~is_large).union(csv_files.judge_files(parts)))
+        files = files.where(~is_large).union(parts)
+    return files.drop("is_large"), outcomes.drop("is_large")

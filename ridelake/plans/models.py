@@ -1,17 +1,17 @@
 """Third job: build the staging model and, on it, the six reports that feed the dashboard."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.times import ANALYSIS_PERIOD, DURATION_LIMITS, DurationLimits, Period
 from ridelake.reports import questions
 from ridelake.reports.staging import stage_trips
 from ridelake.schema import START_DATE
+from ridelake.session import run_together
 from ridelake.storage.warehouse import Warehouse
 
 STAGING_MODEL = "staging_trips"
@@ -39,25 +39,32 @@ REPORTS = {
 }
 
 
-def build_models(trips: DataFrame, warehouse: Warehouse) -> None:
+def build_models(
+    trips: DataFrame,
+    warehouse: Warehouse,
+    period: Period = ANALYSIS_PERIOD,
+    limits: DurationLimits = DURATION_LIMITS,
+    store_staging: bool = False,
+) -> None:
     """Publish each report as a stored table and a catalog view of its name.
 
-    The staging model comes first; if it fails, no report is touched. It is a temporary view, since
-    storing it would copy every trip while each report reads only a few columns. The reports do not
-    depend on each other and are built side by side.
+    The staging model comes first; if it fails, no report is touched. It is a temporary view, as
+    each report reads only a few columns. With ``store_staging`` it is published like the reports,
+    so that other tools can query it, at the price of one more copy of every trip. The reports do
+    not depend on each other and are built side by side.
     """
-    staged = stage_trips(trips)
+    staged = stage_trips(trips, limits)
+    if store_staging:
+        staged = warehouse.publish_table(STAGING_MODEL, staged).read()
     staged.createOrReplaceTempView(STAGING_MODEL)
 
+    builds = {name: report.build for name, report in REPORTS.items()}
+    builds["total_trips"] = partial(questions.total_trips, period=period)
+
     def publish(name: str) -> None:
-        table = warehouse.table(name)
-        table.replace(REPORTS[name].build(staged))
-        warehouse.publish_view(name, table.as_sql())
-
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        in_this_job_group = inheritable_thread_target(warehouse.spark)
-        for build in [pool.submit(in_this_job_group(publish), name) for name in REPORTS]:
-            build.result()
+        warehouse.publish_table(name, builds[name](staged))
+
+    run_together(warehouse.spark, *[partial(publish, name) for name in builds])
 
 
 def report_summary(warehouse: Warehouse) -> DataFrame:

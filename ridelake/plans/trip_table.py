@@ -59,6 +59,13 @@ def replace_trip_table(
     """Store ``trips`` as the whole trip table. The earlier one is readable until that is done."""
     table = trip_table(warehouse, clustered)
     table.replace(with_start_date(trips))
+    publish_trip_table(warehouse)
+    return table
+
+
+def publish_trip_table(warehouse: Warehouse) -> StoredTable:
+    """Point the catalog view ``trips`` at what the trip table holds now."""
+    table = trip_table(warehouse)
     warehouse.publish_view(TRIP_TABLE, table.as_sql())
     return table
 

@@ -68,7 +68,7 @@ def _with_stored_names(members: DataFrame) -> DataFrame:
     path = F.col("member_path")
     parts = F.split(path, "/")
     parents = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
-    folders = members.select(F.explode(parents).alias("member_path"), F.lit(True).alias("is_folder"))
+    folders = members.select(F.explode(parents), F.lit(True)).toDF("member_path", "is_folder")
     has_odd_part = F.exists(
         parts, lambda part: part.isin("", ".", _RENAMED) | (F.octet_length(part) > _MAX_NAME_BYTES)
     )

@@ -90,7 +90,8 @@ def late_rides(trips: DataFrame, reloads: DataFrame) -> DataFrame:
     arrivals = reloads.dropna(subset="ride_id").groupBy("ride_id").agg(first_sight.alias("first"))
     arrivals = checkpoint(arrivals.select("ride_id", "first.loaded_at", "first.started_at"))
     # Narrowing trips to the reloaded ids first spares a shuffle of every id ever loaded.
-    known = join_lookup(trips.select("ride_id"), arrivals.select("ride_id"), ["ride_id"], "left_semi")
+    loaded_ids, reloaded_ids = trips.select("ride_id"), arrivals.select("ride_id")
+    known = join_lookup(loaded_ids, reloaded_ids, ["ride_id"], "left_semi")
     return (
         arrivals.join(known.distinct(), "ride_id", "left_anti")
         .groupBy(date_of("started_at").alias(START_DATE), date_of("loaded_at").alias("load_date"))
@@ -102,7 +103,8 @@ def late_rides(trips: DataFrame, reloads: DataFrame) -> DataFrame:
 def _rows_of_both_sides(trips: DataFrame, reloads: DataFrame) -> DataFrame:
     """Each row under its own version (``n_rows`` is 1) and under the next (``previous_rows``)."""
     versions = reloads.select(*_VERSION).distinct()
-    successors = with_previous(versions, ["source_file"], ["loaded_at"], date_of("loaded_at")).select(
+    ordered = with_previous(versions, ["source_file"], ["loaded_at"], date_of("loaded_at"))
+    successors = ordered.select(
         "source_file",
         F.col("previous.loaded_at").alias("loaded_at"),
         F.col("loaded_at").alias("next_loaded_at"),

@@ -77,9 +77,8 @@ def landing_schemas(objects: DataFrame) -> DataFrame:
     An expected column that an object lacks has the kind ``missing`` there.
     """
     absent = F.array_except(F.lit([*TRIP_COLUMNS, START_DATE]), "columns.column_name")
-    missing = F.transform(
-        absent, lambda name: F.struct(name.alias("column_name"), F.lit("missing").alias("type_kind"))
-    )
+    kind = F.lit("missing").alias("type_kind")
+    missing = F.transform(absent, lambda name: F.struct(name.alias("column_name"), kind))
     return (
         describe_objects(objects)
         .where(F.col("error").isNull())

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.quality import changes, columns, deliveries, repeats, rules
+from ridelake.plans.landing import land_typed_files
+from ridelake.quality import changes, columns, deliveries, reconciliation, repeats, rules
 from ridelake.sources.tables import read_input
 from ridelake.storage.warehouse import Warehouse
 
@@ -73,3 +74,12 @@ def late_ride_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rides arrived only with later loads, and how late."""
     reloads = read_input(spark, data_dir, "trip_reloads")
     return changes.late_rides(read_input(spark, data_dir, "trips"), reloads)
+
+
+def stale_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the later loads, and show for which files a table of the first load is out of date."""
+    warehouse = Warehouse.scratch(spark, "reconciliation")
+    first_load = read_input(spark, data_dir, "trips")
+    land_typed_files(first_load, warehouse)
+    zone = land_typed_files(read_input(spark, data_dir, "trip_reloads"), warehouse)
+    return reconciliation.reconcile_files(zone.read(), first_load)

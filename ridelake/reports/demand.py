@@ -77,7 +77,7 @@ def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
 
 
 def _possible_peak_minutes(events: DataFrame) -> DataFrame:
-    """The minutes that may hold a day's peak, with its ``trips`` and the rides under way ``before``.
+    """The minutes that may hold a day's peak, with its ``trips`` and the rides ``before`` each.
 
     Within a minute the rides under way cannot exceed those before it plus its starts, and at its
     last start they are at least those after it. The calendar bounds both windows.

@@ -17,7 +17,7 @@ _LOG2_REGISTERS = 15
 
 
 def store_daily_sketches(staged: DataFrame, warehouse: Warehouse) -> StoredTable:
-    """Store the table ``daily_sketches``: each date's trips and sketches of its rides and routes."""
+    """Store the table ``daily_sketches``: per date, trips and sketches of rides and routes."""
     has_route = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     # Hashes are counted because a sketch takes no pairs, and would skip an empty string.
     ride = F.when(F.col("ride_id").isNotNull(), F.xxhash64("ride_id"))

@@ -1,14 +1,18 @@
-"""Spark session set-up."""
+"""Starting a Spark session, and adjusting one for the length of a step."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+
 SETTINGS = {
     # Partitioned writes rely on adaptive execution to split large dates and merge small ones.
-    "spark.sql.adaptive.enabled": "true",
+    ADAPTIVE_EXECUTION: "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint of this session once no DataFrame needs it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -17,6 +21,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine tasks are short, and spend much of their time clearing and collecting memory.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _listing_lock = Lock()
 
 
@@ -24,7 +35,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` put it."""
-    builder = SparkSession.builder.appName("ridelake").config(map={**SETTINGS, **(settings or {})})
+    tuning = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("ridelake")
+    builder = builder.config(map={**SETTINGS, **tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,3 +67,13 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
     setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with _listing_lock, session_settings(spark, setting):
         yield
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that each uses the cores that the others leave idle.
+
+    Returns their results. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -8,8 +8,9 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 DOWNLOAD_COLUMNS = ["fetch_id", "archive_name", "fetched_at"]
 
+Cutter = Callable[[BinaryIO], Iterable[bytes]]
+
 _ENTRY = pa.schema(
     {
         "error": pa.string(),
@@ -51,17 +54,20 @@ _DAMAGE = (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unpack_archives(downloads: DataFrame, content_of: str | None = None) -> DataFrame:
+def unpack_archives(
+    downloads: DataFrame, content_of: str | None = None, cut: Cutter | None = None
+) -> DataFrame:
     """Open each download: one row for the download itself, then one for each file in it.
 
     The download's own row (see :func:`is_member`) has an ``error`` unless it is a complete ZIP in
     which every checksum is right, and then no rows follow. Members have ``member_no``,
     ``member_path``, ``is_last_of_path`` (within this download), ``size_bytes`` and ``sha256``.
     Only those whose whole path matches the pattern ``content_of`` also carry their ``content``.
+    With ``cut`` such a member is streamed through that function, and gets a row for each part.
     """
     described = downloads.select(*DOWNLOAD_COLUMNS).schema
     schema = StructType([*described, *from_arrow_schema(_ENTRY)])
-    unpack = partial(_unpack_batches, content_of=content_of)
+    unpack = partial(_unpack_batches, content_of=content_of, cut=cut or _in_one_piece)
     return downloads.select(*DOWNLOAD_COLUMNS, "content").mapInArrow(unpack, schema)
 
 
@@ -76,12 +82,12 @@ def download_outcomes(entries: DataFrame) -> DataFrame:
 
 
 def _unpack_batches(
-    batches: Iterator[pa.RecordBatch], content_of: str | None
+    batches: Iterator[pa.RecordBatch], content_of: str | None, cut: Cutter
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, entries, pending_bytes = [], [], 0
         for index, content in enumerate(batch["content"]):
-            for entry in _entries(content.as_py(), content_of):
+            for entry in _entries(content.as_py(), content_of, cut):
                 owners.append(index)
                 entries.append(entry)
                 pending_bytes += len(entry.get("content") or b"")
@@ -98,7 +104,7 @@ def _to_batch(downloads: pa.RecordBatch, owners: list[int], entries: list[dict])
     return pa.record_batch(described.columns + unpacked.columns, DOWNLOAD_COLUMNS + _ENTRY.names)
 
 
-def _entries(content: bytes, content_of: str | None) -> Iterator[dict]:
+def _entries(content: bytes, content_of: str | None, cut: Cutter) -> Iterator[dict]:
     """Verify all members as streams first, then hand them out one at a time."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -111,12 +117,18 @@ def _entries(content: bytes, content_of: str | None) -> Iterator[dict]:
     for number, (member, digest) in enumerate(zip(members, digests)):
         if member.is_dir():
             continue
-        is_wanted = content_of is not None and re.fullmatch(content_of, member.filename, re.DOTALL)
-        yield {
+        entry = {
             "member_no": number,
             "member_path": member.filename,
             "is_last_of_path": archive.getinfo(member.filename) is member,
             "size_bytes": member.file_size,
             "sha256": digest.hexdigest(),
-            "content": archive.read(member) if is_wanted else None,
         }
+        if content_of is not None and re.fullmatch(content_of, member.filename, re.DOTALL):
+            yield from ({**entry, "content": part} for part in cut(archive.open(member)))
+        else:
+            yield entry
+
+
+def _in_one_piece(stream: BinaryIO) -> list[bytes]:
+    return [stream.read()]

@@ -17,6 +17,7 @@ from ridelake.schema import TRIP_COLUMNS
 # Trip files lie at the top of the work folder and end in a lower-case ".csv".
 TRIP_FILE_NAME = r"[^/]*\.csv"
 DELIVERY_KEY = ["file_path", "delivery_id"]
+REASONS = ["encoding", "empty_file", "open_quote", "duplicate_column", "long_row"]
 
 
 def is_trip_file() -> Column:
@@ -30,15 +31,15 @@ def split_files(deliveries: DataFrame) -> DataFrame:
     UTF-8), ``header`` (the raw names, null without a complete header) and ``columns`` (the
     normalized names).
     """
-    lines = csv_text.split_records(csv_text.decode(F.col("content")))
-    first_line = F.get("lines", 0)
+    text, first_line = F.col("text"), F.col("first_line")
     header = F.when(~csv_text.has_open_quote(first_line), csv_text.split_fields(first_line))
     return (
         deliveries.where(is_trip_file())
-        .withColumn("lines", lines)
-        .withColumn("header", header)
+        .withColumn("text", csv_text.decode(F.col("content")))
+        .withColumn("first_line", csv_text.first_record(text))
+        .withColumns({"lines": csv_text.split_records(text), "header": header})
         .withColumn("columns", F.transform("header", csv_text.normalize_name))
-        .drop("content")
+        .drop("content", "text", "first_line")
     )
 
 
@@ -75,39 +76,45 @@ def data_records() -> Column:
 
 def column_place(name: str) -> Column:
     """Where a split file keeps the column ``name``, counted from 0; -1 if it lacks it."""
-    return (F.array_position("columns", name) - 1).cast("int")
+    return _place_in(F.col("columns"), name)
 
 
 def judge_files(deliveries: DataFrame) -> DataFrame:
-    """One narrow row per trip file, with its ``reason`` or else its number of rows, ``n_rows``."""
-    n_rows = F.when(is_accepted(), F.size("lines") - 1).cast("long")
-    return inspect_files(deliveries).withColumn("n_rows", n_rows).drop("lines", "header", "columns")
+    """One narrow row per trip file, with its ``reason`` or else its number of rows, ``n_rows``.
+
+    A file may come in several rows, as the parts of :mod:`ridelake.sources.csv_parts`. It is then
+    rejected whole, for the first reason that applies to any of them.
+    """
+    reason = F.get(F.lit(REASONS), F.min(_place_in(F.lit(REASONS), F.col("reason"))))
+    n_rows = F.when(F.every(is_accepted()), F.sum(F.size("lines") - 1))
+    files = inspect_files(deliveries).groupBy(*deliveries.drop("content").columns)
+    return files.agg(reason.alias("reason"), n_rows.alias("n_rows"))
 
 
-def read_records(deliveries: DataFrame, spread: bool = False) -> DataFrame:
+def read_records(deliveries: DataFrame) -> DataFrame:
     """The records of accepted trip files: ``file_path``, ``delivery_id`` and the trip columns.
 
-    Values are text, and null where the field is empty or the record or its file lacks it. With
-    ``spread`` the records are shuffled before they are split, so that the task that holds a very
-    large file does not also have to convert all of it.
+    Values are text, and null where the field is empty or the record or its file lacks it.
     """
-    return _read(inspect_files(deliveries), F.when(is_accepted(), data_records()), spread)
+    return _read(inspect_files(deliveries), F.when(is_accepted(), data_records()))
+
+
+def read_accepted_records(accepted: DataFrame) -> DataFrame:
+    """Like :func:`read_records`, for files or parts that need not be judged a second time."""
+    return _read(split_files(accepted), data_records())
 
 
-def read_accepted_records(accepted: DataFrame, spread: bool = False) -> DataFrame:
-    """Like :func:`read_records`, for files that need not be judged a second time."""
-    return _read(split_files(accepted), data_records(), spread)
+def _place_in(names: Column, name: Column | str) -> Column:
+    return (F.array_position(names, name) - 1).cast("int")
 
 
-def _read(files: DataFrame, records_of_file: Column, spread: bool) -> DataFrame:
+def _read(files: DataFrame, records_of_file: Column) -> DataFrame:
     places = F.array(*map(column_place, TRIP_COLUMNS)).alias("places")
     records = (
         files.select(*DELIVERY_KEY, places, records_of_file.alias("records"))
         .select(*DELIVERY_KEY, "places", F.explode_outer("records").alias("record"))
         .where(F.col("record").isNotNull())
     )
-    if spread:
-        records = records.hint("rebalance")
     values = [
         F.nullif(F.get("fields", F.col("places")[index]), F.lit("")).alias(name)
         for index, name in enumerate(TRIP_COLUMNS)

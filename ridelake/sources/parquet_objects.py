@@ -59,7 +59,8 @@ def read_objects(objects: DataFrame) -> DataFrame:
 
 def _landed(objects: DataFrame) -> DataFrame:
     name = F.col("object_name")
-    return objects.where(name.startswith("raw/") & name.endswith(".parquet")).select(name, "content")
+    is_landed = name.startswith("raw/") & name.endswith(".parquet")
+    return objects.where(is_landed).select(name, "content")
 
 
 def _open_all(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Table | Exception]]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.schema import INPUT_SCHEMAS
+from ridelake.storage.table import StoredTable
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -10,6 +11,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. If ``data_dir`` is a warehouse, its stored table of that name is read."""
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 

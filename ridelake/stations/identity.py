@@ -60,8 +60,9 @@ def station_name_history(trips: DataFrame) -> DataFrame:
     )
     station = Window.partitionBy("station_id")
     by_day = station.orderBy("day")
+    is_new = ~F.lag("station_name").over(by_day).eqNullSafe(F.col("station_name"))
     return (
-        days.withColumn("is_new", ~F.lag("station_name").over(by_day).eqNullSafe(F.col("station_name")))
+        days.withColumn("is_new", is_new)
         .withColumn("version_no", F.count_if("is_new").over(by_day).cast("int"))
         .groupBy("station_id", "version_no", "station_name")
         .agg(F.min("day").alias("valid_from"), F.count("*").alias("active_days"))

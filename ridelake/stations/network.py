@@ -14,7 +14,7 @@ from ridelake.storage.scratch import checkpoint
 
 
 def station_flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each station's PageRank: the share of time that a bike following random trips spends there."""
+    """Each station's PageRank: the share of time that a bike on random trips spends there."""
     routes = checkpoint(_count_routes(_rides(trips)))
     ranked = page_rank(routes, damping)
     for end, count in {"src": "departures", "dst": "arrivals"}.items():

@@ -5,6 +5,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -49,5 +54,5 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
 
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's own credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

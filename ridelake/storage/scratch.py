@@ -43,7 +43,14 @@ def spool(rows: DataFrame) -> DataFrame:
 
 
 def parquet_options(rows: DataFrame) -> dict[str, str]:
-    """Parquet checks its buffers every hundred rows at best: too rarely if rows hold files."""
+    """Small row groups for rows that hold files, so that many tasks can share them out.
+
+    By default Parquet fills a row group to 128 MB, and looks at its size only every hundred rows.
+    """
     if all(kind != "binary" for _, kind in rows.dtypes):
         return {}
-    return {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+    return {
+        "parquet.block.size": str(4 * 1024 * 1024),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "1",
+    }

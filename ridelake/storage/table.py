@@ -13,7 +13,8 @@ A job that stops before that last step changes nothing. Nothing is ever deleted;
 
 import json
 import uuid
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.operators.joins import join_lookup
-from ridelake.session import batched_listing
+from ridelake.operators.joins import Lookup, join_lookup
+from ridelake.session import ADAPTIVE_EXECUTION, batched_listing
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import parquet_options
 
@@ -42,6 +43,9 @@ class _Version:
             return self.folders
         return [folder for folder in self.folders if _partition(folder) in partitions]
 
+    def folders_outside(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition(folder) not in partitions]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -62,7 +66,7 @@ class StoredTable:
     rebalance: bool = True
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self._has_version(1)
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -79,6 +83,10 @@ class StoredTable:
         with batched_listing(self.spark):
             return reader.parquet(*paths).select(*schema.names)
 
+    def writes_per_partition(self) -> Counter[str]:
+        """How many writes have added files to each partition since it was last replaced."""
+        return Counter(map(_partition, self._current().folders))
+
     def read_or_empty(
         self, schema: StructType, partitions: Collection[str] | None = None
     ) -> DataFrame:
@@ -97,17 +105,32 @@ class StoredTable:
         return {row[0] for row in rows.select(name).distinct().collect()}
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows, self._current(), [], notes)
+        """Make ``rows`` the whole table."""
+        self._write(self._lay_out(rows), self._current(), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``, which must have the table's columns."""
         base = self._current()
-        self._write(rows, base, base.folders, notes)
+        self._write(self._lay_out(rows), base, base.folders, notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes: Any) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Put ``rows`` in place of ``partitions``. One that gets no rows is dropped."""
         base = self._current()
-        kept = [folder for folder in base.folders if _partition(folder) not in partitions]
-        self._write(rows, base, kept, notes)
+        self._write(self._lay_out(rows), base, base.folders_outside(partitions), {})
+
+    def replace_matches(self, keys: Lookup, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Remove the rows of ``partitions`` that match ``keys``, and add ``rows``, in one step.
+
+        The rows that stay already lie in their partitions, so they are copied without a shuffle
+        where that is possible.
+        """
+        staying = keys.join(self.read(partitions), "left_anti")
+        if keys.moves_rows or self.cluster_by:
+            laid_out = self._lay_out(staying.unionByName(rows))
+        else:
+            laid_out = staying.unionByName(self._lay_out(rows))
+        base = self._current()
+        self._write(laid_out, base, base.folders_outside(partitions), {})
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to expire."""
@@ -132,12 +155,22 @@ class StoredTable:
             selects.append(select)
         return " UNION ALL ".join(selects) or sql_text.no_rows(schema)
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:08d}.json"
+
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self._version_file(number))
+
     def _current(self) -> _Version:
-        folder = f"{self.location}/_versions"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        """Found by bisection: a stream leaves far too many versions to list them for each batch."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        numbers, known = range(1, beyond), beyond // 2
+        newest = bisect_left(numbers, True, known, key=lambda number: not self._has_version(number))
+        if newest == 0:
             return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(newest))))
 
     def _written(self) -> _Version:
         version = self._current()
@@ -149,7 +182,7 @@ class StoredTable:
         if kept and _column_types(rows.schema.jsonValue()) != _column_types(base.schema):
             raise ValueError(f"the new rows do not have the columns of {self.location}")
         write = f"write={uuid.uuid4().hex}"
-        writer = self._lay_out(rows).write.options(**parquet_options(rows))
+        writer = rows.write.options(**parquet_options(rows))
         writer.parquet(f"{self.location}/{write}", partitionBy=self.partition_by)
         written = [write]
         if self.partition_by:
@@ -158,20 +191,20 @@ class StoredTable:
         version = _Version(
             base.number + 1, rows.schema.jsonValue(), kept + written, {**base.notes, **notes}
         )
-        location = f"{self.location}/_versions/{version.number:08d}.json"
+        location = self._version_file(version.number)
         files.write_new_text(self.spark, location, json.dumps(vars(version)), f"{write}.draft")
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Give each partition as many files as its size needs, however uneven the sizes are."""
-        if self.cluster_by:
-            order = [name for name in (self.partition_by, self.cluster_by) if name]
-            # The input partition breaks ties, so that one very busy value spans several files.
-            ranges = rows.withColumn("_input", F.spark_partition_id())
-            ranges = ranges.repartitionByRange(*order, "_input").drop("_input")
-            return ranges.sortWithinPartitions(*order)
-        if self.partition_by and self.rebalance:
+        order = [name for name in (self.partition_by, self.cluster_by) if name]
+        if not (order and self.rebalance):
+            return rows
+        if not self.cluster_by and rows.sparkSession.conf.get(ADAPTIVE_EXECUTION) == "true":
             return rows.hint("rebalance", self.partition_by)
-        return rows
+        # The input partition breaks ties, so that one very busy value spans several files.
+        ranges = rows.withColumn("_input", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(*order, "_input").drop("_input")
+        return ranges.sortWithinPartitions(*order)
 
 
 def _partition(folder: str) -> str:

@@ -33,6 +33,13 @@ class Warehouse:
         """The table ``name``, written or not. ``layout`` is passed on to :class:`StoredTable`."""
         return StoredTable(self.spark, self.path(name), **layout)
 
+    def publish_table(self, name: str, rows: DataFrame) -> StoredTable:
+        """Replace the table ``name`` with ``rows``, and point the view of that name at them."""
+        table = self.table(name)
+        table.replace(rows)
+        self.publish_view(name, table.as_sql())
+        return table
+
     def publish_view(self, name: str, query: str) -> None:
         """Create a catalog view, or point an existing one at ``query`` in a single step."""
         self._create_database()

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake.functions.measures import trip_count
 from ridelake.functions.times import hour_start
 from ridelake.operators.joins import join_lookup
+from ridelake.storage.scratch import checkpoint
 from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming.job import StreamJob, append_once, holds_batch
 
@@ -39,6 +41,7 @@ class HourlyCloseOut:
         self._progress_folder = warehouse.path("progress/hourly_close_out")
 
     def job(self, trips: DataFrame) -> StreamJob:
+        """The job that feeds both tables from a stream of trips."""
         dated = trips.dropna(subset="started_at")
         by_hour = dated.withColumn("hour_start", hour_start(F.col("started_at")))
         return StreamJob(by_hour, self._progress_folder, self._store_batch, self.read)
@@ -68,20 +71,29 @@ class HourlyCloseOut:
         """Late rows are stored before the state moves on, so a repeat finds the same ones late."""
         if not holds_batch(self._state, batch_id):
             hours = self._hours()
-            closed = hours.where("is_closed").select("hour_start", "is_closed")
-            rows = join_lookup(batch, closed, ["hour_start"], "left")
-            is_late = F.col("is_closed").isNotNull() | self._is_over(hours)
-            append_once(self.late_trips, rows.where(is_late).drop("is_closed"), batch_id)
-            self._state.replace(self._add(hours, rows.where(~is_late)), batch_id=batch_id)
+            arrived = checkpoint(self._count_by_hour(batch, hours))
+            late_hours = arrived.where("is_closed").select("hour_start")
+            late = join_lookup(batch, late_hours, ["hour_start"], "left_semi")
+            append_once(self.late_trips, late, batch_id)
+            on_time = arrived.where(~F.col("is_closed"))
+            self._state.replace(self._add(hours, on_time), batch_id=batch_id)
         self._publish()
 
-    def _add(self, hours: DataFrame, trips: DataFrame) -> DataFrame:
+    def _count_by_hour(self, batch: DataFrame, hours: DataFrame) -> DataFrame:
+        """The hours of a batch, and whether ``hours`` had closed them before it came."""
         is_plausible = F.year("started_at") <= self.last_plausible_year
-        single_trips = trips.select(
-            "hour_start", F.lit(1), F.when(is_plausible, F.col("started_at")), F.lit(False)
+        last_start = F.max(F.when(is_plausible, F.col("started_at"))).alias("last_start")
+        was_closed = F.col("is_closed").eqNullSafe(True) | self._is_over(hours)
+        return (
+            batch.groupBy("hour_start")
+            .agg(trip_count(), last_start)
+            .join(hours.select("hour_start", "is_closed"), "hour_start", "left")
+            .withColumn("is_closed", was_closed)
         )
+
+    def _add(self, hours: DataFrame, arrived: DataFrame) -> DataFrame:
         merged = (
-            hours.union(single_trips)
+            hours.unionByName(arrived)
             .groupBy("hour_start")
             .agg(
                 F.sum("trips").alias("trips"),

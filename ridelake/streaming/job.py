@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.session import session_settings
+from ridelake.session import ADAPTIVE_EXECUTION, session_settings
 from ridelake.storage.table import StoredTable
 
 
@@ -31,15 +31,18 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         # A stream takes a copy of the session's settings when it starts.
         with session_settings(self.rows.sparkSession, self.settings):
-            return writer.foreachBatch(self.store_batch).start(
-                checkpointLocation=self.progress_folder
-            )
+            return writer.foreachBatch(self._store).start(checkpointLocation=self.progress_folder)
 
     def drain(self) -> DataFrame:
         """Handle all input that has arrived since the last run, and return the stored result."""
         self.start().awaitTermination()
         return self.read_result()
 
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream with state. Storing a batch has none.
+        with session_settings(batch.sparkSession, {ADAPTIVE_EXECUTION: "true"}):
+            self.store_batch(batch, batch_id)
+
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) >= batch_id

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.measures import mean_ride_minutes, trip_count
 from ridelake.functions.times import date_of
+from ridelake.operators.joins import Lookup
 from ridelake.reports.questions import NAMED_STATION, rank_stations
 from ridelake.reports.staging import stage_trips
 from ridelake.schema import START_DATE
@@ -17,6 +18,8 @@ from ridelake.storage.scratch import spool
 from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming.job import StreamJob
 
+_WINDOW = ["station_id", "window_start"]
+
 # State that grows with every half hour belongs on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -85,11 +88,12 @@ def station_demand(
     )
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        changed = spool(batch)
-        dates = table.partitions_of(changed)
-        stored = table.read_or_empty(windows.schema, dates)
-        unchanged = stored.join(changed, ["station_id", "window_start"], "left_anti")
-        table.replace_partitions(unchanged.unionByName(changed), dates)
+        if table.exists():
+            changed = spool(batch)
+            keys = Lookup(changed.select(*_WINDOW), _WINDOW)
+            table.replace_matches(keys, changed, table.partitions_of(changed))
+        else:
+            table.replace(batch)
 
     return StreamJob(
         windows,

@@ -14,7 +14,8 @@ from tests.support.builders import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A failed task is tried a second time, as it would be on a cluster.
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -45,6 +46,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_data.tables())
 
 
+@pytest.fixture(scope="session")
+def jumbled_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("jumbled")
+    return write_inputs(folder, trip_files=odd_data.jumbled_deliveries())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
@@ -60,3 +67,9 @@ def large_lookups(monkeypatch) -> None:
     """Make every lookup count as too large to broadcast, and a key of four rows as heavy."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request) -> None:
+    if request.param == "salted":
+        request.getfixturevalue("large_lookups")

@@ -19,7 +19,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def trip(ride_id: str | None, start: str = "2025-01-10 08:00", minutes: float = 12, **values) -> dict:
+def trip(
+    ride_id: str | None, start: str = "2025-01-10 08:00", minutes: float = 12, **values
+) -> dict:
     """An ordinary trip from station 1 to station 2, with any column replaced by ``values``."""
     return {
         "ride_id": ride_id,

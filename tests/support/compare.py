@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from ridelake.schema import INPUT_SCHEMAS
 
+Rows = DataFrame | Iterable[dict]
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -35,9 +37,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
-def assert_same_rows(
-    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict], tolerance: float = 1e-9
-) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys(), f"columns {list(got)} are not {list(wanted)}"
@@ -52,7 +52,7 @@ def stored_files(root: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
 
 
-def _sorted_rows(rows: DataFrame | Iterable[dict]) -> list[dict]:
+def _sorted_rows(rows: Rows) -> list[dict]:
     rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
     return sorted(rows, key=_sort_key)
 

@@ -1,10 +1,13 @@
-"""Making a job stop at a chosen point, as if its process had been killed there."""
+"""Making a job or its tasks stop at a chosen point, as if their process had been killed there."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from unittest import mock
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from ridelake.storage import files
 from ridelake.streaming.job import StreamJob
 
@@ -37,3 +40,14 @@ def stop_after_storing(job: StreamJob) -> StreamJob:
         raise Stopped(f"batch {batch_id}")
 
     return replace(job, store_batch=store_and_stop)
+
+
+def losing_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task that reads them fails once, after it has handed them all on."""
+
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return rows.mapInArrow(fail_first_attempt, rows.schema)

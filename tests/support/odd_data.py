@@ -38,6 +38,18 @@ def tables() -> dict[str, list[dict]]:
     }
 
 
+def jumbled_deliveries() -> list[dict]:
+    """Files of random pieces, which reach corners of the format that no one would think of."""
+    pick = random.Random(11)
+    pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r", "a", "b", " ", "\\", "é"]
+    headers = ["", "ride_id,rideable_type,member_casual\n", '"Ride ID",member_casual\r\n']
+    texts = [
+        pick.choice(headers) + "".join(pick.choices(pieces, k=pick.randrange(14)))
+        for _ in range(4000)
+    ]
+    return [delivery(i, f"{i % 900}.csv", text.encode()) for i, text in enumerate(texts)]
+
+
 def _odd_times() -> list[dict]:
     limits = [0, 6, 10, 24, 30, 24 * 60]
     near = [limit + step * MICROSECOND_IN_MINUTES for limit in limits for step in (-1, 0, 1)]
@@ -99,7 +111,7 @@ def _odd_stations() -> list[dict]:
         *[trip(f"id {i}", start_station_id=i, start_station_name=None) for i in ids],
         *[trip(f"name {n[:2]}", start_station_id="tie", start_station_name=n) for n in names],
         *[
-            trip(f"day {day} {name}", f"2025-01-{day}", start_station_id="R", start_station_name=name)
+            trip(f"{day} {name}", f"2025-01-{day}", start_station_id="R", start_station_name=name)
             for day, name in renamed
         ],
         *[
@@ -139,11 +151,12 @@ def _repeats() -> list[dict]:
 def _everyday_trips() -> list[dict]:
     pick = random.Random(7)
     stations = ["1", "2", "3", "4", "5", None]
+    first_day = at("2024-12-22")
     days = [day for day in range(45) if day % 11] + [20] * 8
     return [
         trip(
             f"everyday {number}",
-            str(at("2024-12-22") + timedelta(days=pick.choice(days), minutes=20 * pick.randrange(9))),
+            str(first_day + timedelta(days=pick.choice(days), minutes=20 * pick.randrange(9))),
             minutes=pick.choice([3, 5, 10, 20, 20, 40, 41]),
             rideable_type=pick.choice(["electric_bike", "classic_bike", "Classic_Bike ", None]),
             member_casual=pick.choice(["member", "casual", "Member", None]),

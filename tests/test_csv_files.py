@@ -1,6 +1,5 @@
 """Reading and auditing delivered CSV files, against a character-by-character reader."""
 
-import random
 from collections import defaultdict
 
 import pytest
@@ -10,25 +9,12 @@ from ridelake.quality import deliveries as audits
 from ridelake.quality import queries as quality
 from ridelake.schema import TRIP_COLUMNS
 from ridelake.sources import csv_files
+from ridelake.sources.csv_parts import cut_files
 from tests.support import plain_files
-from tests.support.builders import csv_file, delivery, frame, write_inputs
+from tests.support.builders import csv_file, delivery, frame
 from tests.support.compare import assert_same_rows, input_rows, rows_of
 
 
-@pytest.fixture(scope="session")
-def jumbled_dir(tmp_path_factory) -> str:
-    """Made-up files of random pieces, which reach corners of the format no one would think of."""
-    pick = random.Random(11)
-    pieces = [",", ",", '"', '"', '""', "\n", "\r\n", "\r", "a", "b", " ", "\\", "é"]
-    headers = ["", "ride_id,rideable_type,member_casual\n", '"Ride ID",member_casual\r\n']
-    texts = [
-        pick.choice(headers) + "".join(pick.choices(pieces, k=pick.randrange(14)))
-        for _ in range(4000)
-    ]
-    files = [delivery(i, f"{i % 900}.csv", text.encode()) for i, text in enumerate(texts)]
-    return write_inputs(tmp_path_factory.mktemp("jumbled"), trip_files=files)
-
-
 @pytest.fixture(params=["sample", "odd", "jumbled", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
@@ -130,11 +116,12 @@ def test_reasons_of_known_cases(spark):
     assert [row.reason for row in judged.collect()] == list(cases.values())
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_very_long_fields_are_read_whole(spark, spread):
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_very_long_fields_are_read_whole(spark, in_parts):
     note = 'a ""quoted"" line,\n' * 100_000
     content = f'ride_id,start_station_name\n1,"{note}"\n2,{"x" * 2_000_000}\n'.encode()
-    records = csv_files.read_records(frame(spark, "trip_files", [delivery(1, "f.csv", content)]), spread)
+    file = frame(spark, "trip_files", [delivery(1, "f.csv", content)])
+    records = csv_files.read_records(cut_files(file, part_bytes=1000) if in_parts else file)
     names = {row["ride_id"]: row["start_station_name"] for row in rows_of(records)}
     assert names == {"1": note.replace('""', '"'), "2": "x" * 2_000_000}
 

@@ -105,7 +105,8 @@ def test_station_forecast(spark, any_data_dir, sample_dir):
 def test_the_forecast_does_not_see_the_future(spark, sample_dir):
     staged = staging_trips(spark, sample_dir)
     history = staged.where(F.col("started_at_date") < CUTOFF)
-    assert_same_rows(*[forecast_departures(rows).drop("actual_trips") for rows in (staged, history)])
+    forecasts = [forecast_departures(rows).drop("actual_trips") for rows in (staged, history)]
+    assert_same_rows(*forecasts)
 
 
 def test_station_clusters(spark, any_data_dir, sample_dir):

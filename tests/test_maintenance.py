@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.maintenance import daily_report, rides
+from ridelake.maintenance import daily_report, queries, rides
 from ridelake.maintenance.partitions import apply_reissued_files
 from ridelake.plans.trip_table import replace_trip_table
+from ridelake.quality.reconciliation import reconcile_files
 from ridelake.schema import START_DATE
 from ridelake.sources.tables import read_input
 from ridelake.sql_files import load_sql
+from tests.support.builders import frame, trip
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import Stopped, stop_before_publishing
 
@@ -83,3 +85,38 @@ def test_daily_report_ignores_old_and_repeated_versions(trips, reloads, odd_dir,
     for load in newest_first_then_all(reloads):
         daily_report.update_daily_report(load, warehouse)
     assert_matches_sql(report.read(), load_sql("maintenance", "daily_report"), odd_dir)
+
+
+def test_compaction_keeps_the_rows_of_both_loads(spark, any_data_dir):
+    first, later = load_sql("plans", "dated_trips"), load_sql("plans", "typed_records")
+    compacted = queries.compact_trip_table(spark, any_data_dir)
+    assert_matches_sql(compacted, f"({first}) UNION ALL BY NAME ({later})", any_data_dir)
+    paths = set(compacted.inputFiles())
+    assert len(paths) == len(dates_of(paths))
+
+
+def test_reconciliation_notices_changes_that_keep_the_row_count(spark):
+    def file(name: str, *rides: dict) -> list[dict]:
+        return [{**ride, "source_file": name} for ride in rides]
+
+    a, b = trip("a"), trip("b")
+    landed = [
+        *file("reordered", a, b),
+        *file("other copies", a, a, b),
+        *file("slipped", trip("a", end_lat=None, end_lng=5.0)),
+        *file("new", a),
+    ]
+    stored = [
+        *file("reordered", b, a),
+        *file("other copies", a, b, b),
+        *file("slipped", trip("a", end_lat=5.0, end_lng=None)),
+        *file("gone", a),
+    ]
+    files = reconcile_files(frame(spark, "trips", landed), frame(spark, "trips", stored))
+    assert {row.source_file: row.status for row in files.collect()} == {
+        "reordered": "current",
+        "other copies": "stale",
+        "slipped": "stale",
+        "new": "missing",
+        "gone": "orphaned",
+    }

@@ -23,6 +23,7 @@ SQL_FILES = {
     quality.repeated_ride_report: ("quality", "repeated_rides"),
     quality.reload_change_report: ("quality", "reload_changes"),
     quality.late_ride_report: ("quality", "late_rides"),
+    quality.stale_file_report: ("quality", "stale_files"),
     reports.staging_trips: ("reports", "staging_trips"),
     reports.total_trips: ("reports", "total_trips"),
     reports.top_start_stations: ("reports", "top_start_stations"),
@@ -65,3 +66,18 @@ SQL_FILES = {
 @pytest.mark.parametrize("query", SQL_FILES, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, any_data_dir, query):
     assert_matches_sql(query(spark, any_data_dir), load_sql(*SQL_FILES[query]), any_data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.validate_trips,
+        quality.reload_change_report,
+        reports.route_duration_outliers,
+        maintenance.upsert_rides,
+        stations.fill_missing_stations,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_sql_when_nothing_can_be_broadcast(spark, odd_dir, large_lookups, query):
+    assert_matches_sql(query(spark, odd_dir), load_sql(*SQL_FILES[query]), odd_dir)

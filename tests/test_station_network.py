@@ -8,7 +8,9 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ridelake.operators.graph import propagation
 from ridelake.operators.graph.communities import find_communities
 from ridelake.operators.graph.components import connected_components
 from ridelake.operators.graph.pagerank import page_rank
@@ -98,6 +100,15 @@ def test_a_path_of_many_edges_beats_a_dear_direct_one(spark):
     assert dict(reached.collect()) == {n: float(n) for n in range(14)}
 
 
+def test_the_edges_of_a_hub_are_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "EDGES_PER_TASK", 10)
+    edges = spark.createDataFrame([(0, n, n) for n in range(1, 61)] + [(1, 60, 1)], EDGES)
+    with propagation.propagation(edges) as graph:
+        tasks = graph.links.select("node", F.spark_partition_id()).collect()
+    assert len({task for node, task in tasks if node == 0}) > 2
+    assert dict(shortest_paths(edges, 0).collect()) == {n: n for n in range(60)} | {60: 2}
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(5).sample(range(600), 600)
     chains = [nodes[:400], nodes[400:599], [nodes[599]] * 2]

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from ridelake.session import session_settings
+from ridelake.maintenance.compaction import compact
+from ridelake.operators.joins import Lookup
+from ridelake.session import ADAPTIVE_EXECUTION, run_together, session_settings
 from ridelake.storage import files
 from ridelake.storage.scratch import new_folder, spool
 from ridelake.storage.table import StoredTable
@@ -49,6 +51,46 @@ def test_append_replace_and_drop_partitions(table):
     assert first_version.count() == 3
 
 
+def test_matching_rows_are_replaced(table, either_join):
+    table.replace(numbers(table, (1, 10), (1, 11), (2, 10), (3, 10), (None, 10), (None, 12)))
+    tens = Lookup(numbers(table, (1, 10)).select("number"), ["number"])
+    touched = table.partitions_of(numbers(table, (1, 0), (2, 0), (4, 0), (None, 0)))
+    table.replace_matches(tens, numbers(table, (1, 13), (4, 14)), touched)
+    assert_holds(table, (1, 11), (1, 13), (3, 10), (4, 14), (None, 12))
+
+
+def test_the_newest_of_many_versions_is_found(table):
+    for number in range(1, 11):
+        table.append(numbers(table, (1, number)), batch_id=number)
+        assert table.notes == {"batch_id": number}
+    assert table.read().count() == 10
+
+
+def test_compaction_merges_only_scattered_partitions(table):
+    table.replace(numbers(table, (1, 10), (2, 20), (None, 30)))
+    table.append(numbers(table, (1, 11), (None, 31), (3, 40)), batch_id=7)
+    single = set(table.read({"2025-01-02", "2025-01-03"}).inputFiles())
+
+    assert compact(table) == table.partitions_of(numbers(table, (1, 0), (None, 0)))
+    assert_holds(table, (1, 10), (1, 11), (2, 20), (None, 30), (None, 31), (3, 40))
+    assert len(table.read().inputFiles()) == 4
+    assert single < set(table.read().inputFiles())
+    assert table.notes == {"batch_id": 7}
+    assert compact(table) == set()
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_busy_partition_is_written_by_several_tasks(spark, table, adaptive):
+    day = "date_add(DATE '2025-01-01', CAST(if(id % 3 = 0, 0, id % 40 + 1) AS INT)) AS day"
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(day, "hash(id) AS number")
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}
+    with session_settings(spark, {ADAPTIVE_EXECUTION: adaptive, **small_tasks}):
+        table.replace(rows)
+    assert len(table.read({"2025-01-01"}).inputFiles()) > 1
+    assert len(table.read().inputFiles()) < 41 * 4
+    assert table.read().count() == 60_000
+
+
 def test_a_table_can_be_empty(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -90,3 +132,13 @@ def test_session_settings_are_restored(spark):
     with pytest.raises(Stopped), session_settings(spark, dict.fromkeys(keys, "3")):
         raise Stopped
     assert [spark.conf.get(key, None) for key in keys] == before
+
+
+def test_steps_that_run_together_all_end_before_an_error_is_raised(spark, table):
+    def fail() -> None:
+        raise Stopped
+
+    assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    with pytest.raises(Stopped):
+        run_together(spark, fail, lambda: table.replace(numbers(table, (1, 10))))
+    assert_holds(table, (1, 10))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from ridelake.functions.times import Period
+from ridelake.functions.times import DurationLimits, Period
 from ridelake.plans import models, trip_table
 from ridelake.plans import queries as plans
 from ridelake.plans.end_to_end import run_all_jobs
@@ -81,7 +81,8 @@ def test_clustered_files_are_sorted_and_share_a_busy_station(spark, warehouse):
         for path in stored_files(table.location)
         if path.suffix == ".parquet"
     ]
-    assert [station for file in sorted(files) for station in file] == sorted(s or "" for s in stations)
+    stored = [station for file in sorted(files) for station in file]
+    assert stored == sorted(station or "" for station in stations)
     assert sum("busy" in file for file in files) > 2
 
 
@@ -97,6 +98,15 @@ def test_models_replace_those_of_an_earlier_run(spark, odd_dir, warehouse):
         assert_matches_sql(warehouse.view(name), load_sql("reports", name), odd_dir)
 
 
+def test_models_take_a_period_and_limits_and_can_store_the_staging_model(spark, warehouse):
+    trips = frame(spark, "trips", [trip("winter"), trip("summer", "2025-07-01", minutes=50)] * 2)
+    july = Period(date(2025, 7, 1), date(2025, 7, 31))
+    models.build_models(trips, warehouse, july, DurationLimits(15, 60), store_staging=True)
+    assert warehouse.view("total_trips").collect() == [(2, 1)]
+    classes = warehouse.view(models.STAGING_MODEL).select("ride_id", "duration_class")
+    assert dict(classes.collect()) == {"winter": "short", "summer": "medium"}
+
+
 def test_no_report_is_built_on_a_failed_staging_model(spark, warehouse):
     with pytest.raises(AnalysisException):
         models.build_models(frame(spark, "trips", [trip("a")]).drop("ended_at"), warehouse)
