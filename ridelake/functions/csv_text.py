@@ -5,8 +5,8 @@ to its closing quote and may hold commas, line breaks and doubled quotes. Any ot
 text, and so are backslashes and blanks.
 
 Spark's CSV reader is not used because it binds columns by position across files, replaces bytes
-that are not UTF-8, and cannot tell how many fields a record had. The patterns below are possessive,
-so they never backtrack and need no stack, however long a field is.
+that are not UTF-8, and cannot tell how many fields a record had. The patterns below repeat groups
+only possessively, so they take linear time and no stack, however long a field is.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -15,10 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
-_QUOTED_PART = rf'"(?<![^,]"){_INSIDE_QUOTES}"'
-_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
+# A doubled quote closes one run of quoted text and opens the next.
+_QUOTED = r'(?:"[^"]*")++(?!")'
+_RECORD = r'(?:[^"\r\n]+|(?<![^,\n])(?:"[^"]*"?)++|"|\r(?!\n))++'
+_QUOTED_PART = rf"(?<![^,]){_QUOTED}"
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*),"
+# A record whose quotes all enclose fields that would not need them.
+_NEEDLESS_QUOTES = r'\A(?:(?:"[^",]*"|[^",]*)(?:,|\z))++\z'
 # The text between two quotes, and one quote if a second follows at once.
 _QUOTED_RUN = r'\G"([^"]*+)(?:(")(?=")|")'
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -46,8 +49,11 @@ def first_record(text: Column) -> Column:
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_NEEDLESS_QUOTES), F.split(F.replace(record, F.lit('"')), ","))
+        .otherwise(F.transform(fields, _unquote))
+    )
 
 
 def field_count(record: Column) -> Column:

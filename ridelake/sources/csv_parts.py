@@ -23,6 +23,9 @@ PART_BYTES = 4 * 1024 * 1024
 _LINE = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
 _HEADER = re.compile(rb"(?:\r?\n)*+" + _LINE)
 _LINES = re.compile(rb"(?:" + _LINE + rb")*+")
+# After such a quote no field is open, whatever came before: it closes one, or is plain text.
+_SETTLING_QUOTE = re.compile(rb'[^,\n"]"(?=[^"])')
+_TAIL_BYTES = 64 * 1024
 
 # Tasks get this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,13 +44,22 @@ def cut_stream(stream: BinaryIO, part_bytes: int = PART_BYTES) -> Iterator[bytes
     # Reading more while a record has not ended keeps the time for rescanning it linear.
     while more := stream.read(max(part_bytes, len(pending) // 2)):
         if header := _HEADER.match(pending):
-            end = _LINES.match(pending).end()
+            end = _end_of_last_line(pending)
             yield mark + pending[:end]
             pending = header.group() + pending[end:]
         pending += more
     yield mark + pending
 
 
+def _end_of_last_line(text: bytes) -> int:
+    """Usually the tail of the text tells, which spares following every quote before it."""
+    if quote := _SETTLING_QUOTE.search(text, max(len(text) - _TAIL_BYTES, len(text) // 2)):
+        lines = _LINES.match(text, quote.end())
+        if lines.group():
+            return lines.end()
+    return _LINES.match(text).end()
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         place, field = batch.schema.get_field_index("content"), batch.field("content")

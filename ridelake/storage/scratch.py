@@ -38,7 +38,9 @@ def spool(rows: DataFrame) -> DataFrame:
     instead of multiplying its estimates pass after pass.
     """
     folder = new_folder(rows.sparkSession, "spool")
-    rows.write.options(**parquet_options(rows)).parquet(folder)
+    # Compressing would double the time of the one task that unpacks or cuts a large file.
+    compression = "none" if _holds_files(rows) else None
+    rows.write.options(**parquet_options(rows)).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -47,10 +49,15 @@ def parquet_options(rows: DataFrame) -> dict[str, str]:
 
     By default Parquet fills a row group to 128 MB, and looks at its size only every hundred rows.
     """
-    if all(kind != "binary" for _, kind in rows.dtypes):
+    if not _holds_files(rows):
         return {}
     return {
         "parquet.block.size": str(4 * 1024 * 1024),
+        "parquet.enable.dictionary": "false",
         "parquet.page.size.row.check.min": "1",
         "parquet.page.size.row.check.max": "1",
     }
+
+
+def _holds_files(rows: DataFrame) -> bool:
+    return any(kind == "binary" for _, kind in rows.dtypes)

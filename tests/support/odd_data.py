@@ -210,8 +210,8 @@ def _records() -> list[dict]:
         "2025-1-10 08:00:00",
         "2025-01-10",
     ]
-    numbers = ["0042", "4410.10", " -1.5e2 ", "+.5", "5.", "1e999", "1d", "0x10", "1_0", "38,4", "."]
-    others = [None, "", " ", "none", "Null", " NA", "Infinity", "inf", "\t1", "1\n", "٤٢"]
+    numbers = ["0042", "4410.10", " -1.5e2 ", "+.5", "5.", "1e999", "1d", "0x10", "1_0", "38,4"]
+    others = [None, "", " ", ".", "none", "Null", " NA", "Infinity", "inf", "\t1", "1\n", "٤٢"]
     return [
         {**dict.fromkeys(TRIP_COLUMNS, value), "source_file": f"part {number % 3}.csv"}
         for number, value in enumerate([*times, *numbers, *others, *MISSING_MARKERS, *times[:3]])
