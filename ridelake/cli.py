@@ -2,8 +2,8 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, BooleanOptionalAction
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ JOBS = [
     commands.land_files,
     commands.catch_up,
     commands.build_table,
+    commands.update_table,
     commands.build_reports,
     commands.unpack,
     commands.audit,
@@ -46,7 +47,8 @@ _PARAMETERS = {
     "data_dir": {"help": "the folder that holds the input tables"},
     "stream": {"choices": commands.STREAMS, "help": "the job to run"},
     "every": {"default": None, "help": "keep running, at an interval such as '1 minute'"},
-    "clustered": {"default": False, "action": "store_true", "help": "sort by start station"},
+    "clustered": {"default": None, "action": BooleanOptionalAction, "help": "sort by station"},
+    "incremental": {"default": False, "action": "store_true", "help": "rewrite touched dates only"},
     "first_day": _day("start of the analysis period (%(default)s)", ANALYSIS_PERIOD.first_day),
     "last_day": _day("end of the analysis period (%(default)s)", ANALYSIS_PERIOD.last_day),
     "since": _day("the day of the very first run (%(default)s)", FIRST_RUN_DATE),
@@ -73,7 +75,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_rows, truncate=False)
 
 
-def _run_job(spark: SparkSession, job, warehouse: str, database: str, **values) -> DataFrame:
+def _run_job(
+    spark: SparkSession, job: Callable[..., DataFrame], warehouse: str, database: str, **values
+) -> DataFrame:
     return job(warehouse=Warehouse(spark, warehouse, database), **values)
 
 

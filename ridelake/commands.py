@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import Period
 from ridelake.maintenance import compaction
-from ridelake.maintenance.partitions import apply_reissued_files
+from ridelake.maintenance.partitions import apply_reissued_files, update_from_landing
 from ridelake.plans import catchup, end_to_end, landing, models, trip_table, work_folder
 from ridelake.plans.migration import migrate_nanosecond_files
 from ridelake.quality import deliveries, rules
@@ -34,11 +34,13 @@ STREAMS = {
 }
 
 
-def run(source: str, warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+def run(
+    source: str, warehouse: Warehouse, first_day: date, last_day: date, incremental: bool
+) -> DataFrame:
     """Run all three jobs, from downloaded archives to the six reports."""
     period = Period(first_day, last_day)
     return end_to_end.run_all_jobs(
-        warehouse.spark, source, warehouse.root, warehouse.database, period
+        warehouse.spark, source, warehouse.root, warehouse.database, period, incremental
     )
 
 
@@ -60,10 +62,14 @@ def catch_up(source: str, warehouse: Warehouse, since: date, through: date | Non
     return catchup.catch_up(arrived, warehouse, since, through).read().orderBy(F.desc("run_date"))
 
 
-def build_table(warehouse: Warehouse, clustered: bool) -> DataFrame:
+def build_table(warehouse: Warehouse, clustered: bool | None) -> DataFrame:
     """Replace the date-partitioned trip table with what the landing zone holds."""
-    trip_table.expose_landing_zone(warehouse)
-    return _extent(trip_table.rebuild_trip_table(warehouse, clustered).read())
+    return _extent(trip_table.rebuild_from_landing(warehouse, clustered).read())
+
+
+def update_table(warehouse: Warehouse) -> DataFrame:
+    """Rewrite only those dates of the trip table that newly landed files touch."""
+    return _extent(update_from_landing(warehouse).read())
 
 
 def build_reports(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
@@ -128,8 +134,7 @@ def follow(stream: str, data_dir: str, warehouse: Warehouse, every: str | None)
     """Run a streaming job on the input that has arrived since its last run."""
     make_job, table = STREAMS[stream]
     job = make_job(stream_input(warehouse.spark, data_dir, table), warehouse)
-    job.start(every).awaitTermination()
-    return job.read_result()
+    return job.run(every)
 
 
 def _extent(trips: DataFrame) -> DataFrame:

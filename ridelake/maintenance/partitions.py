@@ -1,14 +1,23 @@
 """Bring the trip table up to date after reissued files, rewriting only the dates they touch."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import with_start_date
 from ridelake.maintenance.versions import newest_versions, rows_of_versions
 from ridelake.operators.joins import Lookup, join_on
-from ridelake.plans.trip_table import publish_trip_table, trip_table
+from ridelake.plans.trip_table import (
+    expose_landing_zone,
+    publish_trip_table,
+    rebuild_from_landing,
+    trip_table,
+)
 from ridelake.schema import START_DATE
+from ridelake.storage.landing import LandingZone
 from ridelake.storage.scratch import checkpoint
+from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
 _COUNTS = ["rows_before", "rows_removed", "rows_added"]
@@ -21,14 +30,37 @@ def apply_reissued_files(reloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns each date's rows before, removed, added and after, and its ``outcome``: ``created``,
     ``dropped``, ``untouched`` or ``rewritten``.
     """
+    newest = checkpoint(newest_versions(reloads))
+    return _replace_files(newest, rows_of_versions(reloads, newest), warehouse)
+
+
+def update_from_landing(warehouse: Warehouse) -> StoredTable:
+    """Apply to the trip table what was landed since it was last built or updated.
+
+    The outcome is that of a rebuild from the landing zone, but earlier loads are not read.
+    """
+    zone, table = LandingZone(warehouse), trip_table(warehouse)
+    if not table.exists():
+        return rebuild_from_landing(warehouse)
+    applied, loads = table.notes.get("loads", []), zone.load_ids()
+    if not set(loads) <= set(applied):
+        _replace_files(zone.file_names(applied), zone.read(applied), warehouse, loads=loads)
+    expose_landing_zone(warehouse)
+    return publish_trip_table(warehouse)
+
+
+def _replace_files(
+    files: DataFrame, rows: DataFrame, warehouse: Warehouse, **notes: Any
+) -> DataFrame:
+    """Put ``rows`` in place of all rows that come from ``files``, and report on each date."""
     table = trip_table(warehouse)
     before = table.read()
-    reissued = Lookup(newest_versions(reloads), ["source_file"])
-    added = with_start_date(rows_of_versions(reloads, reissued.table)).select(*before.columns)
+    reissued = Lookup(files.select("source_file", F.lit(True).alias("is_old")), ["source_file"])
+    added = with_start_date(rows).select(*before.columns)
     dates = checkpoint(_count_changes(before, reissued, added))
 
     is_touched = F.col("rows_removed") + F.col("rows_added") > 0
-    table.replace_matches(reissued, added, table.partitions_of(dates.where(is_touched)))
+    table.replace_matches(reissued, added, table.partitions_of(dates.where(is_touched)), **notes)
     publish_trip_table(warehouse)
 
     after = table.read().groupBy(START_DATE).agg(F.count("*").alias("rows_after"))
@@ -45,7 +77,7 @@ def apply_reissued_files(reloads: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _count_changes(before: DataFrame, reissued: Lookup, added: DataFrame) -> DataFrame:
     old = reissued.join(before.select(START_DATE, "source_file"), "left")
     old = old.groupBy(START_DATE).agg(
-        F.count("*").alias("rows_before"), F.count("loaded_at").alias("rows_removed")
+        F.count("*").alias("rows_before"), F.count_if("is_old").alias("rows_removed")
     )
     new = added.groupBy(START_DATE).agg(F.count("*").alias("rows_added"))
     both = old.unionByName(new, allowMissingColumns=True).fillna(0, _COUNTS)

@@ -2,15 +2,17 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import ANALYSIS_PERIOD, Period
+from ridelake.maintenance.partitions import update_from_landing
 from ridelake.plans.landing import land_archives
 from ridelake.plans.models import build_models, report_summary
-from ridelake.plans.trip_table import expose_landing_zone, rebuild_trip_table, trip_table
+from ridelake.plans.trip_table import rebuild_from_landing, trip_table
 from ridelake.sources.folders import read_downloads
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.warehouse import DEFAULT_DATABASE, Warehouse
@@ -24,6 +26,7 @@ def run_all_jobs(
     target: str,
     database: str = DEFAULT_DATABASE,
     period: Period = ANALYSIS_PERIOD,
+    incremental: bool = False,
     retries: int = 1,
 ) -> DataFrame:
     """Land the archives at ``source`` and rebuild the trip table and reports under ``target``.
@@ -31,14 +34,18 @@ def run_all_jobs(
     A stage starts only when the one before it has succeeded, and is tried ``retries`` more times
     if it fails. Every stage can be repeated without harm, so after a stop the whole run is simply
     started again. Returns :func:`run_summary`.
+
+    An ``incremental`` run rewrites only the touched dates of the trip table, and does not begin to
+    store the staging model.
     """
     warehouse = Warehouse(spark, target, database)
     trips = trip_table(warehouse)
+    build_table = update_from_landing if incremental else rebuild_from_landing
+    build_reports = partial(build_models, period=period, store_staging=not incremental)
     stages = {
         "landing zone": lambda: land_archives(read_downloads(spark, source), warehouse),
-        "external table": lambda: expose_landing_zone(warehouse),
-        "trip table": lambda: rebuild_trip_table(warehouse),
-        "reports": lambda: build_models(trips.read(), warehouse, period, store_staging=True),
+        "trip table": lambda: build_table(warehouse),
+        "reports": lambda: build_reports(trips.read(), warehouse),
     }
     for name, stage in stages.items():
         _run_stage(name, stage, retries)

@@ -36,11 +36,13 @@ def land_deliveries(
 ) -> LandingZone:
     """Publish each path's newest accepted CSV file. A bad file is skipped whole and logged.
 
-    Large files are converted in parts of about ``part_bytes``. Further columns of ``deliveries``
-    are copied to the log. Without new trip files nothing is written.
+    Large files are converted in parts of about ``part_bytes``. If deliveries have the ``run_date``
+    of a daily load, it is logged with them. Without new trip files nothing is written.
     """
+    if "run_date" not in deliveries.columns:
+        deliveries = deliveries.withColumn("run_date", F.lit(None).cast("date"))
     zone, log = LandingZone(warehouse), delivery_log(warehouse)
-    new = log.unseen(deliveries.where(csv_files.is_trip_file()), DELIVERY_KEY)
+    new = log.unseen(deliveries.where(csv_files.is_trip_file()), DELIVERY_KEY, "delivered_at")
     parts, outcomes = _judge_in_parts(new, part_bytes)
     if outcomes.isEmpty():
         return zone
@@ -65,7 +67,7 @@ def land_archives(
     Members are cut into parts while they are unpacked, so none has to fit into memory.
     """
     log = download_log(warehouse)
-    new = log.unseen(downloads, ["fetch_id"])
+    new = log.unseen(downloads, ["fetch_id"], "fetched_at")
     cut = partial(cut_stream, part_bytes=part_bytes)
     entries = spool(archives.unpack_archives(new, csv_files.TRIP_FILE_NAME, cut))
     deliveries = entries.where("is_last_of_path").select(

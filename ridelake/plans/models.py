@@ -50,11 +50,11 @@ def build_models(
 
     The staging model comes first; if it fails, no report is touched. It is a temporary view, as
     each report reads only a few columns. With ``store_staging`` it is published like the reports,
-    so that other tools can query it, at the price of one more copy of every trip. The reports do
-    not depend on each other and are built side by side.
+    so that other tools can query it, at the price of one more copy of every trip. Once published,
+    it is replaced by every build. The reports are independent and are built side by side.
     """
     staged = stage_trips(trips, limits)
-    if store_staging:
+    if store_staging or warehouse.table(STAGING_MODEL).exists():
         staged = warehouse.publish_table(STAGING_MODEL, staged).read()
     staged.createOrReplaceTempView(STAGING_MODEL)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.coercion import type_records
 from ridelake.plans import catchup, end_to_end, landing, models, trip_table, work_folder
-from ridelake.sources.csv_files import read_records
+from ridelake.sources.csv_files import read_records, read_unknown_fields
 from ridelake.sources.tables import input_path, read_input
 from ridelake.storage.warehouse import Warehouse
 
@@ -17,6 +17,11 @@ def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(read_input(spark, data_dir, "trip_files")).drop("file_path")
 
 
+def read_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that CSV files hold under columns which the landing zone does not keep."""
+    return read_unknown_fields(read_input(spark, data_dir, "trip_files"))
+
+
 def type_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text records as typed trips, in which markers and bad values are null."""
     return type_records(read_input(spark, data_dir, "trip_records"))
@@ -59,7 +64,8 @@ def landing_to_partitioned_table(spark: SparkSession, data_dir: str) -> DataFram
 def drifted_landing_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trip table from landed Parquet files that disagree on columns and types."""
     objects = read_input(spark, data_dir, "landing_objects")
-    return trip_table.rebuild_from_objects(objects, Warehouse.scratch(spark, "drifted")).read()
+    table = trip_table.rebuild_from_objects(objects, Warehouse.scratch(spark, "drifted"))
+    return table.read().withColumnRenamed("source_file", "object_name")
 
 
 def refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +73,7 @@ def refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "refresh")
     for load in ("trips", "trip_reloads"):
         landing.land_typed_files(read_input(spark, data_dir, load), warehouse)
-        trip_table.expose_landing_zone(warehouse)
-        trip_table.rebuild_trip_table(warehouse)
+        trip_table.rebuild_from_landing(warehouse)
     return trip_table.trip_table(warehouse).read()
 
 

@@ -1,5 +1,7 @@
 """Second job: expose the landing zone as an external table and build the trip table from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ TRIP_TABLE = "trips"
 _PARQUET_TABLE = "landed_parquet"
 
 
-def trip_table(warehouse: Warehouse, clustered: bool = False) -> StoredTable:
+def trip_table(warehouse: Warehouse, clustered: bool | None = None) -> StoredTable:
     """The trip table: partitioned by start date and, if asked, clustered by start station.
 
     Clustering lets a query on one station skip most files of a day. It costs each write one more
-    pass over its input, to find the ranges.
+    pass over its input, to find the ranges. By default the table stays as it was last built.
     """
+    if clustered is None:
+        clustered = warehouse.table(TRIP_TABLE).notes.get("clustered", False)
     cluster_by = "start_station_id" if clustered else None
     return warehouse.table(TRIP_TABLE, partition_by=START_DATE, cluster_by=cluster_by)
 
@@ -37,36 +41,50 @@ def expose_parquet(location: str, warehouse: Warehouse) -> None:
     warehouse.publish_view(EXTERNAL_TABLE, f"TABLE {warehouse.catalog_name(_PARQUET_TABLE)}")
 
 
-def rebuild_trip_table(warehouse: Warehouse, clustered: bool = False) -> StoredTable:
+def rebuild_trip_table(
+    warehouse: Warehouse, clustered: bool | None = None, loads: Sequence[str] = ()
+) -> StoredTable:
     """Replace the trip table with all rows of the external table, none filtered or merged."""
     landed = warehouse.view(EXTERNAL_TABLE).select(*SOURCED_COLUMNS)
-    return replace_trip_table(landed, warehouse, clustered)
+    return replace_trip_table(landed, warehouse, clustered, loads)
+
+
+def rebuild_from_landing(warehouse: Warehouse, clustered: bool | None = None) -> StoredTable:
+    """The whole second job: expose the warehouse's landing zone and replace the table from it."""
+    loads = LandingZone(warehouse).load_ids()
+    expose_landing_zone(warehouse)
+    return rebuild_trip_table(warehouse, clustered, loads)
 
 
 def rebuild_from_objects(objects: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Replace the trip table from landed Parquet files that disagree on columns and types.
 
-    Objects that cannot be read are left out, and listed in the table ``unreadable_objects``.
+    A row's ``source_file`` is the name of its object. Objects that cannot be read are left out, and
+    listed in the table ``unreadable_objects``.
     """
     unreadable = parquet_objects.describe_objects(objects).dropna(subset="error")
     warehouse.table("unreadable_objects").replace(unreadable.select("object_name", "error"))
-    return replace_trip_table(parquet_objects.read_objects(objects), warehouse)
+    trips = parquet_objects.read_objects(objects).withColumnRenamed("object_name", "source_file")
+    return replace_trip_table(trips, warehouse)
 
 
 def replace_trip_table(
-    trips: DataFrame, warehouse: Warehouse, clustered: bool = False
+    trips: DataFrame, warehouse: Warehouse, clustered: bool | None = None, loads: Sequence[str] = ()
 ) -> StoredTable:
-    """Store ``trips`` as the whole trip table. The earlier one is readable until that is done."""
+    """Store ``trips`` as the whole trip table. The earlier one is readable until that is done.
+
+    ``loads`` are those loads of the landing zone that ``trips`` hold; a later update skips them.
+    """
     table = trip_table(warehouse, clustered)
-    table.replace(with_start_date(trips))
-    publish_trip_table(warehouse)
-    return table
+    table.replace(with_start_date(trips), clustered=bool(table.cluster_by), loads=list(loads))
+    return publish_trip_table(warehouse)
 
 
 def publish_trip_table(warehouse: Warehouse) -> StoredTable:
     """Point the catalog view ``trips`` at what the trip table holds now."""
     table = trip_table(warehouse)
-    warehouse.publish_view(TRIP_TABLE, table.as_sql())
+    if table.exists():
+        warehouse.publish_view(TRIP_TABLE, table.as_sql())
     return table
 
 

@@ -27,10 +27,10 @@ _DELIVERY = ["delivery_id", "file_path", "delivered_at"]
 def quarantine_files(deliveries: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Add rejected trip files, with their bytes and reason, to the table ``quarantined_files``."""
     table = warehouse.table("quarantined_files")
-    new = table.unseen(deliveries, ["delivery_id"]).withColumn("bytes", F.col("content"))
+    new = table.unseen(deliveries, ["delivery_id"], "delivered_at")
+    files = inspect_files(new.withColumn("bytes", F.col("content")))
     reason_if_any = F.explode(F.array_compact(F.array("reason"))).alias("reason")
-    content = F.col("bytes").alias("content")
-    table.append(inspect_files(new).select(*_DELIVERY, reason_if_any, content))
+    table.append(files.select(*_DELIVERY, reason_if_any, F.col("bytes").alias("content")))
     return table
 
 
@@ -42,7 +42,7 @@ def audit_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> StoredTable
     counts, and may lose their status to a newer delivery.
     """
     table = warehouse.table("load_audit")
-    facts = _count_records(table.unseen(deliveries, ["delivery_id"]))
+    facts = _count_records(table.unseen(deliveries, ["delivery_id"], "delivered_at"))
     facts = checkpoint(table.read_or_empty(facts.schema).drop("status").unionByName(facts))
 
     accepted = facts.where(is_trip_file() & is_accepted())

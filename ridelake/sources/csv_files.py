@@ -104,6 +104,39 @@ def read_accepted_records(accepted: DataFrame) -> DataFrame:
     return _read(split_files(accepted), data_records())
 
 
+def read_unknown_fields(deliveries: DataFrame) -> DataFrame:
+    """What accepted files hold under other columns than the trip columns, one row per field.
+
+    A row has the ``record_no``, counted from 1, that record's ``ride_id``, the normalized
+    ``column_name`` and the ``value``. Empty fields are left out.
+    """
+    unknown = F.array_except("columns", F.lit(TRIP_COLUMNS))
+    places = F.transform(unknown, lambda name: _place_in(F.col("columns"), name))
+    files = inspect_files(deliveries).select(
+        *DELIVERY_KEY,
+        column_place("ride_id").alias("id_place"),
+        F.map_from_arrays(unknown, places).alias("places"),
+        F.when(is_accepted() & (F.size(unknown) > 0), data_records()).alias("records"),
+    )
+    return (
+        files.select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .select("*", F.explode_outer("places").alias("column_name", "place"))
+        .select(
+            *DELIVERY_KEY,
+            (F.col("index") + 1).cast("long").alias("record_no"),
+            _field(F.col("id_place")).alias("ride_id"),
+            "column_name",
+            _field(F.col("place")).alias("value"),
+        )
+        .dropna(subset="value")
+    )
+
+
+def _field(place: Column) -> Column:
+    return F.nullif(F.get("fields", place), F.lit(""))
+
+
 def _place_in(names: Column, name: Column | str) -> Column:
     return (F.array_position(names, name) - 1).cast("int")
 
@@ -115,9 +148,6 @@ def _read(files: DataFrame, records_of_file: Column) -> DataFrame:
         .select(*DELIVERY_KEY, "places", F.explode_outer("records").alias("record"))
         .where(F.col("record").isNotNull())
     )
-    values = [
-        F.nullif(F.get("fields", F.col("places")[index]), F.lit("")).alias(name)
-        for index, name in enumerate(TRIP_COLUMNS)
-    ]
+    values = [_field(F.col("places")[index]).alias(name) for index, name in enumerate(TRIP_COLUMNS)]
     fields = records.withColumn("fields", csv_text.split_fields(F.col("record")))
     return fields.select(*DELIVERY_KEY, *values)

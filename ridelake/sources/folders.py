@@ -39,11 +39,8 @@ def _read_files(
     )
     prefix = files.qualified(spark, location).rstrip("/") + "/"
     name = F.substr("path", F.lit(len(prefix) + 1))
-    described = found.withColumns(
-        {
-            "id": F.xxhash64(name, "length", "modificationTime"),
-            "name": name,
-            "modified_at": time_from_micros(F.unix_micros("modificationTime")),
-        }
-    )
+    # A filter on anything derived from _metadata skips files without opening them.
+    modified_at = time_from_micros(F.unix_micros("_metadata.file_modification_time"))
+    file_id = F.xxhash64(name, "length", "modificationTime")
+    described = found.withColumns({"id": file_id, "name": name, "modified_at": modified_at})
     return described.select(*described_by, "content").toDF(*schema.names)

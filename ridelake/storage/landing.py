@@ -7,7 +7,7 @@ publishes the whole load at once, also for files that no longer have any record.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ridelake.storage.scratch import checkpoint
 from ridelake.storage.warehouse import Warehouse
 
 VERSION_ORDER = ["delivered_at", "delivery_id"]
+_FILE_COLUMNS = "source_file string, delivery_id long, load_id string"
 
 
 class LandingZone:
@@ -53,23 +54,31 @@ class LandingZone:
         }
         self.landed_files.replace(current, loads=loads)
 
-    def read(self) -> DataFrame:
+    def load_ids(self) -> list[str]:
+        """The loads that hold the current version of some file."""
+        return sorted(self._loads())
+
+    def read(self, except_loads: Collection[str] = ()) -> DataFrame:
         """The rows of every name's current version, with columns sorted by name."""
-        return self.warehouse.spark.sql(self.as_sql())
+        return self.warehouse.spark.sql(self.as_sql(except_loads))
+
+    def file_names(self, except_loads: Collection[str] = ()) -> DataFrame:
+        """The ``source_file`` of all that :meth:`read` covers, also of files without rows."""
+        landed = self.landed_files.read_or_empty(StructType.fromDDL(_FILE_COLUMNS))
+        return landed.where(~F.col("load_id").isin(list(except_loads))).select("source_file")
 
     def read_with_delivery_ids(self) -> DataFrame:
         """The landed rows in table order, each with the ``delivery_id`` that brought it."""
-        schema = StructType.fromDDL("source_file string, delivery_id long")
-        deliveries = self.landed_files.read_or_empty(schema).select(*schema.names)
+        landed = self.landed_files.read_or_empty(StructType.fromDDL(_FILE_COLUMNS))
         trips = self.read().select(*SOURCED_COLUMNS, START_DATE)
-        return join_lookup(trips, deliveries, ["source_file"])
+        return join_lookup(trips, landed.select("source_file", "delivery_id"), ["source_file"])
 
-    def as_sql(self) -> str:
+    def as_sql(self, except_loads: Collection[str] = ()) -> str:
         """A query that reads the landing zone in place, for use in a catalog view.
 
         Only loads in which some, but not all, files were replaced need a join.
         """
-        loads = self._loads()
+        loads = {load: count for load, count in self._loads().items() if load not in except_loads}
         whole = [load for load, count in loads.items() if count["in_use"] == count["files"]]
         partial = [load for load, count in loads.items() if count["in_use"] < count["files"]]
         selects = [self._select(whole)] if whole else []

@@ -93,11 +93,20 @@ class StoredTable:
         """Like :meth:`read`, but a table that was never written has no rows and ``schema``."""
         return self.read(partitions) if self.exists() else self.spark.sql(sql_text.no_rows(schema))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` the table does not hold yet."""
+    def unseen(self, rows: DataFrame, keys: Sequence[str], arrival: str | None = None) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` the table does not hold yet.
+
+        For rows that hold files, name the column with their time of ``arrival``. The new ones are
+        then found without reading any bytes, and the source can skip all that came before them.
+        """
         if not self.exists():
             return rows
-        return join_lookup(rows, self.read().select(*keys).distinct(), keys, "left_anti")
+        if arrival is None:
+            return join_lookup(rows, self.read().select(*keys).distinct(), keys, "left_anti")
+        new = Lookup(self.unseen(rows.select(*keys, arrival), keys), keys)
+        earliest = new.table.agg(F.min(arrival).cast("string")).first()[0]
+        recent = rows.where(F.col(arrival) >= F.lit(earliest).cast("timestamp_ntz"))
+        return new.join(recent, "left_semi")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong to."""
@@ -118,7 +127,9 @@ class StoredTable:
         base = self._current()
         self._write(self._lay_out(rows), base, base.folders_outside(partitions), {})
 
-    def replace_matches(self, keys: Lookup, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_matches(
+        self, keys: Lookup, rows: DataFrame, partitions: Collection[str], **notes: Any
+    ) -> None:
         """Remove the rows of ``partitions`` that match ``keys``, and add ``rows``, in one step.
 
         The rows that stay already lie in their partitions, so they are copied without a shuffle
@@ -130,7 +141,7 @@ class StoredTable:
         else:
             laid_out = staying.unionByName(self._lay_out(rows))
         base = self._current()
-        self._write(laid_out, base, base.folders_outside(partitions), {})
+        self._write(laid_out, base, base.folders_outside(partitions), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to expire."""

@@ -16,6 +16,7 @@ class StreamJob:
 
     After a stop Spark hands the last batch over again, so ``store_batch`` must be safe to repeat.
     ``progress_folder`` belongs to the stored tables: neither may be reset without the other.
+    ``publish`` is called when a run has ended, to point catalog views at what it stored.
     """
 
     rows: DataFrame
@@ -24,6 +25,7 @@ class StreamJob:
     read_result: Callable[[], DataFrame]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    publish: Callable[[], object] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"1 minute"``, or else only once."""
@@ -33,9 +35,11 @@ class StreamJob:
         with session_settings(self.rows.sparkSession, self.settings):
             return writer.foreachBatch(self._store).start(checkpointLocation=self.progress_folder)
 
-    def drain(self) -> DataFrame:
+    def run(self, every: str | None = None) -> DataFrame:
         """Handle all input that has arrived since the last run, and return the stored result."""
-        self.start().awaitTermination()
+        self.start(every).awaitTermination()
+        if self.publish:
+            self.publish()
         return self.read_result()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

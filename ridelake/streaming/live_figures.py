@@ -20,6 +20,8 @@ from ridelake.streaming.job import StreamJob
 
 _WINDOW = ["station_id", "window_start"]
 
+# Each batch writes a file for every partition of the state, which is wasted on a few thousand rows.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 # State that grows with every half hour belongs on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +47,7 @@ def daily_figures(trips: DataFrame, warehouse: Warehouse) -> StreamJob:
         store_batch=lambda all_figures, _: table.replace(all_figures),
         read_result=lambda: table.read_or_empty(figures.schema),
         output_mode="complete",
+        settings=_SMALL_STATE,
     )
 
 
@@ -62,6 +65,7 @@ def top_stations(trips: DataFrame, warehouse: Warehouse, k: int = 10) -> StreamJ
         store_batch=lambda all_stations, _: table.replace(rank_stations(all_stations, k)),
         read_result=lambda: table.read_or_empty(rank_stations(stations, k).schema),
         output_mode="complete",
+        settings=_SMALL_STATE,
     )
 
 

@@ -9,7 +9,7 @@ from ridelake.functions.times import with_start_date
 from ridelake.maintenance.rides import LOADED_COLUMNS, merge_rides
 from ridelake.operators.joins import Lookup, join_on
 from ridelake.plans.landing import land_deliveries
-from ridelake.plans.trip_table import trip_table
+from ridelake.plans.trip_table import publish_trip_table, trip_table
 from ridelake.schema import SOURCED_COLUMNS, START_DATE, TRIP_COLUMNS
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.warehouse import Warehouse
@@ -40,6 +40,7 @@ def records_to_table(records: DataFrame, warehouse: Warehouse) -> StreamJob:
         warehouse.path("progress/records_to_table"),
         store_batch=partial(append_once, table),
         read_result=lambda: table.read_or_empty(trips.schema),
+        publish=partial(publish_trip_table, warehouse),
     )
 
 

@@ -14,44 +14,44 @@ from ridelake.streaming.close_out import HourlyCloseOut
 def stream_files_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert and publish CSV files as they arrive."""
     deliveries = stream_input(spark, data_dir, "trip_files")
-    return loads.files_to_landing(deliveries, Warehouse.scratch(spark, "file_stream")).drain()
+    return loads.files_to_landing(deliveries, Warehouse.scratch(spark, "file_stream")).run()
 
 
 def stream_records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type text records as they arrive and append them to the trip table."""
     records = stream_input(spark, data_dir, "trip_records")
-    return loads.records_to_table(records, Warehouse.scratch(spark, "record_stream")).drain()
+    return loads.records_to_table(records, Warehouse.scratch(spark, "record_stream")).run()
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each trip of the first and all later loads on only once."""
     trips = stream_input(spark, data_dir, "trips")
     both = trips.unionByName(stream_input(spark, data_dir, "trip_reloads").drop("loaded_at"))
-    return loads.distinct_trips(both, Warehouse.scratch(spark, "distinct_stream")).drain()
+    return loads.distinct_trips(both, Warehouse.scratch(spark, "distinct_stream")).run()
 
 
 def stream_upsert_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ride's newest state while corrections arrive."""
     reloads = stream_input(spark, data_dir, "trip_reloads")
-    return loads.newest_rides(reloads, Warehouse.scratch(spark, "ride_stream")).drain()
+    return loads.newest_rides(reloads, Warehouse.scratch(spark, "ride_stream")).run()
 
 
 def stream_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily figures by rider type and bike type current."""
     trips = stream_input(spark, data_dir, "trips")
-    return live_figures.daily_figures(trips, Warehouse.scratch(spark, "daily_stream")).drain()
+    return live_figures.daily_figures(trips, Warehouse.scratch(spark, "daily_stream")).run()
 
 
 def stream_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of the ten busiest start stations current."""
     trips = stream_input(spark, data_dir, "trips")
-    return live_figures.top_stations(trips, Warehouse.scratch(spark, "ranking_stream")).drain()
+    return live_figures.top_stations(trips, Warehouse.scratch(spark, "ranking_stream")).run()
 
 
 def stream_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's departures and arrivals in sliding one-hour windows current."""
     trips = stream_input(spark, data_dir, "trips")
-    return live_figures.station_demand(trips, Warehouse.scratch(spark, "demand_stream")).drain()
+    return live_figures.station_demand(trips, Warehouse.scratch(spark, "demand_stream")).run()
 
 
 def stream_hourly_close_out(spark: SparkSession, data_dir: str) -> DataFrame:

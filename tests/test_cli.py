@@ -55,6 +55,7 @@ def root(tmp_path) -> Path:
 def test_the_whole_run_and_a_query_on_its_warehouse(ridelake, incoming, root, capsys):
     summary = ridelake("run", incoming, root)
     assert ("total_trips", None, None, 3, 2.0) in summary
+    assert ridelake("run", incoming, root, "--incremental") == summary
 
     main(["query", "top_start_stations", str(root)])
     assert re.search(r"First Dock *\|3", capsys.readouterr().out)
@@ -72,6 +73,7 @@ def test_the_jobs_one_by_one(ridelake, incoming, root, tmp_path):
 
     reloads = write_inputs(tmp_path, trip_reloads=[reloaded("a", 1, source_file="f.csv")])
     assert ridelake("apply-reloads", reloads, root) == [(DAY, 3, 3, 1, 1, "rewritten")]
+    assert ridelake("update-table", root) == [(2, DAY, DAY)]
     assert ridelake("compact", root) == [(0, None, None)]
 
 

@@ -35,6 +35,21 @@ def test_records_are_read_under_their_own_header(spark, data_dir, files):
     assert_same_rows(plans.read_csv_by_header(spark, data_dir), expected)
 
 
+def test_values_under_unknown_columns(spark, data_dir, files):
+    expected = []
+    for row, file in files:
+        for number, record in enumerate([] if file.reason else file.records, 1):
+            fields = dict(zip(map(plain_files.normalize, file.header), record))
+            place = {name: row[name] for name in csv_files.DELIVERY_KEY}
+            place.update(record_no=number, ride_id=fields.get("ride_id") or None)
+            expected += [
+                {**place, "column_name": name, "value": value}
+                for name, value in fields.items()
+                if value and name not in TRIP_COLUMNS
+            ]
+    assert_same_rows(plans.read_unknown_columns(spark, data_dir), expected)
+
+
 def test_quarantine_gives_the_first_reason_that_applies(spark, data_dir, files):
     expected = [
         {"delivery_id": row["delivery_id"], "file_path": row["file_path"], "reason": file.reason}

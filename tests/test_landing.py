@@ -10,6 +10,7 @@ import pytest
 from ridelake.plans import landing
 from ridelake.plans import queries as plans
 from ridelake.plans.catchup import catch_up
+from ridelake.session import session_settings
 from ridelake.sources.folders import read_deliveries
 from ridelake.sources.tables import read_input
 from ridelake.storage.landing import LandingZone
@@ -130,6 +131,28 @@ def test_a_plain_folder_is_landed_and_followed(spark, warehouse, tmp_path):
     assert rides_by_file(land()) == [("a (1).csv", "first"), ("b.csv", "again")]
 
 
+def test_files_of_earlier_runs_are_not_opened_again(spark, warehouse, tmp_path, either_join):
+    old, new = tmp_path / "folder" / "old.csv", tmp_path / "folder" / "new.csv"
+    old.parent.mkdir()
+    old.write_bytes(csv_file(*["old"] * 50))
+    os.utime(old, (1_000, 1_000))
+    landing.land_deliveries(read_deliveries(spark, str(old.parent)), warehouse)
+
+    new.write_bytes(csv_file("new"))
+    refuse_the_old_file = {"spark.sql.sources.binaryFile.maxLength": str(new.stat().st_size)}
+    with session_settings(spark, refuse_the_old_file):
+        zone = landing.land_deliveries(read_deliveries(spark, str(old.parent)), warehouse)
+    assert zone.read().count() == 51
+
+
+def test_catch_up_counts_what_other_loads_have_landed(spark, warehouse):
+    by_hand = delivery(1, "a.csv", csv_file("a"), "2025-01-01")
+    landing.land_deliveries(frame(spark, "trip_files", [by_hand]), warehouse)
+    daily = delivery(2, "b.csv", csv_file("b", "c"), "2025-01-02")
+    runs = catch_up(frame(spark, "trip_files", [by_hand, daily]), warehouse).read()
+    assert [row[1:] for row in runs.orderBy("run_date").collect()] == [(0, 0, 1, 1), (1, 0, 2, 3)]
+
+
 def test_catch_up_logs_every_day(spark, any_data_dir):
     expected = daily_runs(input_rows(any_data_dir, "trip_files"))
     assert_same_rows(plans.daily_catchup_load(spark, any_data_dir), expected)

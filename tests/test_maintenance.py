@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.maintenance import daily_report, queries, rides
-from ridelake.maintenance.partitions import apply_reissued_files
-from ridelake.plans.trip_table import replace_trip_table
+from ridelake.maintenance.partitions import apply_reissued_files, update_from_landing
+from ridelake.plans.landing import land_deliveries, land_typed_files
+from ridelake.plans.trip_table import rebuild_from_landing, replace_trip_table
 from ridelake.quality.reconciliation import reconcile_files
 from ridelake.schema import START_DATE
 from ridelake.sources.tables import read_input
 from ridelake.sql_files import load_sql
-from tests.support.builders import frame, trip
+from tests.support.builders import csv_file, delivery, frame, trip
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import Stopped, stop_before_publishing
 
@@ -78,6 +79,35 @@ def test_only_touched_partitions_are_rewritten(trips, reloads, odd_dir, warehous
         assert_matches_sql(stored, load_sql("plans", "refreshed_trips"), odd_dir)
 
 
+@pytest.mark.parametrize("clustered", [False, True])
+def test_an_update_from_the_landing_zone_equals_a_rebuild(
+    trips, reloads, odd_dir, warehouse, clustered
+):
+    land_typed_files(trips, warehouse)
+    files_before = set(rebuild_from_landing(warehouse, clustered).read().inputFiles())
+    land_typed_files(reloads, warehouse)
+    with stop_before_publishing("trips"), pytest.raises(Stopped):
+        update_from_landing(warehouse)
+    table = update_from_landing(warehouse)
+
+    files_after = set(table.read().inputFiles())
+    assert "2024-12-25" in dates_of(files_before & files_after)
+    assert bool(table.cluster_by) == clustered
+    assert set(update_from_landing(warehouse).read().inputFiles()) == files_after
+    assert_matches_sql(warehouse.view("trips"), load_sql("plans", "refreshed_trips"), odd_dir)
+
+
+def test_an_update_removes_the_rows_of_a_file_that_was_reissued_empty(spark, warehouse):
+    loads = [
+        [delivery(1, "a.csv", csv_file("a")), delivery(2, "b.csv", csv_file("b"))],
+        [delivery(3, "a.csv", csv_file())],
+    ]
+    for load in loads:
+        land_deliveries(frame(spark, "trip_files", load), warehouse)
+        table = update_from_landing(warehouse)
+    assert [row.ride_id for row in table.read().collect()] == ["b"]
+
+
 def test_daily_report_ignores_old_and_repeated_versions(trips, reloads, odd_dir, warehouse):
     report = daily_report.build_daily_report(trips, warehouse)
     with stop_before_publishing("daily_report"), pytest.raises(Stopped):

@@ -41,9 +41,9 @@ def feed(spark, odd_dir, tmp_path) -> Callable[..., DataFrame]:
             job = make_job(*streams)
             if part == 1:
                 with pytest.raises(StreamingQueryException, match="Stopped"):
-                    stop_after_storing(job).drain()
+                    stop_after_storing(job).run()
             else:
-                job.drain()
+                job.run()
         return job.read_result()
 
     return run
@@ -64,6 +64,11 @@ def test_interrupted_stream_equals_one_batch(feed, odd_dir, warehouse, make_job,
     assert_matches_sql(result, load_sql("streaming", sql), odd_dir)
 
 
+def test_appended_trips_show_in_the_catalog_after_a_run(spark, odd_dir, warehouse):
+    loads.records_to_table(stream_input(spark, odd_dir, "trip_records"), warehouse).run()
+    assert_matches_sql(warehouse.view("trips"), load_sql("streaming", "appended_trips"), odd_dir)
+
+
 def test_repeats_are_recognized_after_a_restart(feed, odd_dir, warehouse):
     def make_job(trips: DataFrame, reloads: DataFrame) -> StreamJob:
         return loads.distinct_trips(trips.unionByName(reloads.drop("loaded_at")), warehouse)
@@ -85,9 +90,9 @@ def test_files_are_landed_from_a_whole_table(spark, any_data_dir):
 
 def test_a_run_without_new_input_changes_nothing(spark, odd_dir, warehouse):
     job = loads.files_to_landing(stream_input(spark, odd_dir, "trip_files"), warehouse)
-    job.drain()
+    job.run()
     before = stored_files(warehouse.root)
-    job.drain()
+    job.run()
     assert stored_files(warehouse.root) == before
 
 
@@ -108,18 +113,18 @@ def test_hours_close_a_day_after_their_end_and_never_change(spark, warehouse, tm
         return close_out.job(stream_input(spark, str(tmp_path / "input"), "trips"))
 
     eight = at("2025-01-10 08:00")
-    assert arrive("2025-01-10 08:10", "2025-01-11 08:59:59.999999", "2036-01-01").drain().isEmpty()
+    assert arrive("2025-01-10 08:10", "2025-01-11 08:59:59.999999", "2036-01-01").run().isEmpty()
 
-    arrive("2025-01-10 08:20", "2025-01-11 09:00").drain()
+    arrive("2025-01-10 08:20", "2025-01-11 09:00").run()
     assert rows_of(close_out.closed_hours.read()) == [{"hour_start": eight, "trips": 2}]
 
     job = arrive("2025-01-10 08:30", "2025-01-10 07:30", "2025-01-10 09:30", "2025-01-11 10:00")
     for table in ("hour_state", "closed_hours"):
         with stop_before_publishing(table), pytest.raises(StreamingQueryException):
-            job.drain()
-    job.drain()
+            job.run()
+    job.run()
     close_out.end_of_input()
-    arrive("2036-01-01 00:30").drain()
+    arrive("2036-01-01 00:30").run()
 
     counts = {row.hour_start: row[1:] for row in close_out.read().collect()}
     hour = timedelta(hours=1)
