@@ -100,6 +100,10 @@ def iso_weekday(day: Column) -> Column:
     return F.weekday(day) + 1
 
 
+def is_weekend(day: Column) -> Column:
+    return iso_weekday(day) > 5
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import iso_weekday
+from ridelake.functions.times import is_weekend
 from ridelake.schema import ELECTRIC_BIKE, START_DATE
 
 TRAINING_CUTOFF = date(2025, 2, 1)
@@ -20,7 +20,7 @@ def common_traits() -> dict[str, Column]:
     """The traits of a staged trip that every model uses."""
     return {
         "hour": F.hour("started_at"),
-        "is_weekend": iso_weekday(F.col(START_DATE)) > 5,
+        "is_weekend": is_weekend(F.col(START_DATE)),
         "is_electric": F.col("rideable_type").eqNullSafe(ELECTRIC_BIKE),
         "is_round_trip": _is_round_trip(),
     }

@@ -1,50 +1,51 @@
-"""A forecast of each station's daily departures."""
+"""A forecast of each station's daily departures.
+
+Weather moves all stations together, so a station's share of a day's trips is far steadier than its
+count. A prediction is the network's usual volume on that weekday, times the station's share.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
-from ridelake.functions.times import Period
+from ridelake.functions.times import Period, is_weekend
 from ridelake.learning.features import TRAINING_CUTOFF
 from ridelake.schema import START_DATE
 from ridelake.storage.scratch import checkpoint
 
+_HISTORY_DAYS = 56
+_HALF_LIFE_DAYS = 21
+# A new station is judged over at least this long: an id may show up in a single file only.
+_SHORTEST_LIFE_DAYS = 14
+# A station's own weekend pattern counts half once it rests on this many trips.
+_PATTERN_TRIPS = 10
+# Before anything is known about a silence, a station is this much likelier open than closed.
+_ODDS_OF_BEING_OPEN = 20
+
 
 def forecast_departures(
-    staged: DataFrame,
-    cutoff: date = TRAINING_CUTOFF,
-    horizon_days: int = 28,
-    half_life_days: float = 21,
+    staged: DataFrame, cutoff: date = TRAINING_CUTOFF, horizon_days: int = 28
 ) -> DataFrame:
     """Predicted and actual departures of each known station on the days from ``cutoff`` on.
 
-    Most stations have too few trips for a weekly pattern of their own. So the prediction is the
-    whole network's usual volume on that weekday, times the station's share of all departures. In
-    both, a day's weight halves every ``half_life_days``, which lets closed stations and wrongly
-    dated trips fade. Nothing from ``cutoff`` on enters a prediction.
+    Nothing from ``cutoff`` on enters a prediction.
     """
     departures = staged.dropna(subset=["start_station_id", START_DATE])
     counts = checkpoint(departures.groupBy("start_station_id", START_DATE).agg(trip_count()))
-    age = F.datediff(F.lit(cutoff), START_DATE)
-    history = counts.where(age > 0).withColumn("weight", F.pow(0.5, age / half_life_days))
-    weighted_trips = F.sum(F.col("trips") * F.col("weight"))
-
-    share = F.try_divide(F.col("level"), history.agg(weighted_trips).scalar())
-    stations = history.groupBy("start_station_id").agg(weighted_trips.alias("level"))
-    weekdays = (
-        history.groupBy(START_DATE, "weight")
-        .agg(F.sum("trips").alias("trips"))
-        .groupBy(F.weekday(START_DATE).alias("weekday"))
-        .agg(F.try_divide(weighted_trips, F.sum("weight")).alias("volume"))
-    )
+    history = counts.withColumn("age", F.datediff(F.lit(cutoff), START_DATE)).where("age > 0")
+    recent = history.where(F.col("age") <= _HISTORY_DAYS)
+    days = checkpoint(recent.groupBy(START_DATE, "age").agg(F.sum("trips").alias("volume")))
 
+    day = F.col("forecast_date")
     horizon = Period(cutoff, cutoff + timedelta(days=horizon_days - 1))
+    share = F.when(is_weekend(day), F.col("weekend_share")).otherwise(F.col("workday_share"))
     actual = counts.withColumnRenamed(START_DATE, "forecast_date")
     return (
-        stations.withColumn("forecast_date", F.explode(horizon.days()))
-        .join(weekdays, F.weekday("forecast_date") == F.col("weekday"), "left")
+        _station_shares(history, days)
+        .withColumn("forecast_date", F.explode(horizon.days()))
+        .join(F.broadcast(_weekday_volumes(days)), F.weekday(day) == F.col("weekday"), "left")
         .join(actual, ["start_station_id", "forecast_date"], "left")
         .select(
             "start_station_id",
@@ -53,3 +54,49 @@ def forecast_departures(
             F.zeroifnull(share * F.col("volume")).alias("predicted_trips"),
         )
     )
+
+
+def _weekday_volumes(days: DataFrame) -> DataFrame:
+    """The mean volume of each of the seven weekdays, leaving out storms and double loads."""
+    weekday = F.weekday(START_DATE).alias("weekday")
+    volume, median = F.col("volume"), F.col("median")
+    ordinary = F.avg(F.when(volume.between(0.5 * median, 1.5 * median), volume))
+    medians = days.groupBy(weekday).agg(F.median(volume).alias("median"))
+    judged = days.select(weekday, volume).join(medians, "weekday")
+    return judged.groupBy("weekday", "median").agg(F.coalesce(ordinary, median).alias("volume"))
+
+
+def _station_shares(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Each station's share of the volume on workdays and weekends, over the days since it opened.
+
+    ``days`` has at most ``_HISTORY_DAYS`` rows, so it is always small enough to broadcast.
+    """
+    life = F.least(F.greatest(F.max("age"), F.lit(_SHORTEST_LIFE_DAYS)), F.lit(_HISTORY_DAYS))
+    stations = history.groupBy("start_station_id").agg(
+        (F.min("age") - 1).alias("silent_days"), F.sequence(F.lit(1), life).alias("ages")
+    )
+    station_days = (
+        stations.withColumn("age", F.explode("ages"))
+        .join(F.broadcast(days), "age", "left")
+        .join(history, ["start_station_id", START_DATE, "age"], "left")
+    )
+
+    def total(column: str, days_taken: Column) -> Column:
+        weight = F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
+        return F.zeroifnull(F.sum(F.when(days_taken, F.col(column) * weight)))
+
+    overall = F.try_divide(total("trips", F.lit(True)), total("volume", F.lit(True)))
+    # A silence speaks for a closure by the trips it has cost, and fully only after a week.
+    missed = overall * total("volume", F.col("age") <= F.col("silent_days"))
+    silent_weeks = F.least(F.col("silent_days") / 7, F.lit(1))
+    closed = silent_weeks / (1 + _ODDS_OF_BEING_OPEN * F.exp(-missed))
+
+    def share(days_taken: Column) -> Column:
+        expected = overall * total("volume", days_taken)
+        pattern = (total("trips", days_taken) + _PATTERN_TRIPS) / (expected + _PATTERN_TRIPS)
+        return overall * pattern * (1 - closed)
+
+    on_weekend = is_weekend(F.col(START_DATE))
+    return station_days.groupBy("start_station_id", "silent_days").agg(
+        share(~on_weekend).alias("workday_share"), share(on_weekend).alias("weekend_share")
+    )

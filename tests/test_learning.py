@@ -102,6 +102,30 @@ def test_station_forecast(spark, any_data_dir, sample_dir):
         assert sum((predicted - actual) ** 2 for _, _, actual, predicted in forecast) < 0.8 * naive
 
 
+def test_the_forecast_follows_busy_stations_through_storms_and_closures(spark):
+    """With many trips chance hardly matters, and any bias of the model shows."""
+
+    def departures(station: str, day: date) -> int:
+        workday, weekend = {"office": (900, 300), "park": (300, 700)}.get(station, (200, 200))
+        is_renumbered = day >= date(2025, 1, 10)
+        if station == ("old number" if is_renumbered else "new number"):
+            return 0
+        usual = weekend if day.weekday() >= 5 else workday
+        return usual // 10 if day == date(2025, 1, 25) else usual
+
+    stations = ["office", "park", "old number", "new number"]
+    days = [CUTOFF + timedelta(days=n) for n in range(-60, 28)]
+    counts = [(station, day, departures(station, day)) for station in stations for day in days]
+    counts.append(("wrong clock", date(1970, 1, 1), 5))
+    staged = spark.createDataFrame(counts, "start_station_id string, started_at_date date, n int")
+    forecast = forecast_departures(staged.withColumn("n", F.explode(F.array_repeat("n", "n"))))
+
+    rows = forecast.collect()
+    assert len(rows) == 5 * 28
+    for row in rows:
+        assert row.predicted_trips == pytest.approx(row.actual_trips, rel=0.02, abs=0.1)
+
+
 def test_the_forecast_does_not_see_the_future(spark, sample_dir):
     staged = staging_trips(spark, sample_dir)
     history = staged.where(F.col("started_at_date") < CUTOFF)
