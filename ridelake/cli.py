@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 import ridelake
 from ridelake import commands
-from ridelake.catalog import QUERIES
 from ridelake.functions.times import ANALYSIS_PERIOD
 from ridelake.plans.catchup import FIRST_RUN_DATE
+from ridelake.queries import QUERIES
 from ridelake.session import build_session
 from ridelake.storage.warehouse import DEFAULT_DATABASE, Warehouse
 
@@ -20,6 +20,7 @@ JOBS = [
     commands.run,
     commands.land_archives,
     commands.land_files,
+    commands.watch,
     commands.catch_up,
     commands.build_table,
     commands.update_table,
@@ -30,6 +31,7 @@ JOBS = [
     commands.reconcile,
     commands.apply_reloads,
     commands.compact,
+    commands.compact_landing,
     commands.import_objects,
     commands.migrate,
     commands.follow,
@@ -43,6 +45,7 @@ def _day(meaning: str, default: date | None = None) -> dict:
 # How each parameter of a job is given. One that has a default is an option.
 _PARAMETERS = {
     "source": {"help": "a folder of files, or a *.parquet table with one file in each row"},
+    "folder": {"help": "the folder into which finished files are moved"},
     "warehouse": {"help": "the folder under which the jobs keep their tables"},
     "data_dir": {"help": "the folder that holds the input tables"},
     "stream": {"choices": commands.STREAMS, "help": "the job to run"},

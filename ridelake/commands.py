@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import Period
-from ridelake.maintenance import compaction
 from ridelake.maintenance.partitions import apply_reissued_files, update_from_landing
 from ridelake.plans import catchup, end_to_end, landing, models, trip_table, work_folder
 from ridelake.plans.migration import migrate_nanosecond_files
 from ridelake.quality import deliveries, rules
 from ridelake.quality.reconciliation import reconcile_files
 from ridelake.schema import START_DATE
-from ridelake.sources.folders import read_deliveries, read_downloads, read_stored_objects
+from ridelake.sources import folders
 from ridelake.sources.tables import read_input, stream_input
+from ridelake.storage import compaction
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming import live_figures, loads
@@ -46,19 +46,25 @@ def run(
 
 def land_archives(source: str, warehouse: Warehouse) -> DataFrame:
     """Publish the CSV files in new ZIP archives to the landing zone."""
-    zone = landing.land_archives(read_downloads(warehouse.spark, source), warehouse)
+    zone = landing.land_archives(folders.read_downloads(warehouse.spark, source), warehouse)
     return _extent(zone.read())
 
 
 def land_files(source: str, warehouse: Warehouse) -> DataFrame:
     """Publish new and changed CSV files to the landing zone."""
-    zone = landing.land_deliveries(read_deliveries(warehouse.spark, source), warehouse)
+    zone = landing.land_deliveries(folders.read_deliveries(warehouse.spark, source), warehouse)
     return _extent(zone.read())
 
 
+def watch(folder: str, warehouse: Warehouse, every: str | None) -> DataFrame:
+    """Publish CSV files to the landing zone as they appear in a folder."""
+    arriving = folders.stream_deliveries(warehouse.spark, folder)
+    return _extent(loads.files_to_landing(arriving, warehouse, name="watched_folder").run(every))
+
+
 def catch_up(source: str, warehouse: Warehouse, since: date, through: date | None) -> DataFrame:
     """Run the daily load of CSV files for every day that has not had one."""
-    arrived = read_deliveries(warehouse.spark, source)
+    arrived = folders.read_deliveries(warehouse.spark, source)
     return catchup.catch_up(arrived, warehouse, since, through).read().orderBy(F.desc("run_date"))
 
 
@@ -81,7 +87,8 @@ def build_reports(warehouse: Warehouse, first_day: date, last_day: date) -> Data
 
 def unpack(source: str, warehouse: Warehouse) -> DataFrame:
     """Unpack ZIP archives into a new work folder of plain files."""
-    listing = work_folder.expand_archives(read_downloads(warehouse.spark, source), warehouse)
+    downloads = folders.read_downloads(warehouse.spark, source)
+    listing = work_folder.expand_archives(downloads, warehouse)
     return listing.read().agg(
         F.lit(listing.notes["folder"]).alias("folder"), F.count("*").alias("files")
     )
@@ -89,7 +96,7 @@ def unpack(source: str, warehouse: Warehouse) -> DataFrame:
 
 def audit(source: str, warehouse: Warehouse) -> DataFrame:
     """Record what became of each delivered file, and keep a copy of the rejected ones."""
-    arrived = read_deliveries(warehouse.spark, source)
+    arrived = folders.read_deliveries(warehouse.spark, source)
     deliveries.quarantine_files(arrived, warehouse)
     outcomes = deliveries.audit_deliveries(arrived, warehouse).read()
     return outcomes.groupBy("status", "reason").agg(F.count("*").alias("files"))
@@ -119,9 +126,17 @@ def compact(warehouse: Warehouse) -> DataFrame:
     return _extent(trip_table.publish_trip_table(warehouse).read(rewritten))
 
 
+def compact_landing(warehouse: Warehouse) -> DataFrame:
+    """Copy the landing zone's current rows into one folder, so that the others can be expired."""
+    zone = LandingZone(warehouse)
+    zone.compact()
+    trip_table.expose_landing_zone(warehouse)
+    return _extent(zone.read())
+
+
 def import_objects(source: str, warehouse: Warehouse) -> DataFrame:
     """Replace the trip table from a bucket whose raw/ files disagree on columns and types."""
-    objects = read_stored_objects(warehouse.spark, source)
+    objects = folders.read_stored_objects(warehouse.spark, source)
     return _extent(trip_table.rebuild_from_objects(objects, warehouse).read())
 
 

@@ -21,6 +21,7 @@ def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
 
 
 def has_valid_positions() -> Column:
+    """Whether both the start and the end of a trip have a valid position."""
     return valid_position("start_lat", "start_lng") & valid_position("end_lat", "end_lng")
 
 

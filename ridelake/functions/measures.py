@@ -15,6 +15,7 @@ def ride_minutes() -> Column:
 
 
 def mean_ride_minutes() -> Column:
+    """Aggregate: ``avg_min``, the mean of the durations that are not negative."""
     return F.avg(ride_minutes()).alias("avg_min")
 
 

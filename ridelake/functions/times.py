@@ -61,6 +61,7 @@ class DurationLimits:
         )
 
 
+# The days that the dashboard reports on, unless a job is given others.
 ANALYSIS_PERIOD = Period(date(2024, 12, 30), date(2025, 1, 31))
 DURATION_LIMITS = DurationLimits()
 
@@ -83,6 +84,7 @@ def duration_micros() -> Column:
 
 
 def duration_minutes() -> Column:
+    """``ended_at`` minus ``started_at`` in unrounded minutes, possibly negative."""
     return duration_micros() / MICROS_PER_MINUTE
 
 
@@ -92,6 +94,7 @@ def time_from_micros(micros: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
+    """The start of the clock hour in which a time lies."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 

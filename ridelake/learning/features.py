@@ -27,6 +27,7 @@ def common_traits() -> dict[str, Column]:
 
 
 def has_plausible_duration() -> Column:
+    """Whether a staged trip is neither a false start nor a bike that was never returned."""
     return F.col("duration_min").between(SHORTEST_MIN, LONGEST_MIN)
 
 

@@ -6,10 +6,11 @@ Each builds its table from the first load in a new scratch warehouse, then appli
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.coercion import type_records
-from ridelake.maintenance import compaction, daily_report, partitions, rides
+from ridelake.maintenance import daily_report, partitions, rides
 from ridelake.plans.trip_table import publish_trip_table, replace_trip_table
 from ridelake.schema import SOURCED_COLUMNS, START_DATE
 from ridelake.sources.tables import read_input
+from ridelake.storage.compaction import compact
 from ridelake.storage.warehouse import Warehouse
 
 
@@ -48,5 +49,5 @@ def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = replace_trip_table(read_input(spark, data_dir, "trips"), warehouse)
     later = type_records(read_input(spark, data_dir, "trip_records"))
     table.append(later.select(*SOURCED_COLUMNS, START_DATE))
-    compaction.compact(table)
+    compact(table)
     return publish_trip_table(warehouse).read()

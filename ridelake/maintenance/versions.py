@@ -14,4 +14,5 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 
 def rows_of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Those of ``rows`` that belong to one of ``versions``."""
     return join_lookup(rows, versions.select(*VERSION), VERSION, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import Join, lookup_join_for
-from ridelake.storage.scratch import checkpoint, spool
+from ridelake.storage.scratch import Spool, checkpoint, spooling
 
 _PASSES_PER_LEVEL = 4
 
@@ -19,14 +19,19 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     The search ends with the first level that raises modularity by less than ``min_gain``.
     """
     both_ways = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
-    links = spool(_add_parallel_links(both_ways))
-    nodes = links.select(F.col("src").alias("node")).distinct()
-    members = nodes.withColumn("community", F.col("node"))
+    with spooling(edges.sparkSession) as spool:
+        links = spool(_add_parallel_links(both_ways))
+        join = lookup_join_for(links.select("src").distinct(), n_columns=3)
+        members = checkpoint(_merge_levels(links, min_gain, join, spool))
+    names = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
+    return _relabel(members, ["community"], names, join)
+
+
+def _merge_levels(links: DataFrame, min_gain: float, join: Join, spool: Spool) -> DataFrame:
+    members = links.select("src", "src").toDF("node", "community").distinct()
     total = links.agg(F.sum("weight")).first()[0]
     if not total:
         return members
-
-    join = lookup_join_for(nodes, n_columns=3)
     quality, gain = _modularity(links, total), float("inf")
     while gain >= min_gain:
         moves = _move_nodes(links, total, join)
@@ -35,10 +40,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         if gain <= 0:
             break
         members, quality = _relabel(members, ["community"], moves, join), quality + gain
-
-    members = checkpoint(members)
-    names = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
-    return _relabel(members, ["community"], names, join)
+    return members
 
 
 def _move_nodes(links: DataFrame, total: float, join: Join) -> DataFrame:

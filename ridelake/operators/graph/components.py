@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import join_lookup
-from ridelake.storage.scratch import checkpoint, spool
+from ridelake.storage.scratch import checkpoint, spooling
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node with its ``component``: the smallest node that a chain of edges joins it to."""
     edges = checkpoint(edges.select("src", "dst"))
     pairs = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links = spool(pairs.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(links):
-        links = spool(_small_star(checkpoint(_large_star(links))))
+    with spooling(edges.sparkSession) as spool:
+        links = spool(pairs.where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(links):
+            links = spool(_small_star(checkpoint(_large_star(links))))
+        links = checkpoint(links)
 
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("high")).distinct()
     return nodes.join(links, "high", "left").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.joins import Lookup
 from ridelake.session import ADAPTIVE_EXECUTION, session_settings
-from ridelake.storage.scratch import spool
+from ridelake.storage.scratch import Spool, spooling
 
 EDGES_PER_TASK = 250_000
 _FEWEST_TASKS = 4
@@ -25,7 +25,7 @@ class Propagation:
     which is sent a copy of the hub's state.
     """
 
-    def __init__(self, edges: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, spool: Spool) -> None:
         ends = edges.unpivot([], ["src", "dst"], "end", "node")
         slices = F.ceil(F.count_if(F.col("end") == "src") / EDGES_PER_TASK).alias("slices")
         nodes = spool(ends.groupBy("node").agg(slices))
@@ -55,23 +55,28 @@ class Propagation:
 
 @contextmanager
 def propagation(edges: DataFrame) -> Iterator[Propagation]:
-    """Keep ``edges`` prepared and cached inside a ``with`` block.
-
-    Every step has the same size, which the number of edges tells. Adaptive execution is off in the
-    block: it would find that out again after each step, and plan all remaining ones anew.
-    """
-    edges = spool(edges.select("src", "dst", "weight"))
-    tasks = max(_FEWEST_TASKS, math.ceil(edges.count() / EDGES_PER_TASK))
-    settings = {ADAPTIVE_EXECUTION: "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with session_settings(edges.sparkSession, settings):
-        graph = Propagation(edges)
-        graph.links.persist()
-        try:
-            yield graph
-        finally:
-            graph.links.unpersist()
+    """Keep ``edges`` prepared and cached inside a ``with`` block. Checkpoint what outlives it."""
+    spark = edges.sparkSession
+    with spooling(spark) as spool:
+        edges = spool(edges.select("src", "dst", "weight"))
+        with session_settings(spark, _fixed_plans(edges.count())):
+            graph = Propagation(edges, spool)
+            graph.links.persist()
+            try:
+                yield graph
+            finally:
+                graph.links.unpersist()
 
 
 def own(column: str) -> Column:
     """Aggregate: the receiving node's own value of a state column; null if it had no state."""
     return F.sum(F.when(F.col("is_own"), F.col(column)))
+
+
+def _fixed_plans(n_edges: int) -> dict[str, str]:
+    """Every step has the same size, which the number of edges tells.
+
+    Adaptive execution would find that out again after each step, and plan all remaining ones anew.
+    """
+    tasks = max(_FEWEST_TASKS, math.ceil(n_edges / EDGES_PER_TASK))
+    return {ADAPTIVE_EXECUTION: "false", "spark.sql.shuffle.partitions": str(tasks)}

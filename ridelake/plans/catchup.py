@@ -13,6 +13,7 @@ from ridelake.storage.landing import VERSION_ORDER
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
+# The day on which the daily load begins, unless it is given another.
 FIRST_RUN_DATE = date(2025, 1, 1)
 
 _OUTCOME_COLUMNS = (

@@ -15,11 +15,15 @@ from ridelake.operators.joins import join_lookup
 from ridelake.sources import archives, csv_files
 from ridelake.sources.csv_files import DELIVERY_KEY
 from ridelake.sources.csv_parts import PART_BYTES, cut_files, cut_stream
+from ridelake.storage.compaction import compact
 from ridelake.storage.landing import LandingZone
-from ridelake.storage.scratch import checkpoint, spool
+from ridelake.storage.scratch import Spool, checkpoint, spooling
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
+# Every run reads the logs, so their files are merged after so many runs.
+_WRITES_PER_LOG = 100
+
 
 def delivery_log(warehouse: Warehouse) -> StoredTable:
     """Every trip file handled so far, with its number of records or why it was rejected."""
@@ -43,19 +47,13 @@ def land_deliveries(
         deliveries = deliveries.withColumn("run_date", F.lit(None).cast("date"))
     zone, log = LandingZone(warehouse), delivery_log(warehouse)
     new = log.unseen(deliveries.where(csv_files.is_trip_file()), DELIVERY_KEY, "delivered_at")
-    parts, outcomes = _judge_in_parts(new, part_bytes)
-    if outcomes.isEmpty():
-        return zone
-
-    def convert(winners: DataFrame) -> DataFrame:
-        wanted = winners.select(F.col("source_file").alias("file_path"), "delivery_id")
-        winning_parts = join_lookup(parts, wanted, DELIVERY_KEY, "left_semi")
-        records = csv_files.read_accepted_records(winning_parts)
-        return type_records(records.withColumnRenamed("file_path", "source_file"))
-
-    accepted = outcomes.where(csv_files.is_accepted())
-    zone.publish(accepted.withColumnRenamed("file_path", "source_file"), convert)
-    log.append(outcomes)
+    with spooling(warehouse.spark) as spool:
+        parts, outcomes = _judge_in_parts(new, part_bytes, spool)
+        if not outcomes.isEmpty():
+            accepted = outcomes.where(csv_files.is_accepted())
+            versions = accepted.withColumnRenamed("file_path", "source_file")
+            zone.publish(versions, partial(_convert, parts))
+            _record(log, outcomes)
     return zone
 
 
@@ -69,17 +67,18 @@ def land_archives(
     log = download_log(warehouse)
     new = log.unseen(downloads, ["fetch_id"], "fetched_at")
     cut = partial(cut_stream, part_bytes=part_bytes)
-    entries = spool(archives.unpack_archives(new, csv_files.TRIP_FILE_NAME, cut))
-    deliveries = entries.where("is_last_of_path").select(
-        F.col("fetch_id").alias("delivery_id"),
-        F.col("member_path").alias("file_path"),
-        F.col("fetched_at").alias("delivered_at"),
-        "content",
-    )
-    zone = land_deliveries(deliveries, warehouse, part_bytes)
-    outcomes = archives.download_outcomes(entries)
-    if not outcomes.isEmpty():
-        log.append(outcomes)
+    with spooling(warehouse.spark) as spool:
+        entries = spool(archives.unpack_archives(new, csv_files.TRIP_FILE_NAME, cut))
+        deliveries = entries.where("is_last_of_path").select(
+            F.col("fetch_id").alias("delivery_id"),
+            F.col("member_path").alias("file_path"),
+            F.col("fetched_at").alias("delivered_at"),
+            "content",
+        )
+        zone = land_deliveries(deliveries, warehouse, part_bytes)
+        outcomes = archives.download_outcomes(entries)
+        if not outcomes.isEmpty():
+            _record(log, outcomes)
     return zone
 
 
@@ -99,7 +98,12 @@ def land_typed_files(trips: DataFrame, warehouse: Warehouse) -> LandingZone:
     return zone
 
 
-def _judge_in_parts(files: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _record(log: StoredTable, outcomes: DataFrame) -> None:
+    log.append(outcomes)
+    compact(log, _WRITES_PER_LOG)
+
+
+def _judge_in_parts(files: DataFrame, part_bytes: int, spool: Spool) -> tuple[DataFrame, DataFrame]:
     """The files with the large ones cut into parts, and the outcome of each file.
 
     The pass that judges the small files also finds the large ones, so a load without any pays
@@ -114,3 +118,10 @@ def _judge_in_parts(files: DataFrame, part_bytes: int) -> tuple[DataFrame, DataF
         outcomes = checkpoint(outcomes.where(~is_large).union(csv_files.judge_files(parts)))
         files = files.where(~is_large).union(parts)
     return files.drop("is_large"), outcomes.drop("is_large")
+
+
+def _convert(parts: DataFrame, versions: DataFrame) -> DataFrame:
+    """The typed trips of those ``parts`` that belong to one of ``versions``."""
+    wanted = versions.select(F.col("source_file").alias("file_path"), "delivery_id")
+    records = csv_files.read_accepted_records(join_lookup(parts, wanted, DELIVERY_KEY, "left_semi"))
+    return type_records(records.withColumnRenamed("file_path", "source_file"))

@@ -16,7 +16,7 @@ from ridelake.operators.joins import join_lookup, join_on
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.sources import archives
 from ridelake.storage import files
-from ridelake.storage.scratch import checkpoint, spool
+from ridelake.storage.scratch import checkpoint, spooling
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
@@ -38,25 +38,31 @@ def expand_archives(downloads: DataFrame, warehouse: Warehouse) -> StoredTable:
     Returns the table ``work_files``, which lists the files and is replaced only when all are
     written. Its note ``folder`` is the work folder, and ``stored_as`` a file's place in it.
     """
-    entries = spool(archives.unpack_archives(downloads, content_of=".*"))
-    unreadable = archives.download_outcomes(entries).dropna(subset="error")
-    warehouse.table("unreadable_downloads").replace(unreadable)
+    folder = warehouse.path(f"work/{uuid.uuid4().hex}")
+    with spooling(warehouse.spark) as spool:
+        entries = spool(archives.unpack_archives(downloads, content_of=".*"))
+        unreadable = archives.download_outcomes(entries).dropna(subset="error")
+        warehouse.table("unreadable_downloads").replace(unreadable)
+        stays_inside = ~F.col("member_path").rlike(_LEAVES_FOLDER)
+        listing = _write_winners(entries.where(archives.is_member() & stays_inside), folder)
+
+    table = warehouse.table("work_files")
+    table.replace(listing, folder=folder)
+    return table
+
 
-    members = entries.where(archives.is_member() & ~F.col("member_path").rlike(_LEAVES_FOLDER))
+def _write_winners(members: DataFrame, folder: str) -> DataFrame:
+    """Write the last member of each path to ``folder``, and list what was written."""
     precedence = ["fetched_at", "fetch_id", "member_no", "archive_name", "size_bytes", "sha256"]
     versions = F.count("*").alias("versions")
     winners = greatest_row_per_key(members, ["member_path"], precedence, versions)
     listing = checkpoint(_with_stored_names(winners))
 
-    folder = warehouse.path(f"work/{uuid.uuid4().hex}")
     member = ["fetch_id", "member_no"]
     contents = join_lookup(members, listing.select(*member, "stored_as"), member)
-    write = partial(_write_files, folder_uri=files.arrow_uri(warehouse.spark, folder))
+    write = partial(_write_files, folder_uri=files.arrow_uri(members.sparkSession, folder))
     contents.select("stored_as", "content").mapInArrow(write, "stored_as string").count()
-
-    table = warehouse.table("work_files")
-    table.replace(listing, folder=folder)
-    return table
+    return listing
 
 
 def _with_stored_names(members: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ REASONS = ["encoding", "empty_file", "open_quote", "duplicate_column", "long_row
 
 
 def is_trip_file() -> Column:
+    """Whether a delivery's path matches ``TRIP_FILE_NAME``."""
     return F.col("file_path").endswith(".csv") & ~F.col("file_path").contains("/")
 
 
@@ -66,6 +67,7 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether an inspected or judged file has no reason against it."""
     return F.col("reason").isNull()
 
 

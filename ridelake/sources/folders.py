@@ -12,15 +12,29 @@ from ridelake.functions.times import time_from_micros
 from ridelake.schema import INPUT_SCHEMAS
 from ridelake.storage import files
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_IDENTIFIED = ["id", "name", "modified_at"]
+
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The files of a work folder, with the columns of ``trip_files``."""
-    return _read_files(spark, location, "trip_files", "*", ["id", "name", "modified_at"])
+    return _read_files(spark, location, "trip_files", "*", _IDENTIFIED)
+
+
+def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The files of a plain work folder as a stream.
+
+    A stream takes each name once. Only :func:`read_deliveries` sees a file change in place.
+    """
+    found = spark.readStream.load(
+        folder, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=files_per_batch
+    )
+    return _describe(found, folder, "trip_files", _IDENTIFIED)
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """Downloaded ZIP files, with the columns of ``trip_archives``."""
-    return _read_files(spark, location, "trip_archives", "*.zip", ["id", "name", "modified_at"])
+    return _read_files(spark, location, "trip_archives", "*.zip", _IDENTIFIED)
 
 
 def read_stored_objects(spark: SparkSession, location: str) -> DataFrame:
@@ -31,16 +45,19 @@ def read_stored_objects(spark: SparkSession, location: str) -> DataFrame:
 def _read_files(
     spark: SparkSession, location: str, table: str, name_pattern: str, described_by: list[str]
 ) -> DataFrame:
-    schema = INPUT_SCHEMAS[table]
     if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schema).parquet(location)
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(location)
     found = spark.read.load(
         location, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
     )
-    prefix = files.qualified(spark, location).rstrip("/") + "/"
+    return _describe(found, location, table, described_by)
+
+
+def _describe(found: DataFrame, folder: str, table: str, described_by: list[str]) -> DataFrame:
+    prefix = files.qualified(found.sparkSession, folder).rstrip("/") + "/"
     name = F.substr("path", F.lit(len(prefix) + 1))
     # A filter on anything derived from _metadata skips files without opening them.
     modified_at = time_from_micros(F.unix_micros("_metadata.file_modification_time"))
     file_id = F.xxhash64(name, "length", "modificationTime")
     described = found.withColumns({"id": file_id, "name": name, "modified_at": modified_at})
-    return described.select(*described_by, "content").toDF(*schema.names)
+    return described.select(*described_by, "content").toDF(*INPUT_SCHEMAS[table].names)

@@ -1,4 +1,4 @@
-"""Merging the small files that incremental loads leave in a partitioned table."""
+"""Merging the small files that incremental loads leave in a table."""
 
 from ridelake.storage.table import StoredTable
 
@@ -8,7 +8,7 @@ def compact(table: StoredTable, max_writes: int = 1) -> set[str]:
 
     Each append adds a file to every date that it has rows for, so late rides scatter a day over
     many small files. No row changes, other partitions are not read, and the progress that a
-    streaming job keeps with the table stays valid.
+    streaming job keeps with the table stays valid. A table without partitions counts as one.
     """
     scattered = {name for name, n in table.writes_per_partition().items() if n > max_writes}
     if scattered:

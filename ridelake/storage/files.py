@@ -6,20 +6,20 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -29,8 +29,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_new_text(spark: SparkSession, location: str, text: str, draft_name: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    file_system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{path.getParent().toString()}/{draft_name}")
+    file_system, path = resolve(spark, location)
+    _, draft = resolve(spark, f"{path.getParent().toString()}/{draft_name}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -42,17 +42,17 @@ def write_new_text(spark: SparkSession, location: str, text: str, draft_name: st
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its scheme and full path, so that it means the same on every machine."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def arrow_uri(spark: SparkSession, location: str) -> str:
     """A location as ``pyarrow.fs.FileSystem.from_uri`` expects it, for use inside tasks."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's own credentials."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -42,10 +42,7 @@ class LandingZone:
         files_in_use = dict(current.groupBy("load_id").count().collect())
         if load_id not in files_in_use:
             return
-        winners = current.where(F.col("load_id") == load_id).drop("load_id")
-        trips = trips_of(winners).withColumn("load_id", F.lit(load_id))
-        columns = sorted([*LANDED_SCHEMA.names, "load_id"])
-        trips.select(*columns).write.parquet(self.warehouse.path(f"raw/{load_id}"))
+        self._write(trips_of(current.where(F.col("load_id") == load_id).drop("load_id")), load_id)
 
         earlier = self._loads()
         loads = {
@@ -54,6 +51,18 @@ class LandingZone:
         }
         self.landed_files.replace(current, loads=loads)
 
+    def compact(self) -> None:
+        """Copy the current rows of all loads into one, after which the others can be expired.
+
+        That frees the space of replaced files, and readers no longer need a join to skip them.
+        """
+        if len(self._loads()) < 2:
+            return
+        load_id, n_files = uuid.uuid4().hex, sum(load["in_use"] for load in self._loads().values())
+        self._write(self.read(), load_id)
+        moved = self.landed_files.read().withColumn("load_id", F.lit(load_id))
+        self.landed_files.replace(moved, loads={load_id: {"files": n_files, "in_use": n_files}})
+
     def load_ids(self) -> list[str]:
         """The loads that hold the current version of some file."""
         return sorted(self._loads())
@@ -95,6 +104,10 @@ class LandingZone:
         names = files.list_names(self.warehouse.spark, raw)
         return [f"{raw}/{name}" for name in names if name not in loads]
 
+    def _write(self, trips: DataFrame, load_id: str) -> None:
+        marked = trips.select(*LANDED_SCHEMA.names, F.lit(load_id).alias("load_id"))
+        marked.select(*sorted(marked.columns)).write.parquet(self.warehouse.path(f"raw/{load_id}"))
+
     def _loads(self) -> dict[str, dict[str, int]]:
         return self.landed_files.notes.get("loads", {})
 

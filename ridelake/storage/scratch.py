@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.storage import files
+
+Spool = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -30,18 +36,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through Parquet.
+@contextmanager
+def spooling(spark: SparkSession) -> Iterator[Spool]:
+    """A function that works like :func:`checkpoint`, but through Parquet.
 
-    That costs a little more, and pays for itself on large results (they are compressed, split
-    evenly and read column by column) and in loops, where the planner learns the true size
-    instead of multiplying its estimates pass after pass.
+    That costs a little more, and pays for itself on large results (they are split evenly and read
+    column by column) and in loops, where the planner learns the true size instead of multiplying
+    its estimates pass after pass. What it returns can be used until the ``with`` block ends; the
+    folder that was made for the block is then removed.
     """
-    folder = new_folder(rows.sparkSession, "spool")
-    # Compressing would double the time of the one task that unpacks or cuts a large file.
-    compression = "none" if _holds_files(rows) else None
-    rows.write.options(**parquet_options(rows)).parquet(folder, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    own_folder = new_folder(spark, "spool")
+
+    def spool(rows: DataFrame) -> DataFrame:
+        folder = f"{own_folder}/{uuid.uuid4().hex}"
+        # Compression would slow down the one task that unpacks or cuts a large file.
+        compression = "none" if _holds_files(rows) else None
+        rows.write.options(**parquet_options(rows)).parquet(folder, compression=compression)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    try:
+        yield spool
+    finally:
+        file_system, path = files.resolve(spark, own_folder)
+        file_system.delete(path, True)
 
 
 def parquet_options(rows: DataFrame) -> dict[str, str]:

@@ -4,10 +4,12 @@ from pyspark.sql.types import StructField, StructType
 
 
 def identifier(name: str) -> str:
+    """A name, quoted so that it may hold any character."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(text: str) -> str:
+    """A string constant that stands for exactly this text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

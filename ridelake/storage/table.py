@@ -66,10 +66,12 @@ class StoredTable:
     rebalance: bool = True
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return self._has_version(1)
 
     @property
     def notes(self) -> dict[str, Any]:
+        """The latest value of each note that a write has stored."""
         return self._current().notes
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -219,7 +221,8 @@ class StoredTable:
 
 
 def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The partition that a folder belongs to; the empty name in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _column_types(schema: dict) -> dict[str, str]:

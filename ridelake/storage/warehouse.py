@@ -55,9 +55,11 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {table} SET {place}")
 
     def view(self, name: str) -> DataFrame:
+        """The rows of a published view."""
         return self.spark.table(self.catalog_name(name))
 
     def catalog_name(self, name: str) -> str:
+        """The full name of a view, as SQL needs it."""
         return f"{sql_text.identifier(self.database)}.{sql_text.identifier(name)}"
 
     def _create_database(self) -> None:

@@ -73,8 +73,9 @@ class HourlyCloseOut:
             hours = self._hours()
             arrived = checkpoint(self._count_by_hour(batch, hours))
             late_hours = arrived.where("is_closed").select("hour_start")
-            late = join_lookup(batch, late_hours, ["hour_start"], "left_semi")
-            append_once(self.late_trips, late, batch_id)
+            if not (self.late_trips.exists() and late_hours.isEmpty()):
+                late = join_lookup(batch, late_hours, ["hour_start"], "left_semi")
+                append_once(self.late_trips, late, batch_id)
             on_time = arrived.where(~F.col("is_closed"))
             self._state.replace(self._add(hours, on_time), batch_id=batch_id)
         self._publish()
@@ -110,7 +111,9 @@ class HourlyCloseOut:
 
     def _publish(self) -> None:
         closed = self._hours().where("is_closed").select("hour_start", "trips")
-        self.closed_hours.append(self.closed_hours.unseen(closed, ["hour_start"]))
+        newly_closed = self.closed_hours.unseen(closed, ["hour_start"])
+        if not newly_closed.isEmpty():
+            self.closed_hours.append(newly_closed)
 
     def _hours(self) -> DataFrame:
         return self._state.read_or_empty(StructType.fromDDL(_HOURS))

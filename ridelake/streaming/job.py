@@ -49,6 +49,7 @@ class StreamJob:
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether a table was written with this batch or a later one."""
     return table.notes.get("batch_id", -1) >= batch_id
 
 

@@ -14,7 +14,7 @@ from ridelake.reports.questions import NAMED_STATION, rank_stations
 from ridelake.reports.staging import stage_trips
 from ridelake.schema import START_DATE
 from ridelake.stations.sightings import station_sightings, traffic_counts
-from ridelake.storage.scratch import spool
+from ridelake.storage.scratch import spooling
 from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming.job import StreamJob
 
@@ -92,12 +92,13 @@ def station_demand(
     )
 
     def store_batch(batch: DataFrame, _: int) -> None:
-        if table.exists():
+        if not table.exists():
+            table.replace(batch)
+            return
+        with spooling(warehouse.spark) as spool:
             changed = spool(batch)
             keys = Lookup(changed.select(*_WINDOW), _WINDOW)
             table.replace_matches(keys, changed, table.partitions_of(changed))
-        else:
-            table.replace(batch)
 
     return StreamJob(
         windows,

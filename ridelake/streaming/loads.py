@@ -18,14 +18,17 @@ from ridelake.streaming.job import StreamJob, append_once
 _START = [START_DATE, "started_at"]
 
 
-def files_to_landing(deliveries: DataFrame, warehouse: Warehouse) -> StreamJob:
+def files_to_landing(
+    deliveries: DataFrame, warehouse: Warehouse, name: str = "files_to_landing"
+) -> StreamJob:
     """Run the landing job on each batch of deliveries.
 
     It compares versions with what is landed, so an old delivery that comes late replaces nothing.
+    Progress is kept under ``name``; each source that feeds the warehouse needs its own.
     """
     return StreamJob(
         deliveries,
-        warehouse.path("progress/files_to_landing"),
+        warehouse.path(f"progress/{name}"),
         store_batch=lambda batch, _: land_deliveries(batch, warehouse),
         read_result=LandingZone(warehouse).read_with_delivery_ids,
     )

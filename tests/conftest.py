@@ -10,9 +10,6 @@ from ridelake.storage.warehouse import Warehouse
 from tests.support import odd_data
 from tests.support.builders import write_inputs
 
-# No test runs long enough for the optimizing compiler to pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,7 +20,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/New_York",

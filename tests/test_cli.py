@@ -10,8 +10,8 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from ridelake.catalog import QUERIES
 from ridelake.cli import main
+from ridelake.queries import QUERIES
 from tests.support.builders import at, csv_file, parquet_file, reloaded, write_inputs, zip_file
 
 DAY = date(2025, 1, 10)
@@ -90,6 +90,14 @@ def test_audit_and_catch_up(ridelake, incoming, root):
     ]
 
 
+def test_a_watched_folder(ridelake, incoming, root):
+    assert ridelake("watch", incoming, root) == [(1, DAY, DAY)]
+    (incoming / "second file.csv").write_bytes(csv_file("d", "e"))
+    for command in ("watch", "watch", "land-files"):
+        assert ridelake(command, incoming, root) == [(3, DAY, DAY)]
+    assert ridelake("compact-landing", root) == [(3, DAY, DAY)]
+
+
 def test_unpack(ridelake, incoming, root):
     [(folder, n_files)] = ridelake("unpack", incoming, root)
     assert n_files == 1

@@ -8,21 +8,13 @@ import pytest
 from ridelake.reports import queries as reports
 from ridelake.reports.dashboard import stratified_sample
 from ridelake.schema import SOURCED_COLUMNS
+from ridelake.sql_files import load_sql
 from tests.support.builders import frame, trip
 from tests.support.compare import input_rows, rows_of, run_sql
 
 
 def test_distinct_counts_are_close(spark, any_data_dir):
-    sql = """
-        SELECT period_kind, period_start, count(*) AS trips, count(DISTINCT ride_id) AS rides,
-            count(DISTINCT (start_station_id, end_station_id))
-                FILTER (start_station_id IS NOT NULL AND end_station_id IS NOT NULL) AS routes
-        FROM (
-            SELECT *, unnest(['day', 'month', 'all']) AS period_kind,
-                unnest([started_at, date_trunc('month', started_at), NULL])::DATE AS period_start
-            FROM trips WHERE started_at IS NOT NULL
-        ) GROUP BY ALL
-    """
+    sql = load_sql("reports", "exact_distinct_counts")
 
     def by_period(rows: list[dict]) -> dict:
         return {(row["period_kind"], row["period_start"]): row for row in rows}
@@ -38,11 +30,7 @@ def test_distinct_counts_are_close(spark, any_data_dir):
 
 
 def test_duration_quantiles_are_close_in_rank(spark, any_data_dir):
-    sql = """
-        SELECT start_station_id,
-            list_sort(list(date_diff('microsecond', started_at, ended_at) / 60e6)) AS minutes
-        FROM trips WHERE start_station_id IS NOT NULL AND ended_at >= started_at GROUP BY ALL
-    """
+    sql = load_sql("reports", "sorted_station_durations")
     durations = dict(zip(*run_sql(sql, any_data_dir).to_pydict().values()))
     estimated = rows_of(reports.approx_duration_quantiles(spark, any_data_dir))
     assert sorted(row["start_station_id"] for row in estimated) == sorted(durations)

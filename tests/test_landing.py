@@ -81,6 +81,25 @@ def test_files_are_replaced_by_name_across_runs(spark, warehouse):
             assert pq.read_schema(path).names == sorted(pq.read_schema(path).names)
 
 
+def test_many_loads_can_be_compacted_and_followed_by_more(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(landing, "_WRITES_PER_LOG", 2)
+
+    def land(number: int, *names: str) -> LandingZone:
+        rows = [delivery(number, name, csv_file(f"load {number}")) for name in names]
+        return landing.land_deliveries(frame(spark, "trip_files", rows), warehouse)
+
+    land(1, "a.csv", "b.csv")
+    zone = land(3, "b.csv", "c.csv")
+    zone.compact()
+    assert rides_by_file(zone) == [("a.csv", "load 1"), ("b.csv", "load 3"), ("c.csv", "load 3")]
+    assert (len(zone.load_ids()), len(zone.unused_folders())) == (1, 2)
+
+    land(2, "a.csv", "c.csv")
+    assert rides_by_file(zone) == [("a.csv", "load 2"), ("b.csv", "load 3"), ("c.csv", "load 3")]
+    log = landing.delivery_log(warehouse)
+    assert (log.read().count(), log.writes_per_partition().total()) == (6, 1)
+
+
 def test_a_rerun_writes_nothing(spark, odd_dir, warehouse):
     downloads = read_input(spark, odd_dir, "trip_archives")
     landing.land_archives(downloads, warehouse)

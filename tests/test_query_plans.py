@@ -7,8 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from ridelake.catalog import QUERIES
 from ridelake.plans.trip_table import replace_trip_table
+from ridelake.queries import QUERIES
 from ridelake.sources.tables import read_input
 
 

@@ -5,11 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from ridelake.maintenance.compaction import compact
 from ridelake.operators.joins import Lookup
 from ridelake.session import ADAPTIVE_EXECUTION, run_together, session_settings
 from ridelake.storage import files
-from ridelake.storage.scratch import new_folder, spool
+from ridelake.storage.compaction import compact
+from ridelake.storage.scratch import new_folder, spooling
 from ridelake.storage.table import StoredTable
 from tests.support.compare import assert_same_rows, stored_files
 from tests.support.faults import Stopped, stop_before_publishing
@@ -123,7 +123,18 @@ def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "x").startswith(shared)
-    assert all(shared in path for path in spool(spark.range(3)).inputFiles())
+    with spooling(spark) as spool:
+        assert all(shared in path for path in spool(spark.range(3)).inputFiles())
+
+
+def test_a_block_removes_what_it_spooled_and_nothing_else(spark):
+    with spooling(spark) as outer:
+        kept = outer(spark.range(3))
+        with pytest.raises(Stopped), spooling(spark) as inner:
+            paths = inner(kept).inputFiles()
+            raise Stopped
+        assert not any(files.exists(spark, path) for path in paths)
+        assert kept.count() == 3
 
 
 def test_session_settings_are_restored(spark):

@@ -97,11 +97,7 @@ def test_a_run_without_new_input_changes_nothing(spark, odd_dir, warehouse):
 
 
 def test_every_dated_trip_is_counted_in_its_hour(spark, any_data_dir):
-    sql = """
-        SELECT date_trunc('hour', started_at) AS hour_start, count(*) AS trips,
-            count(*) AS on_time_trips, 0::BIGINT AS late_trips
-        FROM trips WHERE started_at IS NOT NULL GROUP BY hour_start
-    """
+    sql = load_sql("streaming", "hourly_trips")
     assert_matches_sql(streaming.stream_hourly_close_out(spark, any_data_dir), sql, any_data_dir)
 
 
