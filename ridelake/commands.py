@@ -141,7 +141,7 @@ def import_objects(source: str, warehouse: Warehouse) -> DataFrame:
 
 
 def migrate(source: str, warehouse: Warehouse) -> DataFrame:
-    """Copy Parquet files with nanosecond times to the folder migrated/, in microseconds."""
+    """Copy Parquet files with nanosecond times to the table 'migrated', in microseconds."""
     return _extent(migrate_nanosecond_files(warehouse.spark, source, warehouse.path("migrated")))
 
 

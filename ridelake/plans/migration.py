@@ -10,19 +10,20 @@ from pyspark.sql.types import LongType, StructType
 from ridelake.functions.times import time_from_micros, with_start_date
 from ridelake.schema import START_DATE, TIME_COLUMNS
 from ridelake.session import session_settings
+from ridelake.storage.table import StoredTable
 
 
 def migrate_nanosecond_files(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite the Parquet files at ``source`` to the new folder ``target``, and read that back.
+    """Rewrite the Parquet files at ``source`` as a stored table at ``target``, and read it back.
 
     Times are rounded down to microseconds, also before 1970, and ``started_at_date`` is derived
-    anew. The old files are only read, and ``target`` must not exist yet.
+    anew. The old files are only read, so a stopped migration can be started again.
     """
     old = spark.read.schema(_schema_with_integer_times(spark, source)).parquet(source)
     times = {name: _floor_to_micros(F.col(name)) for name in TIME_COLUMNS}
-    migrated = with_start_date(old.drop(START_DATE).withColumns(times))
-    migrated.write.parquet(target)
-    return spark.read.schema(migrated.schema).parquet(target)
+    migrated = StoredTable(spark, target)
+    migrated.replace(with_start_date(old.drop(START_DATE).withColumns(times)))
+    return migrated.read()
 
 
 def _schema_with_integer_times(spark: SparkSession, source: str) -> StructType:

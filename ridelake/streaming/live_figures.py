@@ -70,12 +70,18 @@ def top_stations(trips: DataFrame, warehouse: Warehouse, k: int = 10) -> StreamJ
 
 
 def station_demand(
-    trips: DataFrame, warehouse: Warehouse, length: str = "60 minutes", slide: str = "30 minutes"
+    trips: DataFrame,
+    warehouse: Warehouse,
+    length: str = "60 minutes",
+    slide: str = "30 minutes",
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Keep departures and arrivals per station and sliding window in ``live_station_demand``.
 
     A batch brings the new totals of the windows that changed, and only their dates are rewritten.
+    The first run fixes the number of ``state_partitions``, by default at one per core.
     """
+    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
     table = warehouse.table("live_station_demand", partition_by="window_date")
     windows = (
         station_sightings(trips, "seen_at")
@@ -106,5 +112,5 @@ def station_demand(
         store_batch,
         read_result=lambda: table.read_or_empty(windows.schema).drop("window_date"),
         output_mode="update",
-        settings=_STATE_ON_DISK,
+        settings={**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)},
     )

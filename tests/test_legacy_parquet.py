@@ -15,6 +15,7 @@ from ridelake.sources.tables import read_input
 from tests.support import plain_files
 from tests.support.builders import parquet_file
 from tests.support.compare import assert_same_rows, input_rows, stored_files
+from tests.support.faults import Stopped, stop_before_publishing
 
 KIND_BY_TYPE_WORD = {
     "list": "other",
@@ -68,6 +69,8 @@ def test_migration_rounds_down_and_leaves_the_old_files(spark, tmp_path):
     (old / "a.parquet").write_bytes(parquet_file(started_at=nanos, ended_at=nanos))
     before = stored_files(str(old))
 
+    with stop_before_publishing("new"), pytest.raises(Stopped):
+        migrate_nanosecond_files(spark, str(old), str(tmp_path / "new"))
     migrated = migrate_nanosecond_files(spark, str(old), str(tmp_path / "new"))
 
     times = [
