@@ -1,11 +1,14 @@
 """Groups of stations with a similar daily rhythm of departures."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
+from ridelake.session import run_together
 from ridelake.storage.scratch import checkpoint
 
 _HOURS = range(24)
@@ -48,9 +51,10 @@ def _assign_clusters(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
     if k <= 1:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("hour_shares")))
-    models = [
-        KMeans(k=k, seed=seed, tol=0.0, maxIter=200, predictionCol="cluster").fit(points)
+    fits = [
+        partial(KMeans(k=k, seed=seed, tol=0.0, maxIter=200, predictionCol="cluster").fit, points)
         for seed in range(attempts)
     ]
+    models = run_together(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import with_start_date
+from ridelake.maintenance.versions import VERSION
 from ridelake.operators.joins import Lookup
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import SOURCED_COLUMNS, START_DATE
@@ -57,13 +58,14 @@ def merge_loads(reloads: DataFrame, warehouse: Warehouse) -> StoredTable:
 
     A ride of the first load that occurs in them becomes ``updated``; any other is ``inserted``.
     """
-    aside = rows_without_id(warehouse)
-    aside.append(aside.unseen(_lacking_id(reloads), ["source_file", "loaded_at"]))
-
     origins_agree = F.min("origin") == F.max("origin")
     origin = F.when(origins_agree, F.min("origin")).otherwise("updated").alias("origin")
-    table = ride_table(warehouse)
-    merge_rides(table, reloads.withColumn("origin", F.lit("inserted")), [origin])
+    table, aside = ride_table(warehouse), rows_without_id(warehouse)
+    run_together(
+        warehouse.spark,
+        lambda: merge_rides(table, reloads.withColumn("origin", F.lit("inserted")), [origin]),
+        lambda: aside.append(aside.unseen(_lacking_id(reloads), VERSION)),
+    )
     return table
 
 
