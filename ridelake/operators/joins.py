@@ -39,7 +39,7 @@ class Lookup:
         self.table = checkpoint(table)
         self.keys = keys
         self._join = _join_for(_size_in_bytes(self.table))
-        self.moves_rows = self._join is _salted_join
+        self.moves_rows = self._join is salted_join
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """What :func:`join_on` gives for ``rows`` on the left and this table on the right."""
@@ -75,7 +75,7 @@ def _size_in_bytes(rows: DataFrame) -> float:
 
 
 def _join_for(lookup_bytes: float) -> Join:
-    return _broadcast_join if lookup_bytes <= BROADCAST_BYTES else _salted_join
+    return _broadcast_join if lookup_bytes <= BROADCAST_BYTES else salted_join
 
 
 def _broadcast_join(
@@ -84,9 +84,10 @@ def _broadcast_join(
     return join_on(rows, F.broadcast(lookup), keys, how)
 
 
-def _salted_join(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
+    """:func:`join_on` for a ``lookup`` of any size, with each heavy key of ``rows`` split up."""
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     heavy = checkpoint(_heavy_keys(rows, key_hash))
 

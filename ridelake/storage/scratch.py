@@ -36,6 +36,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder, which is removed when the ``with`` block ends."""
+    own_folder = new_folder(spark, "spool")
+    try:
+        yield own_folder
+    finally:
+        file_system, path = files.resolve(spark, own_folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def spooling(spark: SparkSession) -> Iterator[Spool]:
     """A function that works like :func:`checkpoint`, but through Parquet.
@@ -45,20 +56,16 @@ def spooling(spark: SparkSession) -> Iterator[Spool]:
     its estimates pass after pass. What it returns can be used until the ``with`` block ends; the
     folder that was made for the block is then removed.
     """
-    own_folder = new_folder(spark, "spool")
+    with scratch_folder(spark) as own_folder:
 
-    def spool(rows: DataFrame) -> DataFrame:
-        folder = f"{own_folder}/{uuid.uuid4().hex}"
-        # Compression would slow down the one task that unpacks or cuts a large file.
-        compression = "none" if _holds_files(rows) else None
-        rows.write.options(**parquet_options(rows)).parquet(folder, compression=compression)
-        return spark.read.schema(rows.schema).parquet(folder)
+        def spool(rows: DataFrame) -> DataFrame:
+            folder = f"{own_folder}/{uuid.uuid4().hex}"
+            # Compression would slow down the one task that unpacks or cuts a large file.
+            compression = "none" if _holds_files(rows) else None
+            rows.write.options(**parquet_options(rows)).parquet(folder, compression=compression)
+            return spark.read.schema(rows.schema).parquet(folder)
 
-    try:
         yield spool
-    finally:
-        file_system, path = files.resolve(spark, own_folder)
-        file_system.delete(path, True)
 
 
 def parquet_options(rows: DataFrame) -> dict[str, str]:
