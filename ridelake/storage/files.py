@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The location of a file that Spark names by a URI, as ``inputFiles`` does."""
+    return unquote(uri)
+
+
 def arrow_uri(spark: SparkSession, location: str) -> str:
     """A location as ``pyarrow.fs.FileSystem.from_uri`` expects it, for use inside tasks."""
     file_system, path = resolve(spark, location)
