@@ -14,13 +14,14 @@ from ridelake.operators.joins import Lookup, salted_join
 from ridelake.storage.scratch import checkpoint
 
 # The features, each with its resolution: the spread that is harmless even if the peers have none.
-# Logarithm, root and arcsine root make the spread of a ratio independent of its level.
+# Logarithm, root and arcsine root make the spread of a ratio independent of its level. The two
+# shares of repeats are damped for short texts, in which a single repeated line would weigh a lot.
 _FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / n_words)": 0.08,
     "asin(sqrt(n_capitals / word_chars))": 0.08,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.12,
-    "asin(sqrt(n_repeat_words / n_words))": 0.12,
+    "asin(sqrt(n_dup_lines / (n_lines + 10)))": 0.12,
+    "asin(sqrt(n_repeat_words / (n_words + 50)))": 0.12,
 }
 _WHOLE_CORPUS = "{}"
 _IDENTITY = ["lang", "source", "text_key"]
