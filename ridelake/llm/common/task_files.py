@@ -9,7 +9,8 @@ import uuid
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.storage import files
 
@@ -24,6 +25,11 @@ def unused_folder(spark: SparkSession, folder: str) -> str:
     return files.arrow_uri(spark, folder)
 
 
+def scanned_file() -> Column:
+    """The URI under which tasks reach the file that Spark has read a row from."""
+    return F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:")
+
+
 def attempt_name(stem: str, suffix: str) -> str:
     return f"{stem}-{uuid.uuid4().hex}{suffix}"
 

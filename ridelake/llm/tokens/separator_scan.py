@@ -27,8 +27,7 @@ _SCANNED = "path string, block long, ends array<long>, unclosed_end long"
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The ``path`` and ``n_bytes`` of the files in a folder, none of which is opened."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    uri = F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:")
-    return found.select(uri.alias("path"), F.col("length").alias("n_bytes"))
+    return found.select(task_files.scanned_file().alias("path"), F.col("length").alias("n_bytes"))
 
 
 def count_tokens(
@@ -54,8 +53,9 @@ def count_tokens(
     )
     starts = F.slice(F.array_prepend("ends", F.zeroifnull("end_before")), 1, F.size("ends"))
     extents = F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))
+    # Spark would take the positions for as small as the list of files, and broadcast them.
     return (
-        scanned.join(carried, ["path", "block"])
+        scanned.join(carried.hint("merge"), ["path", "block"])
         .select("path", "n_before", "unclosed_end", F.posexplode(extents).alias("nth", "extent"))
         .select(
             "path",
