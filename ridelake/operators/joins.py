@@ -85,11 +85,21 @@ def _broadcast_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`join_on` for a ``lookup`` of any size, with each heavy key of ``rows`` split up."""
+    """:func:`join_on` for a ``lookup`` of any size, with each heavy key of ``rows`` split up.
+
+    Those keys are looked for in ``key_source``, if that has the same ones and is cheaper to read.
+    """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    heavy = checkpoint(_heavy_keys(rows, key_hash))
+    heavy_keys = _heavy_keys(rows if key_source is None else key_source, key_hash).toArrow()
+    if not heavy_keys:
+        return join_on(rows, lookup, keys, how)
+    heavy = rows.sparkSession.createDataFrame(heavy_keys)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
