@@ -5,6 +5,7 @@ teaches a model exactly what they do. The traits are coarse, which bounds the nu
 and only those go through the iterations of the fit.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +17,9 @@ from ridelake.storage.scratch import checkpoint
 
 # Just enough to settle features that are constant or repeat each other.
 _REGULARIZATION = 1e-5
+_MAX_ITERATIONS = 100
+
+logger = logging.getLogger(__name__)
 
 
 class LinearModel:
@@ -44,7 +48,9 @@ class LinearModel:
         """The fitted linear predictor as a plain expression, which scores trips within a scan."""
         regression = GeneralizedLinearRegression(
             family=family, weightCol="weight", regParam=_REGULARIZATION, tol=1e-3
-        )
+        ).setMaxIter(_MAX_ITERATIONS)
         model = regression.fit(self._cells.withColumn("features", array_to_vector("features")))
+        if model.summary.numIterations >= _MAX_ITERATIONS:
+            logger.warning("the model has not converged after %d iterations", _MAX_ITERATIONS)
         terms = [float(weight) * value for weight, value in zip(model.coefficients, self._features)]
         return sum(terms, F.lit(model.intercept))

@@ -2,20 +2,21 @@
 
 Weather moves all stations together, so a station's share of a day's trips is far steadier than its
 count. A prediction is the network's usual volume on that weekday, times the station's share.
+Both are learned from the whole history, in which a day's weight halves with every three weeks of age.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import Period, is_weekend
 from ridelake.learning.features import TRAINING_CUTOFF
+from ridelake.operators.joins import join_lookup
 from ridelake.schema import START_DATE
 from ridelake.storage.scratch import checkpoint
 
-_HISTORY_DAYS = 56
 _HALF_LIFE_DAYS = 21
 # A new station is judged over at least this long: an id may show up in a single file only.
 _SHORTEST_LIFE_DAYS = 14
@@ -35,8 +36,7 @@ def forecast_departures(
     departures = staged.dropna(subset=["start_station_id", START_DATE])
     counts = checkpoint(departures.groupBy("start_station_id", START_DATE).agg(trip_count()))
     history = counts.withColumn("age", F.datediff(F.lit(cutoff), START_DATE)).where("age > 0")
-    recent = history.where(F.col("age") <= _HISTORY_DAYS)
-    days = checkpoint(recent.groupBy(START_DATE, "age").agg(F.sum("trips").alias("volume")))
+    days = checkpoint(history.groupBy(START_DATE, "age").agg(F.sum("trips").alias("volume")))
 
     day = F.col("forecast_date")
     horizon = Period(cutoff, cutoff + timedelta(days=horizon_days - 1))
@@ -56,47 +56,62 @@ def forecast_departures(
     )
 
 
+def _weight(age: Column) -> Column:
+    return F.pow(0.5, age / _HALF_LIFE_DAYS)
+
+
 def _weekday_volumes(days: DataFrame) -> DataFrame:
-    """The mean volume of each of the seven weekdays, leaving out storms and double loads."""
-    weekday = F.weekday(START_DATE).alias("weekday")
-    volume, median = F.col("volume"), F.col("median")
-    ordinary = F.avg(F.when(volume.between(0.5 * median, 1.5 * median), volume))
-    medians = days.groupBy(weekday).agg(F.median(volume).alias("median"))
-    judged = days.select(weekday, volume).join(medians, "weekday")
-    return judged.groupBy("weekday", "median").agg(F.coalesce(ordinary, median).alias("volume"))
+    """The mean volume of each of the seven weekdays, leaving out storms and double loads.
+
+    Those are told by the day on which the median trip falls, which the stray dates of wrong clocks
+    cannot move. The calendar bounds these windows.
+    """
+    volume, weight, same_weekday = F.col("volume"), F.col("weight"), Window.partitionBy("weekday")
+    trips = F.sum(volume * weight)
+    in_upper_half = 2 * trips.over(same_weekday.orderBy(volume)) >= trips.over(same_weekday)
+    return (
+        days.withColumn("weekday", F.weekday(START_DATE))
+        .withColumn("weight", _weight(F.col("age") - F.min("age").over(same_weekday)))
+        .withColumn("upper_volume", F.when(in_upper_half, volume))
+        .withColumn("median", F.min("upper_volume").over(same_weekday))
+        .where(volume.between(0.5 * F.col("median"), 1.5 * F.col("median")))
+        .groupBy("weekday")
+        .agg((trips / F.sum(weight)).alias("volume"))
+    )
 
 
 def _station_shares(history: DataFrame, days: DataFrame) -> DataFrame:
     """Each station's share of the volume on workdays and weekends, over the days since it opened.
 
-    ``days`` has at most ``_HISTORY_DAYS`` rows, so it is always small enough to broadcast.
+    Volumes are summed up from the newest day backwards, once for all stations. A station reads
+    those sums at its own oldest and newest day, so days without trips need no rows.
     """
-    life = F.least(F.greatest(F.max("age"), F.lit(_SHORTEST_LIFE_DAYS)), F.lit(_HISTORY_DAYS))
-    stations = history.groupBy("start_station_id").agg(
-        (F.min("age") - 1).alias("silent_days"), F.sequence(F.lit(1), life).alias("ages")
-    )
-    station_days = (
-        stations.withColumn("age", F.explode("ages"))
-        .join(F.broadcast(days), "age", "left")
-        .join(history, ["start_station_id", START_DATE, "age"], "left")
-    )
+    age, on_weekend = F.col("age"), is_weekend(F.col(START_DATE))
+    kinds = {"workday": ~on_weekend, "weekend": on_weekend}
 
     def total(column: str, days_taken: Column) -> Column:
-        weight = F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
-        return F.zeroifnull(F.sum(F.when(days_taken, F.col(column) * weight)))
-
-    overall = F.try_divide(total("trips", F.lit(True)), total("volume", F.lit(True)))
+        return F.sum(F.when(days_taken, F.col(column) * _weight(age)).otherwise(0))
+
+    so_far, every_day = Window.orderBy("age"), Window.partitionBy()
+    later = total("volume", F.lit(True)).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    volumes = [
+        F.greatest(
+            total("volume", is_kind).over(so_far),
+            total("volume", is_kind & (age <= _SHORTEST_LIFE_DAYS)).over(every_day),
+        ).alias(kind)
+        for kind, is_kind in kinds.items()
+    ]
+    since = days.select("age", *volumes, F.zeroifnull(later).alias("later"))
+
+    overall = F.try_divide(total("trips", F.lit(True)), F.max("workday") + F.max("weekend"))
     # A silence speaks for a closure by the trips it has cost, and fully only after a week.
-    missed = overall * total("volume", F.col("age") <= F.col("silent_days"))
-    silent_weeks = F.least(F.col("silent_days") / 7, F.lit(1))
+    missed = overall * F.min("later")
+    silent_weeks = F.least((F.min(age) - 1) / 7, F.lit(1))
     closed = silent_weeks / (1 + _ODDS_OF_BEING_OPEN * F.exp(-missed))
 
-    def share(days_taken: Column) -> Column:
-        expected = overall * total("volume", days_taken)
-        pattern = (total("trips", days_taken) + _PATTERN_TRIPS) / (expected + _PATTERN_TRIPS)
-        return overall * pattern * (1 - closed)
+    def share(kind: str) -> Column:
+        expected = overall * F.max(kind)
+        pattern = (total("trips", kinds[kind]) + _PATTERN_TRIPS) / (expected + _PATTERN_TRIPS)
+        return (overall * pattern * (1 - closed)).alias(f"{kind}_share")
 
-    on_weekend = is_weekend(F.col(START_DATE))
-    return station_days.groupBy("start_station_id", "silent_days").agg(
-        share(~on_weekend).alias("workday_share"), share(on_weekend).alias("weekend_share")
-    )
+    return join_lookup(history, since, ["age"]).groupBy("start_station_id").agg(*map(share, kinds))

@@ -1,5 +1,6 @@
 """Groups of stations with a similar daily rhythm of departures."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,9 @@ from ridelake.session import run_together
 from ridelake.storage.scratch import checkpoint
 
 _HOURS = range(24)
+_MAX_ITERATIONS = 200
+
+logger = logging.getLogger(__name__)
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
@@ -51,10 +55,10 @@ def _assign_clusters(profiles: DataFrame, k: int, attempts: int) -> DataFrame:
     if k <= 1:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("hour_shares")))
-    fits = [
-        partial(KMeans(k=k, seed=seed, tol=0.0, maxIter=200, predictionCol="cluster").fit, points)
-        for seed in range(attempts)
-    ]
+    settings = {"k": k, "tol": 0.0, "maxIter": _MAX_ITERATIONS, "predictionCol": "cluster"}
+    fits = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(attempts)]
     models = run_together(profiles.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("the clusters have not settled after %d iterations", _MAX_ITERATIONS)
     return best.transform(points).drop("features")

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.learning import linear_model
 from ridelake.learning import queries as learning
 from ridelake.learning.ride_duration import predict_durations
 from ridelake.learning.rider_type import score_casual_rides
@@ -126,6 +127,22 @@ def test_the_forecast_follows_busy_stations_through_storms_and_closures(spark):
         assert row.predicted_trips == pytest.approx(row.actual_trips, rel=0.02, abs=0.1)
 
 
+def test_the_forecast_learns_from_the_whole_history(spark):
+    def predicted(*ages: int) -> float:
+        starts = [("a", CUTOFF - timedelta(days=age)) for age in ages]
+        staged = spark.createDataFrame(starts, "start_station_id string, started_at_date date")
+        return forecast_departures(staged).agg(F.sum("predicted_trips")).first()[0]
+
+    assert predicted(63) > 0
+    assert predicted(7, 7, 7, 63, 63, 63, 63) > predicted(7, 7, 7, 63, 63, 63)
+
+
+def test_a_fit_that_has_not_converged_is_reported(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr(linear_model, "_MAX_ITERATIONS", 1)
+    learning.predict_rider_type(spark, sample_dir)
+    assert "not converged" in caplog.text
+
+
 def test_the_forecast_does_not_see_the_future(spark, sample_dir):
     staged = staging_trips(spark, sample_dir)
     history = staged.where(F.col("started_at_date") < CUTOFF)
