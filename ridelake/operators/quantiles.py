@@ -1,19 +1,23 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` and ``median`` gather all different values of a group in one task. Here a
-first pass counts the values in narrow bins, which tells in which bins the wanted places fall. A
-second pass looks only at the values of those bins. No task sees more than one group's bin counts
-or the different values of its few wanted bins.
+Spark's ``percentile`` and ``median`` gather all different values of a group in one task. Here that
+is done for ordinary groups only, in a single shuffle. For a heavy group, a first pass counts the
+values in narrow bins, which tells in which bins the wanted places fall, and a second pass looks only
+at the values of those bins. Both ways give the same result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import join_lookup
+from ridelake.operators.joins import Lookup, join_lookup
+
+VALUES_PER_GROUP = 250_000
+# A sample in which a heavy group has at least this many values cannot overlook one by much.
+_PROBES_PER_GROUP = 100
 
 
 def exact_quantiles(
@@ -27,13 +31,42 @@ def exact_quantiles(
 
     A quantile is the value at place ``fraction * (n_values - 1)`` of the sorted non-null values,
     interpolated linearly between neighbours. Values must be finite. ``bin_width`` only decides how
-    the work is divided between the two passes, never the result.
+    the work is divided between the passes over a heavy group, never the result.
     """
-    values = rows.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("_value"), F.floor(F.col(value) / bin_width).alias("_bin")
-    )
+    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
     places = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
 
+    share = min(1.0, _PROBES_PER_GROUP / VALUES_PER_GROUP)
+    sizes = values.sample(share, seed=0).groupBy(*keys).count()
+    heavy_keys = sizes.where(F.col("count") > share * VALUES_PER_GROUP).select(*keys)
+    if heavy_keys.isEmpty():
+        return _by_sorting(values, keys, places)
+    heavy = Lookup(heavy_keys, keys)
+    binned = heavy.join(values, "left_semi").withColumn("_bin", F.floor(F.col("_value") / bin_width))
+    return _by_sorting(heavy.join(values, "left_anti"), keys, places).union(
+        _by_bins(binned, keys, places)
+    )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
+    """One row per group: its ``keys``, ``n_values`` and ``median``."""
+    return exact_quantiles(rows, keys, value, {"median": 0.5}, bin_width)
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], places: Mapping[str, Column]) -> DataFrame:
+    def value_at(place: Column) -> Column:
+        return F.get("_values", place.cast("int"))
+
+    in_order = F.sort_array(F.collect_list("_value")).alias("_values")
+    groups = values.repartition(*keys).groupBy(*keys).agg(F.count("*").alias("n_values"), in_order)
+    quantiles = [_interpolate(at, value_at).alias(name) for name, at in places.items()]
+    return groups.select(*keys, "n_values", *quantiles)
+
+
+def _by_bins(values: DataFrame, keys: Sequence[str], places: Mapping[str, Column]) -> DataFrame:
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(_holds(place), F.col("_value")))
+
     so_far = Window.partitionBy(*keys).orderBy("_bin")
     group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bins = values.groupBy(*keys, "_bin").count()
@@ -55,21 +88,15 @@ def exact_quantiles(
         .repartition(*keys)
         .withColumn("_first_place", F.col("_first_place") + below_in_bin)
         .groupBy(*keys, "n_values")
-        .agg(*[_interpolate(at).alias(name) for name, at in places.items()])
+        .agg(*[_interpolate(at, value_at).alias(name) for name, at in places.items()])
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
-    """One row per group: its ``keys``, ``n_values`` and ``median``."""
-    return exact_quantiles(rows, keys, value, {"median": 0.5}, bin_width)
-
-
 def _holds(place: Column) -> Column:
     """Whether a run of ``count`` values that begins at ``_first_place`` includes ``place``."""
     return (F.col("_first_place") <= place) & (place < F.col("_first_place") + F.col("count"))
 
 
-def _interpolate(place: Column) -> Column:
-    lower = F.max(F.when(_holds(F.floor(place)), F.col("_value")))
-    upper = F.max(F.when(_holds(F.ceil(place)), F.col("_value")))
+def _interpolate(place: Column, value_at: Callable[[Column], Column]) -> Column:
+    lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
     return lower + (upper - lower) * (place - F.floor(place))

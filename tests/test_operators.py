@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators import quantiles
 from ridelake.operators.joins import join_lookup, join_on
 from ridelake.operators.ordered import with_previous
 from ridelake.operators.quantiles import exact_quantiles
@@ -47,8 +48,11 @@ def test_a_heavy_key_is_joined_in_several_tasks(spark, rows, large_lookups):
     assert len({task for key, task in tasks if key == "hot"}) > 2
 
 
-@pytest.mark.parametrize("bin_width", [0.001, 3, 1000])
-def test_exact_quantiles(rows, either_join, bin_width):
+@pytest.mark.parametrize(
+    ("bin_width", "heavy_above"), [(0.001, 0.5), (3, 0.5), (1000, 0.5), (3, 50), (3, 1000)]
+)
+def test_exact_quantiles(rows, either_join, monkeypatch, bin_width, heavy_above):
+    monkeypatch.setattr(quantiles, "VALUES_PER_GROUP", heavy_above)
     fractions = {"least": 0.0, "third": 1 / 3, "median": 0.5, "high": 0.99, "most": 1.0}
     percentiles = [F.percentile("value", share).alias(name) for name, share in fractions.items()]
     groups = rows.dropna(subset="value").groupBy("key")
