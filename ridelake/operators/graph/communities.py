@@ -4,19 +4,22 @@ Nodes move to the neighbouring community that gains most. Then each community be
 smaller graph, and the same is done again for as long as it pays.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.graph.propagation import Propagation, own, propagation
 from ridelake.operators.joins import Join, lookup_join_for
+from ridelake.session import adopt
 from ridelake.storage.scratch import Spool, checkpoint, spooling
 
-_PASSES_PER_LEVEL = 4
-
 
-def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each node with its ``community``, named by its smallest node. Directions are ignored.
 
-    The search ends with the first level that raises modularity by less than ``min_gain``.
+    A level ends when no node wants to move, or two passes in a row raise modularity by less than
+    ``min_gain``. The search ends with the first level that gains less than that.
     """
     both_ways = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
     with spooling(edges.sparkSession) as spool:
@@ -34,7 +37,7 @@ def _merge_levels(links: DataFrame, min_gain: float, join: Join, spool: Spool) -
         return members
     quality, gain = _modularity(links, total), float("inf")
     while gain >= min_gain:
-        moves = _move_nodes(links, total, join)
+        moves = _move_nodes(links, total, min_gain, join)
         links = spool(_add_parallel_links(_relabel(links, ["src", "dst"], moves, join)))
         gain = _modularity(links, total) - quality
         if gain <= 0:
@@ -43,25 +46,53 @@ def _merge_levels(links: DataFrame, min_gain: float, join: Join, spool: Spool) -
     return members
 
 
-def _move_nodes(links: DataFrame, total: float, join: Join) -> DataFrame:
-    """Start with every node alone, and let all choose their best community a few times."""
+def _move_nodes(links: DataFrame, total: float, min_gain: float, join: Join) -> DataFrame:
+    """Start with every node alone, and let all choose their best community until that settles.
+
+    An edge weighs its share of the degree of the node that it leads to; loops tell that node nothing.
+    """
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = checkpoint(degrees.withColumn("community", F.col("node")))
-    neighbours = links.where(F.col("src") != F.col("dst")).toDF("node", "choice", "weight")
-
-    stays = F.col("choice") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total)
-    best = F.max(F.struct(gain, stays, "choice"))["choice"].alias("community")
-    for number in range(_PASSES_PER_LEVEL):
-        staying = state.select("node", "community", F.lit(0))
-        choices = _relabel(neighbours, ["choice"], state, join).union(staying)
-        choices = choices.groupBy("node", "choice").agg(F.sum("weight").alias("weight"))
-        volumes = state.groupBy("community").agg(F.sum("degree")).toDF("choice", "volume")
-        options = join(join(choices, volumes, ["choice"]), state, ["node"])
-        allowed = options.where(stays | _may_move(number))
-        state = checkpoint(allowed.groupBy("node", "degree").agg(best))
-    return state
+    degrees = checkpoint(degrees)
+    share = F.when(F.col("src") != F.col("dst"), F.col("weight") / F.col("degree")).otherwise(0)
+    edges = join(links, degrees.toDF("dst", "degree"), ["dst"]).withColumn("weight", share)
+
+    with propagation(edges) as graph:
+        state = degrees.withColumn("community", F.col("node"))
+        best, best_quality, idle_passes = state, float("-inf"), 0
+        for number in count():
+            choices = checkpoint(_choose(graph, state, number, total, join))
+            quality, is_restless = choices.agg(F.sum("quality"), F.bool_or("is_restless")).first()
+            idle_passes = 0 if quality - best_quality >= min_gain else idle_passes + 1
+            if quality > best_quality:
+                best, best_quality = state, quality
+            if not is_restless or idle_passes == 2:
+                return adopt(links.sparkSession, best)
+            state = choices.select("node", "degree", "community")
+
+
+def _choose(
+    graph: Propagation, state: DataFrame, pass_number: int, total: float, join: Join
+) -> DataFrame:
+    """Each node's next ``community``, and whether it ``is_restless`` in its present one.
+
+    ``quality`` adds up to the modularity of ``state``, apart from a constant for the loops.
+    """
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    options = (
+        graph.send(join(state, volumes, ["community"]))
+        .groupBy(F.col("dst").alias("node"), F.col("community").alias("choice"), "volume")
+        .agg(F.sum("weight").alias("share"), own("degree").alias("own_degree"))
+    )
+    stays = F.col("own_degree").isNotNull()
+    gain = F.col("share") - (F.col("volume") - F.zeroifnull("own_degree")) / total
+    option = F.struct(gain, stays.alias("stays"), "choice")
+    quality = F.col("own_degree") / total * (F.col("share") - F.col("volume") / total)
+    return options.groupBy("node").agg(
+        F.max("own_degree").alias("degree"),
+        F.max(F.when(stays | _may_move(pass_number), option))["choice"].alias("community"),
+        (~F.max(option)["stays"]).alias("is_restless"),
+        F.sum(quality).alias("quality"),
+    )
 
 
 def _may_move(pass_number: int) -> Column:
@@ -71,7 +102,7 @@ def _may_move(pass_number: int) -> Column:
     the nodes sits out each pass, chosen by a hash so that a rerun makes the same choice.
     """
     if pass_number == 0:
-        return F.col("choice") < F.col("community")
+        return F.col("choice") < F.col("node")
     return F.pmod(F.xxhash64("node", F.lit(str(pass_number))), 4) != 0
 
 

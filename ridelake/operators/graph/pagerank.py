@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.graph.propagation import own, propagation
 from ridelake.operators.joins import join_lookup
+from ridelake.session import adopt
 from ridelake.storage.scratch import checkpoint
 
 _STEPS = 10
@@ -44,6 +45,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
                 arriving = F.sum(F.col("weight") * F.col(_ITERATES[step - 1]))
                 state = graph.step(state, *kept[:step], (1 + arriving).alias(_ITERATES[step]))
             state, error = _extrapolate(checkpoint(state))
+    state = adopt(edges.sparkSession, state)
     return state.select("node", (F.col("x0") / state.agg(F.sum("x0")).scalar()).alias("score"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import Lookup
-from ridelake.session import ADAPTIVE_EXECUTION, session_settings
+from ridelake.session import ADAPTIVE_EXECUTION, adopt, separate_session
 from ridelake.storage.scratch import Spool, spooling
 
 EDGES_PER_TASK = 250_000
@@ -43,10 +43,13 @@ class Propagation:
 
     def step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Send each node's ``state`` along its edges, and aggregate what arrives at each node."""
+        return self.send(state).groupBy(F.col("dst").alias("node")).agg(*aggregates)
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """Each edge, with the ``state`` of the node that it leaves."""
         if self._hubs:
             state = self._with_slice(state, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        sent = self.links.join(state.hint("shuffle_hash"), self._keys)
-        return sent.groupBy(F.col("dst").alias("node")).agg(*aggregates)
+        return self.links.join(state.hint("shuffle_hash"), self._keys)
 
     def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
         marked = self._hubs.join(rows, "left").fillna(1, "slices")
@@ -55,17 +58,21 @@ class Propagation:
 
 @contextmanager
 def propagation(edges: DataFrame) -> Iterator[Propagation]:
-    """Keep ``edges`` prepared and cached inside a ``with`` block. Checkpoint what outlives it."""
+    """Keep ``edges`` prepared and cached inside a ``with`` block. Checkpoint what outlives it.
+
+    Steps run in a session of their own, whose settings suit them. Results are taken back into the
+    caller's with :func:`ridelake.session.adopt`.
+    """
     spark = edges.sparkSession
     with spooling(spark) as spool:
         edges = spool(edges.select("src", "dst", "weight"))
-        with session_settings(spark, _fixed_plans(edges.count())):
-            graph = Propagation(edges, spool)
-            graph.links.persist()
-            try:
-                yield graph
-            finally:
-                graph.links.unpersist()
+        session = separate_session(spark, _fixed_plans(edges.count()))
+        graph = Propagation(adopt(session, edges), lambda rows: adopt(session, spool(rows)))
+        graph.links.persist()
+        try:
+            yield graph
+        finally:
+            graph.links.unpersist()
 
 
 def own(column: str) -> Column:

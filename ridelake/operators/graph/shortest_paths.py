@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.graph.propagation import own, propagation
+from ridelake.session import adopt
 from ridelake.storage.scratch import checkpoint
 
 _STEPS_PER_CHECKPOINT = 4
@@ -24,4 +25,4 @@ def shortest_paths(edges: DataFrame, source: object) -> DataFrame:
                 reached = graph.step(reached, cost.alias("cost"), improved.alias("improved"))
             reached = checkpoint(reached)
             if reached.where("improved").isEmpty():
-                return reached.drop("improved")
+                return adopt(edges.sparkSession, reached.drop("improved"))

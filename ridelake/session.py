@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
@@ -41,6 +42,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session with the settings of ``spark``, and further ones that do not affect its jobs."""
+    session = spark.newSession()
+    known = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if known.get(key) != value:
+            # Settings of the whole application cannot be set, and hold in every session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    return session
+
+
+def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of another session, as a DataFrame that runs under the settings of ``spark``."""
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the caller's afterwards."""

@@ -7,7 +7,7 @@ from ridelake.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, durat
 from ridelake.operators.graph.communities import find_communities
 from ridelake.operators.graph.pagerank import page_rank
 from ridelake.operators.graph.shortest_paths import shortest_paths
-from ridelake.operators.joins import join_lookup
+from ridelake.operators.joins import Lookup
 from ridelake.operators.quantiles import exact_median
 from ridelake.schema import ROUTE
 from ridelake.storage.scratch import checkpoint
@@ -49,10 +49,11 @@ def travel_times_from_hub(trips: DataFrame) -> DataFrame:
 def station_communities(trips: DataFrame) -> DataFrame:
     """Each station's service area, with its trips and those of them that stay inside the area."""
     routes = checkpoint(_count_routes(_one_way(_rides(trips))))
-    members = checkpoint(find_communities(routes))
+    members = Lookup(find_communities(routes), ["node"])
     links = routes.union(routes.select("dst", "src", "weight"))
-    links = join_lookup(links, members.toDF("src", "community_id"), ["src"])
-    links = join_lookup(links, members.toDF("dst", "other_community"), ["dst"])
+    for end, label in {"src": "community_id", "dst": "other_community"}.items():
+        labelled = members.join(links.withColumn("node", F.col(end)))
+        links = labelled.withColumnRenamed("community", label).drop("node")
     inside = F.when(F.col("community_id") == F.col("other_community"), F.col("weight")).otherwise(0)
     return (
         links.groupBy(F.col("src").alias("station_id"), "community_id")

@@ -5,12 +5,13 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph import propagation
+from ridelake.operators.graph import communities, propagation
 from ridelake.operators.graph.communities import find_communities
 from ridelake.operators.graph.components import connected_components
 from ridelake.operators.graph.pagerank import page_rank
@@ -105,6 +106,7 @@ def test_the_edges_of_a_hub_are_shared_by_several_tasks(spark, monkeypatch):
     edges = spark.createDataFrame([(0, n, n) for n in range(1, 61)] + [(1, 60, 1)], EDGES)
     with propagation.propagation(edges) as graph:
         tasks = graph.links.select("node", F.spark_partition_id()).collect()
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert len({task for node, task in tasks if node == 0}) > 2
     assert dict(shortest_paths(edges, 0).collect()) == {n: n for n in range(60)} | {60: 2}
 
@@ -142,3 +144,13 @@ def test_cliques_joined_by_thin_bridges_are_communities(spark):
     cliques = [(a, b, 10) for a in range(15) for b in range(a) if a // 5 == b // 5]
     edges = spark.createDataFrame([*cliques, (4, 5, 1), (9, 10, 1), (20, 21, 3)], EDGES)
     assert dict(find_communities(edges).collect()) == {n: n - n % 5 for n in [*range(15), 20, 21]}
+
+
+def test_nodes_move_for_as_many_passes_as_it_pays(spark):
+    pick = random.Random(2)
+    pairs = [(a, b) for a in range(160) for b in range(a)]
+    edges = [(a, b, 1) for a, b in pairs if pick.random() < (0.5 if a % 2 == b % 2 else 0.02)]
+    with mock.patch.object(communities, "_may_move", wraps=communities._may_move) as may_move:
+        found = dict(find_communities(spark.createDataFrame(edges, EDGES)).collect())
+    assert found == {node: node % 2 for node in range(160)}
+    assert max(call.args[0] for call in may_move.call_args_list) > 4
