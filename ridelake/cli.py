@@ -25,6 +25,9 @@ JOBS = [
     commands.build_table,
     commands.update_table,
     commands.build_reports,
+    commands.build_catalog,
+    commands.build_mart,
+    commands.sql,
     commands.unpack,
     commands.audit,
     commands.validate,
@@ -32,9 +35,11 @@ JOBS = [
     commands.apply_reloads,
     commands.compact,
     commands.compact_landing,
+    commands.expire,
     commands.import_objects,
     commands.migrate,
     commands.follow,
+    commands.close_hours,
 ]
 
 
@@ -49,9 +54,14 @@ _PARAMETERS = {
     "warehouse": {"help": "the folder under which the jobs keep their tables"},
     "data_dir": {"help": "the folder that holds the input tables"},
     "stream": {"choices": commands.STREAMS, "help": "the job to run"},
+    "statement": {"help": "a query such as 'SELECT * FROM ridelake.daily_trips'"},
     "every": {"default": None, "help": "keep running, at an interval such as '1 minute'"},
     "clustered": {"default": None, "action": BooleanOptionalAction, "help": "sort by station"},
     "incremental": {"default": False, "action": "store_true", "help": "rewrite touched dates only"},
+    "min_age_days": {"default": 7.0, "type": float, "help": "time since replacement (%(default)s)"},
+    "dry_run": {"default": False, "action": "store_true", "help": "only report, and write nothing"},
+    "last_year": {"default": None, "type": int, "help": "later starts close no hour (this year)"},
+    "final": {"default": False, "action": "store_true", "help": "no input follows: close all hours"},
     "first_day": _day("start of the analysis period (%(default)s)", ANALYSIS_PERIOD.first_day),
     "last_day": _day("end of the analysis period (%(default)s)", ANALYSIS_PERIOD.last_day),
     "since": _day("the day of the very first run (%(default)s)", FIRST_RUN_DATE),

@@ -1,6 +1,6 @@
 """What the commands of the command line do. Each returns a small result to show to the user."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import Period
 from ridelake.maintenance.partitions import apply_reissued_files, update_from_landing
-from ridelake.plans import catchup, end_to_end, landing, models, trip_table, work_folder
+from ridelake.plans import (
+    catalog,
+    catchup,
+    end_to_end,
+    landing,
+    mart,
+    models,
+    trip_table,
+    work_folder,
+)
 from ridelake.plans.migration import migrate_nanosecond_files
 from ridelake.quality import deliveries, rules
 from ridelake.quality.reconciliation import reconcile_files
 from ridelake.schema import START_DATE
 from ridelake.sources import folders
 from ridelake.sources.tables import read_input, stream_input
-from ridelake.storage import compaction
+from ridelake.storage import compaction, expiry
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.warehouse import Warehouse
 from ridelake.streaming import live_figures, loads
@@ -30,7 +39,6 @@ STREAMS = {
     "daily-figures": (live_figures.daily_figures, "trips"),
     "top-stations": (live_figures.top_stations, "trips"),
     "station-demand": (live_figures.station_demand, "trips"),
-    "closed-hours": (lambda trips, warehouse: HourlyCloseOut(warehouse).job(trips), "trips"),
 }
 
 
@@ -57,9 +65,8 @@ def land_files(source: str, warehouse: Warehouse) -> DataFrame:
 
 
 def watch(folder: str, warehouse: Warehouse, every: str | None) -> DataFrame:
-    """Publish CSV files to the landing zone as they appear in a folder."""
-    arriving = folders.stream_deliveries(warehouse.spark, folder)
-    return _extent(loads.files_to_landing(arriving, warehouse, name="watched_folder").run(every))
+    """Publish CSV files to the landing zone as they appear or change in a folder."""
+    return _extent(loads.watch_folder(folder, warehouse).run(every))
 
 
 def catch_up(source: str, warehouse: Warehouse, since: date, through: date | None) -> DataFrame:
@@ -85,6 +92,23 @@ def build_reports(warehouse: Warehouse, first_day: date, last_day: date) -> Data
     return models.report_summary(warehouse)
 
 
+def build_catalog(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """Replace the six reports, the dashboard cube, the station directory and the ride table."""
+    catalog.build_catalog(warehouse, Period(first_day, last_day))
+    return catalog.describe_models(warehouse).select("model_name", "n_rows").distinct()
+
+
+def build_mart(warehouse: Warehouse) -> DataFrame:
+    """Replace the cleaned fact table of rides and its station table."""
+    return _extent(mart.build_ride_mart(trip_table.trip_table(warehouse).read(), warehouse).read())
+
+
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run a SQL query on the names that the jobs have published."""
+    warehouse.attach()
+    return warehouse.spark.sql(statement)
+
+
 def unpack(source: str, warehouse: Warehouse) -> DataFrame:
     """Unpack ZIP archives into a new work folder of plain files."""
     downloads = folders.read_downloads(warehouse.spark, source)
@@ -116,7 +140,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 
 def apply_reloads(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Rewrite those dates of the trip table that the files in trip_reloads touch."""
+    """Land the files in trip_reloads, and rewrite the dates of the trip table that they touch."""
     return apply_reissued_files(read_input(warehouse.spark, data_dir, "trip_reloads"), warehouse)
 
 
@@ -130,10 +154,15 @@ def compact_landing(warehouse: Warehouse) -> DataFrame:
     """Copy the landing zone's current rows into one folder, so that the others can be expired."""
     zone = LandingZone(warehouse)
     zone.compact()
-    trip_table.expose_landing_zone(warehouse)
     return _extent(zone.read())
 
 
+def expire(warehouse: Warehouse, min_age_days: float, dry_run: bool) -> DataFrame:
+    """List the folders of replaced data that are safe to delete, and split up partly used loads."""
+    found = expiry.expire(warehouse, timedelta(days=min_age_days), dry_run)
+    return warehouse.spark.createDataFrame(found, "folder string, state string")
+
+
 def import_objects(source: str, warehouse: Warehouse) -> DataFrame:
     """Replace the trip table from a bucket whose raw/ files disagree on columns and types."""
     objects = folders.read_stored_objects(warehouse.spark, source)
@@ -152,6 +181,17 @@ def follow(stream: str, data_dir: str, warehouse: Warehouse, every: str | None)
     return job.run(every)
 
 
+def close_hours(
+    data_dir: str, warehouse: Warehouse, every: str | None, last_year: int | None, final: bool
+) -> DataFrame:
+    """Publish each hour's trip count once it is over, and count late trips apart."""
+    close_out = HourlyCloseOut(warehouse, last_plausible_year=last_year)
+    close_out.job(stream_input(warehouse.spark, data_dir, "trips")).run(every)
+    if final:
+        close_out.end_of_input()
+    return close_out.read()
+
+
 def _extent(trips: DataFrame) -> DataFrame:
     first_day, last_day = F.min(START_DATE).alias("first_day"), F.max(START_DATE).alias("last_day")
     return trips.agg(trip_count(), first_day, last_day)

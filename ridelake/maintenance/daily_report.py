@@ -73,6 +73,4 @@ def _add_up(warehouse: Warehouse) -> StoredTable:
         F.try_divide(F.sum("total_min"), F.sum("timed_trips")).alias("avg_min"),
         F.sum("trips_before").alias("trips_before"),
     )
-    report = warehouse.table("daily_report")
-    report.replace(groups.where(F.col("trips") > 0))
-    return report
+    return warehouse.publish_table("daily_report", groups.where(F.col("trips") > 0))

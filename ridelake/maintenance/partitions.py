@@ -1,20 +1,12 @@
 """Bring the trip table up to date after reissued files, rewriting only the dates they touch."""
 
-from typing import Any
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import with_start_date
-from ridelake.maintenance.versions import newest_versions, rows_of_versions
 from ridelake.operators.joins import Lookup, join_on
-from ridelake.plans.trip_table import (
-    expose_landing_zone,
-    publish_trip_table,
-    rebuild_from_landing,
-    trip_table,
-)
-from ridelake.schema import START_DATE
+from ridelake.plans.landing import land_typed_files
+from ridelake.plans.trip_table import publish_trip_table, rebuild_from_landing, trip_table
+from ridelake.schema import EXTRA_COLUMNS, EXTRA_COLUMNS_TYPE, START_DATE
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
@@ -24,14 +16,23 @@ _COUNTS = ["rows_before", "rows_removed", "rows_added"]
 
 
 def apply_reissued_files(reloads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace each reissued file's rows in the trip table with its newest version in ``reloads``.
+    """Land the newest version of each file in ``reloads``, and bring the trip table up to date.
 
-    The table ends up as after a full rebuild, but the files of untouched dates stay as they are.
-    Returns each date's rows before, removed, added and after, and its ``outcome``: ``created``,
-    ``dropped``, ``untouched`` or ``rewritten``.
+    The landing zone remembers the versions. So their order does not matter, and a later rebuild
+    keeps them. The files of untouched dates stay as they are. Returns each date's rows before,
+    removed, added and after, and its ``outcome``: ``created``, ``dropped``, ``untouched`` or
+    ``rewritten``.
     """
-    newest = checkpoint(newest_versions(reloads))
-    return _replace_files(newest, rows_of_versions(reloads, newest), warehouse)
+    dates = _apply_new_loads(land_typed_files(reloads, warehouse))
+    after = trip_table(warehouse).read().groupBy(START_DATE).agg(F.count("*").alias("rows_after"))
+    outcome = (
+        F.when(F.col("rows_before") == 0, "created")
+        .when(F.col("rows_after") == 0, "dropped")
+        .when(_is_touched(), "rewritten")
+        .otherwise("untouched")
+    )
+    report = join_on(dates, after, [START_DATE], "left").fillna(0, "rows_after")
+    return report.withColumn("outcome", outcome)
 
 
 def update_from_landing(warehouse: Warehouse) -> StoredTable:
@@ -42,36 +43,31 @@ def update_from_landing(warehouse: Warehouse) -> StoredTable:
     zone, table = LandingZone(warehouse), trip_table(warehouse)
     if not table.exists():
         return rebuild_from_landing(warehouse)
-    applied, loads = table.notes.get("loads", []), zone.load_ids()
-    if not set(loads) <= set(applied):
-        _replace_files(zone.file_names(applied), zone.read(applied), warehouse, loads=loads)
-    expose_landing_zone(warehouse)
+    if not set(zone.load_ids()) <= set(table.notes.get("loads", [])):
+        _apply_new_loads(zone)
     return publish_trip_table(warehouse)
 
 
-def _replace_files(
-    files: DataFrame, rows: DataFrame, warehouse: Warehouse, **notes: Any
-) -> DataFrame:
-    """Put ``rows`` in place of all rows that come from ``files``, and report on each date."""
-    table = trip_table(warehouse)
-    before = table.read()
-    reissued = Lookup(files.select("source_file", F.lit(True).alias("is_old")), ["source_file"])
-    added = with_start_date(rows).select(*before.columns)
+def _apply_new_loads(zone: LandingZone) -> DataFrame:
+    """Put the files of loads that the table lacks in place of their namesakes; count per date."""
+    table = trip_table(zone.warehouse)
+    before, applied = table.read(), table.notes.get("loads", [])
+    if zone.has_extras() and EXTRA_COLUMNS not in before.columns:
+        # All files of the table have the same columns, so the very first extra value rewrites it.
+        table.replace(before.withColumn(EXTRA_COLUMNS, F.lit(None).cast(EXTRA_COLUMNS_TYPE)))
+        before = table.read()
+
+    reissued = Lookup(zone.file_names(applied).withColumn("is_old", F.lit(True)), ["source_file"])
+    added = zone.read(applied, with_extras=EXTRA_COLUMNS in before.columns).select(*before.columns)
     dates = checkpoint(_count_changes(before, reissued, added))
+    touched = table.partitions_of(dates.where(_is_touched()))
+    table.replace_matches(reissued, added, touched, loads=zone.load_ids())
+    publish_trip_table(zone.warehouse)
+    return dates
 
-    is_touched = F.col("rows_removed") + F.col("rows_added") > 0
-    table.replace_matches(reissued, added, table.partitions_of(dates.where(is_touched)), **notes)
-    publish_trip_table(warehouse)
 
-    after = table.read().groupBy(START_DATE).agg(F.count("*").alias("rows_after"))
-    outcome = (
-        F.when(F.col("rows_before") == 0, "created")
-        .when(F.col("rows_after") == 0, "dropped")
-        .when(is_touched, "rewritten")
-        .otherwise("untouched")
-    )
-    report = join_on(dates, after, [START_DATE], "left").fillna(0, "rows_after")
-    return report.withColumn("outcome", outcome)
+def _is_touched() -> Column:
+    return F.col("rows_removed") + F.col("rows_added") > 0
 
 
 def _count_changes(before: DataFrame, reissued: Lookup, added: DataFrame) -> DataFrame:

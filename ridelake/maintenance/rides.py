@@ -23,7 +23,7 @@ LOADED_COLUMNS = [*SOURCED_COLUMNS, "loaded_at"]
 
 def ride_table(warehouse: Warehouse) -> StoredTable:
     """The merged rides. They are stored by start date, since corrections cluster on a few days."""
-    return warehouse.table("rides", partition_by=START_DATE)
+    return warehouse.table("merged_rides", partition_by=START_DATE)
 
 
 def rows_without_id(warehouse: Warehouse) -> StoredTable:
@@ -38,6 +38,11 @@ def one_row_per_ride(trips: DataFrame) -> DataFrame:
     return rides.select(*SOURCED_COLUMNS, "n_copies")
 
 
+def first_load_without_id(trips: DataFrame) -> DataFrame:
+    """What :func:`one_row_per_ride` leaves out, with the columns of :func:`rows_without_id`."""
+    return _lacking_id(_as_first_load(trips))
+
+
 def store_unique_rides(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Store :func:`one_row_per_ride` as the table ``unique_rides``, and set other rows aside."""
     table = warehouse.table("unique_rides")
@@ -66,6 +71,7 @@ def merge_loads(reloads: DataFrame, warehouse: Warehouse) -> StoredTable:
         lambda: merge_rides(table, reloads.withColumn("origin", F.lit("inserted")), [origin]),
         lambda: aside.append(aside.unseen(_lacking_id(reloads), VERSION)),
     )
+    warehouse.publish(table, aside)
     return table
 
 
@@ -97,8 +103,8 @@ def _replace_both(
     table: StoredTable, rides: DataFrame, trips: DataFrame, warehouse: Warehouse
 ) -> None:
     """Store ``rides`` in ``table`` and, side by side with that, the ``trips`` without an id."""
-    aside, lacking = rows_without_id(warehouse), _lacking_id(_as_first_load(trips))
-    run_together(warehouse.spark, lambda: table.replace(rides), lambda: aside.replace(lacking))
+    aside = rows_without_id(warehouse)
+    warehouse.replace_together({table: rides, aside: first_load_without_id(trips)})
 
 
 def _as_first_load(trips: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def catch_up(
     outcomes = delivery_log(warehouse).read_or_empty(StructType.fromDDL(_OUTCOME_COLUMNS))
     days = _describe_days(outcomes, Period(first_day, through))
     runs.append(days, finished_through=through.isoformat())
+    warehouse.publish(runs)
     return runs
 
 

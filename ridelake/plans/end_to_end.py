@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +34,15 @@ def run_all_jobs(
     if it fails. Every stage can be repeated without harm, so after a stop the whole run is simply
     started again. Returns :func:`run_summary`.
 
-    An ``incremental`` run rewrites only the touched dates of the trip table, and does not begin to
-    store the staging model.
+    An ``incremental`` run rewrites only the touched dates of the trip table.
     """
     warehouse = Warehouse(spark, target, database)
     trips = trip_table(warehouse)
     build_table = update_from_landing if incremental else rebuild_from_landing
-    build_reports = partial(build_models, period=period, store_staging=not incremental)
     stages = {
         "landing zone": lambda: land_archives(read_downloads(spark, source), warehouse),
         "trip table": lambda: build_table(warehouse),
-        "reports": lambda: build_reports(trips.read(), warehouse),
+        "reports": lambda: build_models(trips.read(), warehouse, period),
     }
     for name, stage in stages.items():
         _run_stage(name, stage, retries)

@@ -15,6 +15,7 @@ from ridelake.operators.joins import join_lookup
 from ridelake.sources import archives, csv_files
 from ridelake.sources.csv_files import DELIVERY_KEY
 from ridelake.sources.csv_parts import PART_BYTES, cut_files, cut_stream
+from ridelake.sources.file_rows import is_listing
 from ridelake.storage.compaction import compact
 from ridelake.storage.landing import LandingZone
 from ridelake.storage.scratch import Spool, checkpoint, spooling
@@ -23,6 +24,8 @@ from ridelake.storage.warehouse import Warehouse
 
 # Every run reads the logs, so their files are merged after so many runs.
 _WRITES_PER_LOG = 100
+# Beyond so many loads in use, the smaller half of them is merged.
+_MOST_LOADS = 64
 
 
 def delivery_log(warehouse: Warehouse) -> StoredTable:
@@ -40,20 +43,20 @@ def land_deliveries(
 ) -> LandingZone:
     """Publish each path's newest accepted CSV file. A bad file is skipped whole and logged.
 
-    Large files are converted in parts of about ``part_bytes``. If deliveries have the ``run_date``
-    of a daily load, it is logged with them. Without new trip files nothing is written.
+    Large files are converted in parts of about ``part_bytes``. A file in a plain folder replaces
+    its namesake even if it bears an older time. If deliveries have the ``run_date`` of a daily
+    load, it is logged with them. Without new trip files nothing is written.
     """
-    if "run_date" not in deliveries.columns:
-        deliveries = deliveries.withColumn("run_date", F.lit(None).cast("date"))
     zone, log = LandingZone(warehouse), delivery_log(warehouse)
-    new = log.unseen(deliveries.where(csv_files.is_trip_file()), DELIVERY_KEY, "delivered_at")
+    trip_files = deliveries.where(csv_files.is_trip_file())
     with spooling(warehouse.spark) as spool:
-        parts, outcomes = _judge_in_parts(new, part_bytes, spool)
-        if not outcomes.isEmpty():
-            accepted = outcomes.where(csv_files.is_accepted())
-            versions = accepted.withColumnRenamed("file_path", "source_file")
-            zone.publish(versions, partial(_convert, parts))
-            _record(log, outcomes)
+        if is_listing(deliveries):
+            parts = spool(cut_files(_changed_files(trip_files, zone, log), part_bytes))
+            outcomes = checkpoint(csv_files.judge_files(parts))
+        else:
+            new = log.unseen(trip_files, DELIVERY_KEY, "delivered_at")
+            parts, outcomes = _judge_in_parts(new, part_bytes, spool)
+        _publish(parts, outcomes, zone, from_folder=is_listing(deliveries))
     return zone
 
 
@@ -64,19 +67,21 @@ def land_archives(
 
     Members are cut into parts while they are unpacked, so none has to fit into memory.
     """
-    log = download_log(warehouse)
+    zone, log = LandingZone(warehouse), download_log(warehouse)
     new = log.unseen(downloads, ["fetch_id"], "fetched_at")
     cut = partial(cut_stream, part_bytes=part_bytes)
     with spooling(warehouse.spark) as spool:
-        entries = spool(archives.unpack_archives(new, csv_files.TRIP_FILE_NAME, cut))
-        deliveries = entries.where("is_last_of_path").select(
+        entries = spool(archives.stream_members(new, csv_files.TRIP_FILE_NAME, cut))
+        outcomes = archives.download_outcomes(entries)
+        damaged = outcomes.dropna(subset="error").select("fetch_id")
+        sound = join_lookup(entries.where(archives.is_member()), damaged, ["fetch_id"], "left_anti")
+        parts = sound.select(
             F.col("fetch_id").alias("delivery_id"),
             F.col("member_path").alias("file_path"),
             F.col("fetched_at").alias("delivered_at"),
             "content",
         )
-        zone = land_deliveries(deliveries, warehouse, part_bytes)
-        outcomes = archives.download_outcomes(entries)
+        _publish(parts, checkpoint(csv_files.judge_files(parts)), zone)
         if not outcomes.isEmpty():
             _record(log, outcomes)
     return zone
@@ -98,13 +103,41 @@ def land_typed_files(trips: DataFrame, warehouse: Warehouse) -> LandingZone:
     return zone
 
 
+def _changed_files(listed: DataFrame, zone: LandingZone, log: StoredTable) -> DataFrame:
+    """The files of a folder that are new, or that have been put back in place of a later one."""
+    if not log.exists():
+        return listed
+    landed = zone.current_files().where("from_folder").select("source_file", "delivery_id")
+    logged = log.read().join(landed.toDF("file_path", "landed_id"), "file_path", "left")
+    is_displaced = csv_files.is_accepted() & (F.col("landed_id") != F.col("delivery_id"))
+    settled = logged.where(~is_displaced.eqNullSafe(True)).select(*DELIVERY_KEY)
+    return join_lookup(listed, settled, DELIVERY_KEY, "left_anti")
+
+
+def _publish(
+    parts: DataFrame, outcomes: DataFrame, zone: LandingZone, from_folder: bool = False
+) -> None:
+    """Land the accepted files among ``outcomes``, which has one row per delivery, and log all."""
+    if outcomes.isEmpty():
+        return
+    accepted = outcomes.where(csv_files.is_accepted()).withColumnRenamed("file_path", "source_file")
+    zone.publish(accepted, partial(_convert, parts), from_folder)
+    if len(zone.load_ids()) > _MOST_LOADS:
+        zone.compact(n_spared=_MOST_LOADS // 2)
+
+    if "run_date" not in outcomes.columns:
+        outcomes = outcomes.withColumn("run_date", F.lit(None).cast("date"))
+    log = delivery_log(zone.warehouse)
+    _record(log, log.unseen(outcomes, DELIVERY_KEY))
+
+
 def _record(log: StoredTable, outcomes: DataFrame) -> None:
     log.append(outcomes)
     compact(log, _WRITES_PER_LOG)
 
 
 def _judge_in_parts(files: DataFrame, part_bytes: int, spool: Spool) -> tuple[DataFrame, DataFrame]:
-    """The files with the large ones cut into parts, and the outcome of each file.
+    """Whole files with the large ones cut into parts, and the outcome of each file.
 
     The pass that judges the small files also finds the large ones, so a load without any pays
     nothing for them.
@@ -116,7 +149,7 @@ def _judge_in_parts(files: DataFrame, part_bytes: int, spool: Spool) -> tuple[Da
     if not outcomes.where(is_large).isEmpty():
         parts = spool(cut_files(files.where(is_large), part_bytes))
         outcomes = checkpoint(outcomes.where(~is_large).union(csv_files.judge_files(parts)))
-        files = files.where(~is_large).union(parts)
+        files = files.where(~is_large).unionByName(parts)
     return files.drop("is_large"), outcomes.drop("is_large")
 
 

@@ -44,27 +44,18 @@ def build_models(
     warehouse: Warehouse,
     period: Period = ANALYSIS_PERIOD,
     limits: DurationLimits = DURATION_LIMITS,
-    store_staging: bool = False,
-) -> None:
-    """Publish each report as a stored table and a catalog view of its name.
-
-    The staging model comes first; if it fails, no report is touched. It is a temporary view, as
-    each report reads only a few columns. With ``store_staging`` it is published like the reports,
-    so that other tools can query it, at the price of one more copy of every trip. Once published,
-    it is replaced by every build. The reports are independent and are built side by side.
-    """
-    staged = stage_trips(trips, limits)
-    if store_staging or warehouse.table(STAGING_MODEL).exists():
-        staged = warehouse.publish_table(STAGING_MODEL, staged).read()
-    staged.createOrReplaceTempView(STAGING_MODEL)
-
-    builds = {name: report.build for name, report in REPORTS.items()}
-    builds["total_trips"] = partial(questions.total_trips, period=period)
+) -> DataFrame:
+    """Store and publish the staging model, then the six reports on it. Returns the staging model.
 
-    def publish(name: str) -> None:
-        warehouse.publish_table(name, builds[name](staged))
-
-    run_together(warehouse.spark, *[partial(publish, name) for name in builds])
+    If the staging model fails, nothing is touched. The reports are built side by side, and their
+    names are switched together once all have succeeded, so they always show the same trips.
+    """
+    staged = warehouse.publish_table(STAGING_MODEL, stage_trips(trips, limits)).read()
+    builds = {name: partial(report.build, staged) for name, report in REPORTS.items()}
+    builds["total_trips"] = partial(questions.total_trips, staged, period)
+    reports = run_together(warehouse.spark, *builds.values())
+    warehouse.replace_together(dict(zip(map(warehouse.table, builds), reports)))
+    return staged
 
 
 def report_summary(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,18 @@ Each runs in a new scratch warehouse and returns rows read back from what it sto
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.coercion import type_records
-from ridelake.plans import catchup, end_to_end, landing, models, trip_table, work_folder
+from ridelake.plans import (
+    catalog,
+    catchup,
+    end_to_end,
+    landing,
+    mart,
+    models,
+    reloads,
+    trip_table,
+    work_folder,
+)
+from ridelake.session import adopt, separate_session
 from ridelake.sources.csv_files import read_records, read_unknown_fields
 from ridelake.sources.tables import input_path, read_input
 from ridelake.storage.warehouse import Warehouse
@@ -103,3 +114,43 @@ def archives_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "all_jobs")
     source = input_path(data_dir, "trip_archives")
     return end_to_end.run_all_jobs(spark, source, warehouse.root, warehouse.database)
+
+
+def extra_columns_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the columns that a publisher adds to its files into the trip table, and list them."""
+    warehouse = Warehouse.scratch(spark, "extra_columns")
+    landing.land_deliveries(read_input(spark, data_dir, "trip_files"), warehouse)
+    return trip_table.extra_values(trip_table.rebuild_from_landing(warehouse).read())
+
+
+def live_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land three loads, and count what the external table shows of each file after each."""
+    tables = (read_input(spark, data_dir, name) for name in ("trips", "trip_reloads"))
+    warehouse = Warehouse.scratch(spark, "external_table")
+    return reloads.follow_external_table(reloads.three_loads(*tables), warehouse)
+
+
+def expire_replaced_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply three loads, free what they replaced in two steps, and count what stays stored."""
+    tables = (read_input(spark, data_dir, name) for name in ("trips", "trip_reloads"))
+    return reloads.load_and_expire(reloads.three_loads(*tables), Warehouse.scratch(spark, "expiry"))
+
+
+def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models before and after the reissues, and count what a new session finds by name."""
+    warehouse, found = Warehouse.scratch(spark, "catalog"), []
+    for load in ("trips", "trip_reloads"):
+        landing.land_typed_files(read_input(spark, data_dir, load), warehouse)
+        trip_table.rebuild_from_landing(warehouse)
+        catalog.build_catalog(warehouse)
+        reader = Warehouse(separate_session(spark), warehouse.root)
+        found.append(adopt(spark, catalog.describe_models(reader)))
+    before, after = found
+    key = ["model_name", "column_name"]
+    return before.select(*key, before["n_rows"].alias("rows_before")).join(after, key)
+
+
+def build_ride_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact table of cleaned rides and the table of their stations."""
+    warehouse = Warehouse.scratch(spark, "mart")
+    return mart.build_ride_mart(read_input(spark, data_dir, "trips"), warehouse).read()

@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import ANALYSIS_PERIOD, Period, with_start_date
-from ridelake.schema import INPUT_SCHEMAS, SOURCED_COLUMNS, START_DATE
+from ridelake.operators.joins import join_lookup
+from ridelake.schema import (
+    EXTRA_COLUMNS,
+    EXTRA_COLUMNS_TYPE,
+    INPUT_SCHEMAS,
+    SOURCED_COLUMNS,
+    START_DATE,
+)
 from ridelake.sources import parquet_objects
-from ridelake.storage.landing import LandingZone
+from ridelake.storage.landing import EXTERNAL_TABLE, LandingZone
+from ridelake.storage.scratch import spooling
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
-EXTERNAL_TABLE = "external_trips"
 TRIP_TABLE = "trips"
-_PARQUET_TABLE = "landed_parquet"
+
+
+class MixedFeeds(RuntimeError):
+    """A trip table is fed either by a stream of records or by rebuilds, which would drop those."""
 
 
 def trip_table(warehouse: Warehouse, clustered: bool | None = None) -> StoredTable:
@@ -30,30 +40,28 @@ def trip_table(warehouse: Warehouse, clustered: bool | None = None) -> StoredTab
     return warehouse.table(TRIP_TABLE, partition_by=START_DATE, cluster_by=cluster_by)
 
 
-def expose_landing_zone(warehouse: Warehouse) -> None:
-    """Point the external table at what the warehouse's own landing zone holds now."""
-    warehouse.publish_view(EXTERNAL_TABLE, LandingZone(warehouse).as_sql())
-
-
 def expose_parquet(location: str, warehouse: Warehouse) -> None:
     """Point the external table at typed trips that were landed at ``location`` by other means."""
-    warehouse.publish_external_table(_PARQUET_TABLE, INPUT_SCHEMAS["trips"], location)
-    warehouse.publish_view(EXTERNAL_TABLE, f"TABLE {warehouse.catalog_name(_PARQUET_TABLE)}")
+    warehouse.publish_external_table(EXTERNAL_TABLE, INPUT_SCHEMAS["trips"], location)
 
 
 def rebuild_trip_table(
     warehouse: Warehouse, clustered: bool | None = None, loads: Sequence[str] = ()
 ) -> StoredTable:
-    """Replace the trip table with all rows of the external table, none filtered or merged."""
-    landed = warehouse.view(EXTERNAL_TABLE).select(*SOURCED_COLUMNS)
-    return replace_trip_table(landed, warehouse, clustered, loads)
+    """Replace the trip table with all rows of the external table, none filtered or merged.
+
+    Like that table, it has ``extra_columns`` once a landed file has brought any.
+    """
+    landed = warehouse.view(EXTERNAL_TABLE)
+    extras = [EXTRA_COLUMNS] if EXTRA_COLUMNS in landed.columns else []
+    return replace_trip_table(landed.select(*SOURCED_COLUMNS, *extras), warehouse, clustered, loads)
 
 
 def rebuild_from_landing(warehouse: Warehouse, clustered: bool | None = None) -> StoredTable:
     """The whole second job: expose the warehouse's landing zone and replace the table from it."""
-    loads = LandingZone(warehouse).load_ids()
-    expose_landing_zone(warehouse)
-    return rebuild_trip_table(warehouse, clustered, loads)
+    zone = LandingZone(warehouse)
+    zone.expose()
+    return rebuild_trip_table(warehouse, clustered, zone.load_ids())
 
 
 def rebuild_from_objects(objects: DataFrame, warehouse: Warehouse) -> StoredTable:
@@ -62,10 +70,12 @@ def rebuild_from_objects(objects: DataFrame, warehouse: Warehouse) -> StoredTabl
     A row's ``source_file`` is the name of its object. Objects that cannot be read are left out, and
     listed in the table ``unreadable_objects``.
     """
-    unreadable = parquet_objects.describe_objects(objects).dropna(subset="error")
-    warehouse.table("unreadable_objects").replace(unreadable.select("object_name", "error"))
-    trips = parquet_objects.read_objects(objects).withColumnRenamed("object_name", "source_file")
-    return replace_trip_table(trips, warehouse)
+    with spooling(warehouse.spark) as spool:
+        rows = spool(parquet_objects.read_objects(objects))
+        unreadable = warehouse.table("unreadable_objects")
+        unreadable.replace(rows.where(F.isnotnull("error")).select("object_name", "error"))
+        sound = join_lookup(rows.drop("error"), unreadable.read(), ["object_name"], "left_anti")
+        return replace_trip_table(sound.withColumnRenamed("object_name", "source_file"), warehouse)
 
 
 def replace_trip_table(
@@ -76,6 +86,8 @@ def replace_trip_table(
     ``loads`` are those loads of the landing zone that ``trips`` hold; a later update skips them.
     """
     table = trip_table(warehouse, clustered)
+    if "batch_id" in table.notes:
+        raise MixedFeeds(f"{table.location} holds streamed rows, which a rebuild would lose")
     table.replace(with_start_date(trips), clustered=bool(table.cluster_by), loads=list(loads))
     return publish_trip_table(warehouse)
 
@@ -83,8 +95,7 @@ def replace_trip_table(
 def publish_trip_table(warehouse: Warehouse) -> StoredTable:
     """Point the catalog view ``trips`` at what the trip table holds now."""
     table = trip_table(warehouse)
-    if table.exists():
-        warehouse.publish_view(TRIP_TABLE, table.as_sql())
+    warehouse.publish(table)
     return table
 
 
@@ -93,6 +104,14 @@ def trips_in_period(table: StoredTable, period: Period = ANALYSIS_PERIOD) -> Dat
     return table.read({day.isoformat() for day in period}).where(period.contains(F.col(START_DATE)))
 
 
+def extra_values(trips: DataFrame) -> DataFrame:
+    """Each trip once per ``extra_name`` that has an ``extra_value``, or else once with nulls."""
+    none = F.lit(None).cast(EXTRA_COLUMNS_TYPE)
+    extras = F.col(EXTRA_COLUMNS) if EXTRA_COLUMNS in trips.columns else none
+    values = F.explode_outer(extras).alias("extra_name", "extra_value")
+    return trips.select(*SOURCED_COLUMNS, START_DATE, values)
+
+
 def station_days(trips: DataFrame) -> DataFrame:
     """Trips and the first and last start per date and station: the cells of a clustered table."""
     return trips.groupBy(START_DATE, "start_station_id").agg(

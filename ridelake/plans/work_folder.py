@@ -40,7 +40,7 @@ def expand_archives(downloads: DataFrame, warehouse: Warehouse) -> StoredTable:
     """
     folder = warehouse.path(f"work/{uuid.uuid4().hex}")
     with spooling(warehouse.spark) as spool:
-        entries = spool(archives.unpack_archives(downloads, content_of=".*"))
+        entries = spool(archives.unpack_archives(downloads, with_content=True))
         unreadable = archives.download_outcomes(entries).dropna(subset="error")
         warehouse.table("unreadable_downloads").replace(unreadable)
         stays_inside = ~F.col("member_path").rlike(_LEAVES_FOLDER)

@@ -1,21 +1,27 @@
 """What became of delivered CSV files, and what is wrong with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import csv_text
 from ridelake.functions.coercion import parse_time
-from ridelake.operators.joins import join_on
+from ridelake.operators.joins import join_lookup, join_on
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import TRIP_COLUMNS
 from ridelake.sources.csv_files import (
     column_place,
     data_records,
+    first_reason,
     inspect_files,
     is_accepted,
     is_trip_file,
+    judge_files,
     split_files,
 )
+from ridelake.sources.csv_parts import PART_BYTES, cut_files
+from ridelake.sources.file_rows import in_parts, is_listing, plain_chunks
 from ridelake.storage.landing import VERSION_ORDER
 from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
@@ -25,12 +31,22 @@ _DELIVERY = ["delivery_id", "file_path", "delivered_at"]
 
 
 def quarantine_files(deliveries: DataFrame, warehouse: Warehouse) -> StoredTable:
-    """Add rejected trip files, with their bytes and reason, to the table ``quarantined_files``."""
+    """Add rejected trip files, with their bytes and reason, to the table ``quarantined_files``.
+
+    A large file of a plain folder takes several rows, in the order of ``part_no``.
+    """
     table = warehouse.table("quarantined_files")
-    new = table.unseen(deliveries, ["delivery_id"], "delivered_at")
-    files = inspect_files(new.withColumn("bytes", F.col("content")))
-    reason_if_any = F.explode(F.array_compact(F.array("reason"))).alias("reason")
-    table.append(files.select(*_DELIVERY, reason_if_any, F.col("bytes").alias("content")))
+    new = table.unseen(deliveries.where(is_trip_file()), ["delivery_id"], "delivered_at")
+    if is_listing(new):
+        reasons = judge_files(cut_files(new)).where(~is_accepted()).select("delivery_id", "reason")
+        chunks = partial(plain_chunks, n_bytes=PART_BYTES)
+        rejected = in_parts(join_lookup(new, reasons, ["delivery_id"]), chunks)
+    else:
+        reason_if_any = F.explode(F.array_compact(F.array("reason"))).alias("reason")
+        rejected = inspect_files(new.withColumn("bytes", F.col("content"))).select(
+            *_DELIVERY, reason_if_any, F.lit(0).alias("part_no"), F.col("bytes").alias("content")
+        )
+    table.append(rejected)
     return table
 
 
@@ -105,19 +121,21 @@ def ragged_records(deliveries: DataFrame) -> DataFrame:
 
 def _count_records(deliveries: DataFrame) -> DataFrame:
     """Each delivery's reason, records and records without a usable start time."""
-    files = inspect_files(deliveries).select(
+    trip_files = deliveries.where(is_trip_file())
+    files = inspect_files(cut_files(trip_files) if is_listing(deliveries) else trip_files).select(
         *_DELIVERY,
         "reason",
         column_place("started_at").alias("place"),
         F.when(is_accepted(), data_records()).alias("records"),
     )
     started_at = F.get(csv_text.split_fields(F.col("record")), F.col("place"))
-    n_rows = F.when(is_accepted(), F.count("record"))
+    n_rows = F.when(F.every(is_accepted()), F.count("record"))
     counted = (
         files.select("*", F.explode_outer("records").alias("record"))
         .withColumn("started_at", started_at)
-        .groupBy(*_DELIVERY, "reason")
+        .groupBy(*_DELIVERY)
         .agg(
+            first_reason().alias("reason"),
             n_rows.alias("n_rows"),
             (n_rows - F.count(parse_time(F.col("started_at")))).alias("n_null_started_at"),
         )

@@ -10,7 +10,7 @@ from ridelake.operators.joins import join_lookup
 from ridelake.quality.repeats import repeated_ride_ids
 from ridelake.schema import CASUAL, CLASSIC_BIKE, ELECTRIC_BIKE, MEMBER
 from ridelake.storage.table import StoredTable
-from ridelake.storage.warehouse import Warehouse
+from ridelake.storage.warehouse import View, Warehouse
 
 LONGEST_RIDE = timedelta(hours=24)
 CLEAN, QUARANTINED = "clean", "quarantined"
@@ -48,8 +48,8 @@ def separate_trips(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     table = warehouse.table("checked_trips", partition_by="verdict", rebalance=False)
     verdict = F.when(F.size("failed_rules") == 0, CLEAN).otherwise(QUARANTINED)
     table.replace(check_trips(trips).withColumn("verdict", verdict))
-    for side in (CLEAN, QUARANTINED):
-        warehouse.publish_view(f"{side}_trips", table.as_sql(partitions={side}))
+    sides = {f"{side}_trips": table.as_sql(partitions={side}) for side in (CLEAN, QUARANTINED)}
+    warehouse.publish_views({name: View.on(table, query) for name, query in sides.items()})
     return table
 
 

@@ -41,9 +41,7 @@ def trip_cube(staged: DataFrame) -> DataFrame:
 
 def publish_cube(staged: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Store :func:`trip_cube` as the table ``dashboard_cube``."""
-    table = warehouse.table("dashboard_cube")
-    table.replace(trip_cube(staged))
-    return table
+    return warehouse.publish_table("dashboard_cube", trip_cube(staged))
 
 
 def start_density_grid(trips: DataFrame, levels: Sequence[int] = (16, 64, 256)) -> DataFrame:

@@ -34,6 +34,11 @@ def stage_trips(trips: DataFrame, limits: DurationLimits = DURATION_LIMITS) -> D
     No row is removed and no text changed. The duration may be negative; the class and speed of
     such a trip are null, as is the distance of one without two valid positions.
     """
+    return with_measures(trips, limits).select(*STAGING_COLUMNS)
+
+
+def with_measures(trips: DataFrame, limits: DurationLimits = DURATION_LIMITS) -> DataFrame:
+    """All columns of ``trips``, and those that :func:`stage_trips` derives."""
     minutes = F.col("duration_min")
     return (
         with_start_date(trips)
@@ -44,5 +49,4 @@ def stage_trips(trips: DataFrame, limits: DurationLimits = DURATION_LIMITS) -> D
                 "speed_kmh": F.when(minutes > 0, F.col("distance_km") / (minutes / 60)),
             }
         )
-        .select(*STAGING_COLUMNS)
     )

@@ -36,6 +36,8 @@ COORDINATE_COLUMNS = [name for name, kind in TRIP_TYPES.items() if kind == _DEGR
 
 START_DATE = "started_at_date"
 SOURCED_COLUMNS = [*TRIP_COLUMNS, "source_file"]
+# A map from the normalized name of each further column of a trip's file to its text.
+EXTRA_COLUMNS, EXTRA_COLUMNS_TYPE = "extra_columns", T.MapType(_TEXT, _TEXT)
 ROUTE = ["start_station_id", "end_station_id"]
 
 ELECTRIC_BIKE, CLASSIC_BIKE = "electric_bike", "classic_bike"

@@ -1,14 +1,13 @@
 """Downloaded ZIP archives. Spark has no ZIP reader, so tasks open them with ``zipfile``."""
 
 import hashlib
-import io
 import lzma
 import re
 import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO
 
@@ -19,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridelake.sources.file_rows import Cutter, for_tasks, open_each
+
 DOWNLOAD_COLUMNS = ["fetch_id", "archive_name", "fetched_at"]
 
-Cutter = Callable[[BinaryIO], Iterable[bytes]]
+_Reader = Callable[[BinaryIO], Iterator[dict]]
 
 _ENTRY = pa.schema(
     {
@@ -54,21 +55,24 @@ _DAMAGE = (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unpack_archives(
-    downloads: DataFrame, content_of: str | None = None, cut: Cutter | None = None
-) -> DataFrame:
+def unpack_archives(downloads: DataFrame, with_content: bool = False) -> DataFrame:
     """Open each download: one row for the download itself, then one for each file in it.
 
     The download's own row (see :func:`is_member`) has an ``error`` unless it is a complete ZIP in
     which every checksum is right, and then no rows follow. Members have ``member_no``,
-    ``member_path``, ``is_last_of_path`` (within this download), ``size_bytes`` and ``sha256``.
-    Only those whose whole path matches the pattern ``content_of`` also carry their ``content``.
-    With ``cut`` such a member is streamed through that function, and gets a row for each part.
+    ``member_path``, ``is_last_of_path`` (within this download), ``size_bytes``, ``sha256`` and, if
+    asked, their whole ``content``.
+    """
+    return _unpack(downloads, partial(_verified_entries, with_content=with_content))
+
+
+def stream_members(downloads: DataFrame, path_pattern: str, cut: Cutter) -> DataFrame:
+    """Inflate each download once, passing the last member of each matching path through ``cut``.
+
+    Each part is a row with ``member_path`` and ``content``. Checksums are tested on the way, so the
+    download's own row comes last. If that has an ``error``, the caller must discard its parts.
     """
-    described = downloads.select(*DOWNLOAD_COLUMNS).schema
-    schema = StructType([*described, *from_arrow_schema(_ENTRY)])
-    unpack = partial(_unpack_batches, content_of=content_of, cut=cut or _in_one_piece)
-    return downloads.select(*DOWNLOAD_COLUMNS, "content").mapInArrow(unpack, schema)
+    return _unpack(downloads, partial(_streamed_entries, path_pattern=path_pattern, cut=cut))
 
 
 def is_member() -> Column:
@@ -81,13 +85,17 @@ def download_outcomes(entries: DataFrame) -> DataFrame:
     return entries.where(~is_member()).select(*DOWNLOAD_COLUMNS, "error")
 
 
-def _unpack_batches(
-    batches: Iterator[pa.RecordBatch], content_of: str | None, cut: Cutter
-) -> Iterator[pa.RecordBatch]:
+def _unpack(downloads: DataFrame, read: _Reader) -> DataFrame:
+    schema = StructType([*downloads.select(*DOWNLOAD_COLUMNS).schema, *from_arrow_schema(_ENTRY)])
+    unpack = partial(_unpack_batches, read=read)
+    return for_tasks(downloads, *DOWNLOAD_COLUMNS).mapInArrow(unpack, schema)
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch], read: _Reader) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, entries, pending_bytes = [], [], 0
-        for index, content in enumerate(batch["content"]):
-            for entry in _entries(content.as_py(), content_of, cut):
+        for index, file in enumerate(open_each(batch)):
+            for entry in read(file):
                 owners.append(index)
                 entries.append(entry)
                 pending_bytes += len(entry.get("content") or b"")
@@ -104,10 +112,10 @@ def _to_batch(downloads: pa.RecordBatch, owners: list[int], entries: list[dict])
     return pa.record_batch(described.columns + unpacked.columns, DOWNLOAD_COLUMNS + _ENTRY.names)
 
 
-def _entries(content: bytes, content_of: str | None, cut: Cutter) -> Iterator[dict]:
+def _verified_entries(file: BinaryIO, with_content: bool) -> Iterator[dict]:
     """Verify all members as streams first, then hand them out one at a time."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         members = archive.infolist()
         digests = [hashlib.file_digest(archive.open(member), "sha256") for member in members]
     except _DAMAGE as error:
@@ -115,20 +123,29 @@ def _entries(content: bytes, content_of: str | None, cut: Cutter) -> Iterator[di
         return
     yield {}
     for number, (member, digest) in enumerate(zip(members, digests)):
-        if member.is_dir():
-            continue
-        entry = {
-            "member_no": number,
-            "member_path": member.filename,
-            "is_last_of_path": archive.getinfo(member.filename) is member,
-            "size_bytes": member.file_size,
-            "sha256": digest.hexdigest(),
-        }
-        if content_of is not None and re.fullmatch(content_of, member.filename, re.DOTALL):
-            yield from ({**entry, "content": part} for part in cut(archive.open(member)))
-        else:
-            yield entry
-
-
-def _in_one_piece(stream: BinaryIO) -> list[bytes]:
-    return [stream.read()]
+        if not member.is_dir():
+            yield {
+                "member_no": number,
+                "member_path": member.filename,
+                "is_last_of_path": archive.getinfo(member.filename) is member,
+                "size_bytes": member.file_size,
+                "sha256": digest.hexdigest(),
+                "content": archive.read(member) if with_content else None,
+            }
+
+
+def _streamed_entries(file: BinaryIO, path_pattern: str, cut: Cutter) -> Iterator[dict]:
+    try:
+        archive = zipfile.ZipFile(file)
+        for number, member in enumerate(archive.infolist()):
+            path, stream = member.filename, archive.open(member)
+            if re.fullmatch(path_pattern, path, re.DOTALL) and archive.getinfo(path) is member:
+                for part in cut(stream):
+                    yield {"member_no": number, "member_path": path, "content": part}
+            # The checksum is tested when the end of a member is reached.
+            while stream.read(_BATCH_BYTES):
+                pass
+    except _DAMAGE as error:
+        yield {"error": repr(error)}
+    else:
+        yield {}

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import csv_text
-from ridelake.schema import TRIP_COLUMNS
+from ridelake.functions.coercion import parse_text
+from ridelake.schema import EXTRA_COLUMNS, LANDED_SCHEMA, TRIP_COLUMNS
 
 # Trip files lie at the top of the work folder and end in a lower-case ".csv".
 TRIP_FILE_NAME = r"[^/]*\.csv"
@@ -87,10 +88,14 @@ def judge_files(deliveries: DataFrame) -> DataFrame:
     A file may come in several rows, as the parts of :mod:`ridelake.sources.csv_parts`. It is then
     rejected whole, for the first reason that applies to any of them.
     """
-    reason = F.get(F.lit(REASONS), F.min(_place_in(F.lit(REASONS), F.col("reason"))))
     n_rows = F.when(F.every(is_accepted()), F.sum(F.size("lines") - 1))
     files = inspect_files(deliveries).groupBy(*deliveries.drop("content").columns)
-    return files.agg(reason.alias("reason"), n_rows.alias("n_rows"))
+    return files.agg(first_reason().alias("reason"), n_rows.alias("n_rows"))
+
+
+def first_reason() -> Column:
+    """Aggregate: the ``reason`` of a whole file, from those of its parts."""
+    return F.get(F.lit(REASONS), F.min(_place_in(F.lit(REASONS), F.col("reason"))))
 
 
 def read_records(deliveries: DataFrame) -> DataFrame:
@@ -98,11 +103,16 @@ def read_records(deliveries: DataFrame) -> DataFrame:
 
     Values are text, and null where the field is empty or the record or its file lacks it.
     """
-    return _read(inspect_files(deliveries), F.when(is_accepted(), data_records()))
+    records = F.when(is_accepted(), data_records())
+    return _read(inspect_files(deliveries), records).drop(EXTRA_COLUMNS)
 
 
 def read_accepted_records(accepted: DataFrame) -> DataFrame:
-    """Like :func:`read_records`, for files or parts that need not be judged a second time."""
+    """Like :func:`read_records`, for files or parts that need not be judged a second time.
+
+    ``extra_columns`` has a record's values under all other names that the landing zone does not
+    use itself, without empty fields and missing-value markers. It is null if the file has none.
+    """
     return _read(split_files(accepted), data_records())
 
 
@@ -113,11 +123,10 @@ def read_unknown_fields(deliveries: DataFrame) -> DataFrame:
     ``column_name`` and the ``value``. Empty fields are left out.
     """
     unknown = F.array_except("columns", F.lit(TRIP_COLUMNS))
-    places = F.transform(unknown, lambda name: _place_in(F.col("columns"), name))
     files = inspect_files(deliveries).select(
         *DELIVERY_KEY,
         column_place("ride_id").alias("id_place"),
-        F.map_from_arrays(unknown, places).alias("places"),
+        _places_by_name(unknown).alias("places"),
         F.when(is_accepted() & (F.size(unknown) > 0), data_records()).alias("records"),
     )
     return (
@@ -143,13 +152,22 @@ def _place_in(names: Column, name: Column | str) -> Column:
     return (F.array_position(names, name) - 1).cast("int")
 
 
+def _places_by_name(names: Column) -> Column:
+    places = F.transform(names, lambda name: _place_in(F.col("columns"), name))
+    return F.map_from_arrays(names, places)
+
+
 def _read(files: DataFrame, records_of_file: Column) -> DataFrame:
     places = F.array(*map(column_place, TRIP_COLUMNS)).alias("places")
+    extras = F.array_except("columns", F.lit(LANDED_SCHEMA.names))
+    extra_places = F.when(F.size(extras) > 0, _places_by_name(extras)).alias("extra_places")
     records = (
-        files.select(*DELIVERY_KEY, places, records_of_file.alias("records"))
-        .select(*DELIVERY_KEY, "places", F.explode_outer("records").alias("record"))
+        files.select(*DELIVERY_KEY, places, extra_places, records_of_file.alias("records"))
+        .select(*DELIVERY_KEY, "places", "extra_places", F.explode_outer("records").alias("record"))
         .where(F.col("record").isNotNull())
     )
     values = [_field(F.col("places")[index]).alias(name) for index, name in enumerate(TRIP_COLUMNS)]
+    texts = F.transform_values("extra_places", lambda _, place: parse_text(F.get("fields", place)))
+    extra_values = F.map_filter(texts, lambda _, text: text.isNotNull()).alias(EXTRA_COLUMNS)
     fields = records.withColumn("fields", csv_text.split_fields(F.col("record")))
-    return fields.select(*DELIVERY_KEY, *values)
+    return fields.select(*DELIVERY_KEY, *values, extra_values)

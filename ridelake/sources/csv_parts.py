@@ -13,10 +13,11 @@ from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from ridelake.sources.file_rows import in_parts
+
 PART_BYTES = 4 * 1024 * 1024
 
 # Up to the next line feed outside quotes. Only a quote at the start of a field opens them.
@@ -26,18 +27,26 @@ _LINES = re.compile(rb"(?:" + _LINE + rb")*+")
 # After such a quote no field is open, whatever came before: it closes one, or is plain text.
 _SETTLING_QUOTE = re.compile(rb'[^,\n"]"(?=[^"])')
 _TAIL_BYTES = 64 * 1024
+# Up to a quote that opens a field which the text does not close.
+_UNTIL_OPEN_FIELD = re.compile(rb'(?:[^"]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+"')
+# Before more parts than this are gathered for one record, it is checked that the record ends.
+_PARTS_ON_TRUST = 4
 
 # Tasks get this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def cut_files(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """One row for each part of each file's ``content``. The other columns are repeated."""
-    return files.mapInArrow(partial(_cut_batches, part_bytes=part_bytes), files.schema)
+    """One row for each part of each file, in ``content``. The other columns are repeated."""
+    return in_parts(files, partial(cut_stream, part_bytes=part_bytes)).drop("part_no")
 
 
 def cut_stream(stream: BinaryIO, part_bytes: int = PART_BYTES) -> Iterator[bytes]:
-    """The parts of one file, at least one. A record is never cut, however long it is."""
+    """The parts of one file, at least one. A record is never cut, however long it is.
+
+    What follows a quote that is never closed is no record. It gets the file rejected, and so it is
+    shortened to what decides the reason.
+    """
     pending = stream.read(len(codecs.BOM_UTF8) + part_bytes)
     mark = codecs.BOM_UTF8 if pending.startswith(codecs.BOM_UTF8) else b""
     pending = pending.removeprefix(mark)
@@ -48,6 +57,8 @@ def cut_stream(stream: BinaryIO, part_bytes: int = PART_BYTES) -> Iterator[bytes
             yield mark + pending[:end]
             pending = header.group() + pending[end:]
         pending += more
+        if len(pending) > _PARTS_ON_TRUST * part_bytes:
+            pending = _without_endless_field(pending, stream, part_bytes)
     yield mark + pending
 
 
@@ -60,9 +71,19 @@ def _end_of_last_line(text: bytes) -> int:
     return _LINES.match(text).end()
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        place, field = batch.schema.get_field_index("content"), batch.field("content")
-        for row, content in enumerate(batch["content"]):
-            for part in cut_stream(pa.BufferReader(content.as_buffer()), part_bytes):
-                yield batch.slice(row, 1).set_column(place, field, pa.array([part], field.type))
+def _without_endless_field(pending: bytes, stream: BinaryIO, read_bytes: int) -> bytes:
+    """If the rest of the stream leaves a field of ``pending`` open, use it up and cut the field."""
+    if not (opening := _UNTIL_OPEN_FIELD.match(pending)):
+        return pending
+    position, decoder = stream.tell(), codecs.getincrementaldecoder("utf-8")("ignore")
+    text, lone_quote, n_invalid = pending[opening.end() :], b"", 0
+    while text or (text := stream.read(read_bytes)):
+        n_invalid += len(text) - len(decoder.decode(text).encode())
+        unpaired = (lone_quote + text).replace(b'""', b"")
+        text, lone_quote = b"", b'"' if b'"' in unpaired else b""
+        if b'"' in unpaired[:-1]:
+            break
+    if lone_quote:
+        stream.seek(position)
+        return pending
+    return opening.group() + (b"\xff" if n_invalid else b"")

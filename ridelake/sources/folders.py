@@ -1,10 +1,18 @@
 """Files as rows, from either a plain folder or a Parquet table that holds one file per row.
 
-A location that ends in ``.parquet`` is taken for such a table. In a plain folder a file is
-identified by its name, size and modification time (in UTC), so a job recognizes one that it has
-handled before, and treats one that was changed in place as a new delivery.
+A location that ends in ``.parquet`` is taken for such a table. A plain folder is only listed: its
+rows have a ``uri`` in place of ``content``, and tasks stream the files (see :mod:`.file_rows`).
+Spark's own file source is not used, as it hides empty files and names that start with ``_`` or
+``.``, and fails on files over 2 GB.
+
+In a plain folder a file is identified by its name, size and modification time (in UTC), so a job
+recognizes one that it has handled before, and treats one that was changed in place as new.
 """
 
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,52 +20,49 @@ from ridelake.functions.times import time_from_micros
 from ridelake.schema import INPUT_SCHEMAS
 from ridelake.storage import files
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LISTING = pa.schema(
+    {"name": pa.string(), "length": pa.int64(), "micros": pa.int64(), "uri": pa.string()}
+)
 _IDENTIFIED = ["id", "name", "modified_at"]
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """The files of a work folder, with the columns of ``trip_files``."""
-    return _read_files(spark, location, "trip_files", "*", _IDENTIFIED)
-
-
-def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files of a plain work folder as a stream.
-
-    A stream takes each name once. Only :func:`read_deliveries` sees a file change in place.
-    """
-    found = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=files_per_batch
-    )
-    return _describe(found, folder, "trip_files", _IDENTIFIED)
+    return _read_files(spark, location, "trip_files", "", _IDENTIFIED)
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """Downloaded ZIP files, with the columns of ``trip_archives``."""
-    return _read_files(spark, location, "trip_archives", "*.zip", _IDENTIFIED)
+    return _read_files(spark, location, "trip_archives", ".zip", _IDENTIFIED)
 
 
 def read_stored_objects(spark: SparkSession, location: str) -> DataFrame:
     """The Parquet files of a bucket, with the columns of ``landing_objects``."""
-    return _read_files(spark, location, "landing_objects", "*.parquet", ["name", "modified_at"])
+    return _read_files(spark, location, "landing_objects", ".parquet", ["name", "modified_at"])
 
 
 def _read_files(
-    spark: SparkSession, location: str, table: str, name_pattern: str, described_by: list[str]
+    spark: SparkSession, location: str, table: str, suffix: str, described_by: list[str]
 ) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(INPUT_SCHEMAS[table]).parquet(location)
-    found = spark.read.load(
-        location, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
+    listing = spark.createDataFrame(_list_files(files.arrow_uri(spark, location), suffix))
+    described = listing.withColumns(
+        {
+            "id": F.xxhash64("name", "length", "micros"),
+            "modified_at": time_from_micros(F.col("micros")),
+        }
     )
-    return _describe(found, location, table, described_by)
-
-
-def _describe(found: DataFrame, folder: str, table: str, described_by: list[str]) -> DataFrame:
-    prefix = files.qualified(found.sparkSession, folder).rstrip("/") + "/"
-    name = F.substr("path", F.lit(len(prefix) + 1))
-    # A filter on anything derived from _metadata skips files without opening them.
-    modified_at = time_from_micros(F.unix_micros("_metadata.file_modification_time"))
-    file_id = F.xxhash64(name, "length", "modificationTime")
-    described = found.withColumns({"id": file_id, "name": name, "modified_at": modified_at})
-    return described.select(*described_by, "content").toDF(*INPUT_SCHEMAS[table].names)
+    return described.select(*described_by, "uri").toDF(*INPUT_SCHEMAS[table].names[:-1], "uri")
+
+
+def _list_files(folder_uri: str, suffix: str) -> pa.Table:
+    file_system, folder = FileSystem.from_uri(folder_uri)
+    found = file_system.get_file_info(FileSelector(folder, recursive=True))
+    by_name = {file.path[len(folder) :].lstrip("/"): file for file in found if file.is_file}
+    rows = [
+        (name, file.size, file.mtime_ns // 1000, f"{folder_uri}/{quote(name)}")
+        for name, file in by_name.items()
+        if name.endswith(suffix)
+    ]
+    return pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)

@@ -7,6 +7,7 @@ where a time or number belongs is passed on as text and typed by Spark, by the u
 
 import sys
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridelake.functions.coercion import typed
 from ridelake.schema import COORDINATE_COLUMNS, TEXT_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
+from ridelake.sources.file_rows import for_tasks, open_each
 
 _STORED_COLUMN = pa.struct({"column_name": pa.string(), "type_kind": pa.string()})
 _DESCRIPTION = pa.schema(
@@ -31,12 +33,13 @@ _DESCRIPTION = pa.schema(
 # Every trip column as text, and the times and coordinates once more for files that typed them.
 _ROWS = pa.schema(
     {
-        **dict.fromkeys(["object_name", *TRIP_COLUMNS], pa.string()),
+        **dict.fromkeys(["object_name", "error", *TRIP_COLUMNS], pa.string()),
         **{f"typed_{name}": pa.timestamp("us") for name in TIME_COLUMNS},
         **{f"typed_{name}": pa.float64() for name in COORDINATE_COLUMNS},
     }
 )
 _BATCH_ROWS = 10_000
+_DAMAGE = (OSError, ValueError, NotImplementedError)
 
 # Tasks get this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,40 +51,43 @@ def describe_objects(objects: DataFrame) -> DataFrame:
 
 
 def read_objects(objects: DataFrame) -> DataFrame:
-    """The rows of all readable landed objects: ``object_name`` and the typed trip columns."""
+    """The rows of all landed objects: ``object_name``, ``error`` and the typed trip columns.
+
+    Each object is decoded once, in batches. If that fails, a row with the ``error`` follows, and
+    the caller must discard any rows that the object has given before.
+    """
     schema = from_arrow_schema(_ROWS, prefer_timestamp_ntz=True)
     rows = _landed(objects).mapInArrow(_read_batches, schema)
     merged = {
         name: F.coalesce(f"typed_{name}", typed(name)) for name in TIME_COLUMNS + COORDINATE_COLUMNS
     }
-    return rows.withColumns(merged).select("object_name", *TRIP_COLUMNS)
+    return rows.withColumns(merged).select("object_name", "error", *TRIP_COLUMNS)
 
 
 def _landed(objects: DataFrame) -> DataFrame:
     name = F.col("object_name")
     is_landed = name.startswith("raw/") & name.endswith(".parquet")
-    return objects.where(is_landed).select(name, "content")
+    return for_tasks(objects.where(is_landed), "object_name")
 
 
-def _open_all(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Table | Exception]]:
-    for name, content in zip(batch["object_name"].to_pylist(), batch["content"]):
-        try:
-            yield name, pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-        except (OSError, ValueError, NotImplementedError) as error:
-            yield name, error
+def _named_files(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
+    return zip(batch["object_name"].to_pylist(), open_each(batch))
 
 
 def _describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        described = [{"object_name": name, **_describe(table)} for name, table in _open_all(batch)]
+        described = [{"object_name": name, **_describe(file)} for name, file in _named_files(batch)]
         yield pa.RecordBatch.from_pylist(described, _DESCRIPTION)
 
 
-def _describe(table: pa.Table | Exception) -> dict:
-    if isinstance(table, Exception):
-        return {"error": repr(table)}
-    columns = [(column.name, _type_kind(column.type)) for column in table.schema]
-    return {"n_rows": table.num_rows, "columns": columns}
+def _describe(file: BinaryIO) -> dict:
+    try:
+        stored = pq.ParquetFile(file)
+        n_rows = sum(map(len, stored.iter_batches(_BATCH_ROWS, use_threads=False)))
+    except _DAMAGE as error:
+        return {"error": repr(error)}
+    columns = [(column.name, _type_kind(column.type)) for column in stored.schema_arrow]
+    return {"n_rows": n_rows, "columns": columns}
 
 
 def _type_kind(stored: pa.DataType) -> str:
@@ -98,13 +104,29 @@ def _type_kind(stored: pa.DataType) -> str:
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of small objects are handed to Spark together."""
+    pending, n_pending = [], 0
     for batch in batches:
-        for name, table in _open_all(batch):
-            if isinstance(table, pa.Table) and table.num_rows:
-                yield from _conform(name, table).to_batches(_BATCH_ROWS)
-
-
-def _conform(object_name: str, table: pa.Table) -> pa.Table:
+        for name, file in _named_files(batch):
+            for rows in _read_object(name, file):
+                pending.append(rows)
+                n_pending += len(rows)
+                if n_pending >= _BATCH_ROWS:
+                    yield pa.concat_batches(pending)
+                    pending, n_pending = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _read_object(name: str, file: BinaryIO) -> Iterator[pa.RecordBatch]:
+    try:
+        for rows in pq.ParquetFile(file).iter_batches(_BATCH_ROWS, use_threads=False):
+            yield _conform(name, rows)
+    except _DAMAGE as error:
+        yield pa.RecordBatch.from_pylist([{"object_name": name, "error": repr(error)}], _ROWS)
+
+
+def _conform(object_name: str, table: pa.RecordBatch) -> pa.RecordBatch:
     """An object's rows under the common schema. Values of an unusable type become null."""
     found = {"object_name": pa.repeat(object_name, table.num_rows)}
     for name, values in zip(table.column_names, table.columns):
@@ -121,10 +143,10 @@ def _conform(object_name: str, table: pa.Table) -> pa.Table:
         elif name in TIME_COLUMNS and kind in ("timestamp", "date"):
             found[f"typed_{name}"] = _wall_clock_micros(values)
     columns = [found.get(column.name, pa.nulls(table.num_rows, column.type)) for column in _ROWS]
-    return pa.table(columns, schema=_ROWS)
+    return pa.record_batch(columns, schema=_ROWS)
 
 
-def _wall_clock_micros(times: pa.ChunkedArray) -> pa.ChunkedArray:
+def _wall_clock_micros(times: pa.Array) -> pa.Array:
     if pa.types.is_timestamp(times.type):
         times = pc.local_timestamp(times)
         if times.type.unit == "ns":

@@ -52,9 +52,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
 
 def publish_directory(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Store :func:`station_directory` as the table ``stations``."""
-    table = warehouse.table("stations")
-    table.replace(station_directory(trips))
-    return table
+    return warehouse.publish_table("stations", station_directory(trips))
 
 
 def median_positions(sightings: DataFrame) -> DataFrame:
@@ -66,25 +64,27 @@ def median_positions(sightings: DataFrame) -> DataFrame:
     return medians.groupBy("station_id").agg(*axes)
 
 
-def assign_undocked_rides(
+def nearest_start_stations(
     trips: DataFrame, radius_m: float = 250, tie_m: float = 0.001
 ) -> DataFrame:
-    """Each ride that began at a valid position but at no station, with the nearest station.
-
-    Station and distance are null if there is none within ``radius_m``.
-    """
+    """Each position at which a ride began away from a dock, with the nearest station in reach."""
     starts = trips.where(valid_position("start_lat", "start_lng")).withColumnsRenamed(
         {"start_station_id": "station_id", "start_lat": "lat", "start_lng": "lng"}
     )
     stations = median_positions(starts.dropna(subset="station_id"))
-    undocked = starts.where(F.col("station_id").isNull())
     sites = stations.withColumnRenamed("station_id", "site")
-    nearest = nearest_sites(undocked, sites, radius_m, tie_m)
-    return join_lookup(undocked, nearest, ["lat", "lng"], "left").select(
-        "ride_id",
-        "started_at",
-        F.col("lat").alias("start_lat"),
-        F.col("lng").alias("start_lng"),
-        F.col("site").alias("nearest_station_id"),
-        "distance_m",
-    )
+    nearest = nearest_sites(starts.where(F.col("station_id").isNull()), sites, radius_m, tie_m)
+    return nearest.toDF("start_lat", "start_lng", "nearest_station_id", "distance_m")
+
+
+def assign_undocked_rides(
+    trips: DataFrame, radius_m: float = 250, tie_m: float = 0.001
+) -> DataFrame:
+    """Each ride that began at a valid position but at no station, with the nearest station.
+
+    Station and distance are null if there is none within ``radius_m``.
+    """
+    position = ["start_lat", "start_lng"]
+    undocked = trips.where(valid_position(*position) & F.col("start_station_id").isNull())
+    nearest = nearest_start_stations(trips, radius_m, tie_m)
+    return join_lookup(undocked.select("ride_id", "started_at", *position), nearest, position, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.measures import most_frequent
 from ridelake.functions.times import date_of
 from ridelake.operators.graph.components import connected_components
-from ridelake.operators.joins import join_lookup
+from ridelake.operators.joins import Lookup, join_lookup
 from ridelake.schema import ROUTE
 from ridelake.stations.sightings import station_sightings
 from ridelake.storage.scratch import checkpoint
@@ -33,15 +33,20 @@ def repair_station_ids(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     """
     repairs = warehouse.table("station_id_repairs")
     repairs.replace(station_id_repairs(trips))
-    damaged = repairs.read().where(F.col("station_id") != F.col("repaired_id"))
-    for column in ROUTE:
-        lookup = damaged.select(F.col("station_id").alias(column), "repaired_id")
-        trips = join_lookup(trips, lookup, [column], "left")
-        trips = trips.withColumn(column, F.coalesce("repaired_id", column)).drop("repaired_id")
-    warehouse.table("repaired_trips").replace(trips)
+    warehouse.publish_table("repaired_trips", with_repaired_ids(trips, repairs.read()))
     return repairs
 
 
+def with_repaired_ids(trips: DataFrame, repairs: DataFrame) -> DataFrame:
+    """``trips`` with both station ids replaced as :func:`station_id_repairs` has found."""
+    changed = repairs.where(F.col("station_id") != F.col("repaired_id"))
+    damaged = Lookup(changed.select("station_id", "repaired_id"), ["station_id"])
+    for column in ROUTE:
+        marked = damaged.join(trips.withColumn("station_id", F.col(column)), "left")
+        trips = marked.withColumn(column, F.coalesce("repaired_id", column)).select(*trips.columns)
+    return trips
+
+
 def station_name_history(trips: DataFrame) -> DataFrame:
     """The successive names of each start station, valid from one date up to the next one's first.
 

@@ -4,122 +4,231 @@ A folder per source file would mean millions of tiny objects, each replaced in a
 Instead a load writes all its files into one folder, ``raw/<load id>``, and the small table
 ``landed_files`` says which load holds the current version of each name. Replacing that table
 publishes the whole load at once, also for files that no longer have any record.
+
+Every change is followed by the view ``external_trips``, which reads the zone in place.
 """
 
-import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ridelake.operators.joins import join_lookup
-from ridelake.schema import LANDED_SCHEMA, SOURCED_COLUMNS, START_DATE
+from ridelake.schema import (
+    EXTRA_COLUMNS,
+    EXTRA_COLUMNS_TYPE,
+    LANDED_SCHEMA,
+    SOURCED_COLUMNS,
+    START_DATE,
+)
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import checkpoint
-from ridelake.storage.warehouse import Warehouse
+from ridelake.storage.version_log import is_write_up_to, new_write_id
+from ridelake.storage.warehouse import View, Warehouse
 
+EXTERNAL_TABLE = "external_trips"
 VERSION_ORDER = ["delivered_at", "delivery_id"]
-_FILE_COLUMNS = "source_file string, delivery_id long, load_id string"
+
+_FILE_COLUMNS = (
+    "source_file string, delivered_at timestamp_ntz, delivery_id long, "
+    "from_folder boolean, load_id string"
+)
+_WITH_EXTRAS = StructType([*LANDED_SCHEMA, StructField(EXTRA_COLUMNS, EXTRA_COLUMNS_TYPE)])
 
 
 class LandingZone:
-    """The landing zone of a warehouse."""
+    """The landing zone of a warehouse.
+
+    The note ``loads`` tells for each load how many ``files`` it brought, how many are ``in_use``,
+    and whether any ``has_extras``. The note ``copies`` has the ``folder`` and the number of
+    ``files`` of those loads that :meth:`shed_replaced_files` has moved.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.landed_files = warehouse.table("landed_files")
 
-    def publish(self, versions: DataFrame, trips_of: Callable[[DataFrame], DataFrame]) -> None:
+    def publish(
+        self,
+        versions: DataFrame,
+        trips_of: Callable[[DataFrame], DataFrame],
+        from_folder: bool = False,
+    ) -> None:
         """Land those ``versions`` that are the newest of their name, and no others.
 
-        ``versions`` has the columns ``source_file``, ``delivered_at`` and ``delivery_id``.
+        ``versions`` has the columns ``source_file``, ``delivered_at`` and ``delivery_id``. What
+        comes ``from_folder`` is what lies there now, and so the newest whatever its time says.
         ``trips_of`` is given the versions that win and returns their typed rows, so superseded
         deliveries are never converted. If none wins, nothing is written.
         """
-        load_id = uuid.uuid4().hex
-        current = checkpoint(self._newest(versions, load_id))
+        load_id = self._new_id()
+        current = checkpoint(self._newest(versions, load_id, from_folder))
         files_in_use = dict(current.groupBy("load_id").count().collect())
-        if load_id not in files_in_use:
-            return
-        self._write(trips_of(current.where(F.col("load_id") == load_id).drop("load_id")), load_id)
+        if load_id in files_in_use:
+            trips = trips_of(current.where(F.col("load_id") == load_id).drop("load_id"))
+            known = {**self._loads(), load_id: self._write(trips, load_id, files_in_use[load_id])}
+            loads = {load: {**known[load], "in_use": n} for load, n in files_in_use.items()}
+            self.landed_files.replace(current, loads=loads)
+        self.expose()
 
-        earlier = self._loads()
-        loads = {
-            load: {"files": earlier[load]["files"] if load in earlier else count, "in_use": count}
-            for load, count in files_in_use.items()
-        }
-        self.landed_files.replace(current, loads=loads)
-
-    def compact(self) -> None:
-        """Copy the current rows of all loads into one, after which the others can be expired.
+    def compact(self, n_spared: int = 0) -> None:
+        """Copy the current rows of all loads but the ``n_spared`` with most files into one.
 
-        That frees the space of replaced files, and readers no longer need a join to skip them.
+        The merged loads can then be expired, and readers need no join to skip their replaced files.
         """
-        if len(self._loads()) < 2:
+        loads = self._loads()
+        spared = sorted(loads, key=lambda load: -loads[load]["in_use"])[:n_spared]
+        if len(loads) - len(spared) < 2:
             return
-        load_id, n_files = uuid.uuid4().hex, sum(load["in_use"] for load in self._loads().values())
-        self._write(self.read(), load_id)
-        moved = self.landed_files.read().withColumn("load_id", F.lit(load_id))
-        self.landed_files.replace(moved, loads={load_id: {"files": n_files, "in_use": n_files}})
+        load_id = self._new_id()
+        n_files = sum(counts["in_use"] for load, counts in loads.items() if load not in spared)
+        merged = self._write(self.read(spared, with_extras=True), load_id, n_files)
+        holder = F.when(F.col("load_id").isin(spared), F.col("load_id")).otherwise(load_id)
+        self.landed_files.replace(
+            self.landed_files.read().withColumn("load_id", holder),
+            loads={load_id: merged, **{load: loads[load] for load in spared}},
+        )
+        self.expose()
+
+    def expose(self) -> None:
+        """Point the external table at what the zone holds now."""
+        query = self.as_sql(with_extras=self.has_extras())
+        self.warehouse.publish_views({EXTERNAL_TABLE: View.on(self.landed_files, query)})
 
     def load_ids(self) -> list[str]:
         """The loads that hold the current version of some file."""
         return sorted(self._loads())
 
-    def read(self, except_loads: Collection[str] = ()) -> DataFrame:
+    def has_extras(self) -> bool:
+        """Whether a load in use has brought values under other columns than the trip columns."""
+        return any(load.get("has_extras") for load in self._loads().values())
+
+    def read(self, except_loads: Collection[str] = (), with_extras: bool = False) -> DataFrame:
         """The rows of every name's current version, with columns sorted by name."""
-        return self.warehouse.spark.sql(self.as_sql(except_loads))
+        return self.warehouse.spark.sql(self.as_sql(except_loads, with_extras))
+
+    def current_files(self) -> DataFrame:
+        """Each name's current version, also if it has no rows."""
+        return self.landed_files.read_or_empty(StructType.fromDDL(_FILE_COLUMNS))
 
     def file_names(self, except_loads: Collection[str] = ()) -> DataFrame:
         """The ``source_file`` of all that :meth:`read` covers, also of files without rows."""
-        landed = self.landed_files.read_or_empty(StructType.fromDDL(_FILE_COLUMNS))
-        return landed.where(~F.col("load_id").isin(list(except_loads))).select("source_file")
+        covered = self.current_files().where(~F.col("load_id").isin(list(except_loads)))
+        return covered.select("source_file")
 
     def read_with_delivery_ids(self) -> DataFrame:
         """The landed rows in table order, each with the ``delivery_id`` that brought it."""
-        landed = self.landed_files.read_or_empty(StructType.fromDDL(_FILE_COLUMNS))
+        deliveries = self.current_files().select("source_file", "delivery_id")
         trips = self.read().select(*SOURCED_COLUMNS, START_DATE)
-        return join_lookup(trips, landed.select("source_file", "delivery_id"), ["source_file"])
+        return join_lookup(trips, deliveries, ["source_file"])
 
-    def as_sql(self, except_loads: Collection[str] = ()) -> str:
+    def as_sql(self, except_loads: Collection[str] = (), with_extras: bool = False) -> str:
         """A query that reads the landing zone in place, for use in a catalog view.
 
         Only loads in which some, but not all, files were replaced need a join.
         """
+        schema = _WITH_EXTRAS if with_extras else LANDED_SCHEMA
         loads = {load: count for load, count in self._loads().items() if load not in except_loads}
         whole = [load for load, count in loads.items() if count["in_use"] == count["files"]]
         partial = [load for load, count in loads.items() if count["in_use"] < count["files"]]
-        selects = [self._select(whole)] if whole else []
+        selects = [self._select(whole, schema)] if whole else []
         if partial:
             selects.append(
-                f"{self._select(partial)} LEFT SEMI JOIN ({self.landed_files.as_sql()}) AS files"
-                " USING (source_file, load_id)"
+                f"{self._select(partial, schema)} LEFT SEMI JOIN ({self.landed_files.as_sql()})"
+                " AS files USING (source_file, load_id)"
             )
-        return " UNION ALL ".join(selects) or sql_text.no_rows(LANDED_SCHEMA)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of wholly replaced and of stopped loads, for a retention policy to expire."""
-        raw, loads = self.warehouse.path("raw"), self._loads()
-        names = files.list_names(self.warehouse.spark, raw)
-        return [f"{raw}/{name}" for name in names if name not in loads]
-
-    def _write(self, trips: DataFrame, load_id: str) -> None:
-        marked = trips.select(*LANDED_SCHEMA.names, F.lit(load_id).alias("load_id"))
-        marked.select(*sorted(marked.columns)).write.parquet(self.warehouse.path(f"raw/{load_id}"))
-
-    def _loads(self) -> dict[str, dict[str, int]]:
-        return self.landed_files.notes.get("loads", {})
-
-    def _select(self, load_ids: list[str]) -> str:
-        folders = self.warehouse.path("raw/{" + ",".join(sorted(load_ids)) + "}")
-        return sql_text.select_parquet(LANDED_SCHEMA, folders)
+        return " UNION ALL ".join(selects) or sql_text.no_rows(schema)
+
+    def partly_replaced(self, since: int) -> dict[str, str]:
+        """The loads, with their folders, that store files which version ``since`` had replaced."""
+        copies = self._note("copies")
+        return {
+            load: self._path(_folder_of(load, copies))
+            for load, counts in self._note("loads", since).items()
+            if counts["in_use"] < copies.get(load, counts)["files"]
+        }
 
-    def _newest(self, versions: DataFrame, load_id: str) -> DataFrame:
+    def shed_replaced_files(self, since: int) -> None:
+        """Move each of the :meth:`partly_replaced` loads to a copy that lacks those files."""
+        if not (due := self.partly_replaced(since)):
+            return
+        needed = self.landed_files.read(as_of=since).select("source_file", "load_id")
+        then, loads, copies = self._note("loads", since), self._loads(), self._note("copies")
+        for load, path in due.items():
+            copies[load] = {"folder": f"{load}.{self._new_id()}", "files": then[load]["in_use"]}
+            stored = self.warehouse.spark.read.parquet(path)
+            kept = join_lookup(stored, needed, needed.columns, "left_semi")
+            self._store(kept, copies[load]["folder"])
+            if load in loads:
+                loads[load]["files"] = copies[load]["files"]
+        self.landed_files.annotate(loads=loads, copies=copies)
+
+    def unused_folders(self, since: int | None = None, moved_by: int | None = None) -> list[str]:
+        """The folders of loads that no version uses from ``since`` on, stopped ones included.
+
+        So are those that a load had left by version ``moved_by``. Both default to the newest.
+        """
+        newest = self.landed_files.versions.newest()
+        since, moved_by = (newest if number is None else number for number in (since, moved_by))
+        loads, copies = self._note("loads", since), self._note("copies", moved_by)
+
+        def is_unused(folder: str) -> bool:
+            load, write = folder.partition(".")[0], folder.rpartition(".")[2]
+            if is_write_up_to(load, since) and load not in loads:
+                return is_write_up_to(write, newest)
+            return folder != _folder_of(load, copies) and is_write_up_to(write, moved_by)
+
+        folders = files.list_names(self.warehouse.spark, self.warehouse.path("raw"))
+        return [self._path(folder) for folder in folders if is_unused(folder)]
+
+    def _write(self, trips: DataFrame, load_id: str, n_files: int) -> dict:
+        """Store a new load, and return its entry for the note ``loads``."""
+        may_have_extras = EXTRA_COLUMNS in trips.columns
+        if not may_have_extras:
+            trips = trips.withColumn(EXTRA_COLUMNS, F.lit(None).cast(EXTRA_COLUMNS_TYPE))
+        marked = trips.select(*_WITH_EXTRAS.names, F.lit(load_id).alias("load_id"))
+        stored = self._store(marked.select(*sorted(marked.columns)), load_id)
+        has_extras = may_have_extras and not stored.dropna(subset=EXTRA_COLUMNS).isEmpty()
+        return {"files": n_files, "in_use": n_files, "has_extras": has_extras}
+
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        self.warehouse.own_folders.add(self._path(folder))
+        rows.write.parquet(self._path(folder))
+        return self.warehouse.spark.read.schema(rows.schema).parquet(self._path(folder))
+
+    def _new_id(self) -> str:
+        return new_write_id(self.landed_files.versions.newest() + 1)
+
+    def _path(self, folder: str) -> str:
+        return self.warehouse.path(f"raw/{folder}")
+
+    def _loads(self) -> dict[str, dict]:
+        return self._note("loads")
+
+    def _note(self, name: str, version: int | None = None) -> dict[str, dict]:
+        log = self.landed_files.versions
+        return log.read(log.newest() if version is None else version).get("notes", {}).get(name, {})
+
+    def _select(self, load_ids: list[str], schema: StructType) -> str:
+        copies = self._note("copies")
+        folders = ",".join(sorted(_folder_of(load, copies) for load in load_ids))
+        return sql_text.select_parquet(schema, self._path("{" + folders + "}"))
+
+    def _newest(self, versions: DataFrame, load_id: str, from_folder: bool) -> DataFrame:
         """Each name's newest version. One that is already landed stays where it is."""
-        offered = versions.select("source_file", *VERSION_ORDER, F.lit(load_id).alias("load_id"))
-        known = self.landed_files.read_or_empty(offered.schema).unionByName(offered)
-        is_landed = (F.col("load_id") != load_id).alias("is_landed")
-        newest = F.max(F.struct(*VERSION_ORDER, is_landed, "load_id")).alias("newest")
-        current = known.groupBy("source_file").agg(newest).select("source_file", "newest.*")
-        return current.drop("is_landed")
+        origin = {"from_folder": F.lit(from_folder), "load_id": F.lit(load_id)}
+        offered = versions.select("source_file", *VERSION_ORDER).withColumns(origin)
+        is_landed = F.col("load_id") != load_id
+        precedence = F.struct(~is_landed & F.lit(from_folder), *VERSION_ORDER, is_landed, *origin)
+        return (
+            self.current_files()
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("source_file")
+            .agg(F.max(precedence).alias("newest"))
+            .select("source_file", *(f"newest.{name}" for name in (*VERSION_ORDER, *origin)))
+        )
+
+
+def _folder_of(load_id: str, copies: dict[str, dict]) -> str:
+    return copies[load_id]["folder"] if load_id in copies else load_id

@@ -7,16 +7,14 @@ names the folders that make up the table::
     <location>/write=<id>/started_at_date=2025-01-31/part-....parquet
     <location>/_versions/00000007.json
 
-A job that stops before that last step changes nothing. Nothing is ever deleted; see
-:meth:`StoredTable.unused_folders`. A table takes one writer at a time.
+A job that stops before that last step changes nothing. A write deletes nothing; see
+:mod:`ridelake.storage.expiry`. A table takes one writer at a time.
 """
 
-import json
-import uuid
-from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +25,7 @@ from ridelake.operators.joins import Lookup, join_lookup
 from ridelake.session import ADAPTIVE_EXECUTION, batched_listing
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import parquet_options
+from ridelake.storage.version_log import VersionLog, is_write_up_to, new_write_id
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,6 +36,7 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    written_at: float = 0
 
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         if partitions is None:
@@ -56,7 +56,8 @@ class StoredTable:
     writing to every partition.
 
     Keyword arguments of the write methods are stored as :attr:`notes` in the same step as the rows,
-    which lets a job record its progress together with its result.
+    which lets a job record its progress together with its result. Every folder that a write makes
+    is added to ``own_folders``.
     """
 
     spark: SparkSession
@@ -64,19 +65,28 @@ class StoredTable:
     partition_by: str | None = None
     cluster_by: str | None = None
     rebalance: bool = True
+    own_folders: set[str] = field(default_factory=set, compare=False, repr=False)
+
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+    @property
+    def versions(self) -> VersionLog:
+        return VersionLog(self.spark, self.location)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._has_version(1)
+        return self.versions.has(1)
 
     @property
     def notes(self) -> dict[str, Any]:
         """The latest value of each note that a write has stored."""
         return self._current().notes
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions. Later writes do not affect it."""
-        version = self._written()
+    def read(self, partitions: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
+        """The table or some partitions, now or ``as_of`` a version. Later writes do not affect it."""
+        version = self._written() if as_of is None else self._version(as_of)
         schema = StructType.fromJson(version.schema)
         paths = [f"{self.location}/{folder}" for folder in version.folders_of(partitions)]
         if not paths:
@@ -117,7 +127,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._lay_out(rows), self._current(), [], notes)
+        self.prepare_replacement(rows, **notes)()
+
+    def prepare_replacement(self, rows: DataFrame, **notes: Any) -> Callable[[], None]:
+        """Write ``rows`` out of sight. The returned function makes them the whole table."""
+        return self._prepare(self._lay_out(rows), self._current(), [], notes)
+
+    def annotate(self, **notes: Any) -> None:
+        """Change notes, and no rows."""
+        base = self._written()
+        self._commit(base, base.schema, base.folders, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, which must have the table's columns."""
@@ -145,11 +164,18 @@ class StoredTable:
         base = self._current()
         self._write(laid_out, base, base.folders_outside(partitions), notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for a retention policy to expire."""
-        used = {folder.split("/")[0] for folder in self._current().folders}
-        names = files.list_names(self.spark, self.location)
-        unused = [name for name in names if name.startswith("write=") and name not in used]
+    def unused_folders(self, since: int | None = None) -> list[str]:
+        """Writes and partitions that no version uses from ``since`` on, by default the newest."""
+        version = self._current() if since is None else self._version(since)
+        used, used_writes = set(version.folders), {name.split("/")[0] for name in version.folders}
+        unused = []
+        for write in files.list_names(self.spark, self.location):
+            if not is_write_up_to(write.partition("write=")[2], version.number):
+                continue
+            if write not in used_writes:
+                unused.append(write)
+            elif write not in used:
+                unused += [name for name in self._partition_folders(write) if name not in used]
         return [f"{self.location}/{name}" for name in unused]
 
     def as_sql(self, partitions: Collection[str] | None = None) -> str:
@@ -168,22 +194,11 @@ class StoredTable:
             selects.append(select)
         return " UNION ALL ".join(selects) or sql_text.no_rows(schema)
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.location}/_versions/{number:08d}.json"
-
-    def _has_version(self, number: int) -> bool:
-        return files.exists(self.spark, self._version_file(number))
+    def _version(self, number: int) -> _Version:
+        return _Version(**self.versions.read(number))
 
     def _current(self) -> _Version:
-        """Found by bisection: a stream leaves far too many versions to list them for each batch."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        numbers, known = range(1, beyond), beyond // 2
-        newest = bisect_left(numbers, True, known, key=lambda number: not self._has_version(number))
-        if newest == 0:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, self._version_file(newest))))
+        return self._version(self.versions.newest())
 
     def _written(self) -> _Version:
         version = self._current()
@@ -192,20 +207,29 @@ class StoredTable:
         return version
 
     def _write(self, rows: DataFrame, base: _Version, kept: list[str], notes: dict) -> None:
-        if kept and _column_types(rows.schema.jsonValue()) != _column_types(base.schema):
+        self._prepare(rows, base, kept, notes)()
+
+    def _prepare(
+        self, rows: DataFrame, base: _Version, kept: list[str], notes: dict
+    ) -> Callable[[], None]:
+        schema = rows.schema.jsonValue()
+        if kept and _column_types(schema) != _column_types(base.schema):
             raise ValueError(f"the new rows do not have the columns of {self.location}")
-        write = f"write={uuid.uuid4().hex}"
+        write = f"write={new_write_id(base.number + 1)}"
+        self.own_folders.add(f"{self.location}/{write}")
         writer = rows.write.options(**parquet_options(rows))
         writer.parquet(f"{self.location}/{write}", partitionBy=self.partition_by)
-        written = [write]
-        if self.partition_by:
-            names = files.list_names(self.spark, f"{self.location}/{write}")
-            written = [f"{write}/{name}" for name in names if "=" in name]
-        version = _Version(
-            base.number + 1, rows.schema.jsonValue(), kept + written, {**base.notes, **notes}
-        )
-        location = self._version_file(version.number)
-        files.write_new_text(self.spark, location, json.dumps(vars(version)), f"{write}.draft")
+        written = self._partition_folders(write) if self.partition_by else [write]
+        self.own_folders.update(f"{self.location}/{folder}" for folder in written)
+        return partial(self._commit, base, schema, kept + written, notes)
+
+    def _commit(self, base: _Version, schema: dict, folders: list[str], notes: dict) -> None:
+        version = _Version(base.number + 1, schema, folders, {**base.notes, **notes})
+        self.versions.write(version.number, vars(version))
+
+    def _partition_folders(self, write: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.location}/{write}")
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Give each partition as many files as its size needs, however uneven the sizes are."""

@@ -1,25 +1,55 @@
-"""The place where the jobs keep their tables and publish their names."""
+"""The place where the jobs keep their tables and publish their names.
 
+What each name stands for is recorded in the warehouse itself, under ``_names``. So names outlast
+the session, whatever its catalog, and several can be switched in one step.
+"""
+
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridelake.session import batched_listing
+from ridelake.session import batched_listing, run_together
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import new_folder
 from ridelake.storage.table import StoredTable
+from ridelake.storage.version_log import VersionLog
 
 DEFAULT_DATABASE = "ridelake"
 
+_naming_lock = Lock()
+
+
+@dataclass(frozen=True)
+class View:
+    """A query, and the ``version`` of the stored ``table`` whose files it reads, if any."""
+
+    query: str
+    table: str | None = None
+    version: int = 0
+
+    @classmethod
+    def on(cls, table: StoredTable, query: str | None = None) -> "View":
+        """A view on the present state of ``table``, by default of all its rows."""
+        return cls(query or table.as_sql(), table.name, table.versions.newest())
+
 
 class Warehouse:
-    """A root folder for tables, and a catalog database for the views that name them."""
+    """A root folder for tables, and a catalog database for the views that name them.
+
+    ``own_folders`` are the data folders that were written through this object.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = database
+        self.own_folders: set[str] = set()
+        self._names = VersionLog(spark, self.path("_names"))
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -31,38 +61,89 @@ class Warehouse:
 
     def table(self, name: str, **layout: Any) -> StoredTable:
         """The table ``name``, written or not. ``layout`` is passed on to :class:`StoredTable`."""
-        return StoredTable(self.spark, self.path(name), **layout)
+        return StoredTable(self.spark, self.path(name), own_folders=self.own_folders, **layout)
+
+    def tables(self) -> list[StoredTable]:
+        """All tables that have been written."""
+        names = [name for name in files.list_names(self.spark, self.root) if name[0].isalpha()]
+        return [table for table in map(self.table, names) if table.exists()]
 
     def publish_table(self, name: str, rows: DataFrame) -> StoredTable:
         """Replace the table ``name`` with ``rows``, and point the view of that name at them."""
         table = self.table(name)
-        table.replace(rows)
-        self.publish_view(name, table.as_sql())
+        self.replace_together({table: rows})
         return table
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Create a catalog view, or point an existing one at ``query`` in a single step."""
-        self._create_database()
-        with batched_listing(self.spark):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
+    def replace_together(self, contents: Mapping[StoredTable, DataFrame]) -> None:
+        """Write tables side by side. Only if all succeed are their names switched, in one step."""
+        writes = [partial(table.prepare_replacement, rows) for table, rows in contents.items()]
+        for commit in run_together(self.spark, *writes):
+            commit()
+        self.publish(*contents)
+
+    def publish(self, *tables: StoredTable) -> None:
+        """Point the name of each table that has been written at what it holds now."""
+        self.publish_views({table.name: View.on(table) for table in tables if table.exists()})
+
+    def publish_views(self, views: Mapping[str, View]) -> None:
+        """Give names their new meanings, in the warehouse and then in the session's catalog."""
+        with _naming_lock:
+            changed = self._record(views)
+        due = {
+            name: view
+            for name, view in views.items()
+            if name in changed or not self.spark.catalog.tableExists(self.catalog_name(name))
+        }
+        self._create_views(due)
 
     def publish_external_table(self, name: str, schema: StructType, location: str) -> None:
-        """Create a catalog table that reads Parquet in place, or point an existing one there."""
-        self._create_database()
-        table, columns = self.catalog_name(name), schema.toDDL()
-        place = f"LOCATION {sql_text.literal(files.qualified(self.spark, location))}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {place}")
-        self.spark.sql(f"ALTER TABLE {table} SET {place}")
+        """Let ``name`` stand for Parquet files that lie elsewhere and are read in place."""
+        query = sql_text.select_parquet(schema, files.qualified(self.spark, location))
+        self.publish_views({name: View(query)})
+
+    def views(self) -> dict[str, View]:
+        """Every name that any job has published here, with what it stands for now."""
+        return self._views_in(self._names.newest())
 
     def view(self, name: str) -> DataFrame:
-        """The rows of a published view."""
-        return self.spark.table(self.catalog_name(name))
+        """The rows under a published name. This works in any session."""
+        with batched_listing(self.spark):
+            return self.spark.sql(self.views()[name].query)
+
+    def attach(self) -> None:
+        """Create all names as views in the session's catalog, for a later session that uses SQL."""
+        self._create_views(self.views())
 
     def catalog_name(self, name: str) -> str:
         """The full name of a view, as SQL needs it."""
         return f"{sql_text.identifier(self.database)}.{sql_text.identifier(name)}"
 
-    def _create_database(self) -> None:
+    def _views_in(self, version: int) -> dict[str, View]:
+        recorded = self._names.read(version).get("views", {})
+        return {name: View(**view) for name, view in recorded.items()}
+
+    def _record(self, views: Mapping[str, View]) -> set[str]:
+        """Returns the names that changed. Jobs on other tables may be publishing theirs too."""
+        version = self._names.newest()
+        known = self._views_in(version)
+        changed = {name for name, view in views.items() if known.get(name) != view}
+        if changed:
+            merged = {name: asdict(view) for name, view in {**known, **views}.items()}
+            try:
+                self._names.write(version + 1, {"views": merged})
+            except FileExistsError:
+                return self._record(views)
+        return changed
+
+    def _create_views(self, views: Mapping[str, View]) -> None:
+        if not views:
+            return
         database = sql_text.identifier(self.database)
         location = sql_text.literal(self.path("catalog"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+        statements = [
+            f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {view.query}"
+            for name, view in views.items()
+        ]
+        with batched_listing(self.spark):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+            run_together(self.spark, *[partial(self.spark.sql, text) for text in statements])

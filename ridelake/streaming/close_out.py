@@ -4,7 +4,7 @@ Spark's watermark cannot do this: it discards late rows unseen, and one clock th
 would close every hour. So the open hours are kept in a small table, one row per hour.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from ridelake.functions.measures import trip_count
 from ridelake.functions.times import hour_start
 from ridelake.operators.joins import join_lookup
+from ridelake.storage.compaction import compact
 from ridelake.storage.scratch import checkpoint
 from ridelake.storage.warehouse import Warehouse
-from ridelake.streaming.job import StreamJob, append_once, holds_batch
+from ridelake.streaming.job import WRITES_PER_PARTITION, StreamJob, append_once, holds_batch
 
 _HOURS = "hour_start timestamp_ntz, trips long, last_start timestamp_ntz, is_closed boolean"
 
@@ -24,15 +25,16 @@ class HourlyCloseOut:
     """The tables ``closed_hours`` and ``late_trips``, and the state from which they are fed.
 
     An hour is closed once a trip was seen that starts ``grace`` after its end. Trips that start
-    after ``last_plausible_year`` are counted, but close nothing.
+    after ``last_plausible_year``, by default the current one, are counted but close nothing.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         grace: timedelta = timedelta(hours=24),
-        last_plausible_year: int = 2025,
+        last_plausible_year: int | None = None,
     ) -> None:
+        self.warehouse = warehouse
         self.grace = grace
         self.last_plausible_year = last_plausible_year
         self.closed_hours = warehouse.table("closed_hours")
@@ -82,7 +84,7 @@ class HourlyCloseOut:
 
     def _count_by_hour(self, batch: DataFrame, hours: DataFrame) -> DataFrame:
         """The hours of a batch, and whether ``hours`` had closed them before it came."""
-        is_plausible = F.year("started_at") <= self.last_plausible_year
+        is_plausible = F.year("started_at") <= (self.last_plausible_year or date.today().year)
         last_start = F.max(F.when(is_plausible, F.col("started_at"))).alias("last_start")
         was_closed = F.col("is_closed").eqNullSafe(True) | self._is_over(hours)
         return (
@@ -114,6 +116,8 @@ class HourlyCloseOut:
         newly_closed = self.closed_hours.unseen(closed, ["hour_start"])
         if not newly_closed.isEmpty():
             self.closed_hours.append(newly_closed)
+            compact(self.closed_hours, WRITES_PER_PARTITION)
+        self.warehouse.publish(self.closed_hours, self.late_trips)
 
     def _hours(self) -> DataFrame:
         return self._state.read_or_empty(StructType.fromDDL(_HOURS))

@@ -3,12 +3,16 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.session import ADAPTIVE_EXECUTION, session_settings
+from ridelake.storage.compaction import compact
 from ridelake.storage.table import StoredTable
 
+# A stream merges the files of a partition once more batches than this have added to it.
+WRITES_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -16,7 +20,7 @@ class StreamJob:
 
     After a stop Spark hands the last batch over again, so ``store_batch`` must be safe to repeat.
     ``progress_folder`` belongs to the stored tables: neither may be reset without the other.
-    ``publish`` is called when a run has ended, to point catalog views at what it stored.
+    ``publish`` is called after each batch, to point names at what has been stored.
     """
 
     rows: DataFrame
@@ -38,14 +42,30 @@ class StreamJob:
     def run(self, every: str | None = None) -> DataFrame:
         """Handle all input that has arrived since the last run, and return the stored result."""
         self.start(every).awaitTermination()
-        if self.publish:
-            self.publish()
         return self.read_result()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stream with state. Storing a batch has none.
         with session_settings(batch.sparkSession, {ADAPTIVE_EXECUTION: "true"}):
             self.store_batch(batch, batch_id)
+        if self.publish:
+            self.publish()
+
+
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """Settings for state that keeps growing, and belongs on the executors' disks, not their heaps.
+
+    A job's first run fixes the number of ``partitions`` of its state, by default at one per core.
+    """
+    store = "spark.sql.streaming.stateStore"
+    return {
+        f"{store}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+    }
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
@@ -57,3 +77,4 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch together with its number, unless the table already holds it."""
     if not holds_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
+    compact(table, WRITES_PER_PARTITION)

@@ -4,6 +4,8 @@ Files come days late and some clocks are years ahead, so a watermark would drop
 is set. The state is one row of sums per group, which grows with stations and time, not with trips.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,12 @@ from ridelake.schema import START_DATE
 from ridelake.stations.sightings import station_sightings, traffic_counts
 from ridelake.storage.scratch import spooling
 from ridelake.storage.warehouse import Warehouse
-from ridelake.streaming.job import StreamJob
+from ridelake.streaming.job import StreamJob, state_on_disk
 
 _WINDOW = ["station_id", "window_start"]
 
 # Each batch writes a file for every partition of the state, which is wasted on a few thousand rows.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
-# State that grows with every half hour belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def daily_figures(trips: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -48,6 +42,7 @@ def daily_figures(trips: DataFrame, warehouse: Warehouse) -> StreamJob:
         read_result=lambda: table.read_or_empty(figures.schema),
         output_mode="complete",
         settings=_SMALL_STATE,
+        publish=partial(warehouse.publish, table),
     )
 
 
@@ -66,6 +61,7 @@ def top_stations(trips: DataFrame, warehouse: Warehouse, k: int = 10) -> StreamJ
         read_result=lambda: table.read_or_empty(rank_stations(stations, k).schema),
         output_mode="complete",
         settings=_SMALL_STATE,
+        publish=partial(warehouse.publish, table),
     )
 
 
@@ -81,7 +77,6 @@ def station_demand(
     A batch brings the new totals of the windows that changed, and only their dates are rewritten.
     The first run fixes the number of ``state_partitions``, by default at one per core.
     """
-    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
     table = warehouse.table("live_station_demand", partition_by="window_date")
     windows = (
         station_sightings(trips, "seen_at")
@@ -112,5 +107,6 @@ def station_demand(
         store_batch,
         read_result=lambda: table.read_or_empty(windows.schema).drop("window_date"),
         output_mode="update",
-        settings={**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)},
+        settings=state_on_disk(warehouse.spark, state_partitions),
+        publish=partial(warehouse.publish, table),
     )

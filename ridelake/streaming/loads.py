@@ -3,17 +3,21 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.functions.coercion import type_records
 from ridelake.functions.times import with_start_date
-from ridelake.maintenance.rides import LOADED_COLUMNS, merge_rides
+from ridelake.maintenance.rides import LOAD_PRECEDENCE, LOADED_COLUMNS
 from ridelake.operators.joins import Lookup, join_on
+from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.plans.landing import land_deliveries
-from ridelake.plans.trip_table import publish_trip_table, trip_table
+from ridelake.plans.trip_table import MixedFeeds, trip_table
 from ridelake.schema import SOURCED_COLUMNS, START_DATE, TRIP_COLUMNS
+from ridelake.sources.folders import read_deliveries
 from ridelake.storage.landing import LandingZone
+from ridelake.storage.scratch import spooling
 from ridelake.storage.warehouse import Warehouse
-from ridelake.streaming.job import StreamJob, append_once
+from ridelake.streaming.job import StreamJob, append_once, state_on_disk
 
 _START = [START_DATE, "started_at"]
 
@@ -34,16 +38,35 @@ def files_to_landing(
     )
 
 
+def watch_folder(folder: str, warehouse: Warehouse) -> StreamJob:
+    """Run the landing job on a plain folder at every trigger, for new and for changed files.
+
+    The stream is only a clock. What has been handled is known from the delivery log.
+    """
+    spark = warehouse.spark
+    return StreamJob(
+        spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(),
+        warehouse.path("progress/watch_folder"),
+        store_batch=lambda *_: land_deliveries(read_deliveries(spark, folder), warehouse),
+        read_result=LandingZone(warehouse).read,
+    )
+
+
 def records_to_table(records: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Type text records and append them to the trip table exactly once."""
+    """Type text records and append them to the trip table exactly once.
+
+    They bypass the landing zone, so this job needs a warehouse whose table is not built from that.
+    """
     table = trip_table(warehouse)
+    if table.notes.get("loads") and "batch_id" not in table.notes:
+        raise MixedFeeds(f"{table.location} is built from the landing zone; stream files into that")
     trips = type_records(records).select(*SOURCED_COLUMNS, START_DATE)
     return StreamJob(
         trips,
         warehouse.path("progress/records_to_table"),
         store_batch=partial(append_once, table),
         read_result=lambda: table.read_or_empty(trips.schema),
-        publish=partial(publish_trip_table, warehouse),
+        publish=partial(warehouse.publish, table),
     )
 
 
@@ -57,29 +80,54 @@ def distinct_trips(trips: DataFrame, warehouse: Warehouse) -> StreamJob:
     table = warehouse.table("distinct_trips", partition_by=START_DATE)
     rows = with_start_date(trips.select(*TRIP_COLUMNS))
 
-    def store_batch(batch: DataFrame, _: int) -> None:
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
         first_sights = batch.distinct()
         if table.exists():
             starts = Lookup(batch.select(*_START).distinct(), _START)
             stored = starts.join(table.read(table.partitions_of(starts.table)), "left_semi")
             first_sights = join_on(first_sights, stored, batch.columns, "left_anti")
-        table.append(first_sights)
+        append_once(table, first_sights, batch_id)
 
     return StreamJob(
         rows,
         warehouse.path("progress/distinct_trips"),
         store_batch,
         read_result=lambda: table.read_or_empty(rows.schema).drop(START_DATE),
+        publish=partial(warehouse.publish, table),
     )
 
 
-def newest_rides(reloads: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Merge each batch of corrections into the table ``newest_rides``. The table is the state."""
+def newest_rides(
+    reloads: DataFrame, warehouse: Warehouse, state_partitions: int | None = None
+) -> StreamJob:
+    """Merge each batch of corrections into the table ``newest_rides``.
+
+    Keyed state holds each ride's newest row and the dates that it has been given. A batch therefore
+    knows where its rides are stored, and reads no other date of the table.
+    """
     table = warehouse.table("newest_rides", partition_by=START_DATE)
-    rows = reloads.select(*LOADED_COLUMNS)
+    rows = with_start_date(reloads.select(*LOADED_COLUMNS).dropna(subset="ride_id"))
+    # Inside a struct, a missing date is collected too.
+    dates = F.collect_set(F.struct(START_DATE)).alias("dates")
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        if not table.exists():
+            table.replace(with_start_date(batch.select(*LOADED_COLUMNS)))
+            return
+        with spooling(warehouse.spark) as spool:
+            changed = spool(batch)
+            table.replace_matches(
+                Lookup(changed.select("ride_id"), ["ride_id"]),
+                with_start_date(changed.select(*LOADED_COLUMNS)),
+                table.partitions_of(changed.select(F.inline("dates"))),
+            )
+
     return StreamJob(
-        rows,
+        greatest_row_per_key(rows, ["ride_id"], LOAD_PRECEDENCE, dates),
         warehouse.path("progress/newest_rides"),
-        store_batch=lambda batch, _: merge_rides(table, batch),
+        store_batch,
         read_result=lambda: table.read_or_empty(rows.schema).select(*LOADED_COLUMNS),
+        output_mode="update",
+        settings=state_on_disk(warehouse.spark, state_partitions),
+        publish=partial(warehouse.publish, table),
     )

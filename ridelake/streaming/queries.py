@@ -56,7 +56,7 @@ def stream_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hour's trip count once it is over, and count late trips apart."""
-    close_out = HourlyCloseOut(Warehouse.scratch(spark, "hourly_stream"))
+    close_out = HourlyCloseOut(Warehouse.scratch(spark, "hourly_stream"), last_plausible_year=2025)
     close_out.job(stream_input(spark, data_dir, "trips")).start().awaitTermination()
     close_out.end_of_input()
     return close_out.read()

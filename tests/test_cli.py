@@ -12,7 +12,15 @@ import pytest
 
 from ridelake.cli import main
 from ridelake.queries import QUERIES
-from tests.support.builders import at, csv_file, parquet_file, reloaded, write_inputs, zip_file
+from tests.support.builders import (
+    at,
+    csv_file,
+    parquet_file,
+    reloaded,
+    trip,
+    write_inputs,
+    zip_file,
+)
 
 DAY = date(2025, 1, 10)
 
@@ -72,9 +80,17 @@ def test_the_jobs_one_by_one(ridelake, incoming, root, tmp_path):
     assert ("total_trips", None, None, 0, 0.0) in ridelake("build-reports", root, *february)
 
     reloads = write_inputs(tmp_path, trip_reloads=[reloaded("a", 1, source_file="f.csv")])
-    assert ridelake("apply-reloads", reloads, root) == [(DAY, 3, 3, 1, 1, "rewritten")]
+    assert ridelake("apply-reloads", reloads, root) == [(DAY, 3, 3, 2, 2, "rewritten")]
     assert ridelake("update-table", root) == [(2, DAY, DAY)]
     assert ridelake("compact", root) == [(0, None, None)]
+    assert ridelake("build-table", root) == [(2, DAY, DAY)]
+
+    assert ridelake("build-mart", root) == [(2, DAY, DAY)]
+    assert ("stations", 2) in ridelake("build-catalog", root)
+    query = "SELECT count(*) AS n FROM other.mart_rides JOIN other.rides USING (ride_id)"
+    assert ridelake("sql", root, query, "--database", "other") == [(2,)]
+    assert ridelake("expire", root) == []
+    assert {state for _, state in ridelake("expire", root, "--min-age-days", 0)} == {"unused"}
 
 
 def test_audit_and_catch_up(ridelake, incoming, root):
@@ -92,7 +108,7 @@ def test_audit_and_catch_up(ridelake, incoming, root):
 
 def test_a_watched_folder(ridelake, incoming, root):
     assert ridelake("watch", incoming, root) == [(1, DAY, DAY)]
-    (incoming / "second file.csv").write_bytes(csv_file("d", "e"))
+    (incoming / "_second file.csv").write_bytes(csv_file("d", "e"))
     for command in ("watch", "watch", "land-files"):
         assert ridelake(command, incoming, root) == [(3, DAY, DAY)]
     assert ridelake("compact-landing", root) == [(3, DAY, DAY)]
@@ -119,6 +135,12 @@ def test_following_a_stream(ridelake, odd_dir, root):
     assert ridelake("follow", "top-stations", odd_dir, root) == first
 
 
+def test_closing_hours(ridelake, root, tmp_path):
+    data_dir = write_inputs(tmp_path, trips=[trip("a", "2090-01-01"), trip("b", "2090-01-05")])
+    assert len(ridelake("close-hours", data_dir, root, "--last-year", 2090)) == 1
+    assert len(ridelake("close-hours", data_dir, root, "--final")) == 2
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -10,7 +10,7 @@ from ridelake.plans import landing
 from ridelake.sources.csv_parts import cut_stream
 from ridelake.sources.tables import read_input
 from tests.support import plain_files
-from tests.support.builders import csv_file, delivery, frame
+from tests.support.builders import csv_file, delivery, download, frame, zip_file
 from tests.support.compare import assert_same_rows, input_rows
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -61,6 +61,42 @@ def test_members_are_landed_in_parts(spark, odd_dir, warehouse):
     assert_same_rows(zone.read(), plain_files.landed_rows(members))
 
 
+def test_members_get_the_verdicts_and_rows_of_plain_files(spark, jumbled_dir, warehouse):
+    rows = input_rows(jumbled_dir, "trip_files")
+    downloads = [
+        download(row["delivery_id"], "a.zip", zip_file((row["file_path"], row["content"])))
+        | {"fetched_at": row["delivered_at"]}
+        for row in rows
+    ]
+    zone = landing.land_archives(frame(spark, "trip_archives", downloads), warehouse, part_bytes=4)
+    assert_same_rows(zone.read(), plain_files.landed_rows(rows))
+    logged = landing.delivery_log(warehouse).read().select("delivery_id", "reason")
+    verdicts = [(row["delivery_id"], file.reason) for row, file in plain_files.trip_files(rows)]
+    assert sorted(logged.collect()) == sorted(verdicts)
+
+
+def test_a_large_broken_member_leaves_the_earlier_rows(spark, warehouse):
+    # A made-up reissue: 6 MB of good records, a quote that is never closed, and 10 MB more.
+    records = b"x" * 999 + b"\n"
+    broken = b"ride_id\n" + records * 6_000 + b'"' + records * 10_000
+    downloads = [
+        download(1, "a.zip", zip_file(("jan.csv", csv_file("a", "b", "c"))), "2025-01-01"),
+        download(2, "a.zip", zip_file(("jan.csv", broken)), "2025-01-02"),
+    ]
+    zone = landing.land_archives(frame(spark, "trip_archives", downloads), warehouse)
+    assert sorted(row.ride_id for row in zone.read().collect()) == ["a", "b", "c"]
+    logged = landing.delivery_log(warehouse).read().select("delivery_id", "reason")
+    assert sorted(logged.collect()) == [(1, None), (2, "open_quote")]
+
+
+@pytest.mark.parametrize("tail", [b"", "é".encode() * 99, b"\xff", "é".encode()[:1], b'""' * 99])
+def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(tail):
+    content = b'a,b\n1,2\n3,"' + b"x\n" * 5000 + tail
+    parts = parts_of(content, part_bytes=51)
+    assert max(map(len, parts)) < 200
+    assert plain_files.read_csv(parts[-1]).reason == plain_files.read_csv(content).reason
+
+
 def test_a_fault_in_any_part_rejects_the_whole_file(spark, warehouse):
     # Made-up files that are broken on purpose, far from their start.
     good = b"1,x\n" * 50

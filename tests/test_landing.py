@@ -10,7 +10,7 @@ import pytest
 from ridelake.plans import landing
 from ridelake.plans import queries as plans
 from ridelake.plans.catchup import catch_up
-from ridelake.session import session_settings
+from ridelake.quality import deliveries as audits
 from ridelake.sources.folders import read_deliveries
 from ridelake.sources.tables import read_input
 from ridelake.storage.landing import LandingZone
@@ -148,6 +148,38 @@ def test_a_plain_folder_is_landed_and_followed(spark, warehouse, tmp_path):
     assert rides_by_file(land()) == [("a (1).csv", "first"), ("b.csv", "first")]
     put("b.csv", "again", modified=2_000)
     assert rides_by_file(land()) == [("a (1).csv", "first"), ("b.csv", "again")]
+    for ride_id, modified in [("with an older time", 500), ("again", 2_000), ("first", 1_000)]:
+        put("b.csv", ride_id, modified)
+        assert rides_by_file(land()) == [("a (1).csv", "first"), ("b.csv", ride_id)]
+    assert landing.delivery_log(warehouse).read().count() == 4
+
+
+def test_no_file_of_a_folder_is_hidden(spark, warehouse, tmp_path, monkeypatch):
+    folder, names = tmp_path / "_work", ["a.csv", "_b.csv", ".c.csv", "50% {d}#?.csv"]
+    folder.mkdir()
+    # The last file is made up to be rejected.
+    contents = {**{name: csv_file(name) for name in names}, "empty.csv": b"", "bad.csv": b"\xff" * 25}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    listed = read_deliveries(spark, str(folder))
+
+    assert rides_by_file(landing.land_deliveries(listed, warehouse, 40)) == sorted(zip(names, names))
+    audit = audits.audit_deliveries(listed, warehouse).read().select("file_path", "reason")
+    rejected = {"empty.csv": "empty_file", "bad.csv": "encoding"}
+    assert dict(audit.collect()) == dict.fromkeys(names) | rejected
+
+    monkeypatch.setattr(audits, "PART_BYTES", 10)
+    kept = audits.quarantine_files(listed, warehouse).read().orderBy("file_path", "part_no").collect()
+    assert [len(row.content) for row in kept] == [10, 10, 5, 0]
+
+
+def test_the_number_of_loads_in_use_stays_bounded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(landing, "_MOST_LOADS", 2)
+    for number in range(5):
+        rows = frame(spark, "trip_files", [delivery(number, f"{number}.csv", csv_file("x"))])
+        zone = landing.land_deliveries(rows, warehouse)
+        assert len(zone.load_ids()) <= 2
+    assert rides_by_file(zone) == [(f"{number}.csv", "x") for number in range(5)]
 
 
 def test_files_of_earlier_runs_are_not_opened_again(spark, warehouse, tmp_path, either_join):
@@ -158,9 +190,9 @@ def test_files_of_earlier_runs_are_not_opened_again(spark, warehouse, tmp_path,
     landing.land_deliveries(read_deliveries(spark, str(old.parent)), warehouse)
 
     new.write_bytes(csv_file("new"))
-    refuse_the_old_file = {"spark.sql.sources.binaryFile.maxLength": str(new.stat().st_size)}
-    with session_settings(spark, refuse_the_old_file):
-        zone = landing.land_deliveries(read_deliveries(spark, str(old.parent)), warehouse)
+    listed = read_deliveries(spark, str(old.parent))
+    old.unlink()
+    zone = landing.land_deliveries(listed, warehouse)
     assert zone.read().count() == 51
 
 

@@ -9,11 +9,13 @@ from ridelake.maintenance.partitions import apply_reissued_files, update_from_la
 from ridelake.plans.landing import land_deliveries, land_typed_files
 from ridelake.plans.trip_table import rebuild_from_landing, replace_trip_table
 from ridelake.quality.reconciliation import reconcile_files
+from ridelake.quality.rules import separate_trips
 from ridelake.schema import START_DATE
 from ridelake.sources.tables import read_input
 from ridelake.sql_files import load_sql
+from ridelake.stations.identity import repair_station_ids
 from tests.support.builders import csv_file, delivery, frame, trip
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import Stopped, stop_before_publishing
 
 
@@ -46,7 +48,7 @@ def test_rows_without_id_are_set_aside(trips, warehouse):
 def test_loads_can_be_merged_in_any_order_and_again(trips, reloads, odd_dir, warehouse):
     table = rides.create_ride_table(trips, warehouse)
     files_before = set(table.read().inputFiles())
-    with stop_before_publishing("rides"), pytest.raises(Stopped):
+    with stop_before_publishing(table.name), pytest.raises(Stopped):
         rides.merge_loads(reloads, warehouse)
     assert set(table.read().inputFiles()) == files_before
 
@@ -79,6 +81,13 @@ def test_only_touched_partitions_are_rewritten(trips, reloads, odd_dir, warehous
         assert_matches_sql(stored, load_sql("plans", "refreshed_trips"), odd_dir)
 
 
+def test_an_older_reissue_never_replaces_a_newer_one(trips, reloads, odd_dir, warehouse):
+    table = replace_trip_table(trips, warehouse)
+    for load in newest_first_then_all(reloads)[:2]:
+        apply_reissued_files(load, warehouse)
+    assert_matches_sql(table.read(), load_sql("plans", "refreshed_trips"), odd_dir)
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_an_update_from_the_landing_zone_equals_a_rebuild(
     trips, reloads, odd_dir, warehouse, clustered
@@ -142,3 +151,21 @@ def test_reconciliation_notices_changes_that_keep_the_row_count(spark):
         "new": "missing",
         "gone": "orphaned",
     }
+
+
+def test_trips_are_stored_with_repaired_ids(spark, warehouse):
+    def rides(*routes: tuple[str, str | None]) -> list[dict]:
+        return [trip("x", start_station_id=start, end_station_id=end) for start, end in routes]
+
+    damaged = rides(("4410.10", "0042"), ("0042", "4410.10"), ("4410.1", "42.0"), ("QV1", None))
+    repair_station_ids(frame(spark, "trips", damaged), warehouse)
+    repaired = rides(("4410.10", "0042"), ("0042", "4410.10"), ("4410.10", "0042"), ("QV1", None))
+    assert_same_rows(warehouse.view("repaired_trips"), repaired)
+
+
+def test_clean_and_quarantined_trips_are_stored_apart(spark, warehouse):
+    good, bad = trip("good"), trip("bad", minutes=-1, member_casual="guest")
+    separate_trips(frame(spark, "trips", [good, bad]), warehouse)
+    failed = {"failed_rules": ["bad_duration", "unknown_rider_type"], "verdict": "quarantined"}
+    assert_same_rows(warehouse.view("clean_trips"), [good | {"failed_rules": [], "verdict": "clean"}])
+    assert_same_rows(warehouse.view("quarantined_trips"), [bad | failed])

@@ -17,6 +17,8 @@ SQL_FILES = {
     plans.refresh_after_reload: ("plans", "refreshed_trips"),
     plans.analysis_period_trips: ("plans", "analysis_period_trips"),
     plans.clustered_trip_table: ("plans", "station_days"),
+    plans.live_external_table: ("plans", "files_after_each_load"),
+    plans.expire_replaced_data: ("plans", "stored_rows_around_expiry"),
     quality.coercion_loss_report: ("quality", "coercion_losses"),
     quality.column_profile: ("quality", "column_profile"),
     quality.validate_trips: ("quality", "rule_failures"),

@@ -2,14 +2,19 @@
 
 import io
 import re
+import zipfile
 from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
-from ridelake.plans.trip_table import replace_trip_table
+from ridelake.plans.trip_table import rebuild_from_objects, replace_trip_table
 from ridelake.queries import QUERIES
+from ridelake.sources import archives
+from ridelake.sources.csv_parts import cut_stream
 from ridelake.sources.tables import read_input
+from tests.support.builders import csv_file, zip_file
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -67,3 +72,29 @@ def test_a_report_on_the_trip_table_prunes_dates(spark, odd_dir, warehouse):
     replace_trip_table(read_input(spark, odd_dir, "trips"), warehouse)
     plan = plan_of(QUERIES["total_trips"](spark, warehouse.root))
     assert re.search(r"PartitionFilters: .*started_at_date.* >= 2024-12-30", plan)
+
+
+def test_rides_are_shuffled_once_for_the_medians_of_ordinary_routes(spark, odd_dir):
+    operators = operators_in(QUERIES["same_route_efficiency"](spark, odd_dir))
+    assert operators[: operators.index("ObjectHashAggregate")].count("Exchange") == 1
+    assert operators.count("Scan") == 1 and "Window" not in operators
+
+
+def test_landed_objects_are_read_once(spark, odd_dir, warehouse):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    objects = read_input(spark, odd_dir, "landing_objects")
+    rebuild_from_objects(objects.mapInArrow(counted, objects.schema), warehouse)
+    assert n_read.value == objects.count()
+
+
+def test_members_are_inflated_once_for_landing():
+    archive = io.BytesIO(zip_file(("a.csv", csv_file("a")), ("notes.txt", b"text")))
+    with mock.patch.object(zipfile, "ZipExtFile", wraps=zipfile.ZipExtFile) as inflater:
+        entries = list(archives._streamed_entries(archive, r".*\.csv", cut_stream))
+    assert (len(entries), inflater.call_count) == (2, 2)

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ridelake.operators.joins import Lookup
-from ridelake.session import ADAPTIVE_EXECUTION, run_together, session_settings
+from ridelake.session import (
+    ADAPTIVE_EXECUTION,
+    adopt,
+    run_together,
+    separate_session,
+    session_settings,
+)
 from ridelake.storage import files
 from ridelake.storage.compaction import compact
 from ridelake.storage.scratch import new_folder, spooling
@@ -42,7 +48,7 @@ def test_append_replace_and_drop_partitions(table):
     touched = table.partitions_of(numbers(table, (1, 0), (None, 0)))
     table.replace_partitions(numbers(table, (1, 12)), touched)
     assert_holds(table, (1, 12), (2, 20), (3, 31))
-    assert table.unused_folders() == []
+    assert {name.rpartition("=")[2] for name in table.unused_folders()} == touched
 
     table.replace(numbers(table, (None, 40)))
     assert_holds(table, (None, 40))
@@ -145,6 +151,15 @@ def test_session_settings_are_restored(spark):
     assert [spark.conf.get(key, None) for key in keys] == before
 
 
+def test_a_separate_session_inherits_settings_and_keeps_its_own(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        other = separate_session(spark, {ADAPTIVE_EXECUTION: "false"})
+    assert other.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert [session.conf.get(ADAPTIVE_EXECUTION) for session in (other, spark)] == ["false", "true"]
+    rows = adopt(spark, other.range(3))
+    assert (rows.sparkSession, rows.count()) == (spark, 3)
+
+
 def test_steps_that_run_together_all_end_before_an_error_is_raised(spark, table):
     def fail() -> None:
         raise Stopped

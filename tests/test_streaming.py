@@ -8,14 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from ridelake.plans.landing import land_typed_files
+from ridelake.plans.trip_table import MixedFeeds, rebuild_from_landing, trip_table
 from ridelake.sources.tables import stream_input
 from ridelake.sql_files import load_sql
+from ridelake.streaming import job as stream_job
 from ridelake.streaming import live_figures, loads
 from ridelake.streaming import queries as streaming
 from ridelake.streaming.close_out import HourlyCloseOut
 from ridelake.streaming.job import StreamJob
 from tests.support import plain_files
-from tests.support.builders import add_input_file, at, trip
+from tests.support.builders import add_input_file, at, frame, reloaded, trip
 from tests.support.compare import (
     assert_matches_sql,
     assert_same_rows,
@@ -67,6 +70,45 @@ def test_interrupted_stream_equals_one_batch(feed, odd_dir, warehouse, make_job,
 def test_appended_trips_show_in_the_catalog_after_a_run(spark, odd_dir, warehouse):
     loads.records_to_table(stream_input(spark, odd_dir, "trip_records"), warehouse).run()
     assert_matches_sql(warehouse.view("trips"), load_sql("streaming", "appended_trips"), odd_dir)
+    with pytest.raises(MixedFeeds):
+        rebuild_from_landing(warehouse)
+
+
+def test_records_are_not_streamed_into_a_table_that_is_rebuilt(spark, odd_dir, warehouse):
+    land_typed_files(frame(spark, "trips", [trip("landed")]), warehouse)
+    rebuild_from_landing(warehouse)
+    with pytest.raises(MixedFeeds):
+        loads.records_to_table(stream_input(spark, odd_dir, "trip_records"), warehouse)
+
+
+def test_a_running_stream_publishes_and_compacts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "WRITES_PER_PARTITION", 3)
+    for number in range(12):
+        add_input_file(tmp_path / "input", "trip_records", [{"ride_id": str(number)}])
+    records = stream_input(spark, str(tmp_path / "input"), "trip_records", files_per_batch=1)
+    running = loads.records_to_table(records, warehouse).start(every="0 seconds")
+    try:
+        running.processAllAvailable()
+        assert warehouse.view("trips").count() == 12
+    finally:
+        running.stop()
+    assert trip_table(warehouse).writes_per_partition().total() <= 3
+
+
+def test_a_correction_reads_only_the_dates_of_its_ride(spark, warehouse, tmp_path):
+    def arrive(*rows: dict) -> None:
+        add_input_file(tmp_path / "input", "trip_reloads", list(rows))
+        reloads = stream_input(spark, str(tmp_path / "input"), "trip_reloads")
+        loads.newest_rides(reloads, warehouse, state_partitions=2).run()
+
+    arrive(reloaded("moved", 1, start="2025-01-01"), reloaded("other", 1, start="2025-01-20"))
+    [other] = (path for path in stored_files(warehouse.root) if path.match("*-01-20/part*"))
+    content = other.read_bytes()
+    other.write_bytes(b"made unreadable for the test")
+    arrive(reloaded("moved", 2, start="2025-01-02"))
+    other.write_bytes(content)
+    starts = warehouse.view("newest_rides").select("ride_id", "started_at").collect()
+    assert sorted(starts) == [("moved", at("2025-01-02")), ("other", at("2025-01-20"))]
 
 
 def test_repeats_are_recognized_after_a_restart(feed, odd_dir, warehouse):
@@ -102,7 +144,7 @@ def test_every_dated_trip_is_counted_in_its_hour(spark, any_data_dir):
 
 
 def test_hours_close_a_day_after_their_end_and_never_change(spark, warehouse, tmp_path):
-    close_out = HourlyCloseOut(warehouse)
+    close_out = HourlyCloseOut(warehouse, last_plausible_year=2025)
 
     def arrive(*starts: str) -> StreamJob:
         add_input_file(tmp_path / "input", "trips", [trip(start, start) for start in starts])

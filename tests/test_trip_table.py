@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ridelake.functions.times import DurationLimits, Period
 from ridelake.plans import models, trip_table
@@ -98,10 +99,10 @@ def test_models_replace_those_of_an_earlier_run(spark, odd_dir, warehouse):
         assert_matches_sql(warehouse.view(name), load_sql("reports", name), odd_dir)
 
 
-def test_models_take_a_period_and_limits_and_can_store_the_staging_model(spark, warehouse):
+def test_models_take_a_period_and_limits_and_publish_the_staging_model(spark, warehouse):
     trips = frame(spark, "trips", [trip("winter"), trip("summer", "2025-07-01", minutes=50)] * 2)
     july = Period(date(2025, 7, 1), date(2025, 7, 31))
-    models.build_models(trips, warehouse, july, DurationLimits(15, 60), store_staging=True)
+    models.build_models(trips, warehouse, july, DurationLimits(15, 60))
     assert warehouse.view("total_trips").collect() == [(2, 1)]
     classes = warehouse.view(models.STAGING_MODEL).select("ride_id", "duration_class")
     assert dict(classes.collect()) == {"winter": "short", "summer": "medium"}
@@ -113,6 +114,22 @@ def test_no_report_is_built_on_a_failed_staging_model(spark, warehouse):
     assert not stored_files(warehouse.root)
 
 
+def test_a_failed_rebuild_leaves_all_six_earlier_reports(spark, warehouse):
+    def trips_per_report() -> set[int]:
+        return {warehouse.view(name).first().trips for name in models.REPORTS}
+
+    models.build_models(frame(spark, "trips", [trip("earlier")]), warehouse)
+    later = frame(spark, "trips", [trip("a"), trip("b")]).repartition(1)
+    failing = later.withColumn("end_lat", F.raise_error("made-up fault").cast("double"))
+    with pytest.raises(Exception, match="made-up fault"):
+        models.build_models(failing, warehouse)
+    assert trips_per_report() == {1} == {warehouse.view(models.STAGING_MODEL).count()}
+
+    with stop_before_publishing("daily_trips"), pytest.raises(Stopped):
+        models.build_models(later, warehouse)
+    assert trips_per_report() == {1}
+
+
 def test_archives_to_reports(spark, any_data_dir, tmp_path):
     deliveries = plain_files.members_as_deliveries(input_rows(any_data_dir, "trip_archives"))
     landed = plain_files.landed_rows(deliveries)
