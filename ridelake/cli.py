@@ -61,7 +61,7 @@ _PARAMETERS = {
     "min_age_days": {"default": 7.0, "type": float, "help": "time since replacement (%(default)s)"},
     "dry_run": {"default": False, "action": "store_true", "help": "only report, and write nothing"},
     "last_year": {"default": None, "type": int, "help": "later starts close no hour (this year)"},
-    "final": {"default": False, "action": "store_true", "help": "no input follows: close all hours"},
+    "final": {"default": False, "action": "store_true", "help": "no more input: close all hours"},
     "first_day": _day("start of the analysis period (%(default)s)", ANALYSIS_PERIOD.first_day),
     "last_day": _day("end of the analysis period (%(default)s)", ANALYSIS_PERIOD.last_day),
     "since": _day("the day of the very first run (%(default)s)", FIRST_RUN_DATE),

@@ -2,7 +2,7 @@
 
 Weather moves all stations together, so a station's share of a day's trips is far steadier than its
 count. A prediction is the network's usual volume on that weekday, times the station's share.
-Both are learned from the whole history, in which a day's weight halves with every three weeks of age.
+Both are learned from the whole history, in which a day's weight halves every three weeks.
 """
 
 from datetime import date, timedelta

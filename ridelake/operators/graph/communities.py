@@ -49,7 +49,7 @@ def _merge_levels(links: DataFrame, min_gain: float, join: Join, spool: Spool) -
 def _move_nodes(links: DataFrame, total: float, min_gain: float, join: Join) -> DataFrame:
     """Start with every node alone, and let all choose their best community until that settles.
 
-    An edge weighs its share of the degree of the node that it leads to; loops tell that node nothing.
+    An edge weighs its share of the degree of the node that it leads to, and a loop nothing.
     """
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     degrees = checkpoint(degrees)

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` and ``median`` gather all different values of a group in one task. Here that
 is done for ordinary groups only, in a single shuffle. For a heavy group, a first pass counts the
-values in narrow bins, which tells in which bins the wanted places fall, and a second pass looks only
-at the values of those bins. Both ways give the same result.
+values in narrow bins, which tells in which bins the wanted places fall, and a second pass looks
+only at the values of those bins. Both ways give the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -42,9 +42,9 @@ def exact_quantiles(
     if heavy_keys.isEmpty():
         return _by_sorting(values, keys, places)
     heavy = Lookup(heavy_keys, keys)
-    binned = heavy.join(values, "left_semi").withColumn("_bin", F.floor(F.col("_value") / bin_width))
+    binned = values.withColumn("_bin", F.floor(F.col("_value") / bin_width))
     return _by_sorting(heavy.join(values, "left_anti"), keys, places).union(
-        _by_bins(binned, keys, places)
+        _by_bins(heavy.join(binned, "left_semi"), keys, places)
     )
 
 

@@ -73,5 +73,5 @@ def _with_usual_names(rides: DataFrame, stations: DataFrame) -> DataFrame:
     names = Lookup(stations.select("station_id", "station_name"), ["station_id"])
     for end in ("start", "end"):
         named = names.join(rides.withColumn("station_id", F.col(f"{end}_station_id")), "left")
-        rides = named.withColumn(f"{end}_station_name", F.col("station_name")).select(*rides.columns)
+        rides = named.withColumn(f"{end}_station_name", named.station_name).select(*rides.columns)
     return rides

@@ -137,7 +137,7 @@ def expire_replaced_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all models before and after the reissues, and count what a new session finds by name."""
+    """Build all models before and after the reissues, and count them by name in a new session."""
     warehouse, found = Warehouse.scratch(spark, "catalog"), []
     for load in ("trips", "trip_reloads"):
         landing.land_typed_files(read_input(spark, data_dir, load), warehouse)

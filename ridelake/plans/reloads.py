@@ -1,4 +1,4 @@
-"""A warehouse's history as three loads: the first files, then their early and their late reissues."""
+"""A warehouse's history as three loads: the first files, then their early and late reissues."""
 
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce

@@ -42,8 +42,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def separate_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A new session with the settings of ``spark``, and further ones that do not affect its jobs."""
+def separate_session(
+    spark: SparkSession, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A new session with the settings of ``spark``, and with others of its own."""
     session = spark.newSession()
     known = session.conf.getAll
     for key, value in {**spark.conf.getAll, **(settings or {})}.items():

@@ -86,5 +86,5 @@ def assign_undocked_rides(
     """
     position = ["start_lat", "start_lng"]
     undocked = trips.where(valid_position(*position) & F.col("start_station_id").isNull())
-    nearest = nearest_start_stations(trips, radius_m, tie_m)
-    return join_lookup(undocked.select("ride_id", "started_at", *position), nearest, position, "left")
+    rides = undocked.select("ride_id", "started_at", *position)
+    return join_lookup(rides, nearest_start_stations(trips, radius_m, tie_m), position, "left")

@@ -84,8 +84,10 @@ class StoredTable:
         """The latest value of each note that a write has stored."""
         return self._current().notes
 
-    def read(self, partitions: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
-        """The table or some partitions, now or ``as_of`` a version. Later writes do not affect it."""
+    def read(
+        self, partitions: Collection[str] | None = None, as_of: int | None = None
+    ) -> DataFrame:
+        """The table or some partitions, now or ``as_of`` a version, whatever is written later."""
         version = self._written() if as_of is None else self._version(as_of)
         schema = StructType.fromJson(version.schema)
         paths = [f"{self.location}/{folder}" for folder in version.folders_of(partitions)]

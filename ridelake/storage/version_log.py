@@ -1,4 +1,4 @@
-"""A small record that changes in single steps: numbered JSON files, of which the last is in force."""
+"""A small record that changes in single steps: numbered JSON files, of which the last counts."""
 
 import json
 import re

@@ -157,20 +157,22 @@ def test_a_plain_folder_is_landed_and_followed(spark, warehouse, tmp_path):
 def test_no_file_of_a_folder_is_hidden(spark, warehouse, tmp_path, monkeypatch):
     folder, names = tmp_path / "_work", ["a.csv", "_b.csv", ".c.csv", "50% {d}#?.csv"]
     folder.mkdir()
-    # The last file is made up to be rejected.
-    contents = {**{name: csv_file(name) for name in names}, "empty.csv": b"", "bad.csv": b"\xff" * 25}
+    # These two files are made up to be rejected.
+    contents = {"empty.csv": b"", "bad.csv": b"\xff" * 25}
+    contents |= {name: csv_file(name) for name in names}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     listed = read_deliveries(spark, str(folder))
 
-    assert rides_by_file(landing.land_deliveries(listed, warehouse, 40)) == sorted(zip(names, names))
+    zone = landing.land_deliveries(listed, warehouse, part_bytes=40)
+    assert rides_by_file(zone) == sorted(zip(names, names))
     audit = audits.audit_deliveries(listed, warehouse).read().select("file_path", "reason")
     rejected = {"empty.csv": "empty_file", "bad.csv": "encoding"}
     assert dict(audit.collect()) == dict.fromkeys(names) | rejected
 
     monkeypatch.setattr(audits, "PART_BYTES", 10)
-    kept = audits.quarantine_files(listed, warehouse).read().orderBy("file_path", "part_no").collect()
-    assert [len(row.content) for row in kept] == [10, 10, 5, 0]
+    kept = audits.quarantine_files(listed, warehouse).read().orderBy("file_path", "part_no")
+    assert [len(row.content) for row in kept.collect()] == [10, 10, 5, 0]
 
 
 def test_the_number_of_loads_in_use_stays_bounded(spark, warehouse, monkeypatch):

@@ -167,5 +167,6 @@ def test_clean_and_quarantined_trips_are_stored_apart(spark, warehouse):
     good, bad = trip("good"), trip("bad", minutes=-1, member_casual="guest")
     separate_trips(frame(spark, "trips", [good, bad]), warehouse)
     failed = {"failed_rules": ["bad_duration", "unknown_rider_type"], "verdict": "quarantined"}
-    assert_same_rows(warehouse.view("clean_trips"), [good | {"failed_rules": [], "verdict": "clean"}])
+    passed = {"failed_rules": [], "verdict": "clean"}
+    assert_same_rows(warehouse.view("clean_trips"), [good | passed])
     assert_same_rows(warehouse.view("quarantined_trips"), [bad | failed])
