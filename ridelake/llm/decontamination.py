@@ -138,7 +138,8 @@ def _words_of(texts: Ragged) -> Words:
 def _normalised(words: Words) -> Iterator[str]:
     """Each text's words between single blanks, with one character for each byte."""
     lists = pa.ListArray.from_arrays(pa.array(words.offsets, pa.int32()), words.spellings)
-    return (f" {joined.decode('latin-1')} " for joined in python_values(pc.binary_join(lists, b" ")))
+    for joined in python_values(pc.binary_join(lists, b" ")):
+        yield f" {joined.decode('latin-1')} "
 
 
 def _scan(batch: pa.RecordBatch, matcher: _Matcher) -> Columns:

@@ -139,10 +139,10 @@ class RobustModels:
             def cell(value: Column, index: Column) -> Column:
                 column = index % size
                 row_start = index - column
-                from_pivot_row = F.when(column == k, 1.0).otherwise(matrix[k * size + column]) / pivot
+                scaled = F.when(column == k, 1.0).otherwise(matrix[k * size + column]) / pivot
                 own = F.when(column == k, 0.0).otherwise(value)
-                reduced = own - matrix[row_start + k] * from_pivot_row
-                return F.when(row_start == k * size, from_pivot_row).otherwise(reduced)
+                reduced = own - matrix[row_start + k] * scaled
+                return F.when(row_start == k * size, scaled).otherwise(reduced)
 
             log_det = state["log_det"] + F.log(pivot)
             return F.struct(F.transform(matrix, cell).alias("matrix"), log_det.alias("log_det"))

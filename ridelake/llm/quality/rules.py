@@ -73,9 +73,7 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     limit = chi_square.quantile(1 - rules.outlier_chance, len(_FEATURES))
 
     with workspace(documents.sparkSession) as work:
-        counted = work.store(texts.select("doc_id", "lang", "source", text_key(), "text").select(
-            "doc_id", *_IDENTITY, counts
-        ))
+        counted = work.store(texts.select("*", text_key()).select("doc_id", *_IDENTITY, counts))
         peers = work.store(counted.where(~base_failed).select(*_IDENTITY, features).distinct())
         groups = Lookup(_peer_groups(peers, rules.min_peers, work), ["lang", "source"])
         models = RobustModels(

@@ -73,8 +73,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items of which each document holds ten consecutive words."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).select(
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(*tables).select(
         *("doc_id", "n_words", "n_hit"),
         _count("item_ids", "items"),
         _sha256(F.concat_ws(",", "item_ids"), "items"),

@@ -60,8 +60,8 @@ def _insert_columns(strings: Ragged, file_system: FileSystem, folder: str) -> np
     n_beginning_with[0] = len(ends)
 
     nothing = np.zeros(len(ends), np.int32)
-    column = _Column(_entries(strings.values[ends - 1], nothing, ends), np.arange(len(ends)), nothing)
-    step = 0
+    empty_suffixes = _entries(strings.values[ends - 1], nothing, ends)
+    column, step = _Column(empty_suffixes, np.arange(len(ends)), nothing), 0
     file_system.open_output_stream(f"{folder}/{step}").close()
     while len(column.entries):
         counts = np.bincount(column.entries["before"], minlength=len(n_beginning_with))
@@ -141,7 +141,8 @@ class _Notes:
         places, symbols = np.concatenate(self._places), np.concatenate(self._symbols)
         growing = column.entries["before"] != START
         remainders = np.full(len(places), -1)
-        remainders[np.searchsorted(places, column.places[growing])] = column.entries["suffix"][growing]
+        their_notes = np.searchsorted(places, column.places[growing])
+        remainders[their_notes] = column.entries["suffix"][growing]
 
         by_symbol = np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols)))
         symbols, notes = by_symbol >> 32, by_symbol & 0xFFFFFFFF

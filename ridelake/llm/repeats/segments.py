@@ -98,8 +98,8 @@ class Windows:
         starts = anchors - np.minimum(high, largest[rows])
         ends = anchors - np.maximum(low, smallest[rows]) + self.size
         seeds = batch["key"].to_numpy().view(np.uint64)[rows] ^ low.astype(np.uint64)
-        shared = zip((anchors - low).tolist(), (anchors - high + self.size).tolist(), seeds.tolist())
-        keys = [xxhash.xxh3_64_intdigest(symbols.values[a:b], seed) for a, b, seed in shared]
+        cores = zip((anchors - low).tolist(), (anchors - high + self.size).tolist(), seeds.tolist())
+        keys = [xxhash.xxh3_64_intdigest(symbols.values[a:b], seed) for a, b, seed in cores]
 
         content = texts.values.tobytes()
         byte_ranges = zip(*(edges.tolist() for edges in units.byte_ranges(starts, ends)))

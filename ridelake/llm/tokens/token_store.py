@@ -53,7 +53,8 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_path: str, en
             file.write(table)
 
         write = partial(_write_frames, uri=uri, table_content=table)
-        written = work.store(map_partitions(plain.drop("seen_ids", "seen_counts"), write, _LOCATIONS))
+        frames = plain.select("frame", "doc_ids", "lengths", "ids")
+        written = work.store(map_partitions(frames, write, _LOCATIONS))
         index = with_totals_before(written, "frame", {"start": "n_tokens"}).fillna(0, "start")
         index.write.parquet(f"{folder}/{task_files.INDEX}")
 
@@ -116,8 +117,9 @@ def _write_frames(
 ) -> Iterator[Columns]:
     """One file for each run of consecutive frames."""
     table, expected = FrequencyTable.from_bytes(table_content), None
+    rows = (row for batch in batches for row in zip(*batch.columns))
     with ExitStack() as open_file:
-        for frame, doc_ids, lengths, ids in (row for batch in batches for row in zip(*batch.columns)):
+        for frame, doc_ids, lengths, ids in rows:
             frame, lengths, ids = frame.as_py(), lengths.values.to_numpy(), ids.as_buffer()
             if frame != expected:
                 open_file.close()

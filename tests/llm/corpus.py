@@ -16,9 +16,9 @@ CLASHING_COLUMNS = dict.fromkeys(
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _EXTRAS = dict.fromkeys(CLASHING_COLUMNS, _TEXT)
 SCHEMAS = {
-    "documents": {"doc_id": _NUMBER, "text": _TEXT, "lang": _TEXT, "source": _TEXT, "n_chars": _NUMBER},
-    "benchmark": {"item_id": _NUMBER, "text": _TEXT},
-    "pages": {"page_id": _NUMBER, "url": _TEXT, "html": _TEXT},
+    "documents": dict(doc_id=_NUMBER, text=_TEXT, lang=_TEXT, source=_TEXT, n_chars=_NUMBER),
+    "benchmark": dict(item_id=_NUMBER, text=_TEXT),
+    "pages": dict(page_id=_NUMBER, url=_TEXT, html=_TEXT),
 }
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu ñe ön ça".split()
 
@@ -34,8 +34,7 @@ def prose(seed: int, count: int = 90) -> str:
 
 def documents(*texts: str | None, **columns) -> list[dict]:
     return [
-        {"doc_id": number, "text": text, "lang": "xx", "source": "s", "n_chars": text and len(text) or 0}
-        | columns
+        dict(doc_id=number, text=text, lang="xx", source="s", n_chars=len(text or "")) | columns
         for number, text in enumerate(texts)
     ]
 
@@ -66,7 +65,8 @@ def assert_agrees(actual: DataFrame, expected: list[dict]) -> None:
 def odd_tables() -> dict[str, list[dict]]:
     passage, question = prose(1, 70), prose(2, 14)
     rows = documents(
-        *(None, None, "", " \t\n\x0b\x0c\r", "one", "One", "one two three four", "\x00\x1c\x85\xa0"),
+        *(None, None, "", " \t\n\x0b\x0c\r", "one", "One", "one two three four"),
+        "\x00\x1c\x85\xa0",
         *(prose(3), prose(3), prose(3).replace("b", "B").replace(" ", "\n \t"), prose(3) + " more"),
         f"{prose(4)} {passage} {prose(5)}",
         f"{passage}\n{prose(6)}\n{passage}\n",

@@ -62,7 +62,7 @@ def test_the_estimate_ignores_a_third_of_outliers(spark, either_join):
     rows = [(name, n >= 3000, p.tolist()) for name, g in groups.items() for n, p in enumerate(g)]
 
     with workspace(spark) as work:
-        points = spark.createDataFrame(rows, "group string, is_outlier boolean, features array<double>")
+        points = spark.createDataFrame(rows, ["group", "is_outlier", "features"])
         models = RobustModels(work.store(points), [0.01, 0.01, 0.5], 0.6, work)
         estimates = {row.group: row for row in models.table.collect()}
         is_far = F.col("squared_distance") > chi_square.quantile(0.999, 3)
@@ -73,6 +73,8 @@ def test_the_estimate_ignores_a_third_of_outliers(spark, either_join):
     assert found[:2, :2] == pytest.approx(covariance[:2, :2], rel=0.3)
 
 
-@pytest.mark.parametrize(("degrees", "tabulated"), [(1, 5.024), (2, 7.378), (5, 12.833), (8, 17.535)])
+@pytest.mark.parametrize(
+    ("degrees", "tabulated"), [(1, 5.024), (2, 7.378), (5, 12.833), (8, 17.535)]
+)
 def test_chi_square_quantiles(degrees, tabulated):
     assert chi_square.quantile(0.975, degrees) == pytest.approx(tabulated, abs=1e-3)

@@ -36,7 +36,7 @@ def tangled_texts(alphabet: list[str], passage_length: int) -> list[str]:
     pick = random.Random(passage_length)
     passage = pick.choices(alphabet, k=passage_length)
     flanks = [pick.choices(alphabet, k=pick.randint(0, 40)) for _ in range(160)]
-    return ["".join(a + passage * (n % 2) + b) for n, (a, b) in enumerate(zip(flanks[:80], flanks[80:]))]
+    return ["".join(flanks[n] + passage * (n % 2) + flanks[80 + n]) for n in range(80)]
 
 
 def test_substring_dedup(spark, any_corpus):

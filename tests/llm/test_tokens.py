@@ -129,8 +129,9 @@ def test_any_damaged_byte_of_a_frame_is_noticed():
     content = pack_frame(pa.array([None, 7]), tokens, table)
     assert unpack_frame(content, table)[0].to_pylist() == [None, 7]
     for place in range(len(content)):
+        damaged = content[:place] + bytes([content[place] ^ 4]) + content[place + 1 :]
         with pytest.raises(rans.CorruptTokens):
-            unpack_frame(content[:place] + bytes([content[place] ^ 4]) + content[place + 1 :], table)
+            unpack_frame(damaged, table)
 
 
 @pytest.mark.parametrize(("id_type", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 1000)])

@@ -18,7 +18,7 @@ from tests.support.faults import losing_tasks
 
 
 def pages(spark, payloads: dict[int, str]):
-    rows = [{"page_id": n, "url": f"http://example.org/{n}", "html": h} for n, h in payloads.items()]
+    rows = [dict(page_id=n, url=f"http://example.org/{n}", html=h) for n, h in payloads.items()]
     return frame(spark, rows, "pages").select("page_id", "url", "html")
 
 
