@@ -29,7 +29,7 @@ def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_unknown_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that CSV files hold under columns which the landing zone does not keep."""
+    """The values that CSV files hold under other columns than those of a trip."""
     return read_unknown_fields(read_input(spark, data_dir, "trip_files"))
 
 
