@@ -90,13 +90,16 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """:func:`join_on` for a ``lookup`` of any size, with each heavy key of ``rows`` split up.
 
     Those keys are looked for in ``key_source``, if that has the same ones and is cheaper to read.
+    Wide rows call for fewer ``rows_per_task`` than the usual ``ROWS_PER_TASK``.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    heavy_keys = _heavy_keys(rows if key_source is None else key_source, key_hash).toArrow()
+    probed = rows if key_source is None else key_source
+    heavy_keys = _heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK).toArrow()
     if not heavy_keys:
         return join_on(rows, lookup, keys, how)
     heavy = rows.sparkSession.createDataFrame(heavy_keys)
@@ -113,17 +116,17 @@ def salted_join(
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _heavy_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+def _heavy_keys(rows: DataFrame, key_hash: Column, rows_per_task: int) -> DataFrame:
     """The keys that need several tasks, and how many.
 
     A key that fills a task cannot escape a few hundred probes per task, so light keys need not be
     counted. The estimate only divides the work: every row takes part in the join.
     """
-    share = min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK)
+    share = min(1.0, _PROBES_PER_TASK / rows_per_task)
     return (
         rows.sample(share, seed=0)
         .groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / (share * ROWS_PER_TASK)).alias("_salts"))
+        .agg(F.ceil(F.count("*") / (share * rows_per_task)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_SALTED_KEYS)
