@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import salted_join
 from ridelake.storage import files
 
+DOCUMENTS_PER_TASK = 50_000
+
 _SMALL_INPUT_BYTES = 64 * 1024 * 1024
 
 
@@ -28,7 +30,8 @@ def text_key() -> Column:
 
 def with_findings(documents: DataFrame, findings: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of each document, and the ``findings`` for its ``text_key``, null if none."""
-    return salted_join(documents.select(*columns, text_key()), findings, ["text_key"], "left")
+    rows = documents.select(*columns, text_key())
+    return salted_join(rows, findings, ["text_key"], "left", rows_per_task=DOCUMENTS_PER_TASK)
 
 
 def whole_row() -> Column:

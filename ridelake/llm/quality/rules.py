@@ -5,7 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.common.documents import spread, text_key, text_or_empty, whole_row
+from ridelake.llm.common.documents import (
+    DOCUMENTS_PER_TASK,
+    spread,
+    text_key,
+    text_or_empty,
+    whole_row,
+)
 from ridelake.llm.common.workspace import Workspace, workspace
 from ridelake.llm.quality import chi_square
 from ridelake.llm.quality.mcd import RobustModels
@@ -60,7 +66,8 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
     """The rows that :func:`judge_documents` keeps, with all their columns."""
     rejected = _verdicts(documents, rules).where("NOT kept").select(*_IDENTITY).distinct()
     rows = documents.select(whole_row(), "lang", "source", text_key())
-    return salted_join(rows, rejected, _IDENTITY, "anti").select("document.*")
+    kept = salted_join(rows, rejected, _IDENTITY, "anti", rows_per_task=DOCUMENTS_PER_TASK)
+    return kept.select("document.*")
 
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
