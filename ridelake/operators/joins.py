@@ -99,10 +99,9 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     probed = rows if key_source is None else key_source
-    heavy_keys = _heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK).toArrow()
-    if not heavy_keys:
+    heavy = checkpoint(_heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK))
+    if heavy.isEmpty():
         return join_on(rows, lookup, keys, how)
-    heavy = rows.sparkSession.createDataFrame(heavy_keys)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
