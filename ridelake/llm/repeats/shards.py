@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.common.documents import digest, spread, text_key, text_or_empty
-from ridelake.llm.common.ragged import Ragged, runs
+from ridelake.llm.common.ragged import Ragged
 from ridelake.llm.common.spans import SPANS, Spans
 from ridelake.llm.common.tasks import Columns, map_partitions, map_texts, sliced
 from ridelake.llm.common.workspace import Workspace
@@ -45,11 +45,12 @@ def repeated_spans(
         crowded = work.store(_crowded_keys(pieces))
         if crowded.isEmpty():
             break
-        found.append(work.store(_search(salted_join(pieces, crowded, ["key"], "anti"), search)))
+        ordinary = salted_join(_distinct(pieces), crowded, ["key"], "anti", key_source=pieces)
+        found.append(work.store(_located(_search(ordinary, search), pieces)))
         too_many = salted_join(pieces, crowded, ["key"], "semi")
         finer = map_texts(too_many, partial(windows.refine, band=band), PIECES)
         pieces = work.store(_with_piece_key(finer))
-    found.append(work.store(_search(pieces, search)))
+    found.append(work.store(_located(_search(_distinct(pieces), search), pieces)))
 
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
     return checkpoint(reduce(DataFrame.union, found).groupBy("text_key").agg(spans))
@@ -91,15 +92,19 @@ def _crowded_keys(pieces: DataFrame) -> DataFrame:
     return sizes.where(F.col("n_pieces") > PIECES_PER_KEY).select("key")
 
 
-def _search(pieces: DataFrame, search: ShardSearch) -> DataFrame:
-    """``text_key``, ``start`` and ``end`` of the repeats in ``pieces``."""
-    distinct = pieces.groupBy("piece_key", "key", "lead", "text").agg(
-        F.sum("copies").alias("copies")
-    )
+def _distinct(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("piece_key", "key", "lead", "text").agg(F.sum("copies").alias("copies"))
+
+
+def _search(distinct: DataFrame, search: ShardSearch) -> DataFrame:
+    """Each ``piece_key`` with the ``spans`` of its repeated windows."""
     by_key = distinct.repartition("key").sortWithinPartitions("key")
-    found = map_partitions(
-        by_key, partial(_search_shards, search=search), f"piece_key binary, spans {SPANS}"
-    )
+    in_shards = partial(_search_shards, search=search)
+    return map_partitions(by_key, in_shards, f"piece_key binary, spans {SPANS}")
+
+
+def _located(found: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``text_key``, ``start`` and ``end`` of each found span, wherever its piece occurs."""
     places = pieces.select("piece_key", "text_key", "start", "drift")
     return (
         salted_join(places, found, ["piece_key"])
