@@ -1,5 +1,6 @@
 """Equi-joins in which null is a key like any other and no key can overload a task."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ ROWS_PER_TASK = 2_000_000
 # Only the heaviest keys are salted. Every other key is joined as it is, and holds at most this
 # fraction of the rows. At 16 bytes a key, the list is always small enough to broadcast.
 _SALTED_KEYS = 100_000
+_HEAVY_KEYS = "array<struct<_key_hash: long, _salts: long>>"
 _PROBES_PER_TASK = 200
 _BYTES_PER_ROW, _BYTES_PER_COLUMN = 40, 16
 
@@ -99,9 +101,11 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     probed = rows if key_source is None else key_source
-    heavy = checkpoint(_heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK))
-    if heavy.isEmpty():
+    found = _heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK).collect()
+    if not found:
         return join_on(rows, lookup, keys, how)
+    listed = F.from_json(F.lit(json.dumps([row.asDict() for row in found])), _HEAVY_KEYS)
+    heavy = rows.sparkSession.range(1).select(F.inline(listed))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(heavy), "_key_hash", "left")
