@@ -12,8 +12,6 @@ import pyarrow as pa
 
 from ridelake.llm.common.ragged import Ragged, python_values
 
-# Together these keep a worker's memory of fragments below about 150 MB.
-_MOST_FRAGMENTS = 1_000_000
 _LONGEST_FRAGMENT = 32
 
 
@@ -21,16 +19,20 @@ class FragmentEncoder:
     """Encodes texts through ``encode_new``, which is given the fragments not seen before.
 
     ``may_join[x, y]`` tells whether the bytes ``x`` and ``y`` have to stay in one fragment when
-    they follow each other. A character is never cut.
+    they follow each other. A character is never cut. Up to ``capacity`` short fragments are
+    remembered, at about 150 bytes each.
     """
 
     def __init__(
-        self, may_join: np.ndarray, encode_new: Callable[[list[str]], Iterable[Sequence[int]]]
+        self,
+        may_join: np.ndarray,
+        encode_new: Callable[[list[str]], Iterable[Sequence[int]]],
+        capacity: int = 1_000_000,
     ) -> None:
         is_cut = ~may_join
         is_cut[:, 0x80:0xC0] = False
         self._is_cut = is_cut.ravel()
-        self._encode_new = encode_new
+        self._encode_new, self._capacity = encode_new, capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -57,6 +59,6 @@ class FragmentEncoder:
                 self._known[fragments[number]] = tokens[number]
 
         # Frequent fragments were met early, so the latest ones are the ones to forget.
-        while len(self._known) > _MOST_FRAGMENTS:
+        while len(self._known) > self._capacity:
             self._known.popitem()
         return Ragged.of_bytes(tokens, np.int32)

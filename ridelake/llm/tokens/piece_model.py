@@ -16,6 +16,7 @@ from ridelake.llm.tokens.fragments import FragmentEncoder
 
 # Vocabularies write a blank as this mark, and read the mark in a text as a blank.
 _BLANK_MARK = "▁"
+_FRAGMENTS_KEPT = 500_000
 _KIND = ModelProto.SentencePiece
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -66,7 +67,7 @@ class PieceModel:
         self._surfaces = Ragged.of_bytes(surfaces)
         self._kinds = np.array([piece.type for piece in model.pieces], np.uint8)
         # Two bytes that follow each other in no piece can never be merged.
-        self._fragments = FragmentEncoder(may_join, self._encode_fragments)
+        self._fragments = FragmentEncoder(may_join, self._encode_fragments, _FRAGMENTS_KEPT)
 
         self._library = SentencePieceProcessor(model_proto=content)
         model.normalizer_spec.add_dummy_prefix = False

@@ -13,8 +13,6 @@ from ridelake.llm.common.ragged import Ragged
 from ridelake.llm.common.tasks import Columns, map_partitions, map_texts
 from ridelake.llm.tokens.piece_model import PieceModel, parse_model
 
-_BATCH_BYTES = 4 * 1024 * 1024
-
 
 def encode_texts(documents: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each row's text, without begin or end ids.
@@ -27,7 +25,7 @@ def encode_texts(documents: DataFrame, model_path: str, with_decoded: bool = Fal
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
     encode = partial(_encode, content=_read_model(model_path), with_decoded=with_decoded)
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    return map_texts(spread(texts), encode, schema, _BATCH_BYTES)
+    return map_texts(spread(texts), encode, schema)
 
 
 def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
