@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.common.documents import spread, text_key, text_or_empty, whole_row, with_findings
+from ridelake.llm.common.fetch import map_chosen_texts
 from ridelake.llm.common.tasks import Columns, map_texts
 from ridelake.llm.common.workspace import Workspace, workspace
 from ridelake.llm.similarity import neighbourhoods, pigeonhole
 from ridelake.llm.similarity.parity import Threshold, folded_sketches
 from ridelake.llm.similarity.shingles import shingle_sets
+from ridelake.llm.similarity.stars import as_stars
 from ridelake.operators.graph.components import connected_components
 from ridelake.operators.joins import salted_join
 from ridelake.storage.scratch import checkpoint
@@ -67,7 +69,7 @@ def drop_near_duplicates(
 
 
 def _text_classes(documents: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
-    """Each ``text_key`` with ``n_shingles``, ``component_id``, and whether it ``is_first`` there."""
+    """Each ``text_key`` with ``n_shingles``, ``component_id`` and ``is_first`` in that group."""
     distinct = (
         spread(documents.select("doc_id", text_or_empty()))
         .groupBy(text_key())
@@ -99,22 +101,21 @@ def _components(
     """The ``component`` of each ``text_id`` that has a link."""
     probes = work.store(pigeonhole.probes(texts, shingle_words, threshold))
     members = work.store(neighbourhoods.memberships(probes))
-    chosen = texts.select("text_id", "text").join(members.select("text_id").distinct(), "text_id")
     sketch = partial(_with_sketch, shingle_words=shingle_words)
-    candidates = work.store(map_texts(chosen, sketch, _CANDIDATES))
+    chosen = members.select("text_id").distinct()
+    candidates = work.store(map_chosen_texts(texts, chosen, sketch, _CANDIDATES))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        for end in ("src", "dst"):
-            ends = candidates.select("text_id", "text").toDF(end, f"{end}_text")
-            pairs = salted_join(work.store(pairs), ends, [end])
+        ends = candidates.select("text_id", "text")
+        with_texts = salted_join(pairs, ends.toDF("dst", "dst_text"), ["dst"])
+        with_texts = salted_join(with_texts, ends.toDF("src", "text"), ["src"], key_source=pairs)
         verify = partial(_links, shingle_words=shingle_words, threshold=threshold)
-        with_texts = pairs.withColumnRenamed("src_text", "text")
         return work.store(map_texts(with_texts, verify, "src long, dst long"))
 
     def connected(links: DataFrame) -> DataFrame:
-        return work.store(connected_components(links).toDF("text_id", "component"))
+        return work.store(connected_components(as_stars(links)).toDF("text_id", "component"))
 
-    components = connected(verified(neighbourhoods.pivot_pairs(members)))
+    components = connected(verified(work.store(neighbourhoods.pivot_pairs(members))))
     for nearest_only in (True, False):
         labelled = candidates.drop("text").join(components, "text_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "text_id"))

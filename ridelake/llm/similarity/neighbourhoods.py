@@ -37,7 +37,7 @@ def memberships(probes: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each text with its best other pivot. In a group of near copies that is mostly the original."""
+    """Each text with its best other pivot. Among near copies that is mostly the original."""
     best = F.min(F.struct("oddness", "pivot"))["pivot"].alias("dst")
     return members.where("text_id != pivot").groupBy(F.col("text_id").alias("src")).agg(best)
 
@@ -53,9 +53,8 @@ def close_pairs(
     each outsider one partner at most.
     """
     weight = F.greatest(F.length("sketch"), F.lit(_LEAST_SKETCH_BYTES)).alias("weight")
-    labelled = work.store(
-        members.select("pivot", "text_id").join(texts.select("text_id", "component", weight), "text_id")
-    )
+    labels = texts.select("text_id", "component", weight)
+    labelled = work.store(members.select("pivot", "text_id").join(labels, "text_id"))
     grids = (
         labelled.groupBy("pivot", "component")
         .agg(F.sum("weight").alias("weight"))

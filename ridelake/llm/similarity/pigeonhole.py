@@ -44,7 +44,10 @@ def probes(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataFr
     n_buckets = max(8 * cores, n_shingles // SHINGLES_PER_BUCKET)
     pack = partial(_pack, shingle_words=shingle_words, threshold=threshold, n_buckets=n_buckets)
     packs = map_texts(texts.select("text_id", "text"), pack, _PACKS, _BATCH_BYTES)
-    shared = map_groups(packs, ["target"], _shared_signatures, _SHARED)
+    # One task per bucket: hashing would give some tasks several buckets, and others none.
+    task = F.when(F.col("target") >= 0, F.col("target").cast("int")).otherwise(F.hash("target"))
+    dealt = packs.withColumn("task", task).repartitionById(n_buckets, "task")
+    shared = map_groups(dealt, ["task", "target"], _shared_signatures, _SHARED)
 
     sketch = Window.partitionBy("text_id", "band").orderBy("frequency", "signature")
     whole_sketch = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -74,7 +77,7 @@ def _pack(
     common = ordered[firsts[counts >= COMMON_IN_BATCH]]
     is_common = _contains(common, shortened)
 
-    # Each bucket has an even slot for what goes to it, and an odd one for what stays with the batch.
+    # Each bucket has an even slot for what goes to it, and an odd one for what the batch keeps.
     slots = (2 * buckets + is_common).astype(np.min_scalar_type(2 * n_buckets))
     order = np.argsort(slots, kind="stable")
     slots, holders = slots[order], found.owners()[order]
@@ -85,7 +88,8 @@ def _pack(
     used = np.union1d(slots[run_starts], 2 * (common >> 32))
 
     def by_slot(values: np.ndarray, their_slots: np.ndarray) -> pa.Array:
-        return Ragged(values, np.append(np.searchsorted(their_slots, used), len(values))).to_binary()
+        offsets = np.append(np.searchsorted(their_slots, used), len(values))
+        return Ragged(values, offsets).to_binary()
 
     return {
         "target": np.where(used % 2, -1 - text_ids[0], used // 2),

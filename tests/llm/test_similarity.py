@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ridelake.llm import queries
 from ridelake.llm.common.ragged import Ragged
-from ridelake.llm.similarity import neighbourhoods
+from ridelake.llm.similarity import neighbourhoods, stars
 from ridelake.llm.similarity.jaccard_join import drop_near_duplicates, group_near_duplicates
 from ridelake.llm.similarity.parity import Threshold, fold, folded_sketches, signatures
 from tests.llm import plain
@@ -43,6 +43,7 @@ def test_jaccard_join(spark, any_corpus):
 )
 def test_borderline_families(spark, monkeypatch, shingle_words, percent, tile_bytes):
     monkeypatch.setattr(neighbourhoods, "TILE_BYTES", tile_bytes)
+    monkeypatch.setattr(stars, "LINKS_PER_TASK", tile_bytes // 200)
     rows = documents(*borderline_texts())
     found = group_near_duplicates(frame(spark, rows), shingle_words, percent)
     assert_agrees(found, plain.jaccard_join(rows, shingle_words, percent))
