@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridelake.storage.scratch import checkpoint
@@ -101,7 +101,7 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     probed = rows if key_source is None else key_source
-    found = _heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK).collect()
+    found = _heavy_keys(probed, key_hash, rows_per_task or ROWS_PER_TASK)
     if not found:
         return join_on(rows, lookup, keys, how)
     listed = F.from_json(F.lit(json.dumps([row.asDict() for row in found])), _HEAVY_KEYS)
@@ -119,18 +119,22 @@ def salted_join(
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _heavy_keys(rows: DataFrame, key_hash: Column, rows_per_task: int) -> DataFrame:
+def _heavy_keys(rows: DataFrame, key_hash: Column, rows_per_task: int) -> list[Row]:
     """The keys that need several tasks, and how many.
 
     A key that fills a task cannot escape a few hundred probes per task, so light keys need not be
     counted. The estimate only divides the work: every row takes part in the join.
     """
     share = min(1.0, _PROBES_PER_TASK / rows_per_task)
+    probes = rows.sample(share, seed=0)
+    # This reads no column and stops early: all rows together may fit into one task.
+    if len(probes.select().take(_PROBES_PER_TASK + 1)) <= share * rows_per_task:
+        return []
     return (
-        rows.sample(share, seed=0)
-        .groupBy(key_hash)
+        probes.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / (share * rows_per_task)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_SALTED_KEYS)
+        .collect()
     )
