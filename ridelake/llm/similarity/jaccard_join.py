@@ -23,8 +23,7 @@ from ridelake.llm.common.workspace import Workspace, workspace
 from ridelake.llm.similarity import neighbourhoods, pigeonhole
 from ridelake.llm.similarity.parity import Threshold, folded_sketches
 from ridelake.llm.similarity.shingles import shingle_sets
-from ridelake.llm.similarity.stars import as_stars
-from ridelake.operators.graph.components import connected_components
+from ridelake.llm.similarity.stars import components_of
 from ridelake.operators.joins import salted_join
 from ridelake.storage.scratch import checkpoint
 
@@ -113,7 +112,7 @@ def _components(
         return work.store(map_texts(with_texts, verify, "src long, dst long"))
 
     def connected(links: DataFrame) -> DataFrame:
-        return work.store(connected_components(as_stars(links)).toDF("text_id", "component"))
+        return work.store(components_of(links).toDF("text_id", "component"))
 
     components = connected(verified(work.store(neighbourhoods.pivot_pairs(members))))
     for nearest_only in (True, False):

@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ridelake.llm.common.tasks import Columns, map_partitions
+from ridelake.operators.graph.components import connected_components
 
 LINKS_PER_TASK = 1_000_000
 
 
-def as_stars(links: DataFrame) -> DataFrame:
-    """Links with the same components as the stored ``links``, which form stars within each task."""
+def components_of(links: DataFrame) -> DataFrame:
+    """Each node of the stored ``links``, with the smallest node that they lead to."""
     n_tasks = 1 + links.count() // LINKS_PER_TASK
-    return map_partitions(links.repartition(n_tasks), _connect, "src long, dst long")
+    stars = map_partitions(links.repartition(n_tasks), _connect, "src long, dst long")
+    return connected_components(stars) if n_tasks > 1 else stars
 
 
 def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
