@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ridelake.llm.common.documents import spread, with_findings
-from ridelake.llm.common.ragged import Ragged, changes
+from ridelake.llm.common.ragged import Ragged, runs
 from ridelake.llm.common.spans import SPANS, Spans
 from ridelake.llm.common.tasks import Columns, map_texts
 from ridelake.llm.common.workspace import workspace
 from ridelake.llm.repeats.column_bwt import sorted_suffixes
 from ridelake.llm.repeats.segments import Windows
-from ridelake.llm.repeats.shards import repeated_spans
+from ridelake.llm.repeats.shards import Shard, repeated_spans
 from ridelake.storage import files
 
 _RESULT = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary"
@@ -46,9 +46,9 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400) -> DataFra
     return map_texts(marked, _remove_bytes, _RESULT)
 
 
-def _repeated_windows(texts: Ragged, anchors: np.ndarray, size: int, scratch_uri: str) -> Spans:
+def _repeated_windows(shard: Shard, size: int, scratch_uri: str) -> Spans:
     width = next((w for w in (8, 4, 2) if size % w == 0 and size > w), 1)
-    padding = -anchors % width
+    texts, padding = shard.texts, -shard.anchors % width
     symbols = _wide_symbols(texts, padding, width)
     _, ids = np.unique(symbols.values, return_inverse=True)
     entries = sorted_suffixes(Ragged(ids + 1, symbols.offsets), scratch_uri)
@@ -56,10 +56,11 @@ def _repeated_windows(texts: Ragged, anchors: np.ndarray, size: int, scratch_uri
     # However a window lies on the grid, it holds ``depth`` whole symbols and ``width`` more bytes.
     depth = size // width - 1
     joins_previous = entries["common"] >= depth
-    has_match = joins_previous | np.append(joins_previous[1:], False)
+    rows = symbols.owners()[entries["suffix"]]
+    has_match = joins_previous | np.append(joins_previous[1:], False) | shard.counts_twice[rows]
     groups = np.cumsum(~joins_previous)[has_match]
-    suffixes = entries["suffix"][has_match].astype(np.int64)
-    rows = symbols.owners()[suffixes]
+    suffixes, rows = entries["suffix"][has_match].astype(np.int64), rows[has_match]
+    weights = 1 + shard.counts_twice[rows]
     aligned_starts = (suffixes - symbols.offsets[rows]) * width - padding[rows]
     last_starts = texts.lengths[rows] - size
     before = symbols.values[suffixes - 1]
@@ -71,7 +72,7 @@ def _repeated_windows(texts: Ragged, anchors: np.ndarray, size: int, scratch_uri
         fitting = np.flatnonzero((starts >= 0) & (starts <= last_starts))
         last_bytes = np.uint64((1 << 8 * n_before) - 1)
         ragged_ends = before[fitting] & last_bytes | after[fitting] & ~last_bytes
-        hits = fitting[_occur_twice(groups[fitting], ragged_ends)]
+        hits = fitting[_occur_twice(groups[fitting], ragged_ends, weights[fitting])]
         found += Spans(rows[hits], starts[hits], starts[hits] + size).merged()
     return found
 
@@ -86,11 +87,11 @@ def _wide_symbols(texts: Ragged, padding: np.ndarray, width: int) -> Ragged:
     return Ragged(symbols.values.astype(np.uint64), symbols.offsets)
 
 
-def _occur_twice(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The entries whose value occurs again in their group."""
+def _occur_twice(groups: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The entries whose value has a total weight of two or more in their group."""
     order = np.lexsort((values, groups))
-    is_repeat = ~changes(groups[order], values[order])
-    return order[is_repeat | np.roll(is_repeat, -1)]
+    firsts, lengths = runs(groups[order], values[order])
+    return order[np.repeat(np.add.reduceat(weights[order], firsts) > 1, lengths)]
 
 
 def _remove_bytes(batch: pa.RecordBatch) -> Columns:

@@ -7,19 +7,23 @@ neither the sequences nor their suffix array. Matching statistics follow Ohlebus
 import numpy as np
 
 from ridelake.llm.common.ragged import Ragged, changes
-from ridelake.llm.repeats.wavelet_tree import WaveletTree
+from ridelake.llm.repeats.wavelet_tree import BitVector, WaveletTree
 
 _END = 0
 
 
 class FMIndex:
-    """Indexes rows of symbols, among which every number from 0 to the largest must occur."""
+    """Indexes rows of symbols, among which every number from 0 to the largest must occur.
 
-    def __init__(self, rows: Ragged) -> None:
+    A match in a row that ``counts_twice`` counts as two occurrences.
+    """
+
+    def __init__(self, rows: Ragged, counts_twice: np.ndarray) -> None:
         text = np.insert(rows.values.astype(np.int32) + 1, rows.offsets[1:], _END)
         suffixes, common = _sort_suffixes(text)
         self._size = len(text)
         self._transform = WaveletTree(text[suffixes - 1])
+        self._doubles = BitVector(np.repeat(counts_twice, rows.lengths + 1)[suffixes])
         self._common = common.astype(np.min_scalar_type(common.max()))
         self._wider = _enclosing_intervals(self._common)
 
@@ -38,7 +42,8 @@ class FMIndex:
             firsts, places, lengths = firsts[going], places[going], lengths[going]
             bounds = bounds[:, going]
             narrower = self._prepend(queries.values[places] + 1, bounds)
-            matches = narrower[1] - narrower[0] >= min_count
+            n_before, n_through = narrower + self._doubles.ones_before(narrower)
+            matches = n_through - n_before >= min_count
             statistics[places[matches]] = lengths[matches] + 1
             places = places - (matches | (lengths == 0))
 
@@ -88,10 +93,11 @@ def _enclosing_intervals(common: np.ndarray) -> np.ndarray:
     """For each entry, the nearest smaller one on either side; the two ends for an entry of 0."""
     nearest = np.zeros((2, len(common)), np.int32)
     nearest[1] = len(common) - 1
-    remaining = np.arange(len(common))
+    remaining = np.arange(len(common), dtype=np.int32)
     for depth in range(int(common.max()), 0, -1):
-        is_deepest = common[remaining] == depth
-        deepest, remaining = remaining[is_deepest], remaining[~is_deepest]
-        after = np.flatnonzero(is_deepest) - np.arange(len(deepest))
-        nearest[:, deepest] = remaining[after - 1], remaining[after]
+        is_shallower = common < depth
+        found = np.flatnonzero(~is_shallower)
+        deepest, remaining, common = remaining[found], remaining[is_shallower], common[is_shallower]
+        after = found - np.arange(len(found))
+        nearest[0, deepest], nearest[1, deepest] = remaining[after - 1], remaining[after]
     return nearest

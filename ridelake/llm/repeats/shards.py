@@ -8,6 +8,7 @@ original writing, never leave their text, and equal segments travel as one with
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,17 @@ PIECES_PER_KEY = 4096
 
 _CACHE_SIZED_BATCH = 256 * 1024
 
-# Takes a shard's texts and the offset of each one's anchor. Gives the windows, in units, that occur
-# at least twice among those texts.
-ShardSearch = Callable[[Ragged, np.ndarray], Spans]
+
+class Shard(NamedTuple):
+    """Distinct pieces, the offset of each one's anchor, and whether it stands for several."""
+
+    texts: Ragged
+    anchors: np.ndarray
+    counts_twice: np.ndarray
+
+
+# Gives the windows, in units, that occur at least twice in a shard.
+ShardSearch = Callable[[Shard], Spans]
 
 
 def repeated_spans(
@@ -118,13 +127,10 @@ def _located(found: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], search: ShardSearch) -> Iterator[Columns]:
-    for shard in _shards(batches):
-        # Two copies of a piece show that it is repeated as well as any greater number does.
-        twice = np.flatnonzero(shard["copies"].to_numpy() > 1)
-        members = np.concatenate([np.arange(len(shard)), twice])
-        texts = Ragged.of_texts(shard["text"].take(members))
-        spans = search(texts, shard["lead"].to_numpy()[members]).merged()
-        yield {"piece_key": shard["piece_key"], "spans": spans.to_lists(len(shard))}
+    for rows in _shards(batches):
+        texts, copies = Ragged.of_texts(rows["text"]), rows["copies"].to_numpy()
+        spans = search(Shard(texts, rows["lead"].to_numpy(), copies > 1)).merged()
+        yield {"piece_key": rows["piece_key"], "spans": spans.to_lists(len(rows))}
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

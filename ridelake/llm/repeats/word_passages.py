@@ -13,7 +13,7 @@ from ridelake.llm.common.words import split_words
 from ridelake.llm.common.workspace import workspace
 from ridelake.llm.repeats.fm_index import FMIndex
 from ridelake.llm.repeats.segments import Windows
-from ridelake.llm.repeats.shards import repeated_spans
+from ridelake.llm.repeats.shards import Shard, repeated_spans
 
 _RESULT = f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept_text string"
 
@@ -29,10 +29,10 @@ def remove_repeated_words(documents: DataFrame, min_words: int = 35) -> DataFram
     word positions, and ``kept_text``, the other words joined by single spaces.
     """
 
-    def search(texts: Ragged, _anchors: np.ndarray) -> Spans:
-        words = split_words(texts).ids()
+    def search(shard: Shard) -> Spans:
+        words = split_words(shard.texts).ids()
         # Each text is in the index itself, so it takes a second occurrence to make a repeat.
-        statistics = FMIndex(words).matching_statistics(words, min_count=2)
+        statistics = FMIndex(words, shard.counts_twice).matching_statistics(words, min_count=2)
         hits = np.flatnonzero(statistics.values >= min_words)
         rows = words.rows_at(hits)
         starts = hits - words.offsets[rows]

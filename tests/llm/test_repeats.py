@@ -123,14 +123,15 @@ def test_the_wavelet_tree_ranks_and_is_compressed():
 @given(COLLECTIONS, COLLECTIONS, st.integers(1, 3))
 def test_matching_statistics(rows, streamed, min_count):
     rows, streamed = [*rows, [0, 1, 2]], [*streamed, *rows, [0, 7, 1]]
+    counts_twice = np.arange(len(rows)) == 1
 
     def longest_match(rest: list[int]) -> int:
         def count(size: int) -> int:
-            return sum(plain.windows(row, size).count(rest[:size]) for row in rows)
+            return sum(plain.windows(row, size).count(rest[:size]) for row in [*rows, rows[1]])
 
         return sum(count(size) >= min_count for size in range(1, len(rest) + 1))
 
-    found = FMIndex(ragged(rows)).matching_statistics(ragged(streamed), min_count)
+    found = FMIndex(ragged(rows), counts_twice).matching_statistics(ragged(streamed), min_count)
     expected = [longest_match(row[start:]) for row in streamed for start in range(len(row))]
     assert found.values.tolist() == expected
 
