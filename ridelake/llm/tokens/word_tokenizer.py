@@ -3,7 +3,7 @@
 import os
 import string
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from ridelake.llm.common.words import WHITE_SPACE
 from ridelake.llm.tokens.fragments import FragmentEncoder
 
 _CLOSING_MARKS = ".,;:!?#$%&*"
-_FRAGMENTS_PER_CALL = 1024
 
 
 def encode_documents(
@@ -39,28 +38,45 @@ def _encoder(definition: str, special_as_text: bool) -> FragmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
+    has_plain_words, merge = _passes_plain_words(tokenizer), tokenizer.model.tokenize
 
     def encode_new(fragments: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[start : start + _FRAGMENTS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        for fragment in fragments:
+            word = fragment.removeprefix(" ")
+            if has_plain_words and word.isascii() and word.isalpha():
+                yield [token.id for token in merge(word.lower())]
+            else:
+                yield _ids(tokenizer, fragment)
 
     return FragmentEncoder(_joinable_bytes(tokenizer), encode_new)
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _passes_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a word of ASCII letters reaches the model whole, and merely in lower case.
+
+    Such words can be given to the model directly, which takes a quarter of the time.
+    """
+    word = string.ascii_letters + string.ascii_lowercase
+    merged = [token.id for token in tokenizer.model.tokenize(word.lower())]
+    is_same = merged == _ids(tokenizer, word) == _ids(tokenizer, f" {word}")
+    return is_same and not any(token.strip().isalpha() for token in _added_tokens(tokenizer))
+
+
 def _joinable_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """Texts are cut where the tokenizer itself ends a word: at white space and closing marks.
 
     That holds for tokenizers that drop white space. Any other is given whole texts.
     """
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    may_join = np.ones((256, 256), bool)
-    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    spaces = WHITE_SPACE.decode()
+    ids, added = partial(_ids, tokenizer), "".join(_added_tokens(tokenizer))
+    may_join, spaces = np.ones((256, 256), bool), WHITE_SPACE.decode()
     if any(space in added or ids(f"a{space}b{space}") != ids("a") + ids("b") for space in spaces):
         return may_join
     # A blank stays with the word after it, which halves the number of fragments.
