@@ -4,7 +4,7 @@ A set of archives is a DataFrame with the URI of each file in ``path``.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -70,13 +70,21 @@ def commit_archives(names: DataFrame, folder: str) -> DataFrame:
     return archives_in(names.sparkSession, folder)
 
 
-@contextmanager
-def new_archive(uri: str, date: str) -> Iterator[tuple[str, pa.NativeFile]]:
-    """Inside a task: the name of a new file, and the file, begun with its warcinfo record."""
-    name = task_files.attempt_name("pages", ".warc.gz")
-    with task_files.create(f"{uri}/{name}") as file:
-        file.write(records.info_record(name, date).compressed(GZIP_LEVEL))
-        yield name, file
+class ArchiveWriter:
+    """Inside a task: a new file that begins with a warcinfo record, to which all others refer."""
+
+    def __init__(self, uri: str, date: str) -> None:
+        self.name = task_files.attempt_name("pages", ".warc.gz")
+        self._file = task_files.create(f"{uri}/{self.name}")
+        info = records.info_record(self.name, date)
+        self._reference = {"WARC-Warcinfo-ID": info.get("WARC-Record-ID")}
+        self.n_bytes = self._file.write(info.compressed(GZIP_LEVEL))
+
+    def write(self, record: Record) -> None:
+        self.n_bytes += self._file.write(record.changed(self._reference).compressed(GZIP_LEVEL))
+
+    def close(self) -> None:
+        self._file.close()
 
 
 def warc_date(time: datetime | None = None) -> str:
@@ -89,12 +97,12 @@ def _write_pages(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> Iter
         for batch in sliced(batches, BATCH_BYTES, "payload")
     )
     for first in pages:
-        with new_archive(uri, date) as (name, file):
+        with closing(ArchiveWriter(uri, date)) as archive:
             for page in chain([first], pages):
-                file.write(records.response_record(*page, date).compressed(GZIP_LEVEL))
-                if file.tell() >= ARCHIVE_BYTES:
+                archive.write(records.response_record(*page, date))
+                if archive.n_bytes >= ARCHIVE_BYTES:
                     break
-        yield {"file": [name]}
+        yield {"file": [archive.name]}
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[Columns]:

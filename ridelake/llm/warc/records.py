@@ -94,6 +94,13 @@ def response_record(page_id: int | None, url: str | None, payload: bytes, date:
     return _new_record(RESPONSE, date, fields, http_header.encode() + payload)
 
 
+def with_digests(response: Record) -> Record:
+    """The response with both digests computed from its bytes."""
+    _, payload = response.split_block()
+    digests = {"WARC-Payload-Digest": payload, "WARC-Block-Digest": response.block}
+    return response.changed({name: f"sha1:{digest(part)}" for name, part in digests.items()})
+
+
 def as_revisit(record: Record, payload_digest: str, original: dict) -> Record:
     """The same capture without its payload, pointing at the ``original`` that holds it."""
     http_header, _ = record.split_block()

@@ -1,12 +1,11 @@
 """Storing each payload once, and finding it again from the revisit records that stand for it.
 
-Only headers are shuffled. Payloads stay in their files, and are not even inflated to be copied.
+Only headers are shuffled. Payloads go from file to file inside one task.
 """
 
-import math
 from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
-from io import BytesIO
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,14 +17,8 @@ from ridelake.llm.common import task_files
 from ridelake.llm.common.tasks import Columns, map_partitions
 from ridelake.llm.common.workspace import workspace
 from ridelake.llm.warc import records
-from ridelake.llm.warc.archives import (
-    GZIP_LEVEL,
-    commit_archives,
-    new_archive,
-    read_captures,
-    warc_date,
-)
-from ridelake.llm.warc.records import RESPONSE, REVISIT
+from ridelake.llm.warc.archives import ArchiveWriter, commit_archives, read_captures, warc_date
+from ridelake.llm.warc.records import INFO, RESPONSE, REVISIT
 from ridelake.operators.joins import salted_join
 from ridelake.storage.scratch import checkpoint
 
@@ -35,9 +28,9 @@ def deduplicate_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     Of the responses with one payload, that with the smallest page id stays; those without an id
     come last, and ties go by date, URL and record id. The others, and earlier revisits of that
-    payload, become revisit records with fresh headers that point at it. Each new file starts with
-    its own warcinfo record. All other records are kept byte for byte, also a revisit whose payload
-    is in none of the archives.
+    payload, become revisit records that point at it. A revisit whose payload is in none of the
+    archives keeps its reference. Every header is written anew: it names the warcinfo record of its
+    new file, which replaces the old one, and a response's digests are computed from its bytes.
     """
     spark = archives.sparkSession
     uri = task_files.unused_folder(spark, folder)
@@ -47,27 +40,29 @@ def deduplicate_archives(archives: DataFrame, folder: str) -> DataFrame:
         repeats = (
             salted_join(captures, _originals(captures), ["payload_digest"])
             .where(place != F.struct("original.path", "original.offset"))
-            .select("path", "offset", "length", "payload_digest", "original")
+            .select("path", "offset", "payload_digest", "original")
         )
         # A row without an offset makes sure that a file without repeats is copied too.
         paths = archives.select("path").dropna().distinct()
         edits = repeats.unionByName(paths, allowMissingColumns=True)
-        by_file = edits.repartition(max(1, paths.count()), "path")
+        n_files = max(1, paths.count())
+        by_file = edits.repartition(n_files, "path").sortWithinPartitions("path", "offset")
         rewrite = partial(_rewrite_files, uri=uri, date=warc_date())
-        names = map_partitions(by_file.sortWithinPartitions("path", "offset"), rewrite, "file string")
-        return commit_archives(names, folder)
+        return commit_archives(map_partitions(by_file, rewrite, "file string"), folder)
 
 
 def resolve_revisits(archives: DataFrame) -> DataFrame:
     """The captures of :func:`.read_captures`, each revisit joined to the response with its payload.
 
-    That gives a revisit its ``payload_bytes``, and ``original``: the response's ``page_id``, ``url``
-    and ``date``, and the ``path``, ``offset`` and ``length`` at which to read it. Both stay null if
-    no archive has the payload. For a response, ``original`` is null.
+    That gives a revisit its ``payload_bytes``, and ``original``: the response's ``page_id``,
+    ``url`` and ``date``, and the ``path``, ``offset`` and ``length`` at which to read it. Both stay
+    null if no archive has the payload. For a response, ``original`` is null.
     """
     captures = checkpoint(read_captures(archives))
     revisits = captures.where(F.col("record_type") == REVISIT)
-    resolved = salted_join(revisits, _originals(captures), ["payload_digest"], "left")
+    # Spark would take the headers for as small as the list of files, and broadcast them.
+    originals = _originals(captures).hint("merge")
+    resolved = salted_join(revisits, originals, ["payload_digest"], "left")
     return captures.where(F.col("record_type") == RESPONSE).unionByName(
         resolved.withColumn("payload_bytes", F.col("original.payload_bytes")),
         allowMissingColumns=True,
@@ -75,7 +70,7 @@ def resolve_revisits(archives: DataFrame) -> DataFrame:
 
 
 def _originals(captures: DataFrame) -> DataFrame:
-    """The first response with each digest. A minimum is taken on the map side, so no digest is hot."""
+    """The first response with each digest. Each task hands on one candidate per digest."""
     details = "page_id", "date", "url", "record_id", "path", "offset", "length", "payload_bytes"
     first = F.min(F.struct(F.isnull("page_id").alias("lacks_id"), *details))
     return (
@@ -88,18 +83,14 @@ def _originals(captures: DataFrame) -> DataFrame:
 def _rewrite_files(batches: Iterator[pa.RecordBatch], uri: str, date: str) -> Iterator[Columns]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for path, edits in groupby(rows, itemgetter("path")):
-        with task_files.open_stream(path) as old, new_archive(uri, date) as (name, new):
-            position = 0
-            for edit in (edit for edit in edits if edit["offset"] is not None):
-                _copy(old, new, edit["offset"] - position)
-                [(_, _, record)] = records.read_records(BytesIO(old.read(edit["length"])))
-                revisit = records.as_revisit(record, edit["payload_digest"], edit["original"])
-                new.write(revisit.compressed(GZIP_LEVEL))
-                position = edit["offset"] + edit["length"]
-            _copy(old, new)
-        yield {"file": [name]}
-
-
-def _copy(source: pa.NativeFile, target: pa.NativeFile, n_bytes: float = math.inf) -> None:
-    while chunk := source.read(min(n_bytes, task_files.BUFFER_BYTES)):
-        n_bytes -= target.write(chunk)
+        repeats = (edit for edit in edits if edit["offset"] is not None)
+        repeat = next(repeats, None)
+        with task_files.open_stream(path) as old, closing(ArchiveWriter(uri, date)) as new:
+            for offset, _, record in records.read_records(old):
+                if repeat and repeat["offset"] == offset:
+                    digest, original = repeat["payload_digest"], repeat["original"]
+                    new.write(records.as_revisit(record, digest, original))
+                    repeat = next(repeats, None)
+                elif (kind := record.get("WARC-Type")) != INFO:
+                    new.write(records.with_digests(record) if kind == RESPONSE else record)
+        yield {"file": [new.name]}
