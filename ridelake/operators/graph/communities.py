@@ -15,7 +15,7 @@ from ridelake.session import adopt
 from ridelake.storage.scratch import Spool, checkpoint, spooling
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.0001) -> DataFrame:
     """Each node with its ``community``, named by its smallest node. Directions are ignored.
 
     A level ends when no node wants to move, or two passes in a row raise modularity by less than
@@ -98,12 +98,12 @@ def _choose(
 def _may_move(pass_number: int) -> Column:
     """Nodes move at the same time, so two could swap places for ever.
 
-    In the first pass, where that is likeliest, moves only lead to smaller names. Later a quarter of
+    In the first pass, where that is likeliest, moves only lead to smaller names. Later a third of
     the nodes sits out each pass, chosen by a hash so that a rerun makes the same choice.
     """
     if pass_number == 0:
         return F.col("choice") < F.col("node")
-    return F.pmod(F.xxhash64("node", F.lit(str(pass_number))), 4) != 0
+    return F.pmod(F.xxhash64("node", F.lit(str(pass_number))), 3) != 0
 
 
 def _relabel(rows: DataFrame, columns: list[str], state: DataFrame, join: Join) -> DataFrame:
