@@ -145,7 +145,7 @@ def test_quarantine_keeps_the_bytes_once(spark, warehouse):
     rows = [delivery(1, "bad.csv", b"\xff\x00"), delivery(2, "good.csv", csv_file("a"))]
     for _ in range(2):
         table = audits.quarantine_files(frame(spark, "trip_files", rows), warehouse)
-    assert rows_of(table.read()) == [{**rows[0], "reason": "encoding"}]
+    assert rows_of(table.read()) == [{**rows[0], "reason": "encoding", "part_no": 0}]
 
 
 def test_audit_follows_later_deliveries_without_repeating_rows(spark, warehouse):
