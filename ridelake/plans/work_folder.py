@@ -1,10 +1,13 @@
 """Unpack downloads into a folder of plain files, for people and tools that need them as files."""
 
+import hashlib
 import posixpath
 import sys
 import uuid
+import zipfile
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
@@ -12,17 +15,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import join_lookup, join_on
+from ridelake.operators.joins import join_on
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.sources import archives
+from ridelake.sources.file_rows import for_tasks, open_each
 from ridelake.storage import files
-from ridelake.storage.scratch import checkpoint, spooling
+from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
 _LEAVES_FOLDER = r"\A/|(?:\A|/)\.\.(?:/|\z)"
 _RENAMED = "renamed-members"
 _MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 768
+_CHUNK_BYTES = 4 * 1024 * 1024
 
 # Tasks get this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,38 +36,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def expand_archives(downloads: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Unpack all downloads into one new work folder, in which a later member replaces its namesake.
 
-    The winner of each path is decided first, so every file is written once, by one task. Members
-    that would land outside the folder are skipped, and damaged downloads are listed in the table
-    ``unreadable_downloads``.
+    The winner of each path is decided first, so every file is written once, by one task, as a
+    stream of any size. Members that would land outside the folder are skipped, and damaged
+    downloads are listed in the table ``unreadable_downloads``. The job fails if a member changes
+    before it is written.
 
     Returns the table ``work_files``, which lists the files and is replaced only when all are
     written. Its note ``folder`` is the work folder, and ``stored_as`` a file's place in it.
     """
     folder = warehouse.path(f"work/{uuid.uuid4().hex}")
-    with spooling(warehouse.spark) as spool:
-        entries = spool(archives.unpack_archives(downloads, with_content=True))
-        unreadable = archives.download_outcomes(entries).dropna(subset="error")
-        warehouse.table("unreadable_downloads").replace(unreadable)
-        stays_inside = ~F.col("member_path").rlike(_LEAVES_FOLDER)
-        listing = _write_winners(entries.where(archives.is_member() & stays_inside), folder)
+    entries = checkpoint(archives.list_members(downloads))
+    unreadable = archives.download_outcomes(entries).dropna(subset="error")
+    warehouse.table("unreadable_downloads").replace(unreadable)
+
+    stays_inside = ~F.col("member_path").rlike(_LEAVES_FOLDER)
+    listing = checkpoint(_winners(entries.where(archives.is_member() & stays_inside)))
+    _extract(downloads, listing, folder)
 
     table = warehouse.table("work_files")
     table.replace(listing, folder=folder)
     return table
 
 
-def _write_winners(members: DataFrame, folder: str) -> DataFrame:
-    """Write the last member of each path to ``folder``, and list what was written."""
+def _winners(members: DataFrame) -> DataFrame:
+    """The last member of each path, with its place in the folder."""
     precedence = ["fetched_at", "fetch_id", "member_no", "archive_name", "size_bytes", "sha256"]
     versions = F.count("*").alias("versions")
-    winners = greatest_row_per_key(members, ["member_path"], precedence, versions)
-    listing = checkpoint(_with_stored_names(winners))
+    return _with_stored_names(greatest_row_per_key(members, ["member_path"], precedence, versions))
+
 
-    member = ["fetch_id", "member_no"]
-    contents = join_lookup(members, listing.select(*member, "stored_as"), member)
-    write = partial(_write_files, folder_uri=files.arrow_uri(members.sparkSession, folder))
-    contents.select("stored_as", "content").mapInArrow(write, "stored_as string").count()
-    return listing
+def _extract(downloads: DataFrame, listing: DataFrame, folder: str) -> None:
+    """Stream the listed members into ``folder``. Downloads without one are not opened again.
+
+    A download's list is no longer than its ZIP directory, which the task has to hold anyway.
+    """
+    member = F.struct("member_no", "stored_as", "sha256")
+    wanted = listing.groupBy(*archives.DOWNLOAD_COLUMNS).agg(F.collect_list(member).alias("wanted"))
+    rows = for_tasks(join_on(downloads, wanted, archives.DOWNLOAD_COLUMNS), "wanted")
+    write = partial(_write_files, folder_uri=files.arrow_uri(downloads.sparkSession, folder))
+    rows.mapInArrow(write, "n_files int").count()
 
 
 def _with_stored_names(members: DataFrame) -> DataFrame:
@@ -90,9 +102,24 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator
     draft = f"{folder}.drafts/{uuid.uuid4().hex}"
     file_system.create_dir(posixpath.dirname(draft))
     for batch in batches:
-        for name, content in zip(batch["stored_as"].to_pylist(), batch["content"]):
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            file_system.create_dir(posixpath.dirname(f"{folder}/{name}"))
-            file_system.move(draft, f"{folder}/{name}")
-        yield batch.select(["stored_as"])
+        for file, wanted in zip(open_each(batch), batch["wanted"]):
+            archive = zipfile.ZipFile(file)
+            for member in wanted.as_py():
+                source = archive.open(archive.infolist()[member["member_no"]])
+                with file_system.open_output_stream(draft, compression=None) as stream:
+                    sha256 = _copy(source, stream)
+                if sha256 != member["sha256"]:
+                    raise RuntimeError(f"{member['stored_as']} changed while it was unpacked")
+                target = f"{folder}/{member['stored_as']}"
+                file_system.create_dir(posixpath.dirname(target))
+                file_system.move(draft, target)
+        yield pa.record_batch([batch["wanted"].value_lengths()], ["n_files"])
+
+
+def _copy(source: BinaryIO, target: pa.NativeFile) -> str:
+    """Copy chunk by chunk, and return the SHA-256 digest of what was copied."""
+    digest = hashlib.sha256()
+    while chunk := source.read(_CHUNK_BYTES):
+        digest.update(chunk)
+        target.write(chunk)
+    return digest.hexdigest()

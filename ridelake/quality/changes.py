@@ -24,7 +24,7 @@ def archive_changes(downloads: DataFrame) -> DataFrame:
     ``change_kind`` is ``added``, ``removed``, ``changed`` or ``unchanged``. Members are compared by
     the SHA-256 of their unpacked bytes, which never leave the task that unpacks them.
     """
-    entries = checkpoint(archives.unpack_archives(downloads).drop("content"))
+    entries = checkpoint(archives.list_members(downloads))
     readable = archives.download_outcomes(entries).where(F.col("error").isNull())
     ordered = with_previous(
         readable, ["archive_name"], ["fetched_at", "fetch_id"], hour_start(F.col("fetched_at"))

@@ -55,15 +55,14 @@ _DAMAGE = (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def unpack_archives(downloads: DataFrame, with_content: bool = False) -> DataFrame:
+def list_members(downloads: DataFrame) -> DataFrame:
     """Open each download: one row for the download itself, then one for each file in it.
 
     The download's own row (see :func:`is_member`) has an ``error`` unless it is a complete ZIP in
     which every checksum is right, and then no rows follow. Members have ``member_no``,
-    ``member_path``, ``is_last_of_path`` (within this download), ``size_bytes``, ``sha256`` and, if
-    asked, their whole ``content``.
+    ``member_path``, ``is_last_of_path`` (within this download), ``size_bytes`` and ``sha256``.
     """
-    return _unpack(downloads, partial(_verified_entries, with_content=with_content))
+    return _unpack(downloads, _verified_entries).drop("content")
 
 
 def stream_members(downloads: DataFrame, path_pattern: str, cut: Cutter) -> DataFrame:
@@ -112,8 +111,8 @@ def _to_batch(downloads: pa.RecordBatch, owners: list[int], entries: list[dict])
     return pa.record_batch(described.columns + unpacked.columns, DOWNLOAD_COLUMNS + _ENTRY.names)
 
 
-def _verified_entries(file: BinaryIO, with_content: bool) -> Iterator[dict]:
-    """Verify all members as streams first, then hand them out one at a time."""
+def _verified_entries(file: BinaryIO) -> Iterator[dict]:
+    """Verify all members as streams first, then describe them."""
     try:
         archive = zipfile.ZipFile(file)
         members = archive.infolist()
@@ -130,7 +129,6 @@ def _verified_entries(file: BinaryIO, with_content: bool) -> Iterator[dict]:
                 "is_last_of_path": archive.getinfo(member.filename) is member,
                 "size_bytes": member.file_size,
                 "sha256": digest.hexdigest(),
-                "content": archive.read(member) if with_content else None,
             }
 
 

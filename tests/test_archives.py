@@ -1,15 +1,29 @@
 """Unpacking downloads and comparing them with each other."""
 
 import hashlib
+import zipfile
 from collections import Counter
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PythonException
+
 from ridelake.plans import queries as plans
+from ridelake.plans import work_folder
 from ridelake.plans.work_folder import expand_archives
 from ridelake.quality import queries as quality
+from ridelake.sources.folders import read_downloads
 from ridelake.sources.tables import read_input
 from tests.support import plain_files
 from tests.support.compare import assert_same_rows, input_rows, rows_of, stored_files
+from tests.support.faults import losing_tasks
+
+
+def write_download(folder: Path, content: bytes) -> str:
+    folder.mkdir(exist_ok=True)
+    with zipfile.ZipFile(folder / "month.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("month.csv", content)
+    return str(folder)
 
 
 def test_work_folder_listing(spark, any_data_dir):
@@ -29,8 +43,10 @@ def test_work_folder_listing(spark, any_data_dir):
     assert_same_rows(plans.expand_archives(spark, any_data_dir), folder.values())
 
 
-def test_work_folder_holds_exactly_the_listed_files(spark, odd_dir, warehouse):
-    table = expand_archives(read_input(spark, odd_dir, "trip_archives"), warehouse)
+@pytest.mark.parametrize("loses_tasks", [False, True])
+def test_work_folder_holds_exactly_the_listed_files(spark, odd_dir, warehouse, loses_tasks):
+    downloads = read_input(spark, odd_dir, "trip_archives")
+    table = expand_archives(losing_tasks(downloads) if loses_tasks else downloads, warehouse)
     folder = Path(table.notes["folder"].removeprefix("file:"))
     on_disk = {
         str(path.relative_to(folder)): hashlib.sha256(path.read_bytes()).hexdigest()
@@ -46,6 +62,30 @@ def test_work_folder_holds_exactly_the_listed_files(spark, odd_dir, warehouse):
     assert {row.fetch_id for row in unreadable.collect()} == {5, 6, 8, 13}
 
 
+def test_a_member_of_many_chunks_is_unpacked_whole(spark, warehouse, tmp_path):
+    content = bytes(range(251)) * 100_000
+    downloads = read_downloads(spark, write_download(tmp_path / "downloads", content))
+    folder = Path(expand_archives(downloads, warehouse).notes["folder"].removeprefix("file:"))
+    assert (folder / "month.csv").read_bytes() == content
+
+
+def test_a_download_that_changes_meanwhile_leaves_the_earlier_folder_in_use(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    downloads = read_downloads(spark, write_download(tmp_path / "downloads", b"first"))
+    earlier = expand_archives(downloads, warehouse).notes["folder"]
+    extract = work_folder._extract
+
+    def extract_after_change(*arguments) -> None:
+        write_download(tmp_path / "downloads", b"second")
+        extract(*arguments)
+
+    monkeypatch.setattr(work_folder, "_extract", extract_after_change)
+    with pytest.raises(PythonException, match="month.csv changed while it was unpacked"):
+        expand_archives(downloads, warehouse)
+    assert warehouse.table("work_files").notes["folder"] == earlier
+
+
 def test_changes_between_downloads(spark, any_data_dir):
     expected, latest = [], {}
     for row, members in plain_files.readable_downloads(input_rows(any_data_dir, "trip_archives")):
