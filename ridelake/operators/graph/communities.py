@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.graph.propagation import Propagation, own, propagation
 from ridelake.operators.joins import Join, lookup_join_for
-from ridelake.session import adopt
 from ridelake.storage.scratch import Spool, checkpoint, spooling
 
 
@@ -37,7 +36,7 @@ def _merge_levels(links: DataFrame, min_gain: float, join: Join, spool: Spool) -
         return members
     quality, gain = _modularity(links, total), float("inf")
     while gain >= min_gain:
-        moves = _move_nodes(links, total, min_gain, join)
+        moves = _move_nodes(links, total, min_gain, join, spool)
         links = spool(_add_parallel_links(_relabel(links, ["src", "dst"], moves, join)))
         gain = _modularity(links, total) - quality
         if gain <= 0:
@@ -46,7 +45,9 @@ def _merge_levels(links: DataFrame, min_gain: float, join: Join, spool: Spool) -
     return members
 
 
-def _move_nodes(links: DataFrame, total: float, min_gain: float, join: Join) -> DataFrame:
+def _move_nodes(
+    links: DataFrame, total: float, min_gain: float, join: Join, spool: Spool
+) -> DataFrame:
     """Start with every node alone, and let all choose their best community until that settles.
 
     An edge weighs its share of the degree of the node that it leads to, and a loop nothing.
@@ -60,13 +61,14 @@ def _move_nodes(links: DataFrame, total: float, min_gain: float, join: Join) ->
         state = degrees.withColumn("community", F.col("node"))
         best, best_quality, idle_passes = state, float("-inf"), 0
         for number in count():
-            choices = checkpoint(_choose(graph, state, number, total, join))
+            # A checkpoint would keep the planner's size estimate, whose digits multiply each pass.
+            choices = spool(_choose(graph, state, number, total, join))
             quality, is_restless = choices.agg(F.sum("quality"), F.bool_or("is_restless")).first()
             idle_passes = 0 if quality - best_quality >= min_gain else idle_passes + 1
             if quality > best_quality:
                 best, best_quality = state, quality
             if not is_restless or idle_passes == 2:
-                return adopt(links.sparkSession, best)
+                return best
             state = choices.select("node", "degree", "community")
 
 
