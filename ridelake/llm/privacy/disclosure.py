@@ -22,13 +22,14 @@ TERMS = Finder("term", f"{TERM_CHARACTER}+")
 class DisclosurePolicy:
     """A term may disclose at most the share ``max_disclosure`` of an entity's information content.
 
-    A larger share is taken for chance unless term and entity meet in ``min_texts`` different texts,
-    which together give ``min_evidence_bits``. A term's generalisation is its first ``stem_length``
-    characters and a star. ``protected_names`` are entities besides the direct identifiers.
+    A term that never occurs without the entity discloses all of it, even if they meet only once.
+    For any other term a larger share is taken for chance, unless the documents in which they meet,
+    copies included, together give ``min_evidence_bits``. A term's generalisation is its first
+    ``stem_length`` characters and a star. ``protected_names`` are entities besides the direct
+    identifiers.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
     min_evidence_bits: float = 10.0
     stem_length: int = 3
     protected_names: tuple[str, ...] = ()
@@ -47,18 +48,17 @@ def revealing_forms(
     A form is a term in lower case, or its generalisation. ``corpus`` has the text of all documents,
     ``texts`` the distinct ones in which identifiers were ``found``, with their ``copies``.
     """
-    exposed = work.store(texts.join(_recurring_entities(texts, found, policy, work), "text_key"))
+    exposed = work.store(texts.join(_named_entities(texts, found, work), "text_key"))
     forms = F.explode(_forms(policy)).alias("form")
     uses = work.store(exposed.select("text_key", "copies", forms))
     n_documents = max(1, corpus.count())
 
     # A form meets one entity no more often than it meets any. That bound rules out all ordinary
     # words before forms are paired with entities.
-    least_share = (policy.min_texts / n_documents) ** (1 - policy.max_disclosure)
+    least_share = (1 / n_documents) ** (1 - policy.max_disclosure)
     suspects = work.store(
         uses.groupBy("form")
-        .agg(F.sum("copies").alias("n_exposed"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("n_exposed"))
         .join(corpus.select(forms).groupBy("form").agg(F.count("*").alias("n_form")), "form")
         .where(F.col("n_exposed") >= least_share * F.col("n_form"))
         .select("form", "n_form")
@@ -71,12 +71,12 @@ def revealing_forms(
 
     content = F.log2(n_documents / F.col("n_entity"))
     disclosed = F.log2(F.col("n_both") / F.col("n_form")) + content
+    is_exclusive = F.col("n_both") == F.col("n_form")
     revealing = (
         meetings.groupBy("entity", "form", "n_entity", "n_form")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .agg(F.sum("copies").alias("n_both"))
         .where(disclosed > policy.max_disclosure * content)
-        .where(F.col("n_texts") >= policy.min_texts)
-        .where(F.col("n_texts") * disclosed >= policy.min_evidence_bits)
+        .where(is_exclusive | (F.col("n_both") * disclosed >= policy.min_evidence_bits))
         .select("entity", "form")
     )
     risky = salted_join(meetings, revealing, ["entity", "form"], "semi")
@@ -92,10 +92,8 @@ def _forms(policy: DisclosurePolicy) -> Column:
     return let(F.transform(spellings, lambda term: F.lower(term)), with_stems)
 
 
-def _recurring_entities(
-    texts: DataFrame, found: DataFrame, policy: DisclosurePolicy, work: Workspace
-) -> DataFrame:
-    """For each text, the ``entities`` in it that enough texts name, with their document counts.
+def _named_entities(texts: DataFrame, found: DataFrame, work: Workspace) -> DataFrame:
+    """For each text, all ``entities`` that it names, with their document counts.
 
     Entities that occur in exactly the same texts have the same statistics, and count as one. A list
     of a thousand addresses that is quoted in several places thus costs no more than one address.
@@ -107,14 +105,8 @@ def _recurring_entities(
         .distinct()
         .join(texts.select("text_key", "copies"), "text_key")
     )
-    entities = (
-        mentions.groupBy("value")
-        .agg(
-            F.bit_xor(F.xxhash64("text_key")).alias("entity"),
-            F.sum("copies").alias("n_entity"),
-            F.count("*").alias("n_texts"),
-        )
-        .where(F.col("n_texts") >= policy.min_texts)
+    entities = mentions.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("n_entity")
     )
     return (
         salted_join(mentions, entities, ["value"])

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import plain
 from tests.llm.corpus import CLASHING_COLUMNS, documents, frame, prose, write_tables
+from tests.llm.test_privacy import plain_masked, plain_spans
 from tests.support.compare import assert_same_rows, input_rows, rows_of
 from tests.test_query_plans import operators_in
 
@@ -26,7 +27,8 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     rows = [row | CLASHING_COLUMNS for row in rows]
     for found, n_kept in [(good, 63), (distinct, 62), (clean, 61)]:
         assert_same_rows(found, rows[:n_kept])
-    text = f"{prose(70)} [EMAIL]"
+    text = plain_masked(private, plain_spans(rows[:61])[60]["spans"])
+    assert text.endswith(" [EMAIL]") and "*" in text
     assert_same_rows(masked, [*rows[:60], rows[60] | {"text": text, "n_chars": len(text)}])
     assert tokens.where("doc_id = 60").first().ids == plain.piece_library().encode(text)
 

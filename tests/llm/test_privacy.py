@@ -4,6 +4,8 @@ import math
 import re
 from collections import defaultdict
 
+import pytest
+
 from ridelake.llm import queries
 from ridelake.llm.privacy.disclosure import DisclosurePolicy
 from ridelake.llm.privacy.sanitise import sanitise_documents
@@ -31,10 +33,9 @@ def plain_spans(rows: list[dict]) -> list[dict]:
 
     def reveals(form: str, entity: tuple) -> bool:
         both = holders[form] & holders[entity]
-        n_texts = len({texts[number] for number in both})
         content = math.log2(len(texts) / len(holders[entity]))
         disclosed = math.log2(len(both) / len(holders[form])) + content
-        return n_texts >= 2 and disclosed > 0.9 * content and n_texts * disclosed >= 10
+        return disclosed > 0.9 * content and (both == holders[form] or len(both) * disclosed >= 10)
 
     def spans(text: str, named: dict) -> str:
         found = {"generalised": [], "removed": []}
@@ -53,6 +54,15 @@ def plain_spans(rows: list[dict]) -> list[dict]:
     ]
 
 
+def plain_masked(text: str, spans: str) -> str:
+    """``text`` with its spans from :func:`plain_spans` replaced. They must not overlap."""
+    fields = (span.split(":") for span in spans.split(","))
+    for start, end, kind in sorted(((int(a), int(b), kind) for kind, a, b in fields), reverse=True):
+        stem = f"{text[start:end].lower()[:3]}*"
+        text = text[:start] + (stem if kind == "generalised" else f"[{kind.upper()}]") + text[end:]
+    return text
+
+
 def test_personal_data(spark, any_corpus):
     rows, found = input_rows(any_corpus, "documents"), queries.personal_data(spark, any_corpus)
     assert_agrees(found, plain.identifier_counts(rows))
@@ -72,14 +82,31 @@ def test_disclosure_in_a_corpus_with_recurring_entities(spark, tmp_path):
     assert_same_rows(found.select("doc_id", "spans"), expected)
 
 
+@pytest.mark.parametrize("n_others", [20, 2_000])
+def test_an_entity_that_is_named_once_is_protected(spark, n_others):
+    others = ["the harbour of"] * n_others
+    rows = documents("the Harpist Zyxwort of ann@example.org", *others)
+    expected = documents("the har* [REMOVED] of [EMAIL]", *others)
+    cleaned = sanitise_documents(frame(spark, rows))
+    assert_same_rows(cleaned, [row | CLASHING_COLUMNS for row in expected])
+
+
+def test_every_copy_counts_as_evidence(spark):
+    others = ["the Zyxwort", *["the harbour of"] * 200]
+    rows = documents(*["the Zyxwort of ann@example.org"] * 50, *others)
+    expected = documents(*["the [REMOVED] of [EMAIL]"] * 50, *others)
+    cleaned = sanitise_documents(frame(spark, rows))
+    assert_same_rows(cleaned, [row | CLASHING_COLUMNS for row in expected])
+
+
 def test_revealing_terms_are_generalised_or_removed(spark):
     changes = {
         "the Harpist of Qxz: ann@example.org": "the har* of [REMOVED]: [EMAIL]",
         "ANN@example.org, 😀 harpist of Qxz": "[EMAIL], 😀 har* of [REMOVED]",
         "the zyxwort of Jo Doe": "the [REMOVED] of [NAME]",
         "jo doe, zyxwort": "[NAME], [REMOVED]",
-        "the onlyonce of 10.0.0.1": "the onlyonce of [IP]",
-        "+4222222222222 or 1.2.3.4@host.example!": "[PHONE] or [EMAIL]!",
+        "the onlyonce of 10.0.0.1": "the [REMOVED] of [IP]",
+        "+4222222222222 or 1.2.3.4@host.example!": "[PHONE] [REMOVED] [EMAIL]!",
         None: None,
         **{f"the harbour of Jo Does {n}": f"the harbour of Jo Does {n}" for n in range(99)},
     }
