@@ -14,9 +14,10 @@ LINKS_PER_TASK = 1_000_000
 
 def components_of(links: DataFrame) -> DataFrame:
     """Each node of the stored ``links``, with the smallest node that they lead to."""
-    n_tasks = 1 + links.count() // LINKS_PER_TASK
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, 1 + links.count() // LINKS_PER_TASK)
     stars = map_partitions(links.repartition(n_tasks), _connect, "src long, dst long")
-    return connected_components(stars) if n_tasks > 1 else stars
+    return connected_components(stars)
 
 
 def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from ridelake.llm import queries
 from ridelake.llm.common.ragged import Ragged
+from ridelake.llm.common.tasks import map_partitions
 from ridelake.llm.similarity import neighbourhoods, stars
 from ridelake.llm.similarity.jaccard_join import drop_near_duplicates, group_near_duplicates
 from ridelake.llm.similarity.parity import Threshold, fold, folded_sketches, signatures
@@ -49,6 +50,21 @@ def test_borderline_families(spark, monkeypatch, shingle_words, percent, tile_by
     assert_agrees(found, plain.jaccard_join(rows, shingle_words, percent))
 
 
+def test_even_few_links_are_shared_by_all_cores_and_merged(spark, monkeypatch):
+    n_tasks = []
+
+    def counting_tasks(links, *arguments):
+        n_tasks.append(links.rdd.getNumPartitions())
+        return map_partitions(links, *arguments)
+
+    monkeypatch.setattr(stars, "map_partitions", counting_tasks)
+    chains = [(node, node + 2) for node in range(60)]
+    found = stars.components_of(spark.createDataFrame(chains, "src long, dst long"))
+    assert sorted(found.collect()) == [(node, node % 2) for node in range(62)]
+    assert n_tasks == [spark.sparkContext.defaultParallelism]
+    assert found.columns == ["node", "component"]
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     rows = documents(prose(1, 104), prose(1, 79), prose(2, 104), prose(2, 78))
     found = group_near_duplicates(losing_tasks(frame(spark, rows).select("doc_id", "text")))
