@@ -156,10 +156,15 @@ class StoredTable:
         """Remove the rows of ``partitions`` that match ``keys``, and add ``rows``, in one step.
 
         The rows that stay already lie in their partitions, so they are copied without a shuffle
-        where that is possible.
+        where that is possible. If ``keys`` are too many to broadcast, only rows that may match one
+        are shuffled to find out.
         """
-        staying = keys.join(self.read(partitions), "left_anti")
-        if keys.moves_rows or self.cluster_by:
+        if keys.moves_rows:
+            candidates, staying = keys.split(self.read(partitions))
+            rows = keys.join(candidates, "left_anti").unionByName(rows)
+        else:
+            staying = keys.join(self.read(partitions), "left_anti")
+        if self.cluster_by:
             laid_out = self._lay_out(staying.unionByName(rows))
         else:
             laid_out = staying.unionByName(self._lay_out(rows))
