@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.times import with_start_date
 from ridelake.maintenance.versions import VERSION
 from ridelake.operators.joins import Lookup
+from ridelake.operators.key_filter import KeyFilter
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import SOURCED_COLUMNS, START_DATE
 from ridelake.session import run_together
@@ -32,10 +33,18 @@ def rows_without_id(warehouse: Warehouse) -> StoredTable:
 
 
 def one_row_per_ride(trips: DataFrame) -> DataFrame:
-    """Each ride's winning row, whole, and ``n_copies``, the number of rows it had."""
+    """Each ride's winning row, whole, and ``n_copies``, the number of rows it had.
+
+    The hashes of the ids are counted at once. A row whose hash occurs only once has no rival, and
+    is neither sorted nor shuffled.
+    """
     identified, copies = trips.dropna(subset="ride_id"), F.count("*").alias("n_copies")
-    rides = greatest_row_per_key(identified, ["ride_id"], ROW_PRECEDENCE, copies)
-    return rides.select(*SOURCED_COLUMNS, "n_copies")
+    id_hash = F.xxhash64("ride_id")
+    counted = identified.groupBy(id_hash.alias("id_hash")).count()
+    repeated = KeyFilter(counted.where(F.col("count") > 1), F.col("id_hash"))
+    rivals, single = repeated.split(identified.select(*SOURCED_COLUMNS), id_hash)
+    winners = greatest_row_per_key(rivals, ["ride_id"], ROW_PRECEDENCE, copies)
+    return single.withColumn("n_copies", F.lit(1).cast("long")).unionByName(winners)
 
 
 def first_load_without_id(trips: DataFrame) -> DataFrame:

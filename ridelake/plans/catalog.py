@@ -32,7 +32,7 @@ def build_catalog(warehouse: Warehouse, period: Period = ANALYSIS_PERIOD) -> Non
         warehouse.spark,
         dashboard,
         partial(publish_directory, trips, warehouse),
-        partial(warehouse.publish_table, "rides", one_row_per_ride(trips)),
+        lambda: warehouse.publish_table("rides", one_row_per_ride(trips)),
     )
 
 

@@ -24,6 +24,7 @@ from ridelake.schema import (
 )
 from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import checkpoint
+from ridelake.storage.table import COMPRESSION
 from ridelake.storage.version_log import is_write_up_to, new_write_id
 from ridelake.storage.warehouse import View, Warehouse
 
@@ -194,7 +195,7 @@ class LandingZone:
 
     def _store(self, rows: DataFrame, folder: str) -> DataFrame:
         self.warehouse.own_folders.add(self._path(folder))
-        rows.write.parquet(self._path(folder))
+        rows.write.parquet(self._path(folder), compression=COMPRESSION)
         return self.warehouse.spark.read.schema(rows.schema).parquet(self._path(folder))
 
     def _new_id(self) -> str:

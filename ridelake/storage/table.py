@@ -27,6 +27,9 @@ from ridelake.storage import files, sql_text
 from ridelake.storage.scratch import parquet_options
 from ridelake.storage.version_log import VersionLog, is_write_up_to, new_write_id
 
+# Unlike Snappy, this also shrinks values that never repeat, such as ride ids and times.
+COMPRESSION = "zstd"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -224,7 +227,7 @@ class StoredTable:
             raise ValueError(f"the new rows do not have the columns of {self.location}")
         write = f"write={new_write_id(base.number + 1)}"
         self.own_folders.add(f"{self.location}/{write}")
-        writer = rows.write.options(**parquet_options(rows))
+        writer = rows.write.options(compression=COMPRESSION, **parquet_options(rows))
         writer.parquet(f"{self.location}/{write}", partitionBy=self.partition_by)
         written = self._partition_folders(write) if self.partition_by else [write]
         self.own_folders.update(f"{self.location}/{folder}" for folder in written)

@@ -1,4 +1,6 @@
-"""Jobs on the ride table shuffle only the rows that have to meet others."""
+"""Jobs shuffle only the rides that have to meet others, and store trips compactly."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +9,12 @@ from pyspark.sql import functions as F
 from ridelake.maintenance import rides
 from ridelake.operators import joins, key_filter
 from ridelake.operators.joins import Lookup
+from ridelake.plans.landing import land_typed_files
+from ridelake.plans.trip_table import rebuild_from_landing
 from ridelake.schema import COORDINATE_COLUMNS, SOURCED_COLUMNS, START_DATE, TEXT_COLUMNS
 from ridelake.sources.tables import read_input
 from ridelake.sql_files import load_sql
+from ridelake.storage.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql
 
 N_RIDES = 20_000
@@ -75,3 +80,23 @@ def test_a_large_lookup_matches_nulls_and_keys_of_another_type(spark, large_look
     keys = Lookup(spark.sql(f"SELECT explode(array(CAST(1 AS {kind}), NULL)) AS key"), ["key"])
     rows = spark.sql("SELECT explode(array(1L, 1L, 2L, NULL)) AS key")
     assert dict(keys.join(rows, "left_semi").groupBy("key").count().collect()) == {1: 2, None: 1}
+
+
+def test_rides_that_occur_once_are_not_shuffled(spark, warehouse, one_shuffle):
+    trips = distinct_trips(spark, N_RIDES).union(distinct_trips(spark, 200))
+    moved = bytes_shuffled(spark, lambda: rides.store_unique_rides(trips, warehouse))
+    assert moved < one_shuffle / 4
+    copies = dict(warehouse.view("unique_rides").groupBy("n_copies").count().collect())
+    assert copies == {1: N_RIDES - 200, 2: 200}
+
+
+def test_stored_trips_are_smaller_than_plain_parquet(spark, tmp_path):
+    def size(folder: Path) -> int:
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    trips, warehouse = distinct_trips(spark, N_RIDES), Warehouse(spark, str(tmp_path))
+    trips.write.parquet(str(tmp_path / "plain"))
+    land_typed_files(trips, warehouse)
+    rebuild_from_landing(warehouse)
+    for store in ("raw", "trips"):
+        assert 0 < size(tmp_path / store) < 0.8 * size(tmp_path / "plain")
