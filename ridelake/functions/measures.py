@@ -9,13 +9,23 @@ def trip_count() -> Column:
     return F.count("*").alias("trips")
 
 
+def trip_total(summed: bool) -> Column:
+    """Aggregate: :func:`trip_count`, also of rows that are already ``summed`` into ``trips``."""
+    return F.sum("trips").alias("trips") if summed else trip_count()
+
+
 def ride_minutes() -> Column:
     """The staged ``duration_min``, or null where a wrong clock made it negative."""
     return F.when(F.col("duration_min") >= 0, F.col("duration_min"))
 
 
-def mean_ride_minutes() -> Column:
-    """Aggregate: ``avg_min``, the mean of the durations that are not negative."""
+def mean_ride_minutes(summed: bool = False) -> Column:
+    """Aggregate: ``avg_min``, the mean of the durations that are not negative.
+
+    Rows that are already ``summed`` hold those durations as ``total_min`` and ``timed_trips``.
+    """
+    if summed:
+        return F.try_divide(F.sum("total_min"), F.sum("timed_trips")).alias("avg_min")
     return F.avg(ride_minutes()).alias("avg_min")
 
 

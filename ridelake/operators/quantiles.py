@@ -26,31 +26,51 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     bin_width: float,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: its ``keys``, ``n_values`` and a column for each entry of ``fractions``.
 
     A quantile is the value at place ``fraction * (n_values - 1)`` of the sorted non-null values,
     interpolated linearly between neighbours. Values must be finite. ``bin_width`` only decides how
     the work is divided between the passes over a heavy group, never the result.
+
+    A caller that has counted its rows passes ``sizes``, and spares the pass that looks for heavy
+    groups. They have a ``count`` for each value of some or all ``keys``, and are read twice.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
     places = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
+    binned = values.withColumn("_bin", F.floor(F.col("_value") / bin_width))
 
-    share = min(1.0, _PROBES_PER_GROUP / VALUES_PER_GROUP)
-    sizes = values.sample(share, seed=0).groupBy(*keys).count()
-    heavy_keys = sizes.where(F.col("count") > share * VALUES_PER_GROUP).select(*keys)
-    if heavy_keys.isEmpty():
+    if sizes is None:
+        share = min(1.0, _PROBES_PER_GROUP / VALUES_PER_GROUP)
+        sizes = values.sample(share, seed=0).groupBy(*keys).count()
+        is_heavy = F.col("count") > share * VALUES_PER_GROUP
+        any_heavy = not sizes.where(is_heavy).isEmpty()
+    else:
+        is_heavy = F.col("count") > VALUES_PER_GROUP
+        others = F.zeroifnull(F.sum(F.when(~is_heavy, F.col("count"))))
+        any_heavy, n_other_values = sizes.agg(F.bool_or(is_heavy), others).first()
+        if any_heavy and n_other_values <= VALUES_PER_GROUP:
+            # So few values are not worth a pass of their own.
+            return _by_bins(binned, keys, places)
+    if not any_heavy:
         return _by_sorting(values, keys, places)
-    heavy = Lookup(heavy_keys, keys)
-    binned = values.withColumn("_bin", F.floor(F.col("_value") / bin_width))
+    heavy_keys = sizes.where(is_heavy).drop("count")
+    heavy = Lookup(heavy_keys, heavy_keys.columns)
     return _by_sorting(heavy.join(values, "left_anti"), keys, places).union(
         _by_bins(heavy.join(binned, "left_semi"), keys, places)
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
+def exact_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    bin_width: float,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """One row per group: its ``keys``, ``n_values`` and ``median``."""
-    return exact_quantiles(rows, keys, value, {"median": 0.5}, bin_width)
+    return exact_quantiles(rows, keys, value, {"median": 0.5}, bin_width, sizes)
 
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], places: Mapping[str, Column]) -> DataFrame:

@@ -9,7 +9,6 @@ from ridelake.functions.times import ANALYSIS_PERIOD, Period
 from ridelake.maintenance.rides import one_row_per_ride
 from ridelake.plans.models import REPORTS, STAGING_MODEL, build_models
 from ridelake.plans.trip_table import TRIP_TABLE, trip_table
-from ridelake.reports.dashboard import publish_cube
 from ridelake.session import run_together
 from ridelake.stations.directory import publish_directory
 from ridelake.storage.warehouse import Warehouse
@@ -24,13 +23,9 @@ def build_catalog(warehouse: Warehouse, period: Period = ANALYSIS_PERIOD) -> Non
     its name shows the one before.
     """
     trips = trip_table(warehouse).read()
-
-    def dashboard() -> None:
-        publish_cube(build_models(trips, warehouse, period), warehouse)
-
     run_together(
         warehouse.spark,
-        dashboard,
+        partial(build_models, trips, warehouse, period, with_cube=True),
         partial(publish_directory, trips, warehouse),
         lambda: warehouse.publish_table("rides", one_row_per_ride(trips)),
     )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import ANALYSIS_PERIOD, DURATION_LIMITS, DurationLimits, Period
 from ridelake.reports import questions
+from ridelake.reports.dashboard import publish_cube, trip_cells
 from ridelake.reports.staging import stage_trips
 from ridelake.schema import START_DATE
 from ridelake.session import run_together
+from ridelake.storage.scratch import checkpoint
 from ridelake.storage.warehouse import Warehouse
 
 STAGING_MODEL = "staging_trips"
@@ -21,7 +23,7 @@ STAGING_MODEL = "staging_trips"
 class Report:
     """A report on the staging model, and the columns that stand for it in a summary."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     measure: str
     label: str | None = None
     detail: str | None = None
@@ -37,6 +39,8 @@ REPORTS = {
     "daily_trips": Report(questions.daily_trips, "moving_avg_7", START_DATE),
     "member_vs_casual": Report(questions.member_vs_casual, "pct", "member_casual"),
 }
+# These group by one of the dashboard's filters, so they can be added up from the cells of its cube.
+_SUMMED_REPORTS = ["duration_classes", "daily_trips", "member_vs_casual"]
 
 
 def build_models(
@@ -44,17 +48,23 @@ def build_models(
     warehouse: Warehouse,
     period: Period = ANALYSIS_PERIOD,
     limits: DurationLimits = DURATION_LIMITS,
+    with_cube: bool = False,
 ) -> DataFrame:
     """Store and publish the staging model, then the six reports on it. Returns the staging model.
 
     If the staging model fails, nothing is touched. The reports are built side by side, and their
     names are switched together once all have succeeded, so they always show the same trips.
+    ``with_cube`` then publishes the dashboard cube too, without reading the trips again.
     """
     staged = warehouse.publish_table(STAGING_MODEL, stage_trips(trips, limits)).read()
+    cells = checkpoint(trip_cells(staged))
     builds = {name: partial(report.build, staged) for name, report in REPORTS.items()}
+    builds |= {name: partial(REPORTS[name].build, cells, summed=True) for name in _SUMMED_REPORTS}
     builds["total_trips"] = partial(questions.total_trips, staged, period)
     reports = run_together(warehouse.spark, *builds.values())
     warehouse.replace_together(dict(zip(map(warehouse.table, builds), reports)))
+    if with_cube:
+        publish_cube(cells, warehouse, summed=True)
     return staged
 
 

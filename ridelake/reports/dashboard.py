@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import valid_position
-from ridelake.functions.measures import ride_minutes, trip_count
+from ridelake.functions.measures import mean_ride_minutes, ride_minutes, trip_count
 from ridelake.functions.times import with_start_date
 from ridelake.operators.joins import join_lookup
 from ridelake.operators.ranking import top_rows_per_group
@@ -17,31 +17,36 @@ from ridelake.storage.warehouse import Warehouse
 CUBE_DIMENSIONS = [START_DATE, "rideable_type", "member_casual", "duration_class"]
 
 
-def trip_cube(staged: DataFrame) -> DataFrame:
+def trip_cells(staged: DataFrame) -> DataFrame:
+    """Trips and ride time, summed for each combination of the dashboard's four filters."""
+    return staged.groupBy(*CUBE_DIMENSIONS).agg(
+        trip_count(),
+        F.sum(ride_minutes()).alias("total_min"),
+        F.count(ride_minutes()).alias("timed_trips"),
+    )
+
+
+def trip_cube(staged: DataFrame, summed: bool = False) -> DataFrame:
     """Trips and ride time for every subset of the dashboard's four filters.
 
     ``grouped_by`` has a ``1`` for each dimension in the subset, which tells a null that is a value
-    from one that stands for a total.
+    from one that stands for a total. If ``summed``, the trips are given as :func:`trip_cells`.
     """
     # A cube copies each input row sixteen times, so it is taken over the finest cells, not trips.
-    cells = staged.groupBy(*CUBE_DIMENSIONS).agg(
-        trip_count(),
-        F.sum(ride_minutes()).alias("total_min"),
-        F.count(ride_minutes()).alias("timed_trips"),
-    )
+    cells = staged if summed else trip_cells(staged)
     grouped_by = F.concat(*[(1 - F.grouping(name)).cast("string") for name in CUBE_DIMENSIONS])
     cube = cells.cube(*CUBE_DIMENSIONS).agg(
         grouped_by.alias("grouped_by"),
         F.sum("trips").alias("trips"),
         F.sum("total_min").alias("total_min"),
-        F.try_divide(F.sum("total_min"), F.sum("timed_trips")).alias("avg_min"),
+        mean_ride_minutes(summed=True),
     )
     return cube.select("grouped_by", *CUBE_DIMENSIONS, "trips", "total_min", "avg_min")
 
 
-def publish_cube(staged: DataFrame, warehouse: Warehouse) -> StoredTable:
+def publish_cube(staged: DataFrame, warehouse: Warehouse, summed: bool = False) -> StoredTable:
     """Store :func:`trip_cube` as the table ``dashboard_cube``."""
-    return warehouse.publish_table("dashboard_cube", trip_cube(staged))
+    return warehouse.publish_table("dashboard_cube", trip_cube(staged, summed))
 
 
 def start_density_grid(trips: DataFrame, levels: Sequence[int] = (16, 64, 256)) -> DataFrame:

@@ -1,14 +1,19 @@
-"""The six business questions behind the dashboard, answered from the staging model."""
+"""The six business questions behind the dashboard, answered from the staging model.
+
+Those that take ``summed`` give the same answer from :func:`ridelake.reports.dashboard.trip_cells`
+of that model, so that they can share one pass over the trips.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.measures import mean_ride_minutes, percent, trip_count
+from ridelake.functions.measures import mean_ride_minutes, percent, trip_count, trip_total
 from ridelake.functions.times import ANALYSIS_PERIOD, MINUTES_PER_SECOND, Period
-from ridelake.operators.joins import join_on
+from ridelake.operators.joins import join_lookup
 from ridelake.operators.quantiles import exact_median
 from ridelake.operators.ranking import top_rows
 from ridelake.schema import START_DATE
+from ridelake.storage.scratch import checkpoint
 
 NAMED_STATION = ["start_station_id", "start_station_name"]
 
@@ -46,8 +51,10 @@ def ride_efficiency(staged: DataFrame) -> DataFrame:
         F.avg("distance_km").alias("avg_km"),
         (F.sum("distance_km") / (F.sum(measured_minutes) / 60)).alias("kmh"),
     )
-    medians = exact_median(rides, ["rideable_type"], "duration_min", MINUTES_PER_SECOND)
-    return join_on(means, medians, ["rideable_type"]).select(
+    means = checkpoint(means)
+    sizes = means.select("rideable_type", F.col("trips").alias("count"))
+    medians = exact_median(rides, ["rideable_type"], "duration_min", MINUTES_PER_SECOND, sizes)
+    return join_lookup(means, medians, ["rideable_type"]).select(
         "rideable_type",
         "trips",
         "avg_min",
@@ -58,16 +65,17 @@ def ride_efficiency(staged: DataFrame) -> DataFrame:
     )
 
 
-def duration_classes(staged: DataFrame) -> DataFrame:
+def duration_classes(staged: DataFrame, summed: bool = False) -> DataFrame:
     """How trips divide into short, medium and long rides."""
-    classes = staged.dropna(subset="duration_class").groupBy("duration_class").agg(trip_count())
+    classified = staged.dropna(subset="duration_class")
+    classes = classified.groupBy("duration_class").agg(trip_total(summed))
     all_three = F.sum("trips").over(Window.partitionBy())
     return classes.withColumn("pct", percent(F.col("trips"), all_three))
 
 
-def daily_trips(staged: DataFrame) -> DataFrame:
+def daily_trips(staged: DataFrame, summed: bool = False) -> DataFrame:
     """Trips per date, their change since the previous date with trips, and a mean over seven."""
-    days = staged.dropna(subset=START_DATE).groupBy(START_DATE).agg(trip_count())
+    days = staged.dropna(subset=START_DATE).groupBy(START_DATE).agg(trip_total(summed))
     # One row per date is left, so the calendar bounds this window, however many trips there are.
     by_date = Window.orderBy(START_DATE)
     return days.withColumns(
@@ -78,8 +86,8 @@ def daily_trips(staged: DataFrame) -> DataFrame:
     )
 
 
-def member_vs_casual(staged: DataFrame) -> DataFrame:
+def member_vs_casual(staged: DataFrame, summed: bool = False) -> DataFrame:
     """Trips, share of all trips and mean ride time per rider type."""
-    riders = staged.groupBy("member_casual").agg(trip_count(), mean_ride_minutes())
-    share = percent(F.col("trips"), staged.agg(trip_count()).scalar())
+    riders = staged.groupBy("member_casual").agg(trip_total(summed), mean_ride_minutes(summed))
+    share = percent(F.col("trips"), staged.agg(trip_total(summed)).scalar())
     return riders.select("member_casual", "trips", share.alias("pct"), "avg_min")

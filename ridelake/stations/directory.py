@@ -9,6 +9,7 @@ from ridelake.operators.joins import join_lookup
 from ridelake.operators.nearest import nearest_sites
 from ridelake.operators.quantiles import exact_median
 from ridelake.stations.sightings import station_sightings, traffic_counts
+from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
@@ -36,7 +37,9 @@ def station_directory(trips: DataFrame) -> DataFrame:
         F.sum("departures").alias("departures"),
         F.sum("arrivals").alias("arrivals"),
     )
-    positions = median_positions(station_sightings(trips, "lat", "lng"))
+    stations = checkpoint(stations)
+    sizes = stations.select("station_id", (F.col("departures") + F.col("arrivals")).alias("count"))
+    positions = median_positions(station_sightings(trips, "lat", "lng"), sizes)
     return stations.join(positions, "station_id", "left").select(
         "station_id",
         "station_name",
@@ -55,11 +58,14 @@ def publish_directory(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     return warehouse.publish_table("stations", station_directory(trips))
 
 
-def median_positions(sightings: DataFrame) -> DataFrame:
-    """Each station's median ``lat`` and ``lng``, which stray GPS fixes cannot pull away."""
+def median_positions(sightings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Each station's median ``lat`` and ``lng``, which stray GPS fixes cannot pull away.
+
+    It takes fewer passes with ``sizes``, the ``count`` of sightings for each ``station_id``.
+    """
     valid = sightings.where(valid_position("lat", "lng"))
     degrees = valid.unpivot("station_id", ["lat", "lng"], "axis", "degrees")
-    medians = exact_median(degrees, ["station_id", "axis"], "degrees", _BIN_DEGREES)
+    medians = exact_median(degrees, ["station_id", "axis"], "degrees", _BIN_DEGREES, sizes)
     axes = [F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in ("lat", "lng")]
     return medians.groupBy("station_id").agg(*axes)
 

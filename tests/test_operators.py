@@ -60,6 +60,16 @@ def test_exact_quantiles(rows, either_join, monkeypatch, bin_width, heavy_above)
     assert_same_rows(exact_quantiles(rows, ["key"], "value", fractions, bin_width), expected)
 
 
+@pytest.mark.parametrize("heavy_above", [0.5, 2, 4, 1000])
+def test_known_sizes_change_no_median(spark, monkeypatch, heavy_above):
+    monkeypatch.setattr(quantiles, "VALUES_PER_GROUP", heavy_above)
+    groups = {"busy": [1.0, 2.0, 2.0, 2.5, 7.0, 9.0], None: [4.0, 5.0], "lone": [3.0], "": [None]}
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "key string, value double")
+    medians = quantiles.exact_median(rows, ["key"], "value", 3, rows.groupBy("key").count())
+    assert set(medians.collect()) == {("busy", 6, 2.25), (None, 2, 4.5), ("lone", 1, 3.0)}
+
+
 def test_with_previous(rows):
     before = F.lag(F.struct("value", "id")).over(Window.partitionBy("key").orderBy("value", "id"))
     actual = with_previous(rows, ["key"], ["value", "id"], F.floor(F.col("value") / 3))
