@@ -8,38 +8,42 @@ from ridelake.functions.measures import most_frequent
 from ridelake.operators.joins import join_lookup
 from ridelake.operators.nearest import nearest_sites
 from ridelake.operators.quantiles import exact_median
-from ridelake.stations.sightings import station_sightings, traffic_counts
+from ridelake.stations.sightings import sightings_per_name, station_sightings
 from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
 # About ten centimetres, so that a station's GPS noise spreads over hundreds of bins.
 _BIN_DEGREES = 1e-6
+# The median position of a station's departures alone, and what it is called in a list of sites.
+DOCK_POSITION = {"dock_lat": "lat", "dock_lng": "lng"}
 
 
-def station_directory(trips: DataFrame) -> DataFrame:
-    """Each station id with its usual name, median position, time in use and traffic."""
-    names = (
-        station_sightings(trips, "station_name", "seen_at")
-        .groupBy("station_id", "station_name")
-        .agg(
-            F.count("*").alias("sightings"),
-            F.min("seen_at").alias("first_seen"),
-            F.max("seen_at").alias("last_seen"),
-            *traffic_counts(),
-        )
-    )
+def station_directory(
+    trips: DataFrame, names: DataFrame | None = None, with_docks: bool = False
+) -> DataFrame:
+    """Each station id with its usual name, median position, time in use and traffic.
+
+    It takes a pass less if the :func:`sightings_per_name` of the trips are given as ``names``, in
+    which a name's sightings may be spread over several rows. ``with_docks`` adds ``DOCK_POSITION``.
+    """
+    totals = [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *(F.sum(count).alias(count) for count in ("sightings", "departures", "arrivals")),
+    ]
+    if names is None:
+        names = sightings_per_name(trips)
+    else:
+        names = names.groupBy("station_id", "station_name").agg(*totals)
     stations = names.groupBy("station_id").agg(
         most_frequent("station_name", "sightings").alias("station_name"),
         F.count("station_name").alias("n_names"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("departures").alias("departures"),
-        F.sum("arrivals").alias("arrivals"),
+        *totals,
     )
     stations = checkpoint(stations)
-    sizes = stations.select("station_id", (F.col("departures") + F.col("arrivals")).alias("count"))
-    positions = median_positions(station_sightings(trips, "lat", "lng"), sizes)
+    sizes = stations.select("station_id", F.col("sightings").alias("count"))
+    positions = median_positions(station_sightings(trips, "lat", "lng"), sizes, with_docks)
     return stations.join(positions, "station_id", "left").select(
         "station_id",
         "station_name",
@@ -50,6 +54,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
         "last_seen",
         "departures",
         "arrivals",
+        *(DOCK_POSITION if with_docks else []),
     )
 
 
@@ -58,26 +63,40 @@ def publish_directory(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     return warehouse.publish_table("stations", station_directory(trips))
 
 
-def median_positions(sightings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def median_positions(
+    sightings: DataFrame, sizes: DataFrame | None = None, with_docks: bool = False
+) -> DataFrame:
     """Each station's median ``lat`` and ``lng``, which stray GPS fixes cannot pull away.
 
     It takes fewer passes with ``sizes``, the ``count`` of sightings for each ``station_id``.
+    ``with_docks`` finds the ``DOCK_POSITION`` in the same passes.
     """
-    valid = sightings.where(valid_position("lat", "lng"))
-    degrees = valid.unpivot("station_id", ["lat", "lng"], "axis", "degrees")
+    valid, names = sightings.where(valid_position("lat", "lng")), ["lat", "lng"]
+    if with_docks:
+        for name, axis in DOCK_POSITION.items():
+            valid = valid.withColumn(name, F.when(F.col("is_departure"), F.col(axis)))
+            names.append(name)
+    degrees = valid.unpivot("station_id", names, "axis", "degrees")
     medians = exact_median(degrees, ["station_id", "axis"], "degrees", _BIN_DEGREES, sizes)
-    axes = [F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in ("lat", "lng")]
+    axes = [F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in names]
     return medians.groupBy("station_id").agg(*axes)
 
 
 def nearest_start_stations(
-    trips: DataFrame, radius_m: float = 250, tie_m: float = 0.001
+    trips: DataFrame, radius_m: float = 250, tie_m: float = 0.001, docks: DataFrame | None = None
 ) -> DataFrame:
-    """Each position at which a ride began away from a dock, with the nearest station in reach."""
+    """Each position at which a ride began away from a dock, with the nearest station in reach.
+
+    Each station's ``DOCK_POSITION`` is found from the trips, unless ``docks`` already holds it.
+    """
     starts = trips.where(valid_position("start_lat", "start_lng")).withColumnsRenamed(
         {"start_station_id": "station_id", "start_lat": "lat", "start_lng": "lng"}
     )
-    stations = median_positions(starts.dropna(subset="station_id"))
+    if docks is None:
+        stations = median_positions(starts.dropna(subset="station_id"))
+    else:
+        located = docks.select("station_id", *DOCK_POSITION).dropna()
+        stations = located.withColumnsRenamed(DOCK_POSITION)
     sites = stations.withColumnRenamed("station_id", "site")
     nearest = nearest_sites(starts.where(F.col("station_id").isNull()), sites, radius_m, tie_m)
     return nearest.toDF("start_lat", "start_lng", "nearest_station_id", "distance_m")

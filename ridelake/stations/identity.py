@@ -1,5 +1,7 @@
 """Recognizing a station through damaged ids, new names and new numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,15 @@ from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
 
-def station_id_repairs(trips: DataFrame) -> DataFrame:
-    """Each station id with the most used spelling of its number: ``4410.10`` for ``4410.1``."""
-    ids = station_sightings(trips).groupBy("station_id").agg(F.count("*").alias("uses"))
+def station_id_repairs(trips: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Each station id with the most used spelling of its number: ``4410.10`` for ``4410.1``.
+
+    The trips are not read if their ``sightings_per_name`` are given as ``names``.
+    """
+    if names is None:
+        ids = station_sightings(trips).groupBy("station_id").agg(F.count("*").alias("uses"))
+    else:
+        ids = names.groupBy("station_id").agg(F.sum("sightings").alias("uses"))
     ids = checkpoint(ids.withColumn("family", _family(F.col("station_id"))))
     families = ids.groupBy("family").agg(
         most_frequent("station_id", "uses").alias("repaired_id"),
@@ -37,11 +45,13 @@ def repair_station_ids(trips: DataFrame, warehouse: Warehouse) -> StoredTable:
     return repairs
 
 
-def with_repaired_ids(trips: DataFrame, repairs: DataFrame) -> DataFrame:
-    """``trips`` with both station ids replaced as :func:`station_id_repairs` has found."""
+def with_repaired_ids(
+    trips: DataFrame, repairs: DataFrame, columns: Sequence[str] = ROUTE
+) -> DataFrame:
+    """``trips`` with the ids in ``columns`` replaced as :func:`station_id_repairs` has found."""
     changed = repairs.where(F.col("station_id") != F.col("repaired_id"))
     damaged = Lookup(changed.select("station_id", "repaired_id"), ["station_id"])
-    for column in ROUTE:
+    for column in columns:
         marked = damaged.join(trips.withColumn("station_id", F.col(column)), "left")
         trips = marked.withColumn(column, F.coalesce("repaired_id", column)).select(*trips.columns)
     return trips

@@ -22,6 +22,20 @@ def station_sightings(trips: DataFrame, *details: str) -> DataFrame:
     return trips.select(F.inline(both_ends)).dropna(subset="station_id")
 
 
+def sightings_per_name(trips: DataFrame) -> DataFrame:
+    """How often, from when to when and with what traffic each station id bore each name."""
+    return (
+        station_sightings(trips, "station_name", "seen_at")
+        .groupBy("station_id", "station_name")
+        .agg(
+            F.count("*").alias("sightings"),
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            *traffic_counts(),
+        )
+    )
+
+
 def traffic_counts() -> list[Column]:
     """Aggregates over sightings: ``departures`` and ``arrivals``."""
     is_departure = F.col("is_departure")

@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import quantiles
-from ridelake.plans import catalog
+from ridelake.plans import catalog, mart
 from ridelake.plans.trip_table import replace_trip_table
 from ridelake.sources.tables import read_input
 from ridelake.sql_files import load_sql
-from tests.support.builders import trip, write_inputs
+from tests.support.builders import frame, trip, write_inputs
 from tests.support.compare import assert_matches_sql
 from tests.test_catalog import MODEL_SQL
 
@@ -59,3 +59,36 @@ def test_models_with_heavy_groups_equal_their_sql(spark, odd_dir, warehouse, mon
     catalog.build_catalog(warehouse)
     for name in catalog.MODELS:
         assert_matches_sql(warehouse.view(name), load_sql(*MODEL_SQL[name]), odd_dir)
+
+
+@pytest.mark.parametrize(("heavy_above", "expected"), [(2 * N_TRIPS, 8), (1, 10)])
+def test_the_mart_shares_its_passes(spark, trips, warehouse, monkeypatch, heavy_above, expected):
+    monkeypatch.setattr(quantiles, "VALUES_PER_GROUP", heavy_above)
+    n_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert passes(spark, lambda: mart.build_ride_mart(trips, warehouse)) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == n_partitions
+
+
+@pytest.mark.parametrize("heavy_above", [2, 1000])
+def test_the_mart_adds_up_spellings_and_places_docks_by_departures(
+    spark, warehouse, tmp_path, monkeypatch, heavy_above
+):
+    def rides(damaged_id: str) -> list[dict]:
+        nowhere = {"end_station_id": None, "end_station_name": None}
+        return [
+            trip("a", start_station_id="7.10", start_station_name="Usual", end_station_id="7.10"),
+            trip("b", start_station_id=damaged_id, start_station_name="Usual"),
+            trip("c", end_station_id="1", start_lat=30.0, end_lat=40.0),
+            trip("d", end_station_id="1", start_lat=None, end_lat=40.0),
+            trip("at departures", start_station_id=None, start_lat=30.0, end_station_id="3"),
+            trip("at arrivals", start_station_id=None, start_lat=40.0, start_lng=20.01),
+            trip("at an end", start_station_id=None, start_lat=10.01, start_lng=20.01, **nowhere),
+        ]
+
+    monkeypatch.setattr(quantiles, "VALUES_PER_GROUP", heavy_above)
+    facts = mart.build_ride_mart(frame(spark, "trips", [*rides("7.1"), trip(None)] * 2), warehouse)
+    filled = facts.read().where("start_filled").select("ride_id", "start_station_id")
+    assert filled.collect() == [("at departures", "1")]
+    repaired = write_inputs(tmp_path, trips=rides("7.10"))
+    stations = warehouse.view(mart.STATION_TABLE)
+    assert_matches_sql(stations, load_sql("stations", "station_directory"), repaired)
