Read stored rides fewer times in the merge of upsert_rides

Symptom: upsert_rides read the touched dates whole just to fetch rides that a newer load replaces anyway, and scanned the load again for its dates. Large merges also searched unique ids for heavy keys.
Evidence: On 1.5 million trips it read 11.5 million rows in 13 file scans and 39 stages, and shuffled 267 MB.
Fix: Keep what the id scans find, and decide from it. Whole stored rows are compared only if one is as new as the load, and joins on the unique ids skip the search for heavy keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 822 -> 760 s, shuffle 3.05 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 333 -> 333 MB; at 6 GB of input CPU 3616 -> 2822 s, shuffle 19.69 -> 17.58 GB, spill 2.90 -> 2.73 GB, read 23.24 -> 18.93 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 892 -> 743 s, shuffle 2.99 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.13 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 333 -> 333 MB.

@@ -12,6 +12,7 @@ from ridelake.operators.key_filter import KeyFilter
 from ridelake.operators.ranking import greatest_row_per_key
 from ridelake.schema import SOURCED_COLUMNS, START_DATE
 from ridelake.session import run_together
+from ridelake.storage.scratch import checkpoint
 from ridelake.storage.table import StoredTable
 from ridelake.storage.warehouse import Warehouse
 
@@ -89,7 +90,7 @@ def merge_rides(table: StoredTable, rows: DataFrame, aggregates: Sequence[Column
 
     A scan of the stored ids finds the dates on which the incoming rides lie now. Only those and the
     dates they move to are rewritten, in one step, and their other rides are copied as they are.
-    ``aggregates`` merge any further columns.
+    ``aggregates`` merge any further columns, and may not use those of ``ROW_PRECEDENCE``.
     """
 
     def winners(contenders: DataFrame) -> DataFrame:
@@ -101,13 +102,26 @@ def merge_rides(table: StoredTable, rows: DataFrame, aggregates: Sequence[Column
         table.replace(winners(incoming))
         return
 
-    ids = Lookup(incoming.select("ride_id").distinct(), ["ride_id"])
-    matched = ids.join(table.read().select("ride_id", START_DATE), "left_semi")
-    dates = table.partitions_of(matched.select(START_DATE).union(incoming.select(START_DATE)))
-    merged = winners(ids.join(table.read(dates), "left_semi").unionByName(incoming))
+    arrivals = incoming.groupBy("ride_id", START_DATE).agg(F.max("loaded_at").alias("loaded_at"))
+    ids = Lookup(arrivals, ["ride_id"]).unsalted()
+    matched = checkpoint(ids.join(table.read().drop(*ROW_PRECEDENCE), "left_semi"))
+    dates = table.partitions_of(matched.select(START_DATE).union(ids.table.select(START_DATE)))
+    # Rows of earlier loads lose whatever they hold, so their other columns need not be read.
+    if _any_as_new(matched, ids.table):
+        matched = ids.join(table.read(dates), "left_semi")
+    merged = winners(incoming.unionByName(matched, allowMissingColumns=True))
     table.replace_matches(ids, merged, dates)
 
 
+def _any_as_new(stored: DataFrame, incoming: DataFrame) -> bool:
+    """Whether some ``stored`` row was loaded no earlier than some ``incoming`` one."""
+    # Inside a struct a null time is not skipped, but is the earliest.
+    load = F.struct("loaded_at")
+    old, new = stored.select(load.alias("old")), incoming.select(load.alias("new"))
+    loads = old.unionByName(new, allowMissingColumns=True)
+    return bool(loads.agg(F.max("old") >= F.min("new")).first()[0])
+
+
 def _replace_both(
     table: StoredTable, rides: DataFrame, trips: DataFrame, warehouse: Warehouse
 ) -> None:

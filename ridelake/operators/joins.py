@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -52,6 +53,13 @@ class Lookup:
             rows, _ = self.split(rows)
         return self._join(rows, self.table, self.keys, how)
 
+    def unsalted(self) -> "Lookup":
+        """This lookup for rows that hold each key once, and need not be read to find heavy keys."""
+        lookup = copy(self)
+        if self.moves_rows:
+            lookup._join = join_on
+        return lookup
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``rows`` that may have a match, and those that certainly have none. No row moves."""
         if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.maintenance.rides import create_ride_table, merge_loads
 from ridelake.operators import quantiles
 from ridelake.plans import catalog, mart
 from ridelake.plans.trip_table import replace_trip_table
+from ridelake.schema import START_DATE
 from ridelake.sources.tables import read_input
 from ridelake.sql_files import load_sql
-from tests.support.builders import frame, trip, write_inputs
-from tests.support.compare import assert_matches_sql
+from tests.support.builders import frame, reloaded, trip, write_inputs
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.test_catalog import MODEL_SQL
 
 N_TRIPS = 5_000
@@ -92,3 +94,27 @@ def test_the_mart_adds_up_spellings_and_places_docks_by_departures(
     repaired = write_inputs(tmp_path, trips=rides("7.10"))
     stations = warehouse.view(mart.STATION_TABLE)
     assert_matches_sql(stations, load_sql("stations", "station_directory"), repaired)
+
+
+@pytest.mark.parametrize(("is_large", "expected"), [(False, 2), (True, 3)])
+def test_a_newer_load_is_merged_in_few_passes(spark, trips, warehouse, request, is_large, expected):
+    if is_large:
+        request.getfixturevalue("large_lookups")
+    table = create_ride_table(trips, warehouse)
+    reloads = frame(spark, "trip_reloads", [reloaded("0", 1), reloaded("late", 2)])
+    assert passes(spark, lambda: merge_loads(reloads, warehouse)) == expected
+    changed = table.read().where("origin != 'kept'").select("ride_id", "origin")
+    assert dict(changed.collect()) == {"0": "updated", "late": "inserted"}
+
+
+def test_a_stored_ride_wins_whole_against_loads_that_are_no_newer(spark, warehouse, either_join):
+    def merge(*rows: dict) -> DataFrame:
+        return merge_loads(frame(spark, "trip_reloads", list(rows)), warehouse).read()
+
+    first, second = trip("a", minutes=50, loaded_at=None), reloaded("b", 5, minutes=50)
+    expected = [{**first, "origin": "updated"}, {**second, "origin": "inserted"}]
+    create_ride_table(frame(spark, "trips", [first, first, trip(None)]), warehouse)
+    merge(trip("a", loaded_at=None), second, second, reloaded(None, 5))
+    merge(reloaded("b", 5))
+    merge(reloaded("b", 4, start="2025-02-01 08:00"))
+    assert_same_rows(merge().drop(START_DATE), expected)
